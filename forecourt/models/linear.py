@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import named
@@ -61,29 +61,31 @@ def fit_linear(train: DataFrame, encoding: Encoding) -> LinearModel:
 
 def _cross_products(train: DataFrame, encoding: Encoding, origin: list[float]) -> np.ndarray:
     """Sums of products of the features, the target and a constant 1, in that order."""
-    spec, width, one = encoding.spec, encoding.width, F.lit(1.0)
-    slots = {f"_slot_{name}": encoding.slot(name) for name in spec.categorical}
-    terms: list[tuple[Column, Column]] = [
-        *(
-            (F.lit(position), F.zeroifnull(encoding.filled(name) - origin[position]))
-            for position, name in enumerate(spec.numeric)
-        ),
-        *((F.col(slot), one) for slot in slots),
-        (F.lit(width), F.col(spec.target).cast("double")),
-        (F.lit(width + 1), one),
-    ]
+    spec, width = encoding.spec, encoding.width
+    numbers = {
+        position: F.zeroifnull(encoding.filled(name) - origin[position])
+        for position, name in enumerate(spec.numeric)
+    } | {width: F.col(spec.target).cast("double")}
+    values = {f"value_{position}": value for position, value in numbers.items()}
+    slots = {f"slot_{index}": encoding.slot(name) for index, name in enumerate(spec.categorical)}
+    # The terms of a row that can differ from 0, each as SQL for its position and its value.
+    terms = [*zip(numbers, values), *((slot, "1D") for slot in slots), (width + 1, "1D")]
+    entries = ", ".join(
+        f"struct({i} AS i, {j} AS j, sum({a} * {b}) AS product)"
+        for (i, a), (j, b) in combinations_with_replacement(terms, 2)
+    )
     # Rows with the same labels share their indicators, so they are summed before being spread out.
-    entries = F.array(
-        *(
-            F.struct(*named({"i": i, "j": j, "product": F.sum(a * b)}))
-            for (i, a), (j, b) in combinations_with_replacement(terms, 2)
-        )
+    summed = (
+        train.select(*named(values | slots))
+        .groupBy(*slots)
+        .agg(F.expr(f"inline(array({entries}))"))
+        .dropna()
+        .groupBy("i", "j")
+        .agg(F.sum("product"))
     )
-    per_labels = train.withColumns(slots).groupBy(*slots).agg(entries.alias("entries"))
-    summed = per_labels.select(F.inline("entries")).groupBy("i", "j").agg(F.sum("product"))
     products = np.zeros((width + 2, width + 2))
     for i, j, total in summed.collect():
-        products[i, j] = products[j, i] = total or 0.0
+        products[i, j] = products[j, i] = total
     return products
 
 

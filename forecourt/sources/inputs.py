@@ -26,12 +26,13 @@ def is_csv(spark: SparkSession, source: str) -> bool:
 def signature(spark: SparkSession, source: str) -> str:
     """A text that changes when the source does."""
     if source.startswith(_CATALOG):
-        parts = "\n".join(sorted(_read(spark, source).inputFiles()))
+        parts = "\n".join(sorted(read_stored(spark, source).inputFiles()))
         return f"{source}: {hashlib.sha256(parts.encode()).hexdigest()}"
     return files.signature(spark, source)
 
 
-def _read(spark: SparkSession, source: str) -> DataFrame:
+def read_stored(spark: SparkSession, source: str) -> DataFrame:
+    """A catalog table or a Parquet path."""
     if source.startswith(_CATALOG):
         return nan_to_null(spark.table(source.removeprefix(_CATALOG)))
     return read_parquet(spark, source)
@@ -39,7 +40,7 @@ def _read(spark: SparkSession, source: str) -> DataFrame:
 
 def read_sales(spark: SparkSession, source: str) -> DataFrame:
     """Raw sales. A table has a ``row_id``; CSV files have the nine data columns in order."""
-    sales = read_csv(spark, source, SALE_SCHEMA) if is_csv(spark, source) else _read(spark, source)
+    sales = read_csv(spark, source, SALE_SCHEMA) if is_csv(spark, source) else read_stored(spark, source)
     return sales.select(ROW_ID, *SALE_COLUMNS)
 
 
@@ -47,9 +48,9 @@ def read_requests(spark: SparkSession, source: str) -> DataFrame:
     """Price requests. CSV files have the request id and the seven inputs in order."""
     if is_csv(spark, source):
         return read_csv(spark, source, REQUEST_SCHEMA).drop(ROW_ID)
-    return _read(spark, source)
+    return read_stored(spark, source)
 
 
 def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """Unparsed CSV lines, from the files themselves or from a table of their lines."""
-    return read_lines(spark, source) if is_csv(spark, source) else _read(spark, source)
+    return read_lines(spark, source) if is_csv(spark, source) else read_stored(spark, source)

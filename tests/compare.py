@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -47,3 +49,9 @@ def assert_matches_sql(df, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
     assert df.dtypes == columns, f"{df.dtypes} != {columns}"
     assert_rows(df, rows)
+
+
+def plan_of(df) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
