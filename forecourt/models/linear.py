@@ -79,7 +79,7 @@ def _cross_products(train: DataFrame, encoding: Encoding, origin: list[float]) -
         train.select(*named(values | slots))
         .groupBy(*slots)
         .agg(F.expr(f"inline(array({entries}))"))
-        .dropna()
+        .dropna(subset=["i", "j", "product"])
         .groupBy("i", "j")
         .agg(F.sum("product"))
     )
