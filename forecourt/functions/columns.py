@@ -90,6 +90,23 @@ def by_category(df: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     return labels.where(F.col("category").isNotNull())
 
 
+def with_blank_row(df: DataFrame) -> DataFrame:
+    """Add a row of nulls. Aggregates pass over it, but it keeps a group per column alive."""
+    blank = df.sparkSession.range(1, numPartitions=1).select()
+    return df.unionByName(blank, allowMissingColumns=True)
+
+
+def per_number(
+    df: DataFrame, columns: Sequence[str], measures: Mapping[str, Column], keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per numeric column with aggregates over ``value``, its cells as doubles.
+
+    The plan has one set of aggregates however many columns there are, so it stays compiled.
+    """
+    values = stack(with_blank_row(df), columns, "double", keep=keep)
+    return values.groupBy("column_name").agg(*named(measures))
+
+
 def per_column(
     df: DataFrame, columns: Sequence[str], measures: Callable[[str], Mapping[str, Column]]
 ) -> DataFrame:

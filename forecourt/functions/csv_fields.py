@@ -13,20 +13,29 @@ from pyspark.sql import functions as F
 MISSING_MARKS = ("", "NA", "N/A", "NaN", "NULL", "null")
 
 # Number formats. Fifteen digits are as many as a double always holds.
-INTEGER = r"\A-?[0-9]{1,15}\z"
-WHOLE_NUMBER = r"\A-?[0-9]{1,15}(?:\.0+)?\z"
-NUMBER = r"\A-?[0-9]{1,15}(?:\.[0-9]+)?\z"
+INTEGER = "-?[0-9]{1,15}"
+WHOLE_NUMBER = rf"{INTEGER}(?:\.0+)?"
+NUMBER = rf"{INTEGER}(?:\.[0-9]+)?"
 
 # One RFC 4180 field. The quantifiers are possessive, so long fields neither backtrack nor recurse.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+ANY_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+
+
+def number_field(number: str) -> str:
+    """The pattern of a field, quoted or not, that holds such a number or a gap."""
+    content = "|".join((number, *MISSING_MARKS))
+    return f'(?:{content}|"(?:{content})")'
+
+
+def consists_of(text: Column, *fields: str) -> Column:
+    """Whether the whole text is fields of these patterns with commas between them."""
+    return text.rlike(rf"\A{','.join(fields)}\z")
 
 
 def raw_fields(line: Column) -> Column:
-    """The fields of a line, still quoted; null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), quoted_fields
-    )
+    """The fields of a well-formed line, still quoted."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({ANY_FIELD}),"), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
 def unquote(field: Column) -> Column:

@@ -15,8 +15,12 @@ FEATURE_TABLE = "feature_table"
 _COLUMNAR_COPY = "feature_table_parquet"
 
 
-def run(out: Output, sales: DataFrame) -> None:
-    store(out, feature_rows(sales))
+def run(out: Output, sales: DataFrame, export: bool = True) -> None:
+    """Without ``export``, only what later jobs read is stored, which spares a sort of the table."""
+    if export:
+        store(out, feature_rows(sales))
+    else:
+        out.write_parquet(_COLUMNAR_COPY, feature_rows(sales))
 
 
 def store(out: Output, rows: DataFrame) -> None:

@@ -176,7 +176,7 @@ def fit_random_forest(
     forest = RandomForestRegressor(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=seed, maxMemoryInMB=32
     )
-    return _fit(forest, data.binning, units, keys, math.ceil(count * trees / 2_000_000))
+    return _fit(forest, data.binning, units, keys, math.ceil(count * trees / 1_200_000))
 
 
 def fit_gradient_boosting(

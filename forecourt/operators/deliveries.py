@@ -7,53 +7,66 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StructType
-
-from forecourt.functions import csv_fields
-from forecourt.functions.columns import any_of, named, rows_of
+from pyspark.sql.types import DataType, IntegralType, NumericType, StructType
+
+from forecourt.functions.columns import named
+from forecourt.functions.csv_fields import (
+    ANY_FIELD,
+    INTEGER,
+    NUMBER,
+    WHOLE_NUMBER,
+    consists_of,
+    missing_to_null,
+    number_field,
+    raw_fields,
+    unquote,
+)
 from forecourt.operators.joins import attach_group_stats
 
 SKIPPED, BAD_SHAPE, BAD_NUMBER, ACCEPTED = "skipped", "bad_shape", "bad_number", "accepted"
 OUTCOMES = (SKIPPED, BAD_SHAPE, BAD_NUMBER, ACCEPTED)
 
 
-def _with_cells(lines: DataFrame, width: int) -> DataFrame:
-    """Add ``_blank`` and ``_cells``, the unquoted fields, which is null unless there are ``width``."""
-    line = F.col("line_text")
-    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    fields = F.col("_fields")
-    cells = (csv_fields.missing_to_null(csv_fields.unquote(fields[i])) for i in range(width))
-    split = lines.withColumn("_text", text).withColumn("_fields", csv_fields.raw_fields(F.col("_text")))
-    # Filters cannot move below a generator, so a line is split once and not once per condition.
-    record = {
-        "_blank": F.zeroifnull(F.octet_length("_text")) == 0,
-        "_cells": F.when(F.array_size(fields) == width, F.array(*cells)),
-    }
-    return split.select(*lines.columns, rows_of([record]))
+def _body(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _pattern(kind: DataType) -> str:
+    if not isinstance(kind, NumericType):
+        return ANY_FIELD
+    return number_field(WHOLE_NUMBER if isinstance(kind, IntegralType) else NUMBER)
+
+
+def _cell(field: Column) -> Column:
+    return missing_to_null(unquote(field))
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add each line's ``outcome`` and, if it is accepted, its typed fields.
 
     Only blank lines are skipped here. A header is rejected like any line with text in a number.
+    One pattern judges the whole line, so a query that only counts outcomes splits none.
     """
-    malformed, values = [], {}
-    for index, field in enumerate(schema):
-        cell = F.col("_cells")[index]
-        if isinstance(field.dataType, IntegralType):
-            malformed.append(~cell.rlike(csv_fields.WHOLE_NUMBER))
-            cell = F.substring_index(cell, ".", 1)
-        elif isinstance(field.dataType, NumericType):
-            malformed.append(~cell.rlike(csv_fields.NUMBER))
-        values[field.name] = F.when(F.col("outcome") == ACCEPTED, cell.try_cast(field.dataType))
+    body = F.col("_body")
     outcome = (
-        F.when(F.col("_blank"), SKIPPED)
-        .when(F.col("_cells").isNull(), BAD_SHAPE)
-        .when(any_of(malformed), BAD_NUMBER)
-        .otherwise(ACCEPTED)
+        F.when(consists_of(body, *(_pattern(field.dataType) for field in schema)), ACCEPTED)
+        .when(consists_of(body, *[ANY_FIELD] * len(schema)), BAD_NUMBER)
+        .when(body != "", BAD_SHAPE)
+        .otherwise(SKIPPED)
+    )
+    cells = F.when(F.col("outcome") == ACCEPTED, F.transform(raw_fields(body), _cell))
+
+    def value(index: int, kind: DataType) -> Column:
+        cell = F.col("_cells")[index]
+        return (F.substring_index(cell, ".", 1) if isinstance(kind, IntegralType) else cell).cast(kind)
+
+    values = {field.name: value(index, field.dataType) for index, field in enumerate(schema)}
+    return (
+        lines.withColumn("_body", _body(F.col("line_text")))
+        .withColumn("outcome", outcome)
+        .withColumn("_cells", cells)
+        .select(*lines.columns, "outcome", *named(values))
     )
-    judged = _with_cells(lines, len(schema)).withColumn("outcome", outcome)
-    return judged.select(*lines.columns, "outcome", *named(values))
 
 
 def parse_files(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -96,26 +109,24 @@ def infer_column_types(lines: DataFrame, width: int) -> DataFrame:
     Any text makes a column ``string``, and a single gap turns integers into ``double``.
     """
     kinds = ("missing_count", "integer_count", "decimal_count", "text_count")
-
-    def kind(cell: Column) -> Column:
-        return (
-            F.when(F.col("_cells").isNull(), None)
-            .when(cell.isNull(), 0)
-            .when(cell.rlike(csv_fields.INTEGER), 1)
-            .when(cell.rlike(csv_fields.NUMBER), 2)
-            .otherwise(3)
-        )
-
-    def tally(position: int) -> Column:
-        counts = {name: _count_below_header(f"_{position}", code) for code, name in enumerate(kinds)}
-        return F.struct(F.lit(position + 1).alias("column_position"), *named(counts))
-
+    body, cell = F.col("_body"), F.col("_cell")
+    fields = F.when(consists_of(body, *[ANY_FIELD] * width), raw_fields(body))
+    # A malformed line stays, with fields of no kind, because it may be the file's header.
+    padded = F.coalesce(fields, F.array_repeat(F.lit(None), width))
+    kind = (
+        F.when(F.col("_field").isNull(), None)
+        .when(cell.isNull(), 0)
+        .when(consists_of(cell, INTEGER), 1)
+        .when(consists_of(cell, NUMBER), 2)
+        .otherwise(3)
+    )
     columns = (
-        _with_cells(lines, width)
-        .withColumns({f"_{position}": kind(F.col("_cells")[position]) for position in range(width)})
-        .groupBy("file_id")
-        .agg(F.array(*map(tally, range(width))).alias("columns"))
-        .select("file_id", F.inline("columns"))
+        lines.withColumn("_body", _body(F.col("line_text")))
+        .select("file_id", "line_id", F.posexplode(padded).alias("_index", "_field"))
+        .withColumn("_cell", _cell(F.col("_field")))
+        .withColumn("_kind", kind)
+        .groupBy("file_id", (F.col("_index") + 1).alias("column_position"))
+        .agg(*(_count_below_header("_kind", code).alias(name) for code, name in enumerate(kinds)))
     )
     field_count = sum(map(F.col, kinds))
     inferred = (

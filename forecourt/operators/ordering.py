@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import ROW_ID, ROW_INDEX
@@ -22,8 +22,9 @@ _SLICE = "_slice"
 
 
 def head(df: DataFrame, n: int = 5) -> DataFrame:
-    """The first rows in source order."""
-    return df.orderBy(ROW_ID).limit(n)
+    """The first rows in source order. Only the ids are scanned in full."""
+    first_ids = df.select(ROW_ID).orderBy(ROW_ID).limit(n).collect()
+    return df.where(F.col(ROW_ID) <= max(first_ids, default=[None])[0]).orderBy(ROW_ID).limit(n)
 
 
 def renumber_rows(
@@ -50,6 +51,17 @@ def running_totals(df: DataFrame, by: Sequence[str], order_by: Order, weight: Co
     sliced = materialize(
         df.repartitionByRange(*by, *order_by).withColumn(_SLICE, F.spark_partition_id())
     )
+    slices = sliced.rdd.getNumPartitions()
+    within = Window.partitionBy(_SLICE, *by).orderBy(*order_by)
+    # Each slice gets a task of its own. Hashing would let several land in the same one.
+    local = sliced.repartitionById(max(slices, 1), _SLICE).select(
+        "*",
+        F.zeroifnull(F.sum(weight).over(_earlier(within))).alias("before"),
+        F.sum(weight).over(_whole(within)).alias("total"),
+    )
+    if slices <= 1:
+        return local.drop(_SLICE)
+
     across = Window.partitionBy(*by).orderBy(_SLICE)
     # Only the first and the last group of a slice can go on in another: two rows per slice.
     carried = (
@@ -64,13 +76,9 @@ def running_totals(df: DataFrame, by: Sequence[str], order_by: Order, weight: Co
         )
         .where(F.col("_slices") > 1)
     )
-    within = Window.partitionBy(_SLICE, *by).orderBy(*order_by)
-    local = sliced.withColumns(
-        {"before": F.sum(weight).over(_earlier(within)), "total": F.sum(weight).over(_whole(within))}
-    )
     return join_null_safe(local, F.broadcast(carried), [_SLICE, *by], "left").select(
         *df.columns,
-        (F.zeroifnull("_carried") + F.zeroifnull("before")).alias("before"),
+        (F.zeroifnull("_carried") + F.col("before")).alias("before"),
         F.coalesce("_total", "total").alias("total"),
     )
 
@@ -95,9 +103,9 @@ def first_per_group(
     return df.withColumn(name, position).where(F.col(name) <= k)
 
 
-def _earlier(window):
+def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _whole(window):
+def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -16,6 +16,7 @@ from forecourt.functions.columns import (
     label_columns,
     numeric_columns,
     per_column,
+    per_number,
     stack,
 )
 from forecourt.operators.duplicates import duplicate_count, repeated_records
@@ -55,9 +56,9 @@ def null_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def range_measures(name: str) -> dict[str, Column]:
-    """The aggregates of ``range_summary`` for one column."""
-    value = F.col(name).cast("double")
+def range_measures() -> dict[str, Column]:
+    """The aggregates of ``range_summary``, for ``per_number``."""
+    value = F.col("value")
     return {
         "value_count": F.count(value),
         "negative_count": F.count_if(value < 0),
@@ -70,7 +71,7 @@ def range_measures(name: str) -> dict[str, Column]:
 
 def range_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Range, mean and spread of numeric columns: one pass, and no rows are shuffled."""
-    return per_column(df, numeric_columns(df) if columns is None else columns, range_measures)
+    return per_number(df, numeric_columns(df) if columns is None else columns, range_measures())
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -165,15 +166,19 @@ def check_domains(df: DataFrame, expected: Mapping[str, Sequence]) -> DataFrame:
 
 
 def extreme_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The row holding the maximum of each column; the earliest wins a tie."""
-    record = F.struct(ROW_ID, *data_columns(df))
+    """The row holding the maximum of each column; the earliest wins a tie.
 
-    def holder(name: str) -> dict[str, Column]:
+    The winners are found from these columns alone, and only then fetched by their ids.
+    """
+
+    def winner(name: str) -> Column:
         merit = F.when(F.col(name).isNotNull(), F.struct(name, F.bitwise_not(ROW_ID)))
-        return {"record": F.max_by(record, merit)}
+        return F.max_by(ROW_ID, merit)
 
-    holders = per_column(df, columns, holder)
-    return holders.where(F.col("record").isNotNull()).select("column_name", "record.*")
+    ids = df.agg(*map(winner, columns)).first()
+    won = F.array(*(F.when(F.col(ROW_ID) == row_id, name) for name, row_id in zip(columns, ids)))
+    titles = F.explode(F.array_compact(won)).alias("column_name")
+    return df.where(F.col(ROW_ID).isin(*ids)).select(titles, ROW_ID, *data_columns(df))
 
 
 class Profile(NamedTuple):

@@ -9,37 +9,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions import stats
-from forecourt.functions.columns import ROW_ID, draw, named, per_column, rows_of, union_all
+from forecourt.functions.columns import (
+    ROW_ID,
+    draw,
+    named,
+    per_number,
+    rows_of,
+    union_all,
+    with_blank_row,
+)
 from forecourt.operators.profiling import range_measures
 
 # Scatter charts: each x column with the column that colours its points, or None.
 Charts = Mapping[str, str | None]
 
 
+def _against_target(
+    df: DataFrame, columns: Sequence[str], target: str, name: str, **measures: Column
+) -> DataFrame:
+    measures[name] = stats.pearson("value", "_target")
+    return per_number(df.withColumn("_target", F.col(target)), columns, measures, keep=["_target"])
+
+
 def target_correlations(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """The Pearson correlation of each column with the target."""
-    return per_column(df, columns, lambda name: {"pearson": stats.pearson(name, target)})
+    return _against_target(df, columns, target, "pearson")
 
 
 def scale_report(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """Range, spread and correlation with the target of each feature, from one pass."""
-    report = per_column(
-        df,
-        columns,
-        lambda name: {**range_measures(name), "target_correlation": stats.pearson(name, target)},
-    )
+    report = _against_target(df, columns, target, "target_correlation", **range_measures())
     return report.withColumnRenamed("column_name", "feature")
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The correlation of every ordered pair of columns, each over the rows that have both."""
-    cells = []
-    for x, y in combinations_with_replacement(columns, 2):
-        measures = named({"pair_count": F.regr_count(x, y), "pearson": stats.pearson(x, y)})
-        for first, second in sorted({(x, y), (y, x)}):
-            names = named({"x_column": F.lit(first), "y_column": F.lit(second)})
-            cells.append(F.struct(*names, *measures))
-    return df.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    upper_half = combinations_with_replacement(range(len(columns)), 2)
+    pairs = ", ".join(f"struct({i} AS i, {j} AS j)" for i, j in upper_half)
+    i, j, names = F.col("i"), F.col("j"), F.lit(list(columns))
+    half = (
+        with_blank_row(df)
+        .select(F.array(*columns).cast("array<double>").alias("values"))
+        .select("values", F.expr(f"inline(array({pairs}))"))
+        .withColumns({"x": F.get("values", i), "y": F.get("values", j)})
+        .groupBy(i, j)
+        .agg(F.regr_count("x", "y").alias("pair_count"), stats.pearson("x", "y").alias("pearson"))
+    )
+    mirrored = half.withColumn("first", F.explode(F.array_distinct(F.array(i, j))))
+    labels = {"x_column": names[F.col("first")], "y_column": names[i + j - F.col("first")]}
+    return mirrored.select(*named(labels), "pair_count", "pearson")
 
 
 def _point(x: str, hue: str | None) -> dict[str, Column]:
@@ -56,8 +74,8 @@ def scatter_points(
     """The complete points of each chart, or a repeatable sample of ``max_rows`` to plot."""
 
     def points(x: str, hue: str | None) -> DataFrame:
-        complete = df.select(ROW_ID, y, *named(_point(x, hue))).dropna()
-        return complete if max_rows is None else complete.orderBy(draw(seed)).limit(max_rows)
+        complete = df.select(ROW_ID, y, *named({**_point(x, hue), "_draw": draw(seed)})).dropna()
+        return complete if max_rows is None else complete.orderBy("_draw").limit(max_rows)
 
     every_chart = union_all(points(x, hue) for x, hue in charts.items())
     return every_chart.select("x_column", ROW_ID, "x", y, "hue")

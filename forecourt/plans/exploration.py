@@ -43,8 +43,7 @@ _SHAPE = """count(*) AS value_count, avg(v) AS mean, median(v) AS median,
 
 def explore_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature table, run the exploration job on it and return the market summary."""
-    workspace = tables.new_workspace(spark, data_dir)
-    workspace.run("features")
+    workspace = tables.workspace_with_features(spark, data_dir)
     return workspace.run("explore").read("market_facts")
 
 

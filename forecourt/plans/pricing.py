@@ -157,8 +157,7 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the linear model, run the estimation job and return each request's answer."""
-    workspace = tables.new_workspace(spark, data_dir)
-    workspace.run("features")
+    workspace = tables.workspace_with_features(spark, data_dir)
     workspace.run("train", models=[LINEAR])
     return estimate.answers(workspace.run("estimate"))
 

@@ -115,6 +115,13 @@ def new_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     )
 
 
+def workspace_with_features(spark: SparkSession, data_dir: str) -> Workspace:
+    """A new workspace in which the feature table has been stored for later jobs."""
+    workspace = new_workspace(spark, data_dir)
+    workspace.run("features", export=False)
+    return workspace
+
+
 def new_folder(spark: SparkSession, purpose: str) -> VersionedFolder:
     return VersionedFolder(spark, scratch_folder(spark, purpose))
 

@@ -181,23 +181,20 @@ def tune_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature table, run the training job on it and return the model comparison."""
-    workspace = tables.new_workspace(spark, data_dir)
-    workspace.run("features")
+    workspace = tables.workspace_with_features(spark, data_dir)
     return workspace.run("train").read(train.COMPARISON)
 
 
 def analyze_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the linear model, run the analysis job on it and return the report facts."""
-    workspace = tables.new_workspace(spark, data_dir)
-    workspace.run("features")
+    workspace = tables.workspace_with_features(spark, data_dir)
     workspace.run("train", models=[LINEAR])
     return workspace.run("analyze").read("facts")
 
 
 def insight_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train all three models and return the insight and model reports on the winner, by line."""
-    workspace = tables.new_workspace(spark, data_dir)
-    workspace.run("features")
+    workspace = tables.workspace_with_features(spark, data_dir)
     workspace.run("train")
     analysis = workspace.run("analyze")
     lines = (
