@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.jobs.analyze import REPORTS
 from forecourt.jobs.train import saved_model
 from forecourt.jobs.workspace import MAIN_STAGES, RAW_INPUTS, STAGES, Workspace
 from forecourt.models.selection import BOOSTING, FOREST, LINEAR
@@ -99,7 +100,10 @@ def _update(workspace: Workspace, args: argparse.Namespace) -> None:
 
 def _stream(workspace: Workspace, args: argparse.Namespace) -> None:
     job = STREAMS[args.table](workspace, f"{workspace.root}/streams/{args.table}")
-    arrivals = (stream_lines if args.csv else stream_parquet)(workspace.spark, args.source)
+    if args.csv and isinstance(job, DistinctSales):
+        arrivals = stream_lines(workspace.spark, args.source)
+    else:
+        arrivals = stream_parquet(workspace.spark, args.source, job.input_schema)
     job.start(arrivals, args.every).awaitTermination()
     _print_table(job.root, job.read(), args.show)
 
@@ -107,6 +111,11 @@ def _stream(workspace: Workspace, args: argparse.Namespace) -> None:
 def _print_output(output: Output, rows: int) -> None:
     for name in sorted(output.tables):
         _print_table(name, output.read(name), rows)
+    for name in filter(output.has, REPORTS):
+        print(output.read_text(name))
+    for name, note in output.notes.items():
+        if name != "inputs":
+            print(f"{name}: {note}")
     print(f"Stored in {output.path}")
 
 

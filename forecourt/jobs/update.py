@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import ROW_ID
@@ -12,12 +12,16 @@ from forecourt.runtime import materialize
 from forecourt.sources.incremental import DELETED, KeyedTable
 
 
-def open_sales(spark: SparkSession, root: str, sales: DataFrame, updates: DataFrame) -> KeyedTable:
-    """The stored sales, started from ``sales`` the first time and ready for ``updates``."""
-    table = KeyedTable(spark, root, [ROW_ID])
+def start_sales(table: KeyedTable, sales: DataFrame, updates: DataFrame) -> None:
+    """Store ``sales`` as the table that ``updates`` are merged into, unless that has been done."""
     if not table.exists():
         table.replace(changes.with_history(sales, dict(updates.dtypes)["sent_at"]))
-    return table
+
+
+def plan_batch(table: KeyedTable, updates: DataFrame) -> changes.Merge:
+    """What a batch would change in the stored sales, read only around the records it names."""
+    latest = materialize(changes.latest_updates(updates))
+    return changes.plan_merge(table.read_around(latest, ROW_ID), latest)
 
 
 def merge_updates(table: KeyedTable, updates: DataFrame, batches: int = 1) -> None:
@@ -26,15 +30,15 @@ def merge_updates(table: KeyedTable, updates: DataFrame, batches: int = 1) -> No
     Each batch is stored before the next begins, so a long backlog survives a stop.
     """
     for batch in changes.arrival_batches(updates, batches):
-        table.add(changes.plan_merge(table.read(), batch).new_rows)
+        new_rows = plan_batch(table, batch).new_rows
+        if not new_rows.isEmpty():
+            table.add(new_rows)
 
 
-def open_features(spark: SparkSession, root: str, sales: DataFrame) -> KeyedTable:
-    """The stored feature rows, built from ``sales`` the first time."""
-    table = KeyedTable(spark, root, [ROW_ID])
+def start_features(table: KeyedTable, sales: DataFrame) -> None:
+    """Store the feature rows of ``sales``, unless that has been done."""
     if not table.exists():
         table.replace(feature_rows(sales))
-    return table
 
 
 def refresh_features(table: KeyedTable, sales: DataFrame, updated: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from forecourt.jobs import (
 )
 from forecourt.runtime import materialize
 from forecourt.sources import inputs
+from forecourt.sources.incremental import KeyedTable
 from forecourt.sources.versions import MissingInput, Output, VersionedFolder
 from forecourt.vehicles import SALE_COLUMNS
 
@@ -118,17 +119,19 @@ class Workspace:
     def apply_updates(self, updates: DataFrame, batches: int = 1) -> DataFrame:
         """Merge a feed into the stored sales and republish the feature table; return its changes.
 
-        The stages that read the feature table are then out of date, and ``run_all`` redoes them.
+        From then on the stages read the merged sales, and ``run_all`` redoes those that did not.
+        Each step is safe to repeat, so after a stop the same feed can be applied again.
         """
-        signatures, raw = self._signatures("features"), self.read("sales")
-        feature_rows = update.open_features(self.spark, f"{self.root}/feature-rows", raw)
-        stored = update.open_sales(self.spark, f"{self.root}/current-sales", raw, updates)
+        raw, stored, feature_rows = self._raw("sales"), self._kept("sales"), self._kept("features")
+        update.start_features(feature_rows, raw)
+        update.start_sales(stored, raw, updates)
         update.merge_updates(stored, updates, batches)
-        current = stored.read()
-        updated = materialize(current.where(F.col("origin") != "kept").select(*raw.columns))
-        changed = update.refresh_features(feature_rows, current.select(*raw.columns), updated)
-        with self._folder("features").publish(inputs=signatures) as out:
-            features.store(out, feature_rows.read())
+        # Every record ever updated is looked at, in case an earlier refresh was cut short.
+        updated = materialize(stored.read().where(F.col("origin") != "kept").select(*raw.columns))
+        changed = update.refresh_features(feature_rows, self.read("sales"), updated)
+        if not self.is_up_to_date("features"):
+            with self._folder("features").publish(inputs=self._signatures("features")) as out:
+                features.store(out, feature_rows.read())
         return changed
 
     def artifact_counts(self) -> DataFrame:
@@ -141,29 +144,43 @@ class Workspace:
         )
 
     def read(self, name: str) -> DataFrame | Output:
-        """A raw input as a DataFrame, or the output of a stage."""
-        if name not in RAW_INPUTS:
+        """A raw input as a DataFrame, the sales with their merged updates, or a stage's output."""
+        if name in STAGES:
             return self.output(name)
-        if self._is_ingested(name):
-            records = ingest.accepted(self.output("ingest"))
-            return records.select(F.col("line_id").alias(ROW_ID), *SALE_COLUMNS)
-        return RAW_INPUTS[name](self.spark, self._source(name))
-
-    def _folder(self, stage: str) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.root}/{stage}")
-
-    def _is_ingested(self, name: str) -> bool:
-        return name == "sales" and name not in self.sources and bool(self._folder("ingest").latest())
-
-    def _source(self, name: str) -> str:
-        if name not in self.sources:
+        if name == "sales" and self._kept(name).exists():
+            return self._kept(name).read().select(ROW_ID, *SALE_COLUMNS)
+        return self._raw(name)
+
+    def _raw(self, name: str) -> DataFrame:
+        if name in self.sources:
+            return RAW_INPUTS[name](self.spark, self.sources[name])
+        records = ingest.accepted(self._load_in_place_of(name))
+        return records.select(F.col("line_id").alias(ROW_ID), *SALE_COLUMNS)
+
+    def _raw_signature(self, name: str) -> str:
+        if name in self.sources:
+            return inputs.signature(self.spark, self.sources[name])
+        return f"ingest-{self._load_in_place_of(name).version}"
+
+    def _load_in_place_of(self, name: str) -> Output:
+        load = self._folder("ingest").latest() if name == "sales" else None
+        if load is None:
             raise MissingInput(f"This needs the raw {name}. Say where they are with --{name}.")
-        return self.sources[name]
+        return load
 
     def _signatures(self, stage: str) -> dict[str, str]:
         def signature(name: str) -> str:
-            if name in RAW_INPUTS and not self._is_ingested(name):
-                return inputs.signature(self.spark, self._source(name))
-            return self.output("ingest" if name in RAW_INPUTS else name).version
+            if name in STAGES:
+                return self.output(name).version
+            merged = self._kept(name).folder.latest() if name == "sales" else None
+            return self._raw_signature(name) + (f" merged to {merged.version}" if merged else "")
 
         return {name: signature(name) for name in STAGES[stage].needs}
+
+    def _folder(self, stage: str) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.root}/{stage}")
+
+    def _kept(self, name: str) -> KeyedTable:
+        """A table kept by ``apply_updates``. Other raw sales start other tables."""
+        root = f"{self.root}/update/{self._raw_signature('sales')}/{name}"
+        return KeyedTable(self.spark, root, [ROW_ID])

@@ -26,11 +26,11 @@ from forecourt.sources.tables import small_table
 class Grid:
     """The settings to try. Every combination is tried for its model."""
 
-    forest_depths: tuple[int, ...] = (5, 8)
+    forest_depths: tuple[int, ...] = (6, 9)
     forest_trees: tuple[int, ...] = (20, 60)
     boosting_depths: tuple[int, ...] = (2, 3)
-    boosting_rates: tuple[float, ...] = (0.1, 0.4)
-    boosting_rounds: tuple[int, ...] = (20, 40, 60)
+    boosting_rates: tuple[float, ...] = (0.1, 0.3)
+    boosting_rounds: tuple[int, ...] = (25, 50, 100)
 
 
 def tune_trees(

@@ -57,14 +57,10 @@ class Merge(NamedTuple):
     old_rows: DataFrame
 
 
-def plan_merge(stored: DataFrame, updates: DataFrame) -> Merge:
-    """Find the updates that are newer than the records in a table made by ``with_history``."""
-    renamed = {"update_id": "last_update_id", "sent_at": "last_sent_at"}
-    incoming = materialize(latest_updates(updates).withColumnsRenamed(renamed))
-    ids = incoming.select(ROW_ID)
-    if fits_broadcast(ids):
-        stored = stored.join(F.broadcast(ids), ROW_ID, "left_semi").select(*stored.columns)
-    known = stored.select(ROW_ID, F.struct(*stored.columns).alias("old"))
+def plan_merge(stored: DataFrame, latest: DataFrame) -> Merge:
+    """Find the ``latest_updates`` that are newer than their records in a ``with_history`` table."""
+    incoming = latest.withColumnsRenamed({"update_id": "last_update_id", "sent_at": "last_sent_at"})
+    known = stored.select(ROW_ID, F.struct("*").alias("old"))
     # A record without updates has nulls there, which sort before any update.
     is_newer = F.struct("last_sent_at", "last_update_id") > F.struct(
         "old.last_sent_at", "old.last_update_id"

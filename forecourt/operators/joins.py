@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import all_of, fingerprint
@@ -42,15 +42,12 @@ def join_null_safe(
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left-join a few rows, which may repeat a key, to a large table in which it is unique.
-
-    The table is first cut down to the wanted keys, without a shuffle if they measure small.
-    """
+    """Left-join some rows, which may often repeat a key, to a large table in which it is unique."""
     rows = materialize(rows)
-    wanted = rows.groupBy(key).agg(F.count("*").alias("_uses"))
-    if fits_broadcast(rows.select(key)):
+    wanted = rows.select(key)
+    if fits_broadcast(wanted):
         table = table.join(F.broadcast(wanted), key, "left_semi")
-    found = wanted.join(table, key, "left")
+    found = rows.groupBy(key).agg(F.count("*").alias("_uses")).join(table, key, "left")
     return attach_group_stats(rows, found, [key], "_uses").drop("_uses")
 
 
@@ -90,7 +87,7 @@ def _salted_join(
     )
     ways = F.coalesce("_ways", F.lit(1))
 
-    def salted(df: DataFrame, salt) -> DataFrame:
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
         marked = df.join(F.broadcast(large_groups), fingerprint(by) == F.col("_group"), "left")
         return marked.select(*df.columns, salt.alias("_salt"))
 

@@ -95,7 +95,7 @@ CORRELATION_MATRIX_SQL = f"""WITH {FEATURES},
 numbers AS (FROM {numbers_sql("features", ", ".join((*NUMERIC_FEATURES, PRICE)), keep=ROW_ID)})
 SELECT x.column_name AS x_column, y.column_name AS y_column, count(x.v * y.v) AS pair_count,
        {pearson_sql("x.v", "y.v")} AS pearson
-FROM numbers x JOIN numbers y USING (kept) GROUP BY 1, 2"""
+FROM numbers x JOIN numbers y ON x.kept IS NOT DISTINCT FROM y.kept GROUP BY 1, 2"""
 
 
 def price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ from forecourt.vehicles import PRICE_SPEC
 
 
 def _drain(job, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    job.start(stream_parquet(spark, table_path(data_dir, table))).awaitTermination()
+    arrivals = stream_parquet(spark, table_path(data_dir, table), job.input_schema)
+    job.start(arrivals).awaitTermination()
     return job.read()
 
 

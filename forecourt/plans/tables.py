@@ -132,10 +132,10 @@ def labels_sql(table: str) -> str:
 
 
 def numbers_sql(table: str, columns: str, keep: str = "1") -> str:
-    """SQL for one row per row of ``table`` and numeric column, as column_name and v."""
+    """SQL for the cells of numeric columns as column_name and v, with one more null per column."""
     doubles = ", ".join(f"{name}::DOUBLE AS {name}" for name in columns.split(", "))
     return (
-        f"(SELECT {keep} AS kept, {doubles} FROM {table}) "
+        f"(SELECT {keep} AS kept, {doubles} FROM {table} UNION ALL BY NAME SELECT NULL AS kept) "
         f"UNPIVOT INCLUDE NULLS (v FOR column_name IN ({columns}))"
     )
 

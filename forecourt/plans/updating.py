@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.functions.columns import ROW_ID
 from forecourt.jobs import update
 from forecourt.operators import changes, quality
 from forecourt.plans import tables
 from forecourt.plans.tables import CURRENT_SALES, RECORD
 from forecourt.runtime import materialize, scratch_folder
+from forecourt.sources.incremental import KeyedTable
 from forecourt.vehicles import PRICE
 
 
@@ -31,7 +33,8 @@ WHERE s.row_id IS NULL OR s.selling_price IS DISTINCT FROM l.selling_price"""
 def upsert_listing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales, merge the feed into them in three batches and return the stored table."""
     sales, updates = tables.sales(spark, data_dir), tables.updates(spark, data_dir)
-    stored = update.open_sales(spark, scratch_folder(spark, "sales"), sales, updates)
+    stored = KeyedTable(spark, scratch_folder(spark, "sales"), [ROW_ID])
+    update.start_sales(stored, sales, updates)
     update.merge_updates(stored, updates, batches=3)
     return stored.read().drop("last_sent_at")
 
@@ -48,7 +51,8 @@ def refresh_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = tables.sales(spark, data_dir)
     latest = changes.latest_updates(tables.updates(spark, data_dir))
     updated = materialize(latest.select(*sales.columns))
-    stored = update.open_features(spark, scratch_folder(spark, "features"), sales)
+    stored = KeyedTable(spark, scratch_folder(spark, "features"), [ROW_ID])
+    update.start_features(stored, sales)
     return update.refresh_features(stored, changes.current_sales(sales, updated), updated)
 
 

@@ -41,12 +41,13 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def signature(spark: SparkSession, path: str) -> str:
+def describe(spark: SparkSession, path: str) -> str:
     """A text that changes when the file or folder is replaced, grows or shrinks."""
     system, location = _locate(spark, path)
     content = system.getContentSummary(location)
-    changed_at = system.getFileStatus(location).getModificationTime()
-    return f"{path}: {content.getFileCount()} files, {content.getLength()} bytes, at {changed_at}"
+    status = system.getFileStatus(location)
+    name, changed_at = status.getPath().toString(), status.getModificationTime()
+    return f"{name}: {content.getFileCount()} files, {content.getLength()} bytes, at {changed_at}"
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
+from forecourt.operators.joins import fits_broadcast
 from forecourt.operators.ordering import first_per_group
 from forecourt.sources import files
 from forecourt.sources.versions import MissingInput, Output, VersionedFolder
@@ -39,16 +40,21 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The table as of its last complete change."""
-        latest = self.folder.latest()
-        if latest is None:
-            raise MissingInput(f"No table has been stored in {self.folder.root} yet.")
-        schema = StructType.fromJson(latest.notes["schema"])
-        base, *batches = (f"{self.folder.root}/{part}/{_ROWS}" for part, _ in latest.notes["parts"])
-        rows = self.spark.read.schema(schema).parquet(base)
-        if not batches:
-            return rows
-        marked = StructType(list(schema)).add(DELETED, BooleanType()).add(_SEQUENCE, LongType())
-        return self._combine(rows, self.spark.read.schema(marked).parquet(*batches))
+        return self._read(lambda part: part)
+
+    def read_around(self, stored_rows: DataFrame, key: str) -> DataFrame:
+        """At least the rows that share their key with one of ``stored_rows``, to join them to.
+
+        Keys mostly rise with time, so their range lets Parquet skip files. If they measure small,
+        all other rows are dropped as they are read, and the table is not shuffled.
+        """
+        wanted = stored_rows.select(key)
+        in_range = F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first())
+        if not fits_broadcast(wanted):
+            return self._read(lambda part: part.where(in_range))
+        return self._read(
+            lambda part: part.where(in_range).join(F.broadcast(wanted), key, "left_semi")
+        )
 
     def replace(self, df: DataFrame, batch_id: int | None = None) -> None:
         with self.folder.publish(batch_id=batch_id, schema=df.schema.jsonValue()) as output:
@@ -74,6 +80,18 @@ class AppendTable:
         """Rewrite the table as one plain Parquet folder."""
         self.replace(self.read(), self.folder.latest().notes["batch_id"])
 
+    def _read(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        latest = self.folder.latest()
+        if latest is None:
+            raise MissingInput(f"No table has been stored in {self.folder.root} yet.")
+        schema = StructType.fromJson(latest.notes["schema"])
+        base, *batches = (f"{self.folder.root}/{part}/{_ROWS}" for part, _ in latest.notes["parts"])
+        rows = narrow(self.spark.read.schema(schema).parquet(base)).select(*schema.names)
+        if not batches:
+            return rows
+        marked = StructType(list(schema)).add(DELETED, BooleanType()).add(_SEQUENCE, LongType())
+        return self._combine(rows, narrow(self.spark.read.schema(marked).parquet(*batches)))
+
     def _write(self, output: Output, df: DataFrame) -> tuple[str, int]:
         output.write_parquet(_ROWS, df)
         return output.version, files.size(self.spark, output.locate(_ROWS))

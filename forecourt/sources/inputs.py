@@ -24,11 +24,12 @@ def is_csv(spark: SparkSession, source: str) -> bool:
 
 
 def signature(spark: SparkSession, source: str) -> str:
-    """A text that changes when the source does."""
+    """A short digest that changes when the source's files do."""
     if source.startswith(_CATALOG):
-        parts = "\n".join(sorted(read_stored(spark, source).inputFiles()))
-        return f"{source}: {hashlib.sha256(parts.encode()).hexdigest()}"
-    return files.signature(spark, source)
+        state = "\n".join([source, *sorted(read_stored(spark, source).inputFiles())])
+    else:
+        state = files.describe(spark, source)
+    return hashlib.sha256(state.encode()).hexdigest()[:16]
 
 
 def read_stored(spark: SparkSession, source: str) -> DataFrame:

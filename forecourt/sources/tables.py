@@ -32,10 +32,9 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamR
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType | None = None, files_per_batch: int = 1000
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:
     """The files of a Parquet table as they arrive, at most ``files_per_batch`` at a time."""
-    schema = schema or spark.read.parquet(path).schema
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern; braces make a pattern of a single file.
         folder, separator, name = path.rpartition("/")

@@ -8,6 +8,7 @@ A job that stops half way leaves the last complete output in force. Nothing is e
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -87,16 +88,17 @@ class Output:
         return self.read(name)
 
 
-@dataclass(frozen=True)
 class VersionedFolder:
     """Successive outputs of one job. There may be many readers, but one writer at a time."""
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self._highest_seen = 0
 
     def latest(self) -> Output | None:
         """The newest complete output."""
-        for number in reversed(self._numbers()):
+        for number in range(self._highest(), 0, -1):
             manifest = f"{self._path(number)}/{MANIFEST}"
             if files.exists(self.spark, manifest):
                 content = json.loads(files.read_text(self.spark, manifest))
@@ -106,14 +108,19 @@ class VersionedFolder:
     @contextmanager
     def publish(self, **notes: Any) -> Iterator[Output]:
         """Give an empty output, which replaces the latest if the block ends without an error."""
-        output = Output(self.spark, self._path(max(self._numbers(), default=0) + 1), notes)
+        output = Output(self.spark, self._path(self._highest() + 1), notes)
         yield output
         content = {"notes": output.notes, "tables": output.tables}
         output.write_text(MANIFEST, json.dumps(content, sort_keys=True))
 
-    def _numbers(self) -> list[int]:
-        names = files.list_names(self.spark, self.root)
-        return sorted(int(name[1:]) for name in names if name[0] == "v" and name[1:].isdigit())
+    def _highest(self) -> int:
+        # A stream adds a version per batch, so the folder is listed once and only probed after.
+        if not files.exists(self.spark, self._path(self._highest_seen)):
+            names = (re.fullmatch(r"v(\d+)", n) for n in files.list_names(self.spark, self.root))
+            self._highest_seen = max((int(name[1]) for name in names if name), default=0)
+        while files.exists(self.spark, self._path(self._highest_seen + 1)):
+            self._highest_seen += 1
+        return self._highest_seen
 
     def _path(self, number: int) -> str:
         return f"{self.root}/v{number:06d}"

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.sources.incremental import AppendTable
@@ -25,11 +24,7 @@ def start(
 
 
 def not_yet_in(table: AppendTable, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a batch whose key the table lacks.
-
-    Keys mostly rise with time, so the batch's key range lets Parquet skip most of the table.
-    """
+    """The rows of a materialized batch whose key the table lacks."""
     if not table.exists():
         return batch
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    return batch.join(table.read().where(F.col(key).between(low, high)), key, "left_anti")
+    return batch.join(table.read_around(batch, key), key, "left_anti")

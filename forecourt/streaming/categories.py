@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.columns import ROW_ID, by_category
-from forecourt.operators.changes import plan_merge, with_history
+from forecourt.jobs.update import plan_batch, start_sales
 from forecourt.sources.incremental import KeyedTable, TallyTable
 from forecourt.streaming import batches
-from forecourt.vehicles import CATEGORIES, PRICE
+from forecourt.vehicles import CATEGORIES, PRICE, UPDATE_SCHEMA
 
 _RECORD = (ROW_ID, *CATEGORIES, PRICE)
 
@@ -18,6 +18,8 @@ _RECORD = (ROW_ID, *CATEGORIES, PRICE)
 class CategoryPrices:
     """Totals per label, from which a corrected record's old version is taken out again."""
 
+    input_schema = UPDATE_SCHEMA
+
     def __init__(self, spark: SparkSession, root: str, sales: DataFrame):
         """``sales`` are the records to start from. They are read only on the very first start."""
         self.root = root
@@ -29,12 +31,12 @@ class CategoryPrices:
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         if not self.records.exists():
             self.totals.replace(_tally(self.sales.withColumn("sign", F.lit(1))))
-            self.records.replace(with_history(self.sales, dict(updates.dtypes)["sent_at"]))
+            start_sales(self.records, self.sales, updates)
         narrow = updates.select("update_id", "sent_at", *_RECORD)
         return batches.start(narrow, self.root, self.store, every)
 
     def store(self, updates: DataFrame, batch_id: int) -> None:
-        new, old = plan_merge(self.records.read(), updates)
+        new, old = plan_batch(self.records, updates)
         moves = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
         # The totals go first: until the records change, a repeated batch finds the same moves.
         self.totals.add(_tally(moves), batch_id)

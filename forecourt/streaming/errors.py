@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.operators.evaluation import ABSOLUTE_ERROR, regression_metrics
 from forecourt.sources.incremental import KeyedTable
 from forecourt.streaming import batches
+from forecourt.vehicles import PREDICTION_SCHEMA
 
 _KEYS = ("run_id", "model_name")
 
@@ -16,6 +17,8 @@ _KEYS = ("run_id", "model_name")
 class ErrorMetrics:
     """The batch metrics as a streaming aggregation, with a few numbers of state per model."""
 
+    input_schema = PREDICTION_SCHEMA
+
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
         self.metrics = KeyedTable(spark, f"{root}/metrics", _KEYS)

@@ -12,7 +12,7 @@ from forecourt.runtime import materialize
 from forecourt.sources.csv import number_in_file_order
 from forecourt.sources.incremental import AppendTable, TallyTable
 from forecourt.streaming import batches
-from forecourt.vehicles import SALE_COLUMNS, SALE_SCHEMA
+from forecourt.vehicles import LINE_SCHEMA, SALE_COLUMNS, SALE_SCHEMA
 
 # Lines that come without ids are numbered in a range of this size per batch.
 _IDS_PER_BATCH = 2**40
@@ -21,6 +21,8 @@ _IDS_PER_BATCH = 2**40
 class DistinctSales:
     """Each distinct record with its lowest ``line_id`` and its ``copies``, and a quarantine."""
 
+    input_schema = LINE_SCHEMA
+
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
         self.records = TallyTable(spark, f"{root}/records", {"line_id": F.min, "copies": F.sum})

@@ -13,12 +13,14 @@ from forecourt.operators.requests import REQUEST_ID, rejection_reasons, validate
 from forecourt.runtime import materialize
 from forecourt.sources.incremental import AppendTable, TallyTable
 from forecourt.streaming import batches
-from forecourt.vehicles import FORM_LABELS, PRICE_SPEC
+from forecourt.vehicles import FORM_LABELS, PRICE_SPEC, REQUEST_SCHEMA, TIMED_REQUEST_SCHEMA
 
 
 class PriceEstimates:
     """Exactly one estimate per valid request, and one entry with reasons per invalid one."""
 
+    input_schema = REQUEST_SCHEMA
+
     def __init__(self, spark: SparkSession, root: str, model: Model):
         self.root = root
         self.model = model
@@ -45,6 +47,7 @@ class PriceEstimates:
 class DailyRequestQuality:
     """Per day: deliveries, distinct requests, and those that are invalid, incomplete or odd."""
 
+    input_schema = TIMED_REQUEST_SCHEMA
     _FINDINGS = ("requests", "invalid_requests", "incomplete_requests", "unknown_label_requests")
 
     def __init__(self, spark: SparkSession, root: str):

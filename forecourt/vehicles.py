@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructType, TimestampNTZType
 
 from forecourt.models.spec import FeatureSpec
 
@@ -35,6 +35,29 @@ REQUEST_SCHEMA = (
     .add("transmission", StringType())
 )
 
+# The rows of the streams. Times have no zone, so a day is the same in every session.
+LINE_SCHEMA = (
+    StructType()
+    .add("line_id", LongType())
+    .add("file_id", LongType())
+    .add("line_text", StringType())
+)
+UPDATE_SCHEMA = (
+    StructType(list(SALE_SCHEMA))
+    .add("update_id", LongType())
+    .add("row_id", LongType())
+    .add("sent_at", TimestampNTZType())
+)
+TIMED_REQUEST_SCHEMA = StructType(list(REQUEST_SCHEMA)).add("requested_at", TimestampNTZType())
+PREDICTION_SCHEMA = (
+    StructType()
+    .add("prediction_id", LongType())
+    .add("run_id", LongType())
+    .add("model_name", StringType())
+    .add("actual_price", DoubleType())
+    .add("predicted_price", DoubleType())
+)
+
 PRICE = "selling_price"
 NUMERIC_INPUTS = ("present_price", "driven_kms", "owners", "car_age")
 CATEGORIES = ("fuel_type", "selling_type", "transmission")

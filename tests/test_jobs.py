@@ -16,6 +16,7 @@ from forecourt.models.tuning import Grid
 from forecourt.operators import changes
 from forecourt.operators.cleaning import feature_rows, with_row_index
 from forecourt.plans import inspection, tables, updating
+from forecourt.sources.incremental import KeyedTable
 from forecourt.sources.versions import MissingInput
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows
@@ -191,7 +192,8 @@ def test_commands_take_delivered_csv_files_through_to_the_feature_table(spark, t
 
 def test_merging_ignores_the_order_and_repetition_of_batches(spark, odd_dir, tmp_path):
     sales, feed = tables.sales(spark, odd_dir), tables.updates(spark, odd_dir)
-    stored = update.open_sales(spark, str(tmp_path), sales, feed)
+    stored = KeyedTable(spark, str(tmp_path), ["row_id"])
+    update.start_sales(stored, sales, feed)
     early, middle, late = changes.arrival_batches(feed, 3)
     for batch in (late, early, early, middle, late):
         update.merge_updates(stored, batch)
@@ -207,3 +209,4 @@ def test_updates_leave_the_feature_table_equal_to_a_rebuild(spark, odd_dir, copy
     stored = workspace.output("features").read(features.FEATURE_TABLE)
     assert_rows(stored, with_row_index(feature_rows(current)))
     assert workspace.is_up_to_date("features") and not workspace.is_up_to_date("train")
+    assert_rows(workspace.run("features").read(features.FEATURE_TABLE), stored)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from forecourt.plans import (
@@ -108,3 +111,23 @@ def test_on_odd_tables_handled_as_large_ones(spark, odd_dir, as_if_large, query,
     assert_matches_sql(result, sql, odd_dir)
     for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert slow_step not in plan_of(result)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        inspection.inspect_listings,
+        inspection.audit_unusual_values,
+        preparation.cleaning_summary,
+        exploration.explore_market,
+        exploration.feature_scale_report,
+        exploration.correlation_matrix,
+        training.training_fill_values,
+    ],
+)
+def test_reports_of_fixed_shape_keep_it_on_empty_tables(spark, odd_dir, tmp_path, query):
+    for table in Path(odd_dir).iterdir():
+        pq.write_table(pq.read_schema(table).empty_table(), tmp_path / table.name)
+    result = query(spark, str(tmp_path))
+    assert not result.isEmpty()
+    assert_matches_sql(result, dict(CASES)[query], str(tmp_path))

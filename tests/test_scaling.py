@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from forecourt.operators import joins, ordering
 from forecourt.operators.quantiles import quantile, value_ranks
 from forecourt.plans import exploration, inspection, pricing, updating
+from forecourt.sources.incremental import KeyedTable
 from tests.compare import assert_rows, plan_of
+from tests.conftest import settings
 
 
 @pytest.fixture
@@ -78,6 +80,17 @@ def test_only_winning_updates_are_shuffled(spark, data_dir):
     assert "ReadSchema: struct<row_id:bigint,selling_price:double>" in plan
 
 
+def test_a_small_batch_never_shuffles_the_stored_table(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["id"])
+    stored.replace(spark.range(1000))
+    stored.add(spark.range(500, 1500))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(stored.read_around(spark.range(3), "id"))
+    steps = re.findall(r"(?m)^\(\d+\) (\w+)", plan)
+    assert steps.index("BroadcastHashJoin") < steps.index("Exchange")
+    assert "LessThanOrEqual(id,2)" in plan
+
+
 def test_a_segment_filter_reaches_the_scan(spark, data_dir):
     assert "EqualTo(transmission,Automatic)" in plan_of(exploration.automatic_sales(spark, data_dir))
 

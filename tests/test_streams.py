@@ -38,7 +38,8 @@ def run_with_stops(spark, odd_dir, tmp_path, monkeypatch):
 
         def drain():
             job = make_job(f"{tmp_path}/job")
-            job.start(stream_parquet(spark, str(inbox), files_per_batch=1)).awaitTermination()
+            arrivals = stream_parquet(spark, str(inbox), job.input_schema, files_per_batch=1)
+            job.start(arrivals).awaitTermination()
             return job
 
         def stop_after(writes: int):
@@ -100,9 +101,10 @@ def test_a_corrected_record_leaves_no_trace_in_its_old_category(spark, table, tm
     sale = "row_id bigint, fuel_type string, selling_type string, transmission string, selling_price double"
     sales = table(sale, (1, "Steam", "Dealer", None, 1e18), (2, "CNG", "Dealer", None, 0.3))
     correction = table(sale, (1, "CNG", "Dealer", None, 0.1))
-    correction.selectExpr("*", "1L AS update_id", "now() AS sent_at").write.parquet(f"{tmp_path}/in")
+    sent = correction.selectExpr("*", "1L AS update_id", "localtimestamp() AS sent_at")
+    sent.write.parquet(f"{tmp_path}/in")
     job = CategoryPrices(spark, f"{tmp_path}/job", sales)
-    job.start(stream_parquet(spark, f"{tmp_path}/in")).awaitTermination()
+    job.start(stream_parquet(spark, f"{tmp_path}/in", job.input_schema)).awaitTermination()
     assert_rows(job.read(), [("fuel_type", "CNG", 0.2, 2), ("selling_type", "Dealer", 0.2, 2)])
 
 
