@@ -63,15 +63,17 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--tuned", action="store_true", help="use the settings of 'tune'")
         return added
 
-    run = command("run", "Run the seven main jobs, keeping finished ones.", _run, ["sales", "requests"])
+    run = command(
+        "run", "Run the seven main jobs, keeping finished ones.", _run, ["sales", "requests"]
+    )
     run.add_argument("--stage", choices=MAIN_STAGES, help="run only this job")
     run.add_argument("--force", action="store_true", help="redo finished jobs too")
     for name, stage in STAGES.items():
         command(name, stage.job.__doc__, _run, stage.needs).set_defaults(stage=name)
 
-    update = command("update", "Merge new and corrected sales into the features.", _update, ["sales"])
+    update = command("update", "Merge a feed of new and corrected sales.", _update, ["sales"])
     update.add_argument("--updates", required=True, help="the feed: Parquet or table:<name>")
-    update.add_argument("--batches", type=int, default=1, help="merge the feed in this many steps")
+    update.add_argument("--batches", type=_positive, default=1, help="merge in this many steps")
 
     stream = command("stream", "Keep a table current while files arrive.", _stream, ["sales"])
     stream.add_argument("table", choices=STREAMS)
@@ -81,6 +83,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _positive(text: str) -> int:
+    if not text.isdigit() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text} is not a whole number above 0")
+    return int(text)
+
+
 def _run(workspace: Workspace, args: argparse.Namespace) -> None:
     options = {}
     if "models" in args:
@@ -94,7 +102,8 @@ def _run(workspace: Workspace, args: argparse.Namespace) -> None:
 
 
 def _update(workspace: Workspace, args: argparse.Namespace) -> None:
-    changed = workspace.apply_updates(inputs.read_stored(workspace.spark, args.updates), args.batches)
+    feed = inputs.read_stored(workspace.spark, args.updates)
+    changed = workspace.apply_updates(feed, args.batches)
     _print_table("Changes to the feature table", changed.groupBy("change_type").count(), args.show)
 
 

@@ -20,7 +20,10 @@ from forecourt.runtime import concurrently
 from forecourt.sources.versions import Output
 
 IMPORTANCE, CATEGORY_PRICES = "feature_importance", "category_prices"
-REPORTS = {"business_insights.txt": reports.insight_report, "model_report.txt": reports.model_report}
+REPORTS = {
+    "business_insights.txt": reports.insight_report,
+    "model_report.txt": reports.model_report,
+}
 
 # The reports name this many labels per column, largest first. The category table has them all.
 _LABELS_IN_REPORTS = 10

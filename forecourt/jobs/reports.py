@@ -133,7 +133,8 @@ def _category(row: Row, spec: FeatureSpec) -> str:
 
 
 def _error(row: Row) -> str:
-    return f"Sale {row.row_id}: sold at {_lakh(row.actual_price)}, priced at {_lakh(row.predicted_price)}."
+    sold, priced = _lakh(row.actual_price), _lakh(row.predicted_price)
+    return f"Sale {row.row_id}: sold at {sold}, priced at {priced}."
 
 
 def _advice(found: Findings) -> Iterable[str]:

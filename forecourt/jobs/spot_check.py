@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecourt.functions.columns import ROW_ID, any_of
 from forecourt.jobs.features import read_features
@@ -42,7 +43,7 @@ def check(reloaded: Model, scored: DataFrame) -> DataFrame:
     spark = scored.sparkSession
     same = any_of([F.abs(F.col("estimate") - F.col(PREDICTED)) <= _TOLERANCE])
     changed_rows = score(reloaded, scored, "estimate").where(~same).count()
-    inputs = ", ".join(REQUEST_SCHEMA[name].simpleString().replace(":", " ") for name in CASES["base"])
+    inputs = StructType([REQUEST_SCHEMA[name] for name in REQUEST_DEFAULTS]).toDDL()
     cases = ((name, *values.values()) for name, values in CASES.items())
     priced = score(reloaded, small_table(spark, cases, f"case_name string, {inputs}"), "estimate")
     base = priced.where(F.col("case_name") == "base").first().estimate

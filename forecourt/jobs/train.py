@@ -41,7 +41,8 @@ def run(
 
     def store_predictions() -> None:
         predictions = out.write_csv(PREDICTIONS, holdout_predictions(winner, split.test))
-        checks = out.write_csv("prediction_checks", prediction_diagnostics(nan_to_null(predictions)))
+        diagnostics = prediction_diagnostics(nan_to_null(predictions))
+        checks = out.write_csv("prediction_checks", diagnostics)
         if not checks.where(F.col("missing_predictions") > 0).isEmpty():
             raise ValueError(f"{best} gave test predictions that are not numbers.")
 

@@ -79,13 +79,21 @@ def training_maxima(train: DataFrame, spec: FeatureSpec) -> dict[str, float | No
     return dict(maxima.collect())
 
 
-def fit_encoding(train: DataFrame, spec: FeatureSpec) -> Encoding:
-    """Learn everything that preprocessing needs. Pass training rows only."""
-    numbers, counts = concurrently(
-        train.sparkSession,
-        lambda: _medians_and_maxima(train, spec) if spec.numeric else [],
-        lambda: label_counts(train, spec.categorical).limit(MAX_INDICATORS + 1).collect(),
-    )
+def input_ranks(train: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """The ``value_ranks`` of each numeric input, by ``column_name``."""
+    values = stack(train, spec.numeric, "double").where(F.col("value").isNotNull())
+    return value_ranks(values, ["column_name"], "value")
+
+
+def fit_encoding(train: DataFrame, spec: FeatureSpec, ranks: DataFrame | None = None) -> Encoding:
+    """Learn the preprocessing from training rows. Pass their ``input_ranks`` if at hand."""
+
+    def medians_and_maxima() -> list:
+        ranked = input_ranks(train, spec) if ranks is None else ranks
+        return ranked.groupBy("column_name").agg(quantile(0.5), F.max("value")).collect()
+
+    labels_seen = label_counts(train, spec.categorical).limit(MAX_INDICATORS + 1)
+    numbers, counts = concurrently(train.sparkSession, medians_and_maxima, labels_seen.collect)
     if len(counts) > MAX_INDICATORS:
         raise ValueError(
             f"{', '.join(spec.categorical)} have over {MAX_INDICATORS} labels between them. "
@@ -102,11 +110,6 @@ def fit_encoding(train: DataFrame, spec: FeatureSpec) -> Encoding:
     return Encoding(spec, fills, labels, maxima)
 
 
-def _medians_and_maxima(train: DataFrame, spec: FeatureSpec) -> list:
-    ranks = value_ranks(stack(train, spec.numeric, "double"), ["column_name"], "value")
-    return ranks.groupBy("column_name").agg(quantile(0.5), F.max("value")).collect()
-
-
 def fill_report(split: Split, spec: FeatureSpec) -> DataFrame:
     """Per input, the value that fills its gaps and how many there are on each side of the split."""
     fills = fit_imputer(split.train, spec)
@@ -125,7 +128,7 @@ def fill_report(split: Split, spec: FeatureSpec) -> DataFrame:
 
 
 def feature_matrix(df: DataFrame, encoding: Encoding) -> DataFrame:
-    """The sparse form of the features: filled numbers, a ``<input>_slot`` per label and ``width``."""
+    """The features in sparse form: filled numbers, ``<input>_slot`` columns and ``width``."""
     numbers = {name: encoding.filled(name) for name in encoding.spec.numeric}
     slots = {f"{name}_slot": encoding.slot(name) for name in encoding.spec.categorical}
     encoded = df.withColumns({**numbers, **slots}).drop(*encoding.spec.categorical)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions import stats
@@ -23,27 +25,33 @@ def feature_spreads(df: DataFrame, encoding: Encoding) -> dict[str, float | None
 def linear_importance(model: LinearModel, df: DataFrame) -> DataFrame:
     """Each coefficient with its direction, and its size on the scale of its feature in ``df``."""
     spreads = feature_spreads(df, model.encoding)
-    weights = zip(model.encoding.feature_names, model.coefficients, strict=True)
-    coefficient = F.col("coefficient")
-    features = small_table(
-        df.sparkSession,
-        ((name, weight, model.intercept, spreads[name]) for name, weight in weights),
-        "feature string, coefficient double, intercept double, spread double",
-    ).withColumns(
-        {
-            "importance": F.abs(coefficient) * F.col("spread"),
-            "direction": F.when(coefficient >= 0, "raises price").otherwise("lowers price"),
+
+    def describe(feature: str, coefficient: float) -> dict:
+        spread = spreads[feature]
+        return {
+            "feature": feature,
+            "coefficient": coefficient,
+            "intercept": model.intercept,
+            "spread": spread,
+            "importance": None if spread is None else abs(coefficient) * spread,
+            "direction": "raises price" if coefficient >= 0 else "lowers price",
         }
+
+    # Two labels of one column mirror each other; six decimals keep noise from ordering them.
+    rows = _ranked(map(describe, model.encoding.feature_names, model.coefficients), decimals=6)
+    return small_table(
+        df.sparkSession,
+        rows,
+        "feature string, coefficient double, intercept double, spread double, importance double, "
+        "direction string, importance_rank int",
     )
-    # Two labels of one column mirror each other; rounding keeps noise from ordering them.
-    return _ranked(features, F.round("importance", 6))
 
 
 def tree_importance(spark: SparkSession, model: TreeModel) -> DataFrame:
     """Each feature's share of the squared error that the model's splits remove."""
-    shares = model.ensemble.featureImportances.toArray().tolist()
-    rows = zip(model.encoding.feature_names, shares, strict=True)
-    return _ranked(small_table(spark, rows, "feature string, importance double"), F.col("importance"))
+    shares = zip(model.encoding.feature_names, model.ensemble.featureImportances.toArray().tolist())
+    rows = _ranked({"feature": feature, "importance": share} for feature, share in shares)
+    return small_table(spark, rows, "feature string, importance double, importance_rank int")
 
 
 def feature_importance(model: Model, df: DataFrame) -> DataFrame:
@@ -57,6 +65,11 @@ def top_features(importance: DataFrame, k: int = 10) -> DataFrame:
     return importance.where(F.col("importance_rank") <= k).orderBy("importance_rank")
 
 
-def _ranked(features: DataFrame, merit: Column) -> DataFrame:
-    order = Window.orderBy(merit.desc_nulls_last(), "feature")
-    return features.withColumn("importance_rank", F.row_number().over(order))
+def _ranked(features: Iterable[dict], decimals: int | None = None) -> list[tuple]:
+    """Rows with their rank added: by importance, an undefined one last, and then by name."""
+
+    def order(row: dict) -> tuple:
+        size = -1.0 if row["importance"] is None else row["importance"]
+        return -(size if decimals is None else round(size, decimals)), row["feature"]
+
+    return [(*row.values(), rank) for rank, row in enumerate(sorted(features, key=order), start=1)]

@@ -17,9 +17,9 @@ from forecourt.models.scoring import holdout_predictions
 from forecourt.models.spec import FeatureSpec
 from forecourt.models.split import Split, train_test_split
 from forecourt.models.store import Model
-from forecourt.models.trees import TreeModel, fit_gradient_boosting, fit_random_forest, pool_rows
-from forecourt.operators.evaluation import rank_models, regression_metrics
-from forecourt.runtime import concurrently
+from forecourt.models.trees import fit_gradient_boosting, fit_random_forest, pool_rows
+from forecourt.operators.evaluation import regression_metrics, top_models
+from forecourt.runtime import concurrently, materialize
 from forecourt.sources.tables import small_table
 
 LINEAR, FOREST, BOOSTING = "Linear Regression", "Random Forest", "Gradient Boosting"
@@ -40,8 +40,8 @@ def fit_models(
     """Fit the named models side by side. Preprocessing is learned once and shared."""
     if not names or set(names) - set(MODEL_NAMES):
         raise ValueError(f"Choose one or more of: {', '.join(MODEL_NAMES)}.")
-    encoding = fit_encoding(train, spec)
-    pooled = pool_rows(train, encoding, bins) if set(names) & set(TREE_LEARNERS) else None
+    pooled = pool_rows(train, spec, bins) if set(names) & set(TREE_LEARNERS) else None
+    encoding = pooled.binning.encoding if pooled else fit_encoding(train, spec)
 
     def fit(name: str) -> Model:
         if name == LINEAR:
@@ -59,11 +59,13 @@ def _sizes(split: Split) -> list:
 
 def compare_models(models: Mapping[str, Model], split: Split) -> DataFrame:
     """MAE, RMSE and R2 of each model on all test rows, with ``is_best`` on one of them."""
+    test = materialize(split.test) if len(models) > 1 else split.test
     predictions = union_all(
-        holdout_predictions(model, split.test).withColumn("model_name", F.lit(name))
+        holdout_predictions(model, test).withColumn("model_name", F.lit(name))
         for name, model in models.items()
     )
-    ranked = rank_models(regression_metrics(predictions, ["model_name"]))
+    metrics = regression_metrics(predictions, ["model_name"])
+    ranked = top_models(metrics, len(models))
     is_best = (F.col("model_rank") == 1).alias("is_best")
     return ranked.select("model_name", *_sizes(split), "mae", "rmse", "r2", is_best)
 
@@ -80,13 +82,17 @@ def split_sensitivity(rows: DataFrame, spec: FeatureSpec, seeds: Sequence[int])
     return union_all(concurrently(rows.sparkSession, *(partial(scores, seed) for seed in seeds)))
 
 
-def boosting_curve(model: TreeModel, split: Split) -> DataFrame:
-    """Training and test error of one boosted model, cut off after each of its rounds."""
+def boosting_curve(
+    split: Split, spec: FeatureSpec, bins: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Training and test error of one boosted model, cut off after each of its trees."""
+    pooled, test = pool_rows(split.train, spec, bins), materialize(split.test)
+    model = fit_gradient_boosting(pooled)
     train_mse, test_mse, test_mae = concurrently(
         split.rows.sparkSession,
-        lambda: model.staged_errors(split.train, "squared"),
-        lambda: model.staged_errors(split.test, "squared"),
-        lambda: model.staged_errors(split.test, "absolute"),
+        lambda: model.staged_training_errors(pooled),
+        lambda: model.staged_errors(test, "squared"),
+        lambda: model.staged_errors(test, "absolute"),
     )
     errors = zip(map(math.sqrt, train_mse), map(math.sqrt, test_mse), test_mae, strict=True)
     return small_table(

@@ -26,11 +26,11 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import ROW_ID, stack
-from forecourt.models.encoding import Encoding
+from forecourt.functions.columns import ROW_ID
+from forecourt.models.encoding import Encoding, fit_encoding, input_ranks
+from forecourt.models.spec import FeatureSpec
 from forecourt.models.split import SEED
 from forecourt.operators.evaluation import PREDICTED
-from forecourt.operators.quantiles import value_ranks
 from forecourt.runtime import materialize
 
 log = logging.getLogger(__name__)
@@ -66,11 +66,19 @@ class Binning:
         )
         return bucketizer.transform(df.withColumns({**numbers, **labels})).drop(*numbers)
 
+    def weighted_rows(self, df: DataFrame) -> DataFrame:
+        """Each row's id, cell and target, with a weight of 1."""
+        label = F.col(self.encoding.spec.target).cast("double").alias("_label")
+        weight = F.lit(1.0).alias("_weight")
+        return self.with_cell(df).select(ROW_ID, *self.cell_columns, label, weight)
+
     def with_vector(self, cells: DataFrame) -> DataFrame:
         """Turn ``cell_columns`` into the feature vector that MLlib takes."""
         spec = self.encoding.spec
         bins = F.array(*self.cell_columns[: len(spec.numeric)])
-        flags = (self.encoding.indicators(name, F.col(f"_cell_{name}")) for name in spec.categorical)
+        flags = (
+            self.encoding.indicators(name, F.col(f"_cell_{name}")) for name in spec.categorical
+        )
         features = F.concat(*(part.cast("array<double>") for part in (bins, *flags)))
         return cells.withColumn("_features", array_to_vector(features)).drop(*self.cell_columns)
 
@@ -93,10 +101,15 @@ class TreeModel:
         return scored.drop("_features")
 
     def staged_errors(self, df: DataFrame, loss: str) -> list[float]:
-        """For boosting: the mean ``squared`` or ``absolute`` error on ``df`` after each round."""
-        labelled = df.withColumn("_label", F.col(self.encoding.spec.target).cast("double"))
-        rows = self.binning.with_cell(labelled).withColumn("_weight", F.lit(1.0))
-        return list(self.ensemble.evaluateEachIteration(self.binning.with_vector(rows), loss))
+        """For boosting: the mean ``squared`` or ``absolute`` error on ``df`` after each tree."""
+        return self._staged(self.binning.weighted_rows(df), loss)
+
+    def staged_training_errors(self, data: PooledRows) -> list[float]:
+        """The squared ``staged_errors`` on all training rows, worked out from their cells."""
+        return [error + data.variance_in_cells for error in self._staged(data.cells, "squared")]
+
+    def _staged(self, units: DataFrame, loss: str) -> list[float]:
+        return list(self.ensemble.evaluateEachIteration(self.binning.with_vector(units), loss))
 
 
 @dataclass(frozen=True)
@@ -108,21 +121,18 @@ class PooledRows:
     row_count: int
     cells: DataFrame
     cell_count: int
+    variance_in_cells: float
 
 
-def fit_binning(train: DataFrame, encoding: Encoding, bins: Mapping[str, int]) -> Binning:
-    """Put thresholds at exact quantiles, closer together in the tails, where errors are largest."""
+def fit_binning(ranks: DataFrame, encoding: Encoding, bins: Mapping[str, int]) -> Binning:
+    """Put thresholds at exact quantiles, closer in the tails, where the errors are largest."""
     numeric = encoding.spec.numeric
-    values = stack(train, numeric, "double").where(F.col("value").isNotNull())
-    limits = F.create_map(*(F.lit(x) for n in numeric for x in (n, bins.get(n, DEFAULT_BINS))))
+    limit = F.lit(DEFAULT_BINS)
+    for name, count in bins.items():
+        limit = F.when(F.col("column_name") == name, count).otherwise(limit)
     rank = (F.col("before") + F.col("n") / 2) / F.col("total")
-    level = F.floor(limits[F.col("column_name")] * (F.asin(2 * rank - 1) / math.pi + 0.5))
-    levels = (
-        value_ranks(values, ["column_name"], "value")
-        .groupBy("column_name", level)
-        .agg(F.min("value"), F.max("value"))
-        .collect()
-    )
+    level = F.floor(limit * (F.asin(2 * rank - 1) / math.pi + 0.5))
+    levels = ranks.groupBy("column_name", level).agg(F.min("value"), F.max("value")).collect()
     thresholds = {}
     for name in numeric:
         spans = sorted((low, high) for column, _, low, high in levels if column == name)
@@ -133,23 +143,25 @@ def fit_binning(train: DataFrame, encoding: Encoding, bins: Mapping[str, int]) -
 
 
 def pool_rows(
-    train: DataFrame, encoding: Encoding, bins: Mapping[str, int] | None = None
+    train: DataFrame, spec: FeatureSpec, bins: Mapping[str, int] | None = None
 ) -> PooledRows:
-    """Learn the thresholds, ``bins`` at most per numeric input, and pool the rows by cell."""
-    binning = fit_binning(train, encoding, bins or {})
-    label = F.col(encoding.spec.target).cast("double").alias("_label")
-    rows = binning.with_cell(train).select(
-        ROW_ID, *binning.cell_columns, label, F.lit(1.0).alias("_weight")
-    )
+    """Learn the encoding and up to ``bins`` bins per numeric input, and pool the rows by cell."""
+    ranks = input_ranks(train, spec)
+    binning = fit_binning(ranks, fit_encoding(train, spec, ranks), bins or {})
+    rows = binning.weighted_rows(train)
     cells = materialize(
         rows.groupBy(*binning.cell_columns).agg(
-            F.avg("_label").alias("_label"), F.sum("_weight").alias("_weight")
+            F.avg("_label").alias("_label"),
+            F.sum("_weight").alias("_weight"),
+            F.var_pop("_label").alias("_variance"),
         )
     )
-    row_count, cell_count = cells.agg(F.sum("_weight"), F.count("*")).first()
+    row_count, cell_count, scatter = cells.agg(
+        F.sum("_weight"), F.count("*"), F.sum(F.col("_weight") * F.col("_variance"))
+    ).first()
     if not cell_count:
-        raise ValueError(f"There are no training rows with a {encoding.spec.target}.")
-    return PooledRows(binning, rows, int(row_count), cells, cell_count)
+        raise ValueError(f"There are no training rows with a {spec.target}.")
+    return PooledRows(binning, rows, int(row_count), cells, cell_count, scatter / row_count)
 
 
 def fit_random_forest(

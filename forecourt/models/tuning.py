@@ -11,7 +11,6 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.models.encoding import fit_encoding
 from forecourt.models.scoring import holdout_predictions
 from forecourt.models.selection import BOOSTING, FOREST, Settings
 from forecourt.models.spec import FeatureSpec
@@ -45,7 +44,7 @@ def tune_trees(
     One boosting fit serves all numbers of rounds, since a shorter model is a longer one cut off.
     """
     split = train_test_split(train, seed=seed)
-    pooled = pool_rows(split.train, fit_encoding(split.train, spec), bins)
+    pooled = pool_rows(split.train, spec, bins)
     validation = materialize(split.test)
 
     def try_forest(depth: int, trees: int) -> list[tuple]:

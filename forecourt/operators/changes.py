@@ -32,6 +32,8 @@ def current_sales(sales: DataFrame, latest: DataFrame) -> DataFrame:
 
 def arrival_batches(updates: DataFrame, count: int) -> list[DataFrame]:
     """Cut a feed into up to ``count`` consecutive ranges of ``update_id`` that cover all of it."""
+    if count < 1:
+        raise ValueError("A feed needs at least one batch.")
     first, last = updates.agg(F.min("update_id"), F.max("update_id")).first()
     if first is None:
         return []

@@ -34,7 +34,7 @@ def medians(df: DataFrame, columns: Sequence[str]) -> Fills:
 
 
 def modes(df: DataFrame, columns: Sequence[str]) -> Fills:
-    """The most frequent value of each column as text, the smallest on a tie; None without values."""
+    """Each column's most frequent value as text, the smallest on a tie; None without values."""
     described = describe_labels(label_counts(df, columns))
     found = dict(described.select("column_name", "top_value").collect())
     return {name: found.get(name) for name in columns}

@@ -58,7 +58,9 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
     def value(index: int, kind: DataType) -> Column:
         cell = F.col("_cells")[index]
-        return (F.substring_index(cell, ".", 1) if isinstance(kind, IntegralType) else cell).cast(kind)
+        if isinstance(kind, IntegralType):
+            cell = F.substring_index(cell, ".", 1)
+        return cell.cast(kind)
 
     values = {field.name: value(index, field.dataType) for index, field in enumerate(schema)}
     return (
@@ -97,7 +99,8 @@ def _count_below_header(code: str, wanted: int) -> Column:
 
 def load_report(parsed: DataFrame) -> DataFrame:
     """Per file, the number of lines with each outcome. The header counts as skipped."""
-    coded = parsed.withColumn("_code", F.array_position(F.lit(list(OUTCOMES)), F.col("outcome")) - 1)
+    position = F.array_position(F.lit(list(OUTCOMES)), F.col("outcome"))
+    coded = parsed.withColumn("_code", position - 1)
     counts = {name: _count_below_header("_code", code) for code, name in enumerate(OUTCOMES)}
     counts[SKIPPED] += 1
     return coded.groupBy("file_id").agg(F.count("*").alias("line_count"), *named(counts))

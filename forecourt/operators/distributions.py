@@ -53,7 +53,10 @@ def distribution_shape(
 def _with_range(df: DataFrame, column: str, by: Sequence[str], *extra: Column) -> DataFrame:
     values = _finite(df, column)
     ranges = values.groupBy(*by).agg(
-        F.count("*").alias("_size"), F.min(column).alias("_low"), F.max(column).alias("_high"), *extra
+        F.count("*").alias("_size"),
+        F.min(column).alias("_low"),
+        F.max(column).alias("_high"),
+        *extra,
     )
     return attach_group_stats(values, ranges, by, "_size")
 
@@ -173,7 +176,7 @@ def box_stats(df: DataFrame, categories: Sequence[str], column: str) -> DataFram
 
 
 def box_outliers(df: DataFrame, categories: Sequence[str], column: str) -> DataFrame:
-    """The rows beyond the whiskers of ``box_stats``, once per category column that finds them so."""
+    """The rows beyond the whiskers of ``box_stats``, once for each category column."""
     values = by_category(_finite(df, column), categories, ROW_ID, column)
     boxes = _boxes(value_ranks(values, CATEGORY_KEYS, column))
     too_low, too_high = _beyond_fences(F.col(column))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions import stats
-from forecourt.functions.columns import ROW_ID, by_category
+from forecourt.functions.columns import ROW_ID, any_of, by_category
 from forecourt.operators.distributions import density_curve, histogram
 from forecourt.operators.joins import attach_group_stats
 from forecourt.operators.ordering import first_per_group
@@ -61,7 +61,7 @@ def _merit() -> list[Column]:
 
 
 def rank_models(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Rank one row per model by highest R2, then lowest RMSE, and mark all that share the top R2."""
+    """Rank one row per model by highest R2, then lowest RMSE, and mark all with the top R2."""
     window = Window.partitionBy(*by).orderBy(*_merit())
     shares_top = _compared("r2") == F.first(_compared("r2")).over(window)
     return metrics.withColumns(
@@ -69,24 +69,34 @@ def rank_models(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def top_models(metrics: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
+    """The ``k`` models that ``rank_models`` puts first, with their ``model_rank``."""
+    return first_per_group(metrics, by, _merit(), k, "model_rank")
+
+
 def best_model(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The row of the model that ``rank_models`` puts first."""
-    return first_per_group(metrics, by, _merit(), 1, "model_rank").drop("model_rank")
+    """The row of the model with the highest R2, then the lowest RMSE."""
+    return top_models(metrics, 1, by).drop("model_rank")
 
 
 def best_model_near_tie(
     metrics: DataFrame, by: Sequence[str] = (), tolerance: float = 0.01
 ) -> DataFrame:
     """Choose the leader, unless the runner-up is under ``tolerance`` behind with a lower RMSE."""
-    window = Window.partitionBy(*by).orderBy("model_rank")
-    finalists = first_per_group(metrics, by, _merit(), 2, "model_rank")
-    leaders = finalists.withColumn(
-        "rival", F.lead(F.struct("model_name", "r2", "rmse")).over(window)
-    ).where(F.col("model_rank") == 1)
-    is_near = _compared(_compared("r2") - _compared("rival.r2")) < tolerance
-    overruled = F.coalesce(is_near & (_compared("rival.rmse") < _compared("rmse")), F.lit(False))
-    leader, runner_up = F.col("model_name"), F.col("rival.model_name")
-    return leaders.select(
+
+    def placed(rank: int) -> Column:
+        scores = (_compared(name).alias(name) for name in ("r2", "rmse"))
+        return F.max(F.when(F.col("model_rank") == rank, F.struct("model_name", *scores)))
+
+    finals = (
+        top_models(metrics, 2, by)
+        .groupBy(*by)
+        .agg(placed(1).alias("first"), placed(2).alias("second"))
+    )
+    is_near = _compared(F.col("first.r2") - F.col("second.r2")) < tolerance
+    overruled = any_of([is_near & (F.col("second.rmse") < F.col("first.rmse"))])
+    leader, runner_up = F.col("first.model_name"), F.col("second.model_name")
+    return finals.select(
         *by,
         leader.alias("leader"),
         runner_up.alias("runner_up"),

@@ -98,6 +98,7 @@ def first_per_group(
     most ``k`` rows from each input partition however large it is.
     """
     if not by:
+        # Spark warns about a window without keys, but this one sees only k rows.
         df = df.orderBy(*order_by).limit(k)
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order_by))
     return df.withColumn(name, position).where(F.col(name) <= k)

@@ -129,7 +129,9 @@ def spelling_variants(df: DataFrame, column: str) -> DataFrame:
     )
     families = (
         spellings.groupBy("plain_name")
-        .agg(F.count("*").alias("spellings"), most_frequent(column, "row_count").alias("usual_name"))
+        .agg(
+            F.count("*").alias("spellings"), most_frequent(column, "row_count").alias("usual_name")
+        )
         .where(F.col("spellings") > 1)
     )
     return attach_group_stats(spellings, families, ["plain_name"], "spellings")

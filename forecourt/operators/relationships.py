@@ -92,7 +92,9 @@ def scatter_grid(df: DataFrame, charts: Charts, y: str, bins: int = 25) -> DataF
         *(F.max(axis).alias(f"{axis}_high") for axis in "xy"),
     )
     cell = {
-        f"{axis}_bin": stats.bin_index(F.col(axis), F.col(f"{axis}_low"), F.col(f"{axis}_high"), bins)
+        f"{axis}_bin": stats.bin_index(
+            F.col(axis), F.col(f"{axis}_low"), F.col(f"{axis}_high"), bins
+        )
         for axis in "xy"
     }
     return (

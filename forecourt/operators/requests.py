@@ -25,7 +25,9 @@ def conform_requests(df: DataFrame, defaults: Mapping[str, object] | None = None
         for f in REQUEST_SCHEMA
         if f.name != REQUEST_ID
     }
-    completed = {name: F.coalesce(value, F.lit(defaults.get(name))) for name, value in given.items()}
+    completed = {
+        name: F.coalesce(value, F.lit(defaults.get(name))) for name, value in given.items()
+    }
     used = sum((given[name].isNull().cast("int") for name in defaults), F.lit(0))
     return df.select(REQUEST_ID, *named(completed), used.alias("defaults_used"))
 

@@ -38,7 +38,9 @@ def ranked_categories(df: DataFrame, categories: Sequence[str], target: str) ->
     """``category_summary`` with each column's labels ranked from the highest mean down."""
     # Means are compared at 9 decimals, so that the order of summation cannot decide a tie.
     order = [F.round(f"average_{target}", 9).desc_nulls_last(), "category"]
-    ranked = rank_within(category_summary(df, categories, target), ["variable"], order, "price_rank")
+    ranked = rank_within(
+        category_summary(df, categories, target), ["variable"], order, "price_rank"
+    )
     return ranked.withColumn("price_rank", F.col("price_rank").cast("int"))
 
 
@@ -47,7 +49,9 @@ def segment_table(df: DataFrame, categories: Sequence[str], target: str) -> Data
     # The cube multiplies its input, so it gets the finest cells rather than the rows.
     cells = materialize(
         df.groupBy(*categories).agg(
-            F.count("*").alias("_rows"), F.count(target).alias("_values"), F.sum(target).alias("_sum")
+            F.count("*").alias("_rows"),
+            F.count(target).alias("_values"),
+            F.sum(target).alias("_sum"),
         )
     )
     can_be_picked = all_of((F.grouping(name) == 1) | F.col(name).isNotNull() for name in categories)

@@ -77,7 +77,7 @@ WHERE a.model_rank = 1"""
 
 
 def prediction_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing and negative predictions, price ranges, and mean and worst error per run and model."""
+    """Per run and model: missing and negative predictions, price ranges, mean and worst error."""
     return evaluation.prediction_diagnostics(tables.predictions(spark, data_dir), RUN_AND_MODEL)
 
 
@@ -94,9 +94,9 @@ FROM predictions GROUP BY run_id, model_name"""
 def largest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five worst predictions of every run and model, with the vehicle where it is known."""
     scored = tables.predictions(spark, data_dir)
-    worst = evaluation.largest_errors(scored, RUN_AND_MODEL, id_column="prediction_id").select(
-        *RUN_AND_MODEL, "error_rank", "prediction_id", ROW_ID, ACTUAL, PREDICTED, ERROR, ABSOLUTE_ERROR
-    )
+    worst = evaluation.largest_errors(scored, RUN_AND_MODEL, id_column="prediction_id")
+    prices = (ACTUAL, PREDICTED, ERROR, ABSOLUTE_ERROR)
+    worst = worst.select(*RUN_AND_MODEL, "error_rank", "prediction_id", ROW_ID, *prices)
     vehicles = tables.sales(spark, data_dir).select(ROW_ID, "car_name", "present_price")
     return look_up(worst, vehicles, ROW_ID)
 
@@ -104,7 +104,8 @@ def largest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 LARGEST_ERRORS_SQL = f"""WITH {PAIRS}, {SALES}
 SELECT run_id, model_name,
        row_number() OVER (
-         PARTITION BY run_id, model_name ORDER BY abs(e) DESC, prediction_id)::INTEGER AS error_rank,
+         PARTITION BY run_id, model_name ORDER BY abs(e) DESC, prediction_id)::INTEGER
+         AS error_rank,
        prediction_id, row_id, actual_price, predicted_price, e AS prediction_error,
        abs(e) AS absolute_error, car_name, present_price
 FROM pairs LEFT JOIN sales USING (row_id) QUALIFY error_rank <= 5"""

@@ -64,7 +64,7 @@ UNION ALL SELECT variable, category, unnest(['mean_price', 'rows']),
 
 
 def feature_scale_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Range, spread and price correlation of each numeric feature, to judge scale and usefulness."""
+    """Range, spread and price correlation of each numeric feature, to judge its usefulness."""
     return relationships.scale_report(tables.features(spark, data_dir), NUMERIC_FEATURES, PRICE)
 
 
@@ -82,7 +82,8 @@ def price_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRICE_CORRELATIONS_SQL = f"""WITH {FEATURES}
-SELECT column_name, {pearson_sql("v", "kept")} AS pearson FROM {_FEATURE_VALUES} GROUP BY column_name"""
+SELECT column_name, {pearson_sql("v", "kept")} AS pearson
+FROM {_FEATURE_VALUES} GROUP BY column_name"""
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +128,8 @@ def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRICE_HISTOGRAM_SQL = f"""WITH {_PRICES},
 bins AS (
-  SELECT lo, hi, unnest(range(CASE WHEN lo < hi THEN 25 WHEN lo = hi THEN 1 END)) AS bin FROM bounds)
+  SELECT lo, hi, unnest(range(CASE WHEN lo < hi THEN 25 WHEN lo = hi THEN 1 END)) AS bin
+  FROM bounds)
 SELECT bin::INTEGER AS bin, lo + bin * (hi - lo) / 25 AS bin_low,
        lo + (bin + 1) * (hi - lo) / 25 AS bin_high,
        (SELECT count(*) FROM prices

@@ -245,5 +245,6 @@ SPELLING_VARIANTS_SQL = r"""WITH counted AS (
          count(*) AS row_count
   FROM listings WHERE car_name IS NOT NULL GROUP BY car_name)
 SELECT *, count(*) OVER (PARTITION BY plain_name) AS spellings,
-       first(car_name) OVER (PARTITION BY plain_name ORDER BY row_count DESC, car_name) AS usual_name
+       first(car_name) OVER (PARTITION BY plain_name ORDER BY row_count DESC, car_name)
+         AS usual_name
 FROM counted QUALIFY spellings > 1"""

@@ -62,7 +62,8 @@ FROM parsed WHERE NOT is_header AND outcome IN ('bad_shape', 'bad_number')"""
 
 def listing_file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of each file: skipped, rejected with a reason, or accepted."""
-    return deliveries.load_report(deliveries.parse_lines(tables.lines(spark, data_dir), SALE_SCHEMA))
+    parsed = deliveries.parse_lines(tables.lines(spark, data_dir), SALE_SCHEMA)
+    return deliveries.load_report(parsed)
 
 
 LOAD_REPORT_SQL = f"""WITH {PARSED_LINES}

@@ -130,7 +130,8 @@ _INDICATORS = ", ".join(
                   FROM (SELECT unnest({labels_of_sql(name)}) AS label)), '') AS {alias}"""
     for name, alias in _FLAGS.items()
 )
-ENCODED_REQUESTS_SQL = f"WITH {KNOWN_LABELS}, {REQUESTS} SELECT request_id, {_INDICATORS} FROM requests"
+ENCODED_REQUESTS_SQL = f"""WITH {KNOWN_LABELS}, {REQUESTS}
+SELECT request_id, {_INDICATORS} FROM requests"""
 
 
 def request_support_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

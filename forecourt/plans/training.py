@@ -71,7 +71,11 @@ FROM split WHERE {name} IS NULL"""
     for name in PRICE_SPEC.inputs
 )
 
-_SLOTS = {"fuel_type": "fuel_slot", "selling_type": "seller_slot", "transmission": "transmission_slot"}
+_SLOTS = {
+    "fuel_type": "fuel_slot",
+    "selling_type": "seller_slot",
+    "transmission": "transmission_slot",
+}
 
 
 def training_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +136,8 @@ def _store_importance(importance: DataFrame) -> DataFrame:
 
 def split_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the linear model's test scores move when the split is drawn with seeds 42 to 46."""
-    return selection.split_sensitivity(tables.model_rows(spark, data_dir), PRICE_SPEC, range(42, 47))
+    rows = tables.model_rows(spark, data_dir)
+    return selection.split_sensitivity(rows, PRICE_SPEC, seeds=range(42, 47))
 
 
 def _fit_trees(split: Split, *names: str) -> dict[str, TreeModel]:
@@ -158,8 +163,7 @@ def gradient_boosting_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosting_error_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test error after each of the 100 boosted trees, to see if 100 is right."""
-    split = tables.split(spark, data_dir)
-    return selection.boosting_curve(_fit_trees(split, BOOSTING)[BOOSTING], split)
+    return selection.boosting_curve(tables.split(spark, data_dir), PRICE_SPEC, TREE_BINS)
 
 
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ FROM current_sales"""
 
 
 def refresh_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the feature table, bring it up to date with the feed and return the rows that changed."""
+    """Store the feature table, bring it up to date with the feed and return what changed."""
     sales = tables.sales(spark, data_dir)
     latest = changes.latest_updates(tables.updates(spark, data_dir))
     updated = materialize(latest.select(*sales.columns))

@@ -107,7 +107,7 @@ def number_in_file_order(df: DataFrame, name: str, start: int = 0) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The unparsed lines of delivered files: ``line_id``, ``file_id``, ``file_path``, ``line_text``."""
+    """Each line of some files as ``line_text``, with ``line_id``, ``file_id`` and ``file_path``."""
     text = with_origin(spark.read.text(folder, lineSep="\n"))
     return number_in_file_order(text.withColumnRenamed("value", "line_text"), "line_id")
 

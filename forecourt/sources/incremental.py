@@ -69,8 +69,9 @@ class AppendTable:
         if batch_id is not None and batch_id == latest.notes["batch_id"]:
             return
         parts = latest.notes["parts"]
+        numbered = df.withColumn(_SEQUENCE, F.lit(len(parts)).cast("bigint"))
         with self.folder.publish(**{**latest.notes, "batch_id": batch_id}) as output:
-            parts.append(self._write(output, df.withColumn(_SEQUENCE, F.lit(len(parts)).cast("long"))))
+            parts.append(self._write(output, numbered))
         base_size, *sizes = (size for _, size in parts)
         outweighed = len(sizes) >= self.fold_after and sum(sizes) > base_size
         if outweighed or len(sizes) >= self.max_batches:
@@ -119,7 +120,9 @@ class KeyedTable(AppendTable):
 class TallyTable(AppendTable):
     """A table of aggregates, such as sums and minima, to which each batch contributes its own."""
 
-    def __init__(self, spark: SparkSession, root: str, merge: Mapping[str, Callable[[str], Column]]):
+    def __init__(
+        self, spark: SparkSession, root: str, merge: Mapping[str, Callable[[str], Column]]
+    ):
         super().__init__(spark, root)
         self.merge = merge
 

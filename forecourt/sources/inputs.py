@@ -1,4 +1,4 @@
-"""The raw inputs of the jobs. A source is a Parquet path, a CSV path or ``table:<catalog name>``."""
+"""The raw inputs of the jobs: a Parquet path, a CSV path or ``table:<catalog name>``."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from forecourt.functions.columns import ROW_ID, nan_to_null
 from forecourt.sources import files
 from forecourt.sources.csv import read_csv, read_lines
 from forecourt.sources.tables import read_parquet
+from forecourt.sources.versions import MissingInput
 from forecourt.vehicles import REQUEST_SCHEMA, SALE_COLUMNS, SALE_SCHEMA
 
 _CATALOG = "table:"
@@ -27,8 +28,10 @@ def signature(spark: SparkSession, source: str) -> str:
     """A short digest that changes when the source's files do."""
     if source.startswith(_CATALOG):
         state = "\n".join([source, *sorted(read_stored(spark, source).inputFiles())])
-    else:
+    elif files.exists(spark, source):
         state = files.describe(spark, source)
+    else:
+        raise MissingInput(f"{source} does not exist.")
     return hashlib.sha256(state.encode()).hexdigest()[:16]
 
 
@@ -41,8 +44,12 @@ def read_stored(spark: SparkSession, source: str) -> DataFrame:
 
 def read_sales(spark: SparkSession, source: str) -> DataFrame:
     """Raw sales. A table has a ``row_id``; CSV files have the nine data columns in order."""
-    sales = read_csv(spark, source, SALE_SCHEMA) if is_csv(spark, source) else read_stored(spark, source)
-    return sales.select(ROW_ID, *SALE_COLUMNS)
+    if is_csv(spark, source):
+        return read_csv(spark, source, SALE_SCHEMA)
+    sales, wanted = read_stored(spark, source), (ROW_ID, *SALE_COLUMNS)
+    if lacking := [name for name in wanted if name not in map(str.lower, sales.columns)]:
+        raise MissingInput(f"{source} lacks these columns of a sale: {', '.join(lacking)}.")
+    return sales.select(*wanted)
 
 
 def read_requests(spark: SparkSession, source: str) -> DataFrame:

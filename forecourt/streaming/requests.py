@@ -70,7 +70,9 @@ class DailyRequestQuality:
         }
         day = F.col("requested_at").cast("date").alias("request_day")
         delivered = materialize(
-            requests.groupBy(REQUEST_ID, day, *named(findings)).agg(F.count("*").alias("deliveries"))
+            requests.groupBy(REQUEST_ID, day, *named(findings)).agg(
+                F.count("*").alias("deliveries")
+            )
         )
         new = materialize(batches.not_yet_in(self.seen, delivered.drop("deliveries"), REQUEST_ID))
         tally = (

@@ -35,7 +35,9 @@ def distinct_sales(data_dir: str) -> list[dict]:
 
 def completed_requests(data_dir: str) -> dict[int, dict]:
     return {
-        row["request_id"]: {name: d if row[name] is None else row[name] for name, d in DEFAULTS.items()}
+        row["request_id"]: {
+            name: d if row[name] is None else row[name] for name, d in DEFAULTS.items()
+        }
         for row in load(data_dir, "price_requests")
     }
 
@@ -73,7 +75,9 @@ class LeastSquares:
         self.mae_of_mean = float(abs(actual - y.mean()).mean())
 
     def encode(self, row: dict) -> list[float]:
-        filled = {name: fill if row[name] is None else row[name] for name, fill in self.fills.items()}
+        filled = {
+            name: fill if row[name] is None else row[name] for name, fill in self.fills.items()
+        }
         flags = [float(filled[name] == label) for name, label in self.indicators]
         return [float(filled[name]) for name in NUMBERS] + flags
 

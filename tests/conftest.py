@@ -72,6 +72,8 @@ def table(spark):
     """Build a small DataFrame from a schema and rows. A one-column row may be a bare value."""
 
     def build(schema: str, *rows):
-        return small_table(spark, (row if isinstance(row, tuple) else (row,) for row in rows), schema)
+        return small_table(
+            spark, (row if isinstance(row, tuple) else (row,) for row in rows), schema
+        )
 
     return build

@@ -31,9 +31,9 @@ ADVERT = 'One "careful" owner,\nC:\\garage\\ \U0001f697 ' * 110
 NAMES = [
     *("vela gt", "Vela GT", " vela  gt", "vela\tgt", "vela\xa0gt ", "vela gt\r\n"),
     *("", " ", "NA", "null", "0075", "75", '"', '""', "\\", "#1", "a,b", ADVERT),
-    *("\xe9lan", "élan", "\xc9lan", "Ａ", "\U0001f697", "झुल"),
+    *("\xe9lan", "e\u0301lan", "\xc9lan", "\uff21", "\U0001f697", "झुल"),
 ]
-FUELS = ["Petrol"] * 9 + ["Diesel"] * 5 + ["CNG", "petrol", "Petrol ", "", "Ａ", "\U0001f50b"]
+FUELS = ["Petrol"] * 9 + ["Diesel"] * 5 + ["CNG", "petrol", "Petrol ", "", "\uff21", "\U0001f50b"]
 SELLERS = ["Dealer"] * 7 + ["Individual"] * 5 + ["o'Neil ${x}", " Individual"]
 GEARS = ["Manual"] * 9 + ["Automatic"] * 4 + ["Automatic\xa0"]
 DAMAGED_LINES = [
@@ -77,7 +77,9 @@ def _sale(rng: random.Random) -> tuple:
 def _listings(rng: random.Random) -> list[tuple]:
     sales = [_sale(rng) for _ in range(360)]
     template = ("template", 2020, 1.0, 1.0, 0, "Petrol", "Dealer", "Manual", 0)
-    lone_labels = [("rare", 2015, n + 1.0, 9.0, 5, f"fuel {n}", "Dealer", None, 0) for n in range(12)]
+    lone_labels = [
+        ("rare", 2015, n + 1.0, 9.0, 5, f"fuel {n}", "Dealer", None, 0) for n in range(12)
+    ]
     unpriced = ("unpriced", 2015, None, 9.0, 5, "Steam", "Dealer", "Manual", 0)
     sales += [template] * 200 + rng.choices(sales, k=30) + lone_labels + [unpriced]
     sales += [(None,) * 9, (None, None, math.nan, *(None,) * 6)]
@@ -112,7 +114,7 @@ def _lines(rng: random.Random) -> list[tuple]:
         return ",".join(map(field, rng.choice(sales))) + rng.choice(["", "\r"])
 
     files = [
-        ["﻿" + HEADER + "\r", *(line() for _ in range(80))],
+        ["\ufeff" + HEADER + "\r", *(line() for _ in range(80))],
         [HEADER, *DAMAGED_LINES],
         [HEADER],
         [HEADER, "cut,off"],
@@ -121,12 +123,15 @@ def _lines(rng: random.Random) -> list[tuple]:
         [line(), line()],
         *([HEADER, *(line() for _ in range(20))] for _ in range(6)),
     ]
-    numbered = ((file_id, n, text) for file_id, file in enumerate(files) for n, text in enumerate(file))
+    numbered = (
+        (file_id, n, text) for file_id, file in enumerate(files) for n, text in enumerate(file)
+    )
     return [(FIRST_ID + 100 * n + file_id, file_id, text) for file_id, n, text in numbered]
 
 
 def _requests(rng: random.Random) -> list[tuple]:
-    prices = [0.0, -0.5, -0.001, 0.004, 0.125, 0.5, 2.675, 6.39356, 25.0, 99.999, 100.0, 300.0, 1e15]
+    prices = [0.0, -0.5, -0.001, 0.004, 0.125, 0.5, 2.675, 6.39356]
+    prices += [25.0, 99.999, 100.0, 300.0, 1e15]
     rows = [
         (
             FIRST_ID + number,
@@ -168,14 +173,23 @@ def _order_lines(rng: random.Random) -> list[tuple]:
     def values() -> list:
         shipped = START + timedelta(seconds=rng.randrange(3), microseconds=rng.choice([0, 5, 10]))
         amounts = [float(rng.randrange(4)), rng.random(), 0.1, math.nan]
-        return [rng.randrange(3), None, rng.randrange(2), *amounts, rng.choice("Aa "), None, shipped]
+        return [
+            rng.randrange(3),
+            None,
+            rng.randrange(2),
+            *amounts,
+            rng.choice("Aa "),
+            None,
+            shipped,
+        ]
 
     rows = [(2**60 + rng.randrange(9), *_gappy(rng, values())) for _ in range(60)]
     return rows + rows[:1] * 30
 
 
 def _events(rng: random.Random) -> list[tuple]:
-    values = [("view", rng.expovariate(0.1)) for _ in range(60)] + [("view", 900.0), ("view", -90.0)]
+    values = [("view", rng.expovariate(0.1)) for _ in range(60)]
+    values += [("view", 900.0), ("view", -90.0)]
     values += [("view", gap) for gap in (None, math.nan, math.inf, -math.inf)]
     values += [("flat", 0.1)] * 43 + [("one", 2.0), ("two", 1.0), ("two", 2.0)]
     values += [("none", math.nan), (None, 1.0), ("", 3.0), ("View", 4.0)]
@@ -185,7 +199,13 @@ def _events(rng: random.Random) -> list[tuple]:
 def write_odd_tables(folder: Path, seed: int = 11) -> None:
     rng = random.Random(seed)
     listings = _listings(rng)
-    inputs = {"present_price": DOUBLE, "driven_kms": LONG, "owners": LONG, "car_age": LONG, **LABELS}
+    inputs = {
+        "present_price": DOUBLE,
+        "driven_kms": LONG,
+        "owners": LONG,
+        "car_age": LONG,
+        **LABELS,
+    }
     scores = {"row_id": LONG, "actual_price": DOUBLE, "predicted_price": DOUBLE}
     order_line = {
         **dict.fromkeys(("l_orderkey", "l_partkey", "l_suppkey"), LONG),
@@ -197,13 +217,24 @@ def write_odd_tables(folder: Path, seed: int = 11) -> None:
 
     def write(name: str, rows: list[tuple], **columns: pa.DataType) -> None:
         records = [dict(zip(columns, row, strict=True)) for row in rng.sample(rows, len(rows))]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet"
+        )
 
     write("listings", listings, row_id=LONG, **SALE)
-    write("listing_updates", _updates(rng, listings), update_id=LONG, row_id=LONG, sent_at=TIME, **SALE)
+    write(
+        "listing_updates",
+        _updates(rng, listings),
+        update_id=LONG,
+        row_id=LONG,
+        sent_at=TIME,
+        **SALE,
+    )
     write("listing_lines", _lines(rng), line_id=LONG, file_id=LONG, line_text=TEXT)
     write("price_requests", _requests(rng), request_id=LONG, requested_at=TIME, **inputs)
     predictions = _predictions(rng, listings)
-    write("run_predictions", predictions, prediction_id=LONG, run_id=LONG, model_name=TEXT, **scores)
+    write(
+        "run_predictions", predictions, prediction_id=LONG, run_id=LONG, model_name=TEXT, **scores
+    )
     write("lineitem", _order_lines(rng), **order_line)
     write("events", _events(rng), event_id=LONG, event_type=TEXT, value=DOUBLE)

@@ -20,7 +20,8 @@ from tests.compare import assert_rows
 
 @pytest.fixture(params=["odd", "sf0.01"])
 def folder(request, odd_dir) -> str:
-    return odd_dir if request.param == "odd" else os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    sample = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return odd_dir if request.param == "odd" else sample
 
 
 def assert_quartiles_within_rank_error(row, values: np.ndarray) -> None:
@@ -35,7 +36,8 @@ def test_quartiles(spark, folder):
     assert rows.count() == 5
     for row in rows.collect():
         values = np.array(present(sales, row.column_name))
-        assert (row.value_count, row.min_value, row.max_value) == (len(values), min(values), max(values))
+        assert row.value_count == len(values)
+        assert (row.min_value, row.max_value) == (min(values), max(values))
         assert_quartiles_within_rank_error(row, values)
 
 

@@ -26,7 +26,9 @@ SMALL_TREES = {FOREST: {"trees": 10}, BOOSTING: {"rounds": 5}}
 
 
 def checksums(folder: str) -> dict[str, str]:
-    return {file.name: hashlib.sha256(file.read_bytes()).hexdigest() for file in Path(folder).iterdir()}
+    return {
+        file.name: hashlib.sha256(file.read_bytes()).hexdigest() for file in Path(folder).iterdir()
+    }
 
 
 def versions(workspace: Workspace) -> dict[str, str]:
@@ -80,7 +82,9 @@ def test_a_restart_keeps_finished_stages_and_ends_with_the_right_counts(finished
 
 
 def test_the_comparison_marks_the_highest_r2_and_its_linear_row_is_exact(finished, odd_dir):
-    rows = {row.model_name: row for row in finished.output("train").read(train.COMPARISON).collect()}
+    rows = {
+        row.model_name: row for row in finished.output("train").read(train.COMPARISON).collect()
+    }
     model = brute_force.LeastSquares(odd_dir)
     expected = (len(model.train), len(model.test), model.mae, model.rmse, model.r2)
     assert rows[LINEAR][1:6] == pytest.approx(expected)
@@ -97,7 +101,9 @@ def test_a_rerun_replaces_outputs_and_outdates_only_what_read_them(copy_of):
     redone = {stage for stage, version in versions(workspace).items() if version != before[stage]}
     assert redone == {"train", "analyze", "estimate"}
     assert trained.read(train.COMPARISON).count() == 1
-    assert_rows(workspace.output("analyze").read(analyze.IMPORTANCE), trained.read("feature_importance"))
+    assert_rows(
+        workspace.output("analyze").read(analyze.IMPORTANCE), trained.read("feature_importance")
+    )
     assert {row.changed_rows for row in workspace.run("spot-check").read("cases").collect()} == {0}
 
 
@@ -115,7 +121,8 @@ def test_cleaning_reports(finished, odd_dir):
     out = finished.output("clean")
     summary, repeats = out.read("summary").first(), out.read("repeated_rows")
     assert repeats.where("row_id <> first_row_id").count() == summary.duplicate_rows
-    assert sum(row.missing_cells for row in out.read("fill_values").collect()) == summary.missing_cells
+    fills = out.read("fill_values").collect()
+    assert sum(row.missing_cells for row in fills) == summary.missing_cells
     assert_matches_sql(out.read("value_audit"), inspection.VALUE_AUDIT_SQL, odd_dir)
 
 
@@ -169,7 +176,9 @@ def test_commands_take_delivered_csv_files_through_to_the_feature_table(spark, t
     sale = "vela gt,2014,3.35,5.59,27000,Petrol,Dealer,Manual,0"
     (tmp_path / "in").mkdir()
     (tmp_path / "in/monday.csv").write_text(f"{HEADER}\n{sale}\nvela gt,20\n")
-    (tmp_path / "in/tuesday.csv").write_text(f"{HEADER}\n{sale}\n0075,NA,1,2,3,CNG,Dealer,Manual,1\n")
+    (tmp_path / "in/tuesday.csv").write_text(
+        f"{HEADER}\n{sale}\n0075,NA,1,2,3,CNG,Dealer,Manual,1\n"
+    )
     workspace = Workspace(spark, f"{tmp_path}/work")
 
     def command(*args: str) -> int:
@@ -177,6 +186,8 @@ def test_commands_take_delivered_csv_files_through_to_the_feature_table(spark, t
 
     assert command("explore") == 2 and "Run 'features' first" in capsys.readouterr().err
     assert command("features") == 2 and "--sales" in capsys.readouterr().err
+    assert command("inspect", "--sales", f"{tmp_path}/typo") == 2
+    assert "typo does not exist" in capsys.readouterr().err
     assert command("ingest", "--deliveries", f"{tmp_path}/in") == command("features") == 0
     (rejected,) = ingest.quarantined(workspace.output("ingest")).collect()
     assert (rejected.line_text, rejected.reason) == ("vela gt,20", "bad_shape")

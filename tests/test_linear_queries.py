@@ -111,7 +111,9 @@ def test_streamed_estimates(spark, odd_dir, model, valid_requests):
 
 
 def test_what_if(spark, odd_dir, model, valid_requests):
-    prices = {key: (model.predict(r), model.predict(r | UPGRADE)) for key, r in valid_requests.items()}
+    prices = {
+        key: (model.predict(r), model.predict(r | UPGRADE)) for key, r in valid_requests.items()
+    }
     expected = [(key, base, changed, changed > base) for key, (base, changed) in prices.items()]
     assert any(base == changed for base, changed in prices.values())
     assert_rows(pricing.what_if_upgrade(spark, odd_dir), expected, TOLERANCE)
@@ -120,7 +122,14 @@ def test_what_if(spark, odd_dir, model, valid_requests):
 def test_mispriced_listings(spark, odd_dir, model):
     prices = ((r["row_id"], r["selling_price"], model.predict(r)) for r in model.train + model.test)
     expected = [
-        (key, sold, priced, sold - priced, model.mae, "overpriced" if sold > priced else "underpriced")
+        (
+            key,
+            sold,
+            priced,
+            sold - priced,
+            model.mae,
+            "overpriced" if sold > priced else "underpriced",
+        )
         for key, sold, priced in prices
         if abs(sold - priced) > model.mae
     ]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from forecourt.models import encoding, trees
 from forecourt.models.linear import fit_linear
 from forecourt.models.scoring import holdout_predictions, score
+from forecourt.models.selection import BOOSTING, FOREST, fit_models
 from forecourt.models.spec import FeatureSpec
 from forecourt.models.split import Split, train_test_split
 from forecourt.models.store import load_model, save_model
@@ -40,7 +41,7 @@ def split(spark, odd_dir) -> Split:
 
 @pytest.fixture(scope="module")
 def pooled(split) -> trees.PooledRows:
-    return trees.pool_rows(split.train, encoding.fit_encoding(split.train, PRICE_SPEC), TREE_BINS)
+    return trees.pool_rows(split.train, PRICE_SPEC, TREE_BINS)
 
 
 def test_the_target_is_refused_as_an_input():
@@ -48,7 +49,9 @@ def test_the_target_is_refused_as_an_input():
         FeatureSpec("selling_price", ("present_price", "Selling_Price"), ())
 
 
-@pytest.mark.parametrize("rows, partitions", [(0, 1), (1, 1), (15, 2), (299, 1), (299, 4), (90_001, 3)])
+@pytest.mark.parametrize(
+    "rows, partitions", [(0, 1), (1, 1), (15, 2), (299, 1), (299, 4), (90_001, 3)]
+)
 def test_the_split_is_exact_and_ignores_partitioning(spark, rows, partitions):
     ids = sorted(range(rows), key=lambda n: hashlib.md5(f"42:{n}".encode()).hexdigest())
     held_out = -(-rows // 5)
@@ -62,7 +65,9 @@ def test_test_rows_never_influence_the_model(spark, odd_dir):
     rows = tables.split(spark, odd_dir).rows
     spoilt = {"selling_price": 1e6, "present_price": 1e6, "fuel_type": "Spoilt"}
     is_test = F.col("split_name") == "test"
-    changed = rows.withColumns({n: F.when(is_test, v).otherwise(F.col(n)) for n, v in spoilt.items()})
+    changed = rows.withColumns(
+        {n: F.when(is_test, v).otherwise(F.col(n)) for n, v in spoilt.items()}
+    )
     before, after = (tables.linear_model(train_test_split(df)) for df in (rows, changed))
     assert after.encoding == before.encoding
     assert after.coefficients == pytest.approx(before.coefficients)
@@ -78,7 +83,9 @@ def test_an_unseen_label_has_no_indicator_and_a_gap_takes_the_smallest_mode(tabl
 
 
 def test_a_column_with_too_many_labels_is_refused_not_cut_short(spark):
-    names = spark.range(encoding.MAX_INDICATORS + 1).select(F.col("id").cast("string").alias("kind"))
+    names = spark.range(encoding.MAX_INDICATORS + 1).select(
+        F.col("id").cast("string").alias("kind")
+    )
     with pytest.raises(ValueError, match="labels"):
         encoding.fit_encoding(names, FeatureSpec("y", (), ("kind",)))
 
@@ -88,8 +95,13 @@ def test_coefficients_are_the_shortest_when_inputs_are_collinear_constant_or_emp
     x, kinds = rng.normal(1e6, 1e3, 60).round(), rng.choice(["a", "a", "a", "b", "c"], 60)
     y = 0.01 * x + 3 * (kinds == "b") + rng.normal(size=60)
     df = table(
-        "x double, twice double, flat double, gap double, kind string, twin string, none string, y double",
-        *((a, 2 * a, 0.1, None, k, k, None, b) for a, k, b in zip(x.tolist(), kinds.tolist(), y.tolist())),
+        "x double, twice double, flat double, gap double, "
+        "kind string, twin string, none string, y double",
+        *(
+            (a, 2 * a, 0.1, None, k, k, None, b) for a, k, b in zip(
+                x.tolist(), kinds.tolist(), y.tolist()
+            )
+        ),
     )
     spec = FeatureSpec("y", ("x", "twice", "flat", "gap"), ("kind", "twin", "none"))
     model = fit_linear(df, encoding.fit_encoding(df, spec))
@@ -114,24 +126,44 @@ def test_one_training_row_gives_a_flat_model_and_none_an_error(table):
 def test_boosting_on_cells_equals_boosting_on_rows(table):
     rng = np.random.default_rng(4)
     inputs = zip(rng.integers(0, 6, 300).tolist(), rng.choice(["a", "b", "c"], 300).tolist())
-    df = table(ROWS, *((n, float(x), k, x * x + ord(k) + rng.normal()) for n, (x, k) in enumerate(inputs)))
-    data = trees.pool_rows(df, encoding.fit_encoding(df, SPEC))
+    df = table(
+        ROWS, *((n, float(x), k, x * x + ord(k) + rng.normal()) for n, (x, k) in enumerate(inputs))
+    )
+    data = trees.pool_rows(df, SPEC)
     assert (data.row_count, data.cell_count) == (300, 18)
     on_cells = trees.fit_gradient_boosting(data, rounds=4, depth=2)
-    plain = GBTRegressor(featuresCol="_features", labelCol="_label", maxIter=4, maxDepth=2, stepSize=0.05)
+    plain = GBTRegressor(
+        featuresCol="_features", labelCol="_label", maxIter=4, maxDepth=2, stepSize=0.05
+    )
     on_rows = trees.TreeModel(data.binning, plain.fit(data.binning.with_vector(data.rows)))
     assert_rows(score(on_cells, df), score(on_rows, df))
+    row_errors = on_rows.staged_errors(df, "squared")
+    assert on_cells.staged_training_errors(data) == pytest.approx(row_errors)
+
+
+@pytest.mark.parametrize("spec", [FeatureSpec("y", ("x",), ()), FeatureSpec("y", (), ("kind",))])
+def test_models_need_only_one_kind_of_input(table, spec):
+    df = table(ROWS, *((n, float(n % 2), "ab"[n % 2], 5.0 * (n % 2)) for n in range(60)))
+    small = {FOREST: {"trees": 2}, BOOSTING: {"rounds": 2}}
+    for model in fit_models(df, spec, settings=small).values():
+        assert_rows(score(model, df).select("row_id", "predicted_price"), df.select("row_id", "y"))
 
 
 def test_a_boosted_tree_closes_a_tenth_of_the_gap(table):
-    df = table(ROWS, (1, 0.0, "a", 0.0), (2, 0.0, "b", 2.0), (3, 1.0, "a", 10.0), (4, 1.0, "b", 12.0))
-    data = trees.pool_rows(df, encoding.fit_encoding(df, SPEC))
+    df = table(
+        ROWS, (1, 0.0, "a", 0.0), (2, 0.0, "b", 2.0), (3, 1.0, "a", 10.0), (4, 1.0, "b", 12.0)
+    )
+    data = trees.pool_rows(df, SPEC)
     scored = score(trees.fit_gradient_boosting(data, rounds=2, depth=1, rate=0.1), df)
-    assert_rows(scored.select("row_id", "predicted_price"), [(1, 0.9), (2, 1.1), (3, 10.9), (4, 11.1)])
+    assert_rows(
+        scored.select("row_id", "predicted_price"), [(1, 0.9), (2, 1.1), (3, 10.9), (4, 11.1)]
+    )
 
 
 @pytest.mark.parametrize("pool_above", [math.inf, 0])
-def test_a_forest_is_repeatable_and_accurate_with_either_bootstrap(odd_dir, split, pooled, pool_above):
+def test_a_forest_is_repeatable_and_accurate_with_either_bootstrap(
+    odd_dir, split, pooled, pool_above
+):
     first, second = (
         holdout_predictions(trees.fit_random_forest(pooled, 20, pool_above=pool_above), split.test)
         for _ in range(2)
@@ -155,11 +187,18 @@ def test_a_saved_model_replaces_the_last_and_predicts_the_same(spark, split, poo
         assert_rows(score(reloaded, split.rows), score(model, split.rows), tolerance=0)
 
 
-@pytest.mark.parametrize("query", [training.random_forest_holdout, training.gradient_boosting_holdout])
-def test_tree_models_halve_the_error_of_the_mean_on_held_out_sales(spark, data_dir, baseline, query):
+@pytest.mark.parametrize(
+    "query", [training.random_forest_holdout, training.gradient_boosting_holdout]
+)
+def test_tree_models_halve_the_error_of_the_mean_on_held_out_sales(
+    spark, data_dir, baseline, query
+):
     rows = query(spark, data_dir).collect()
-    assert_rows((row[:2] for row in rows), ((r["row_id"], r["selling_price"]) for r in baseline.test))
-    assert np.mean([abs(actual - predicted) for _, actual, predicted in rows]) < baseline.mae_of_mean / 2
+    assert_rows(
+        (row[:2] for row in rows), ((r["row_id"], r["selling_price"]) for r in baseline.test)
+    )
+    mae = np.mean([abs(actual - predicted) for _, actual, predicted in rows])
+    assert mae < baseline.mae_of_mean / 2
     if query is training.random_forest_holdout:
         prices = present(baseline.train, "selling_price")
         assert all(min(prices) <= row.predicted_price <= max(prices) for row in rows)
@@ -167,7 +206,9 @@ def test_tree_models_halve_the_error_of_the_mean_on_held_out_sales(spark, data_d
 
 def test_the_training_error_never_rises_with_more_trees(spark, data_dir, baseline):
     curve = sorted(training.boosting_error_by_round(spark, data_dir).collect())
-    assert [row[:3] for row in curve] == [(n, len(baseline.train), len(baseline.test)) for n in range(1, 101)]
+    assert [row[:3] for row in curve] == [
+        (n, len(baseline.train), len(baseline.test)) for n in range(1, 101)
+    ]
     assert all(later.train_rmse < earlier.train_rmse for earlier, later in pairwise(curve))
     assert curve[-1].test_mae < baseline.mae_of_mean / 2
 

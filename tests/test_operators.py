@@ -47,7 +47,8 @@ def test_a_profile_needs_neither_numbers_nor_text_nor_rows(table, schema, value)
 def test_fills_follow_the_column_type(table):
     early, late = date(2020, 1, 9), date(2020, 1, 10)
     df = table(
-        "whole bigint, `list price` decimal(5,2), value string, day date, sold boolean, none string",
+        "whole bigint, `list price` decimal(5,2), value string, "
+        "day date, sold boolean, none string",
         (1, Decimal("1.25"), "b", late, True, None),
         (2, Decimal("2.25"), "a", early, True, None),
         (None,) * 6,
@@ -66,10 +67,16 @@ def test_cleaning_twice_changes_nothing(spark, odd_dir):
 
 
 def test_equal_rows_with_nulls_are_repeats(table):
-    df = table("row_id bigint, name string, x double", *((n, "a", None) for n in (9, 4, 6)), (1, "a ", None))
+    df = table(
+        "row_id bigint, name string, x double",
+        *((n, "a", None) for n in (9, 4, 6)),
+        (1, "a ", None),
+    )
     assert_rows(duplicates.duplicate_count(df), [(1, 2)])
     assert_rows(duplicates.drop_duplicates(df).select("row_id"), [(1,), (4,)])
-    listed = duplicates.duplicate_rows(df).select("row_id", "sort_position", "first_row_id", "copies")
+    listed = duplicates.duplicate_rows(df).select(
+        "row_id", "sort_position", "first_row_id", "copies"
+    )
     assert_rows(listed, [(4, 1, 4, 3), (6, 2, 4, 3), (9, 3, 4, 3)])
 
 
@@ -89,12 +96,18 @@ def test_only_high_values_of_a_varying_column_are_outliers(table):
 
 
 def test_a_filled_target_is_reported_as_changed(table):
-    raw = table("row_id bigint, name string, price double", (1, "a", 2.0), (2, "b", None), (3, "a", 2.0))
-    assert_rows(cleaning.cleaning_summary(raw, cleaning.clean(raw), "price"), [(3, 2, 1, 1, 2, 2, 1, False)])
+    raw = table(
+        "row_id bigint, name string, price double", (1, "a", 2.0), (2, "b", None), (3, "a", 2.0)
+    )
+    assert_rows(
+        cleaning.cleaning_summary(raw, cleaning.clean(raw), "price"), [(3, 2, 1, 1, 2, 2, 1, False)]
+    )
 
 
 def test_the_earliest_row_wins_a_tied_maximum(table):
-    df = table("row_id bigint, x bigint, gap double", (7, 5, None), (-3, 5, None), (-9, -(2**63), None))
+    df = table(
+        "row_id bigint, x bigint, gap double", (7, 5, None), (-3, 5, None), (-9, -(2**63), None)
+    )
     assert_rows(profiling.extreme_rows(df, ["x", "gap"]), [("x", -3, 5, None)])
 
 
@@ -120,7 +133,12 @@ def test_equal_values_have_no_density_curve(table):
 def test_a_column_that_is_constant_on_the_complete_pairs_has_no_correlation(table):
     rows = [(0.1, float(n)) for n in range(49)] + [(7.0, None)]
     df = table("x double, y double", *rows).repartition(7)
-    expected = [("x", "x", 50, 1.0), ("x", "y", 49, None), ("y", "x", 49, None), ("y", "y", 49, 1.0)]
+    expected = [
+        ("x", "x", 50, 1.0),
+        ("x", "y", 49, None),
+        ("y", "x", 49, None),
+        ("y", "y", 49, 1.0),
+    ]
     assert_rows(relationships.correlation_matrix(df, ["x", "y"]), expected)
     assert_rows(relationships.target_correlations(df, ["x"], "y"), [("x", None)])
 
@@ -157,8 +175,15 @@ def test_a_near_tie_goes_to_the_lower_rmse(table, others, chosen):
 
 def test_bands_stop_at_zero_and_negative_predictions_get_none(table):
     scored = table(SCORED, (1, 7.5, 6.0), (2, None, 1.0), (3, 0.5, -1.0), (4, 1.0, None))
-    expected = [("ok", 4.5, 7.5), ("ok", 0.0, 2.5), ("negative", None, None), ("missing", None, None)]
-    assert_rows(evaluation.with_price_bands(scored).select("status", "band_low", "band_high"), expected)
+    expected = [
+        ("ok", 4.5, 7.5),
+        ("ok", 0.0, 2.5),
+        ("negative", None, None),
+        ("missing", None, None),
+    ]
+    assert_rows(
+        evaluation.with_price_bands(scored).select("status", "band_low", "band_high"), expected
+    )
 
 
 def test_requests_are_typed_and_defaults_are_optional(table):
@@ -169,5 +194,7 @@ def test_requests_are_typed_and_defaults_are_optional(table):
 
 
 def test_only_values_strictly_above_the_training_maximum_extrapolate(table):
-    df = table("request_id bigint, a double, b double", (1, 92.6, 1.0), (2, 93.0, 1.0), (2, 93.0, 1.0))
+    df = table(
+        "request_id bigint, a double, b double", (1, 92.6, 1.0), (2, 93.0, 1.0), (2, 93.0, 1.0)
+    )
     assert_rows(requests.flag_extrapolation(df, {"a": 92.6, "b": None}), [(2, "a", 93.0, 92.6)])

@@ -31,7 +31,9 @@ def largest_partition(df) -> int:
 
 def test_a_large_group_is_ranked_by_several_tasks(lopsided, as_if_large):
     ranked = ordering.rank_within(lopsided, ["key"], [F.desc("id")], "rank")
-    assert_rows(ranked.where("key IS NULL").select("id", "rank"), [(n, 900 - n) for n in range(900)])
+    assert_rows(
+        ranked.where("key IS NULL").select("id", "rank"), [(n, 900 - n) for n in range(900)]
+    )
     assert largest_partition(ranked.where("rank > 0")) < 700
 
 
@@ -50,7 +52,9 @@ def test_statistics_that_measure_small_are_broadcast(lopsided):
 
 def test_the_broadcast_limit_counts_bytes_not_rows(spark):
     assert joins.fits_broadcast(spark.range(40).select(F.lit("x").alias("text")))
-    assert not joins.fits_broadcast(spark.range(40).select(F.repeat(F.lit("x"), 2**20).alias("text")))
+    assert not joins.fits_broadcast(
+        spark.range(40).select(F.repeat(F.lit("x"), 2**20).alias("text"))
+    )
 
 
 @pytest.mark.parametrize("size", [0, 1, 3, 500])
@@ -92,7 +96,9 @@ def test_a_small_batch_never_shuffles_the_stored_table(spark, tmp_path):
 
 
 def test_a_segment_filter_reaches_the_scan(spark, data_dir):
-    assert "EqualTo(transmission,Automatic)" in plan_of(exploration.automatic_sales(spark, data_dir))
+    assert "EqualTo(transmission,Automatic)" in plan_of(
+        exploration.automatic_sales(spark, data_dir)
+    )
 
 
 @pytest.mark.parametrize(

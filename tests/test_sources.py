@@ -18,11 +18,16 @@ from tests.odd_tables import HEADER, NAMES
 
 
 def test_a_csv_round_trip_changes_no_value(spark, table, tmp_path):
-    awkward = ['"', ",", "\\", "\n", "\r", " ", "\0", "#", "a", "﻿"]
+    awkward = ['"', ",", "\\", "\n", "\r", " ", "\0", "#", "a", "\ufeff"]
     mixes = ("".join(chars) for n in (1, 2, 3) for chars in itertools.product(awkward, repeat=n))
     rng = random.Random(1)
     rows = [
-        (text, rng.randrange(-(2**63), 2**63), rng.random() * 10.0 ** rng.randrange(-300, 300), text)
+        (
+            text,
+            rng.randrange(-(2**63), 2**63),
+            rng.random() * 10.0 ** rng.randrange(-300, 300),
+            text,
+        )
         for text in (None, *NAMES, *mixes)
     ] + [(None,) * 4]
     df = table("first string, whole bigint, price double, last string", *rows)
@@ -31,16 +36,22 @@ def test_a_csv_round_trip_changes_no_value(spark, table, tmp_path):
 
 
 def test_foreign_csv_gets_inferred_types_and_row_ids(spark, tmp_path):
-    text = '﻿name,year,kms,price\r\n"two\nlines ",2014,NA,3\r\nNA,2015,7,1.5\r\n,2016,,N/A\r\n'
+    text = '\ufeffname,year,kms,price\r\n"two\nlines ",2014,NA,3\r\nNA,2015,7,1.5\r\n,2016,,N/A\r\n'
     (tmp_path / "sales.csv").write_bytes(text.encode())
     df = csv.read_csv(spark, f"{tmp_path}/sales.csv")
     assert [kind for _, kind in df.dtypes] == ["bigint", "string", "bigint", "double", "double"]
-    expected = [(0, "two\nlines ", 2014, None, 3.0), (1, None, 2015, 7.0, 1.5), (2, None, 2016, None, None)]
+    expected = [
+        (0, "two\nlines ", 2014, None, 3.0),
+        (1, None, 2015, 7.0, 1.5),
+        (2, None, 2016, None, None),
+    ]
     assert_rows(df, expected)
 
 
 def test_sales_csv_takes_the_declared_schema(spark, tmp_path):
-    (tmp_path / "good sales.csv").write_text(f"{HEADER}\n0075,2014.0,3,5.5,,Petrol ,Dealer,null,0\n")
+    (tmp_path / "good sales.csv").write_text(
+        f"{HEADER}\n0075,2014.0,3,5.5,,Petrol ,Dealer,null,0\n"
+    )
     expected = (0, "0075", 2014, 3.0, 5.5, None, "Petrol ", "Dealer", None, 0)
     assert_rows(inputs.read_sales(spark, str(tmp_path)), [expected])
 
@@ -64,7 +75,9 @@ def test_lines_keep_file_order_when_files_are_split_over_tasks(spark, tmp_path,
     sizes = {"a": 3, "b": 400, "c": 1}
     lines = [(name, f"{name} line {n}\r") for name, size in sizes.items() for n in range(size)]
     for name in sizes:
-        (tmp_path / f"{name}.csv").write_text("".join(f"{t}\n" for file, t in lines if file == name))
+        (tmp_path / f"{name}.csv").write_text(
+            "".join(f"{t}\n" for file, t in lines if file == name)
+        )
     first_line = {"a": 0, "b": 3, "c": 403}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
         read = csv.read_lines(spark, str(tmp_path)).select("line_id", "file_id", "line_text")

@@ -74,7 +74,9 @@ def test_distinct_sales(spark, odd_dir, run_with_stops):
 
 
 def test_price_estimates(spark, odd_dir, run_with_stops):
-    model, asked = tables.linear_model(tables.split(spark, odd_dir)), tables.requests(spark, odd_dir)
+    model, asked = tables.linear_model(tables.split(spark, odd_dir)), tables.requests(
+        spark, odd_dir
+    )
     job = run_with_stops(lambda root: PriceEstimates(spark, root, model), "price_requests", 2)
     in_batch = score(model, valid_requests(asked)).select("request_id", "predicted_price")
     assert_rows(job.read().drop("unrealistic"), in_batch)
@@ -98,7 +100,8 @@ def test_error_metrics(spark, odd_dir, run_with_stops):
 
 
 def test_a_corrected_record_leaves_no_trace_in_its_old_category(spark, table, tmp_path):
-    sale = "row_id bigint, fuel_type string, selling_type string, transmission string, selling_price double"
+    labels = "fuel_type string, selling_type string, transmission string"
+    sale = f"row_id bigint, {labels}, selling_price double"
     sales = table(sale, (1, "Steam", "Dealer", None, 1e18), (2, "CNG", "Dealer", None, 0.3))
     correction = table(sale, (1, "CNG", "Dealer", None, 0.1))
     sent = correction.selectExpr("*", "1L AS update_id", "localtimestamp() AS sent_at")
@@ -112,6 +115,8 @@ def test_csv_files_are_followed_as_they_arrive(spark, tmp_path):
     (tmp_path / "in").mkdir()
     job = DistinctSales(spark, f"{tmp_path}/job")
     for name, year in (("first", "2014"), ("second", "2014.0")):
-        (tmp_path / f"in/{name}.csv").write_text(f"{HEADER}\nvela gt,{year},1,2,3,CNG,Dealer,Manual,0\n")
+        (tmp_path / f"in/{name}.csv").write_text(
+            f"{HEADER}\nvela gt,{year},1,2,3,CNG,Dealer,Manual,0\n"
+        )
         job.start(stream_lines(spark, f"{tmp_path}/in")).awaitTermination()
     assert_rows(job.read().select("line_id", "copies", "car_age"), [(1, 2, 12)])
