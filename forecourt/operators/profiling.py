@@ -90,6 +90,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
         .groupBy("column_name")
         .agg(F.count("value").alias("distinct_count"), *quartiles())
     )
+    # Both sides have one row per column.
     described = range_summary(df, columns).join(F.broadcast(ordered), "column_name", "left")
     return described.fillna({"distinct_count": 0}).select(
         "column_name",
@@ -202,6 +203,7 @@ def full_profile(df: DataFrame) -> Profile:
         F.col("data_type").startswith("timestamp"), F.substring_index("top_value", ".", 1)
     ).otherwise(F.col("top_value"))
     surplus = duplicate_count(df, repeats).select("surplus_rows").scalar()
+    # Both sides of the join have one row per column.
     shape = table_profile(df).drop("column_count")
     columns = (
         shape.select(*shape.columns[:-1], surplus.alias("surplus_rows"), "null_count")

@@ -10,6 +10,15 @@ from forecourt.operators.joins import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTIN
 from forecourt.sources.tables import small_table
 from tests.odd_tables import write_odd_tables
 
+# These make small tables take the paths of large ones: many slices, salts and no broadcasts.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": 5,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    BROADCAST_BYTES_SETTING: -1,
+    GROUP_ROWS_SETTING: 7,
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -55,15 +64,7 @@ def settings(spark, values: dict[str, object]):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: many slices, salts and no broadcasts."""
-    large = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": 5,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        BROADCAST_BYTES_SETTING: -1,
-        GROUP_ROWS_SETTING: 7,
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,6 +20,7 @@ from forecourt.plans import (
     updating,
 )
 from tests.compare import assert_matches_sql, plan_of
+from tests.conftest import AS_IF_LARGE, settings
 
 CASES = [
     (loading.ingest_listing_files, loading.ACCEPTED_RECORDS_SQL),
@@ -97,20 +99,47 @@ CASES = [
     (training.training_fill_values, training.FILL_VALUES_SQL),
     (training.training_feature_matrix, training.FEATURE_MATRIX_SQL),
 ]
-each_query = pytest.mark.parametrize("query, sql", CASES, ids=[case[0].__name__ for case in CASES])
+each_query = pytest.mark.parametrize("query", [query for query, _ in CASES])
+
+
+def compare_selected(request, spark, folder: str) -> dict:
+    """Compare the selected tests' queries side by side, since each alone leaves most cores idle.
+
+    The future of a query raises its failure or gives its DataFrame.
+    """
+
+    def compare(query):
+        result = query(spark, folder)
+        assert_matches_sql(result, dict(CASES)[query], folder)
+        return result
+
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    selected = [test.callspec.params["query"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, query) for query in selected}
+
+
+@pytest.fixture(scope="module")
+def sample_outcomes(request, spark, data_dir) -> dict:
+    return compare_selected(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_outcomes(request, spark, odd_dir) -> dict:
+    with settings(spark, AS_IF_LARGE):
+        return compare_selected(request, spark, odd_dir)
 
 
 @each_query
-def test_on_sample_tables(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_on_sample_tables(sample_outcomes, query):
+    sample_outcomes[query].result()
 
 
 @each_query
-def test_on_odd_tables_handled_as_large_ones(spark, odd_dir, as_if_large, query, sql):
-    result = query(spark, odd_dir)
-    assert_matches_sql(result, sql, odd_dir)
+def test_on_odd_tables_handled_as_large_ones(odd_outcomes, query):
+    plan = plan_of(odd_outcomes[query].result())
     for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert slow_step not in plan_of(result)
+        assert slow_step not in plan
 
 
 @pytest.mark.parametrize(
