@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.functions import stats
 from forecourt.functions.columns import (
     ROW_ID,
+    all_of,
     draw,
     named,
     per_number,
@@ -71,11 +72,22 @@ def _point(x: str, hue: str | None) -> dict[str, Column]:
 def scatter_points(
     df: DataFrame, charts: Charts, y: str, max_rows: int | None = None, seed: int = 42
 ) -> DataFrame:
-    """The complete points of each chart, or a repeatable sample of ``max_rows`` to plot."""
+    """The complete points of each chart, or the ``max_rows`` with the lowest ``draw`` to plot."""
+    complete = {
+        x: all_of(F.col(name).isNotNull() for name in (x, y, hue) if name)
+        for x, hue in charts.items()
+    }
+    if max_rows is not None:
+        sizes = df.agg(*(F.count_if(complete[x]).alias(x) for x in charts)).first()
 
     def points(x: str, hue: str | None) -> DataFrame:
-        complete = df.select(ROW_ID, y, *named({**_point(x, hue), "_draw": draw(seed)})).dropna()
-        return complete if max_rows is None else complete.orderBy("_draw").limit(max_rows)
+        chart = df.where(complete[x]).select(ROW_ID, y, *named(_point(x, hue)))
+        if max_rows is None:
+            return chart
+        # Otherwise every partition would send max_rows points to one task. Draws are uniform, so
+        # the chance that fewer than max_rows lie under this ceiling is below 1e-24.
+        ceiling = min(16**32 * (4 * max_rows + 200) // max(sizes[x], 1), 16**32 - 1)
+        return chart.where(draw(seed) <= f"{ceiling:032x}").orderBy(draw(seed)).limit(max_rows)
 
     every_chart = union_all(points(x, hue) for x, hue in charts.items())
     return every_chart.select("x_column", ROW_ID, "x", y, "hue")

@@ -21,6 +21,9 @@ from forecourt.operators.quantiles import QUARTILES
 
 WHOLE_RECORD = "whole_record"
 
+# Each input partition yields a sketch, and one task merges a group's. This bounds how many.
+_MAX_SKETCHES = 8192
+
 
 def _approx_quartiles(value: Column, rank_error: float) -> dict[str, Column]:
     # A quarter of the allowed error leaves room for what merging many sketches adds.
@@ -42,7 +45,8 @@ def approx_describe(
             "max_value": F.max(value),
         }
 
-    return per_column(df, numeric_columns(df) if columns is None else columns, measures)
+    columns = numeric_columns(df) if columns is None else columns
+    return per_column(df.coalesce(_MAX_SKETCHES), columns, measures)
 
 
 def approx_box_stats(
@@ -52,8 +56,10 @@ def approx_box_stats(
     value = F.col("value")
     measured = df.select(ROW_ID, *categories, F.col(column).cast("double").alias("value"))
     values = by_category(measured.where(value.isNotNull()), categories, ROW_ID, "value")
-    boxes = values.groupBy(*CATEGORY_KEYS).agg(
-        F.count("*").alias("value_count"), *named(_approx_quartiles(value, rank_error))
+    boxes = (
+        values.coalesce(_MAX_SKETCHES)
+        .groupBy(*CATEGORY_KEYS)
+        .agg(F.count("*").alias("value_count"), *named(_approx_quartiles(value, rank_error)))
     )
     return add_whiskers(values.withColumn("n", F.lit(1)), boxes)
 
@@ -68,7 +74,7 @@ def approx_cardinality(df: DataFrame, precision: int = 14) -> DataFrame:
     hashes = {name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in columns}
     hashed = df.select(*named({**hashes, WHOLE_RECORD: fingerprint(columns)}))
     return per_column(
-        hashed,
+        hashed.coalesce(_MAX_SKETCHES),
         hashed.columns,
         lambda name: {
             "value_count": F.count(name),
@@ -84,9 +90,8 @@ def frequent_labels(df: DataFrame, column: str, min_share: float = 0.005) -> Dat
     second pass counts the candidates exactly and all other labels as one.
     """
     labels = df.select(F.col(column).alias("label")).where(F.col("label").isNotNull())
-    candidates = labels.stat.freqItems(["label"], min_share / 2).select(
-        F.explode("label_freqItems").alias("candidate")
-    )
+    counters = labels.coalesce(_MAX_SKETCHES).stat.freqItems(["label"], min_share / 2)
+    candidates = counters.select(F.explode("label_freqItems").alias("candidate"))
     counts = (
         labels.join(F.broadcast(candidates), F.col("label") == F.col("candidate"), "left")
         .groupBy("candidate")

@@ -8,13 +8,14 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from forecourt.models import encoding, trees
+from forecourt.models.candidates import fit_candidate
 from forecourt.models.linear import fit_linear
 from forecourt.models.scoring import holdout_predictions, score
-from forecourt.models.selection import BOOSTING, FOREST, fit_models
+from forecourt.models.selection import BOOSTING, FOREST, compare_models, fit_models
 from forecourt.models.spec import FeatureSpec
 from forecourt.models.split import Split, train_test_split
 from forecourt.models.store import load_model, save_model
@@ -123,6 +124,15 @@ def test_one_training_row_gives_a_flat_model_and_none_an_error(table):
         fit_linear(none, encoding.fit_encoding(none, SPEC))
 
 
+def test_an_mllib_regressor_can_join_the_comparison_and_its_least_squares_agree(spark, data_dir):
+    rows = tables.split(spark, data_dir)
+    own = tables.linear_model(rows)
+    stock = fit_candidate(rows.train, own.encoding, LinearRegression(regParam=1e-9))
+    first, second = compare_models({"own": own, "stock": stock}, rows).collect()
+    assert first[1:6] == pytest.approx(second[1:6])
+    assert first.is_best != second.is_best
+
+
 def test_boosting_on_cells_equals_boosting_on_rows(table):
     rng = np.random.default_rng(4)
     inputs = zip(rng.integers(0, 6, 300).tolist(), rng.choice(["a", "b", "c"], 300).tolist())

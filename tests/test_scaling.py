@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import random
 import re
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.operators import joins, ordering
+from forecourt.operators import joins, ordering, relationships
 from forecourt.operators.quantiles import quantile, value_ranks
 from forecourt.plans import exploration, inspection, pricing, updating
 from forecourt.sources.incremental import KeyedTable
@@ -78,6 +79,15 @@ def test_quantiles_equal_numpy_for_groups_that_span_slices(table, as_if_large, s
     assert_rows(ranks.groupBy("key").agg(*map(quantile, levels)), expected)
 
 
+@pytest.mark.parametrize("size", [1, 300])
+def test_a_sample_from_a_much_larger_table_holds_the_lowest_draws(spark, size):
+    points = spark.range(50_000).selectExpr("id AS row_id", "id AS a", "nullif(id % 3, 0) AS y")
+    complete = (n for n in range(50_000) if n % 3)
+    lowest = sorted(complete, key=lambda n: hashlib.md5(f"42:{n}".encode()).hexdigest())[:size]
+    sample = relationships.scatter_points(points, {"a": None}, "y", size)
+    assert_rows(sample.select("row_id"), zip(lowest))
+
+
 def test_only_winning_updates_are_shuffled(spark, data_dir):
     plan = plan_of(updating.target_preserved_check(spark, data_dir))
     assert re.search(r"row_number\(\), 1, Partial", plan)
