@@ -70,9 +70,9 @@ class AppendTable:
             return
         parts = latest.notes["parts"]
         numbered = df.withColumn(_SEQUENCE, F.lit(len(parts)).cast("bigint"))
-        with self.folder.publish(**{**latest.notes, "batch_id": batch_id}) as output:
-            parts.append(self._write(output, numbered))
-        base_size, *sizes = (size for _, size in parts)
+        with self.folder.publish(batch_id=batch_id, schema=latest.notes["schema"]) as output:
+            output.notes["parts"] = [*parts, self._write(output, numbered)]
+        base_size, *sizes = (size for _, size in output.notes["parts"])
         outweighed = len(sizes) >= self.fold_after and sum(sizes) > base_size
         if outweighed or len(sizes) >= self.max_batches:
             self.fold()

@@ -15,11 +15,11 @@ from forecourt.models.selection import BOOSTING, FOREST, LINEAR
 from forecourt.models.tuning import Grid
 from forecourt.operators import changes
 from forecourt.operators.cleaning import feature_rows, with_row_index
-from forecourt.plans import inspection, tables, updating
+from forecourt.plans import exploration, inspection, tables, updating
 from forecourt.sources.incremental import KeyedTable
 from forecourt.sources.versions import MissingInput
 from tests import brute_force
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, run_sql
 from tests.odd_tables import HEADER
 
 SMALL_TREES = {FOREST: {"trees": 10}, BOOSTING: {"rounds": 5}}
@@ -126,6 +126,24 @@ def test_cleaning_reports(finished, odd_dir):
     assert_matches_sql(out.read("value_audit"), inspection.VALUE_AUDIT_SQL, odd_dir)
 
 
+@pytest.mark.parametrize(
+    "chart, sql",
+    [
+        ("price_histogram", exploration.PRICE_HISTOGRAM_SQL),
+        ("price_density", exploration.PRICE_DENSITY_SQL),
+        ("scatter_points", exploration.SCATTER_SAMPLE_SQL),
+        ("box_plots", exploration.BOX_STATS_SQL),
+        ("correlations", exploration.CORRELATION_MATRIX_SQL),
+        ("price_by_fuel", exploration.PRICE_BY_FUEL_SQL),
+        ("extreme_listings", f"SELECT *, 2026-car_year FROM ({exploration.EXTREME_LISTINGS_SQL})"),
+    ],
+    ids=lambda text: text if text.isidentifier() else "sql",
+)
+def test_exploration_stores_the_data_of_its_charts(finished, odd_dir, chart, sql):
+    _, rows = run_sql(sql, odd_dir)
+    assert_rows(finished.output("explore").read(chart), rows)
+
+
 def test_the_reports_quote_computed_values(finished):
     best = finished.output("train").read(train.COMPARISON).where("is_best").first()
     for name in analyze.REPORTS:

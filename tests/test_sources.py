@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,6 +122,16 @@ def test_a_replayed_batch_counts_once_even_after_folding(spark, table, tmp_path)
     assert_rows(tally.read(), [(None, 4), ("a", 2)])
 
 
+def test_batches_are_folded_only_once_they_outweigh_the_base(spark, tmp_path):
+    stored = AppendTable(spark, str(tmp_path))
+    stored.fold_after = 2
+    parts = []
+    for rows in (20_000, 1, 1, 30_000):
+        stored.add(spark.range(rows, numPartitions=1))
+        parts.append(len(stored.folder.latest().notes["parts"]))
+    assert parts == [1, 2, 3, 1] and stored.read().count() == 50_002
+
+
 def test_reading_a_table_that_was_never_stored_says_so(spark, tmp_path):
     with pytest.raises(MissingInput):
         AppendTable(spark, str(tmp_path)).read()
@@ -131,3 +142,15 @@ def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
         runtime.shared_folder(spark)
         with settings(spark, {runtime.SHARED_FOLDER_SETTING: "hdfs:///shared/"}):
             assert runtime.scratch_folder(spark, "job").startswith("hdfs:///shared/job-")
+
+
+@pytest.mark.parametrize("master", ["local", "local[4]", "yarn", "local-cluster[2,1,1024]"])
+def test_only_a_local_session_may_go_without_a_shared_folder(master):
+    session = mock.Mock(**{"conf.get.return_value": None})
+    session.sparkContext = mock.Mock(master=master, **{"getCheckpointDir.return_value": None})
+    if master in ("local", "local[4]"):
+        folder = runtime.shared_folder(session)
+        session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+    else:
+        with pytest.raises(RuntimeError, match=runtime.SHARED_FOLDER_SETTING):
+            runtime.shared_folder(session)
