@@ -18,16 +18,19 @@ _DEFAULTS = {BROADCAST_BYTES_SETTING: 32 * 2**20, GROUP_ROWS_SETTING: 250_000}
 # How many of the largest groups are split. Any other holds under 1/100,000 of the rows.
 _SPLIT_GROUPS = 100_000
 
+_NESTED_TYPES = ("array", "map", "struct")
+
 
 def _setting(df: DataFrame, key: str) -> int:
     return int(df.sparkSession.conf.get(key, str(_DEFAULTS[key])))
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure a flat table against the broadcast limit. This reads it, so store it first."""
-    texts = [name for name, kind in df.dtypes if kind in ("string", "binary")]
+    """Measure a table against the broadcast limit. This reads it, so store it first."""
+    texts = [F.col(name) for name, kind in df.dtypes if kind in ("string", "binary")]
+    texts += [F.to_json(name) for name, kind in df.dtypes if kind.startswith(_NESTED_TYPES)]
     fixed_bytes = F.lit(8 * (len(df.columns) + 1)).cast("bigint")
-    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed_bytes)
+    row_bytes = sum((F.zeroifnull(F.octet_length(text)) for text in texts), fixed_bytes)
     size = df.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
     return size <= _setting(df, BROADCAST_BYTES_SETTING)
 
@@ -52,14 +55,19 @@ def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 
 def attach_group_stats(
-    rows: DataFrame, stats: DataFrame, by: Sequence[str], size: str, how: str = "inner"
+    rows: DataFrame,
+    stats: DataFrame,
+    by: Sequence[str],
+    size: str,
+    how: str = "inner",
+    dealt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Give every row the columns of its group's one row in ``stats``.
 
     Without keys the statistics become constants. If they measure small they are broadcast and
     ``rows`` is not shuffled. Otherwise large groups, known from the column ``size`` of ``stats``,
-    are dealt over several tasks by a hash of the whole row, so rows should carry an id or be
-    distinct.
+    are dealt over several tasks by a hash of ``dealt_by`` or else of the whole row, so rows should
+    carry an id or be distinct.
     """
     if not by:
         values = stats.first()
@@ -71,11 +79,11 @@ def attach_group_stats(
     stats = materialize(stats)
     if fits_broadcast(stats):
         return join_null_safe(rows, F.broadcast(stats), by, how)
-    return _salted_join(rows, stats, by, size, how)
+    return _salted_join(rows, stats, by, size, how, F.xxhash64(*(dealt_by or rows.columns)))
 
 
 def _salted_join(
-    rows: DataFrame, stats: DataFrame, by: Sequence[str], size: str, how: str
+    rows: DataFrame, stats: DataFrame, by: Sequence[str], size: str, how: str, row_hash: Column
 ) -> DataFrame:
     rows_per_task = _setting(rows, GROUP_ROWS_SETTING)
     large_groups = materialize(
@@ -91,6 +99,6 @@ def _salted_join(
         marked = df.join(F.broadcast(large_groups), fingerprint(by) == F.col("_group"), "left")
         return marked.select(*df.columns, salt.alias("_salt"))
 
-    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), ways))
+    dealt = salted(rows, F.pmod(row_hash, ways))
     copied = salted(stats, F.explode(F.sequence(F.lit(0).cast("bigint"), ways - 1)))
     return join_null_safe(dealt, copied.hint("merge"), [*by, "_salt"], how).drop("_salt")
