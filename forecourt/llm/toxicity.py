@@ -124,10 +124,10 @@ def fit_toxicity(
     fitting, calibrating = rows, rows
     if len(cells) == 4:
         fitting, calibrating = rows.where(F.col("fold") != 0), rows.where(F.col("fold") == 0)
-    boosting = GBTClassifier(
-        maxIter=rounds, maxDepth=depth, stepSize=0.2, maxBins=128, minInstancesPerNode=3, seed=seed
-    )
-    trees = boosting.fit(fitting)
+    boosting = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.2, maxBins=128, seed=seed)
+    # A leaf must hold a tenth as many rows as the rarer label, so stray labels cannot claim one.
+    rarer_share = min(toxic, total - toxic) / total
+    trees = boosting.setMinWeightFractionPerNode(rarer_share / 10).fit(fitting)
     isotonic = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="score")
     return ToxicityModel(toxic / total, lexicon, trees, isotonic.fit(trees.transform(calibrating)))
 
