@@ -75,7 +75,14 @@ def map_partitions(
 ) -> DataFrame:
     """Turn the batches of each partition into any number of result blocks."""
     fields = _prepare(df.sparkSession, schema)
-    return df.mapInArrow(lambda batches: (_batch(r, fields) for r in compute(batches)), schema)
+
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(result, fields) for result in compute(batches))
+        # A worker outlives its task, and the next may need the memory from another allocator.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return df.mapInArrow(evaluate, schema)
 
 
 def map_text_blocks(
