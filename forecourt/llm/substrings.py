@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import Fingerprints, merge_spans, owners_of, ranges, runs
+from forecourt.llm.arrays import Fingerprints, merge_spans, mix, owners_of, ranges, runs
 from forecourt.llm.exchange import gaps, map_shards, pack, shard_count, shard_slices, unpack
 from forecourt.llm.frames import attach, one_row_per_id, store, text_bytes, unused_name, with_fields
 from forecourt.llm.suffix_automaton import NO_MATCH, SuffixAutomaton
@@ -74,13 +74,12 @@ def remove_repeats(
         raise ValueError("min_words must be at least 1.")
     docs = one_row_per_id(docs, "doc_id", "text")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
-    leads = _find_leads(texts, min_words, block_bytes)
-    wanted = _route(leads, min_words, shard_words)
+    wanted, shards = _route(_find_leads(texts, min_words, block_bytes), min_words, shard_words)
     marked = attach(texts, F.col("doc_id"), wanted, "wanted", "inner")
     marked = marked.select("doc_id", "text", "wanted.excerpts")
     excerpts = store(map_text_blocks(marked, _take_excerpts, _EXCERPTS, BLOCK_BYTES))
 
-    repeats = _match(excerpts, min_words)
+    repeats = _match(excerpts, shards, min_words)
     spans = repeats.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     name = unused_name()
     cut = text_udf(docs.sparkSession, _cut, _RESULT)("text", F.col(name)["spans"])
@@ -131,11 +130,11 @@ def _find_leads(texts: DataFrame, min_words: int, block_bytes: int) -> DataFrame
     shards = shard_count(texts.sparkSession, text_bytes(texts), _FINGERPRINT_SHARD_BYTES)
     send = partial(_fingerprint_block, min_words=min_words, shards=shards)
     fingerprints = map_text_blocks(texts, send, _FINGERPRINTS, block_bytes)
-    leads = map_shards(fingerprints, shards, _trace_shard, _LEADS)
-    leads = leads.withColumns({"page": _page("first"), "origin_page": _page("origin_first")})
-    firsts = (F.min(name).alias(name) for name in ("first", "origin_first"))
-    lasts = (F.max(name).alias(name) for name in ("last", "origin_last"))
-    return store(leads.groupBy("doc_id", "page", *_PASSAGE).agg(*firsts, *lasts))
+    traced = map_shards(
+        fingerprints, shards, partial(_trace_shard, shards=shards), "shard int, leads binary"
+    )
+    leads = map_shards(traced, shards, lambda rows: [_sum_up(*_unpack_leads(rows))], _LEADS)
+    return store(leads.withColumns({"page": _page("first"), "origin_page": _page("origin_first")}))
 
 
 def _page(window: str) -> Column:
@@ -159,14 +158,22 @@ def _fingerprint_block(block: pa.Table, min_words: int, shards: int) -> Iterator
     yield list(zip(*sent))
 
 
-def _trace_shard(received: pa.Table) -> Iterator[Columns]:
-    for leads in received["leads"].drop_null():
-        yield [column.view(np.int64) for column in unpack(leads.as_py())]
+def _trace_shard(received: pa.Table, shards: int) -> Iterator[Columns]:
+    """Every shard sees a few windows of each repeated page, so leads go on to meet by document."""
+    found = list(_unpack_leads(received))
     if parts := [unpack(windows.as_py()) for windows in received["windows"].drop_null()]:
         keys = np.concatenate([np.cumsum(part.pop(0)) for part in parts])
         doc_ids = np.concatenate([part.pop(0) for part in parts]).view(np.int64)
         starts = np.concatenate([part.pop(0) for part in parts]).astype(np.int32)
-        yield _trace(keys, doc_ids, starts)[1]
+        found.append(_trace(keys, doc_ids, starts)[1])
+    leads = _sum_up(*found)
+    leads = leads[:, np.argsort(mix(leads[0]))]
+    if sent := [(to, pack(*leads[:, part])) for to, part in shard_slices(mix(leads[0]), shards)]:
+        yield list(zip(*sent))
+
+
+def _unpack_leads(received: pa.Table) -> Iterator[np.ndarray]:
+    return (np.stack(unpack(p.as_py())).view(np.int64) for p in received["leads"].drop_null())
 
 
 def _trace(keys: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, Columns]:
@@ -178,20 +185,22 @@ def _trace(keys: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> tuple[n
     tied = order[places]
     order[places] = tied[np.lexsort((starts[tied], doc_ids[tied], owners_of(counts)))]
     later, origins = order[ranges(repeated + 1, counts - 1)], np.repeat(order[repeated], counts - 1)
+    sides = ((doc_ids[windows], starts[windows], starts[windows]) for windows in (later, origins))
+    return order[begins], _sum_up(np.concatenate(list(sides)))
+
 
-    pages = [doc_ids[later], starts[later] // PAGE_WINDOWS]
-    pages += [doc_ids[origins], starts[origins] // PAGE_WINDOWS]
-    by_page = np.lexsort(pages)
-    groups, _ = runs(*(column[by_page] for column in pages))
-    leads = []
-    for windows in (later[by_page], origins[by_page]):
-        bounds = (extreme.reduceat(starts[windows], groups) for extreme in (np.minimum, np.maximum))
-        leads += [doc_ids[windows[groups]], *bounds]
-    return order[begins], leads
+def _sum_up(*leads: np.ndarray) -> np.ndarray:
+    """Merge leads, given with one row per column of ``_LEADS``, into one for each pair of pages."""
+    leads = np.hstack(leads)
+    pages = np.stack([leads[0], leads[1] // PAGE_WINDOWS, leads[3], leads[4] // PAGE_WINDOWS])
+    order = np.lexsort(pages)
+    groups, _ = runs(*pages[:, order])
+    extremes = (np.minimum, np.minimum, np.maximum) * 2
+    return np.stack([e.reduceat(values[order], groups) for e, values in zip(extremes, leads)])
 
 
-def _route(leads: DataFrame, min_words: int, shard_words: int) -> DataFrame:
-    """Per document, the ``excerpts`` to take from it and the shard that each is for."""
+def _route(leads: DataFrame, min_words: int, shard_words: int) -> tuple[DataFrame, int]:
+    """The ``excerpts`` to take from each document, with their shards, and the number of shards."""
     passages = store(
         leads.groupBy(_PASSAGE).agg(
             F.min("origin_first").alias("start"),
@@ -206,7 +215,8 @@ def _route(leads: DataFrame, min_words: int, shard_words: int) -> DataFrame:
         if (room := room - words) >= 0:
             popular.append((origin, page, _BROADCAST_SHARD))
     popular = small_table(leads.sparkSession, popular, "origin long, origin_page long, shard int")
-    shards = passages.agg(F.zeroifnull(F.sum(length))).first()[0] // shard_words + 1
+    total = passages.agg(F.zeroifnull(F.sum(length))).first()[0]
+    shards = shard_count(leads.sparkSession, total, shard_words)
 
     def with_shard(rows: DataFrame) -> DataFrame:
         hashed = F.pmod(F.xxhash64(*_PASSAGE), F.lit(shards)).cast("int")
@@ -221,7 +231,7 @@ def _route(leads: DataFrame, min_words: int, shard_words: int) -> DataFrame:
     )
     references = with_shard(passages).select("origin", "shard", F.lit(False), "start", "end")
     excerpts = F.collect_list(F.struct("shard", "is_suspect", "start", "end")).alias("excerpts")
-    return suspects.union(references).groupBy("doc_id").agg(excerpts)
+    return suspects.union(references).groupBy("doc_id").agg(excerpts), shards
 
 
 def _take_excerpts(block: pa.Table) -> Iterator[Columns]:
@@ -238,7 +248,7 @@ def _take_excerpts(block: pa.Table) -> Iterator[Columns]:
     yield shards, is_suspect, doc_ids, starts, [words.data[start:end] for start, end in bounds]
 
 
-def _match(excerpts: DataFrame, min_words: int) -> DataFrame:
+def _match(excerpts: DataFrame, shards: int, min_words: int) -> DataFrame:
     """Stream every suspected stretch through the automaton of its shard."""
     is_popular, is_suspect = F.col("shard") == _BROADCAST_SHARD, F.col("is_suspect")
     passages = _excerpts(excerpts.where(is_popular & ~is_suspect).toArrow().to_batches())
@@ -254,7 +264,7 @@ def _match(excerpts: DataFrame, min_words: int) -> DataFrame:
                 yield from _in_blocks(reference.repeats(group, min_words))
             reference = None if suspected else _Reference(group)
 
-    sent = excerpts.where(~is_popular).repartition("shard")
+    sent = excerpts.where(~is_popular).repartitionById(shards, "shard")
     sent = sent.sortWithinPartitions("shard", "is_suspect", "doc_id", "start")
     in_place = map_partitions(excerpts.where(is_popular & is_suspect), match_popular, _REPEATS)
     return in_place.union(map_partitions(sent, match_sent, _REPEATS))
