@@ -163,15 +163,16 @@ def text_features(
         np.maximum.at(result, owners[chosen], weights)
         return result
 
-    features, strength, terms = {"words": words.counts}, np.zeros(len(owners)), list(_terms(words))
+    by_kind, strength, terms = {}, np.zeros(len(owners)), list(_terms(words))
     for kind, (places, hashes) in zip(("word", *STEM_BYTES), terms):
         rows = lexicon.rows.get(hashes)
         places, rows = places[rows != HashTable.MISSING], rows[rows != HashTable.MISSING]
         weights = lexicon.weights[rows, folds[owners[places]]]
         strength[places] = np.maximum(strength[places], weights)
-        features[f"strongest_{kind}"] = highest(places, weights)
+        by_kind[f"strongest_{kind}"] = highest(places, weights)
     hits = np.flatnonzero(strength)
-    features["strongest"] = highest(hits, strength[hits])
+    # Of equally good splits a tree takes the first, so the most general feature leads.
+    features = {"strongest": highest(hits, strength[hits]), **by_kind, "words": words.counts}
     features["lexicon_density"] = per_text(hits, strength[hits]) / lengths
     for tier in TIERS:
         features[f"hits_{tier}"] = per_text(hits[strength[hits] >= tier])
