@@ -189,7 +189,8 @@ class _Verifier:
 
     def _compare(self, tiles: DataFrame) -> DataFrame:
         link = partial(_link_tile, threshold=self._threshold)
-        return map_groups(tiles.join(self._sets, "node"), ["tile"], link, LINKS)
+        # Stored, since two Python steps in one stage would need two workers per task.
+        return store(map_groups(tiles.join(self._sets, "node"), ["tile"], link, LINKS))
 
 
 def _in_buckets(postings: DataFrame, condition: Column) -> DataFrame:

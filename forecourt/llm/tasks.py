@@ -23,6 +23,10 @@ from forecourt.sources import files
 
 BLOCK_BYTES = 2**20
 
+# A batch is held several times over, outside the heap and in the worker, so a session that has not
+# chosen a size gets a smaller one than Spark's. No block is larger than its batch.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 # Half-open ranges of a text, counted from 0.
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -141,6 +145,8 @@ def span_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
