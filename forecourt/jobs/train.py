@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import nan_to_null
 from forecourt.jobs.features import read_features
 from forecourt.models.explain import tree_importance
-from forecourt.models.scoring import holdout_predictions
-from forecourt.models.selection import MODEL_NAMES, Settings, compare_models, fit_models
+from forecourt.models.selection import (
+    MODEL_NAMES,
+    Settings,
+    compare_models,
+    fit_models,
+    predict_all,
+)
 from forecourt.models.spec import FeatureSpec, select_features
-from forecourt.models.split import SEED, train_test_split
+from forecourt.models.split import SEED, Split, train_test_split
 from forecourt.models.store import Model, load_model, save_model
 from forecourt.models.trees import TreeModel
 from forecourt.operators.evaluation import prediction_diagnostics
-from forecourt.runtime import concurrently
+from forecourt.runtime import concurrently, materialize
 from forecourt.sources.versions import Output
 from forecourt.vehicles import PRICE_SPEC, TREE_BINS
 
-COMPARISON, PREDICTIONS, _MODEL = "model_comparison", "test_predictions", "model"
+COMPARISON, PREDICTIONS, MODEL, _SPLIT = "model_comparison", "test_predictions", "model", "split"
 
 
 def run(
@@ -31,30 +36,49 @@ def run(
     spec: FeatureSpec = PRICE_SPEC,
 ) -> None:
     """The winner is saved as it was fitted, so its stored scores describe the saved model."""
-    split = train_test_split(select_features(read_features(features), spec))
-    fitted = fit_models(split.train, spec, models, TREE_BINS, settings)
-    comparison = out.write_csv(COMPARISON, compare_models(fitted, split))
+    split = store_split(out, draw_split(features, spec))
+    store_best(out, fit_models(split.train, spec, models, TREE_BINS, settings), split)
+
+
+def draw_split(features: Output, spec: FeatureSpec) -> Split:
+    return train_test_split(select_features(read_features(features), spec))
+
+
+def store_split(out: Output, split: Split) -> Split:
+    return split.stored(f"{out.path}/{_SPLIT}")
+
+
+def saved_split(train: Output) -> Split:
+    """The rows that the saved model learned from and was judged on."""
+    return Split.from_column(train.spark.read.parquet(train.locate(_SPLIT)))
+
+
+def store_best(out: Output, fitted: Mapping[str, Model], split: Split) -> None:
+    """Store the comparison of fitted models, and the winner with its test predictions."""
+    scored = materialize(predict_all(fitted, split.test))
+    comparison = out.write_csv(COMPARISON, compare_models(fitted, split, scored))
     best = comparison.where("is_best").first().model_name
     winner = fitted[best]
     depths = {n: m.ensemble.getMaxDepth() for n, m in fitted.items() if isinstance(m, TreeModel)}
     out.notes.update(best_model=best, seed=SEED, depth_limits=depths)
 
     def store_predictions() -> None:
-        predictions = out.write_csv(PREDICTIONS, holdout_predictions(winner, split.test))
+        own = scored.where(F.col("model_name") == best).drop("model_name")
+        predictions = out.write_csv(PREDICTIONS, own)
         diagnostics = prediction_diagnostics(nan_to_null(predictions))
         checks = out.write_csv("prediction_checks", diagnostics)
         if not checks.where(F.col("missing_predictions") > 0).isEmpty():
             raise ValueError(f"{best} gave test predictions that are not numbers.")
 
     concurrently(
-        out.spark, store_predictions, lambda: save_model(out.spark, winner, f"{out.path}/{_MODEL}")
+        out.spark, store_predictions, lambda: save_model(out.spark, winner, f"{out.path}/{MODEL}")
     )
     if isinstance(winner, TreeModel):
         out.write_csv("feature_importance", tree_importance(out.spark, winner))
 
 
 def saved_model(train: Output) -> Model:
-    return load_model(train.spark, train.locate(_MODEL))
+    return load_model(train.spark, train.locate(MODEL))
 
 
 def typical_error(train: Output) -> float | None:

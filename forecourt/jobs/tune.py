@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from forecourt.jobs.features import read_features
-from forecourt.models.spec import select_features
-from forecourt.models.split import Split, train_test_split
+from forecourt.jobs.train import draw_split
+from forecourt.models.split import Split
 from forecourt.models.tuning import Grid, best_settings, tune_trees
 from forecourt.sources.versions import Output
 from forecourt.vehicles import PRICE_SPEC, TREE_BINS
 
 
 def run(out: Output, features: Output, grid: Grid = Grid()) -> None:
-    search(out, train_test_split(select_features(read_features(features), PRICE_SPEC)), grid)
+    search(out, draw_split(features, PRICE_SPEC), grid)
 
 
 def search(out: Output, split: Split, grid: Grid = Grid()) -> None:

@@ -20,7 +20,7 @@ from forecourt.operators.quantiles import quantile, value_ranks
 from forecourt.runtime import concurrently
 
 # Labels become part of the model, so their number is checked before they are fetched.
-MAX_INDICATORS = 4096
+MAX_LABELS_SETTING, MAX_LABELS = "spark.forecourt.maxLabels", 4096
 
 
 @dataclass(frozen=True)
@@ -92,12 +92,13 @@ def fit_encoding(train: DataFrame, spec: FeatureSpec, ranks: DataFrame | None =
         ranked = input_ranks(train, spec) if ranks is None else ranks
         return ranked.groupBy("column_name").agg(quantile(0.5), F.max("value")).collect()
 
-    labels_seen = label_counts(train, spec.categorical).limit(MAX_INDICATORS + 1)
+    limit = int(train.sparkSession.conf.get(MAX_LABELS_SETTING, str(MAX_LABELS)))
+    labels_seen = label_counts(train, spec.categorical).limit(limit + 1)
     numbers, counts = concurrently(train.sparkSession, medians_and_maxima, labels_seen.collect)
-    if len(counts) > MAX_INDICATORS:
+    if len(counts) > limit:
         raise ValueError(
-            f"{', '.join(spec.categorical)} have over {MAX_INDICATORS} labels between them. "
-            "Leave many-valued columns out of the model, or group their labels first."
+            f"{', '.join(spec.categorical)} have over {limit} labels between them. "
+            f"Leave many-valued columns out, group their labels, or raise {MAX_LABELS_SETTING}."
         )
     fills, maxima = dict.fromkeys(spec.inputs), dict.fromkeys(spec.numeric)
     for name, median, maximum in numbers:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +50,12 @@ def linear_importance(model: LinearModel, df: DataFrame) -> DataFrame:
 
 def tree_importance(spark: SparkSession, model: TreeModel) -> DataFrame:
     """Each feature's share of the squared error that the model's splits remove."""
-    shares = zip(model.encoding.feature_names, model.ensemble.featureImportances.toArray().tolist())
+    if isinstance(model.ensemble, GBTRegressionModel):
+        removed = model.error_removed(spark)
+    else:
+        removed = model.ensemble.featureImportances.toArray().tolist()
+    total = sum(removed) or 1.0
+    shares = zip(model.encoding.feature_names, (amount / total for amount in removed))
     rows = _ranked({"feature": feature, "importance": share} for feature, share in shares)
     return small_table(spark, rows, "feature string, importance double, importance_rank int")
 

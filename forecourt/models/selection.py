@@ -57,15 +57,23 @@ def _sizes(split: Split) -> list:
     return named({name: F.lit(size).cast("bigint") for name, size in sizes.items()})
 
 
-def compare_models(models: Mapping[str, Model], split: Split) -> DataFrame:
-    """MAE, RMSE and R2 of each model on all test rows, with ``is_best`` on one of them."""
-    test = materialize(split.test) if len(models) > 1 else split.test
-    predictions = union_all(
+def predict_all(models: Mapping[str, Model], test: DataFrame) -> DataFrame:
+    """The ``holdout_predictions`` of every model, with its ``model_name``."""
+    return union_all(
         holdout_predictions(model, test).withColumn("model_name", F.lit(name))
         for name, model in models.items()
     )
-    metrics = regression_metrics(predictions, ["model_name"])
-    ranked = top_models(metrics, len(models))
+
+
+def compare_models(
+    models: Mapping[str, Model], split: Split, predictions: DataFrame | None = None
+) -> DataFrame:
+    """MAE, RMSE and R2 of each model on all test rows, with ``is_best`` on one of them.
+
+    Pass ``predictions`` if the result of ``predict_all`` is already at hand.
+    """
+    predictions = predict_all(models, split.test) if predictions is None else predictions
+    ranked = top_models(regression_metrics(predictions, ["model_name"]), len(models))
     is_best = (F.col("model_rank") == 1).alias("is_best")
     return ranked.select("model_name", *_sizes(split), "mae", "rmse", "r2", is_best)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -33,6 +33,12 @@ class Split:
         sizes = rows.agg(*(F.count_if(F.col(SPLIT_NAME) == side) for side in (TRAIN, TEST)))
         return cls(rows, *sizes.first())
 
+    def stored(self, path: str) -> Split:
+        """Write each side to a folder of its own, so that reading one skips the other."""
+        self.rows.write.partitionBy(SPLIT_NAME).parquet(path)
+        reader = self.rows.sparkSession.read.schema(self.rows.schema)
+        return replace(self, rows=reader.parquet(path))
+
     @property
     def train(self) -> DataFrame:
         return self.rows.where(F.col(SPLIT_NAME) == TRAIN)

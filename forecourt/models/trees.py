@@ -1,10 +1,10 @@
-"""Random forests and gradient boosting, fitted by MLlib on training rows pooled into cells.
+"""Random forests and gradient boosting, fitted by MLlib on binned inputs.
 
 A tree can only cut an input at its candidate thresholds. Rows that fall between the same
 thresholds and have the same labels take the same path through every tree, so for squared error
-they can be replaced by their count and mean target without changing any split or leaf. One pass
-pools the rows, and the hundreds of passes that follow read a table whose size is set by the
-thresholds rather than by the data.
+they can be replaced by their count and mean target without changing any split or leaf. Boosting
+makes its hundreds of passes over such cells, whose number is set by the thresholds rather than by
+the data. A forest draws single rows for each tree, so it reads the rows themselves.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import ROW_ID
@@ -31,16 +31,18 @@ from forecourt.models.encoding import Encoding, fit_encoding, input_ranks
 from forecourt.models.spec import FeatureSpec
 from forecourt.models.split import SEED
 from forecourt.operators.evaluation import PREDICTED
-from forecourt.runtime import materialize
+from forecourt.runtime import materialize, scratch_folder, task_megabytes
 
 log = logging.getLogger(__name__)
 
 DEFAULT_BINS = 32
-FOREST_DEPTH = 6
+FOREST_TREES, FOREST_DEPTH = 300, 10
+BOOSTING_ROUNDS, BOOSTING_DEPTH, BOOSTING_RATE = 100, 3, 0.1
 
 _COLUMNS = {"featuresCol": "_features", "labelCol": "_label", "weightCol": "_weight"}
-# A pooled bootstrap draws pieces of at most this share of the rows.
-_LARGEST_PIECE = 1e-4
+# MLlib keeps four bytes per row for every tree and feature. Partitions hold so many bytes of that,
+# and a table that fills fewer is still dealt over a few.
+_PARTITION_BYTES, _FEW_PARTITIONS = 128 * 2**20, 8
 
 
 @dataclass(frozen=True)
@@ -108,6 +110,20 @@ class TreeModel:
         """The squared ``staged_errors`` on all training rows, worked out from their cells."""
         return [error + data.variance_in_cells for error in self._staged(data.cells, "squared")]
 
+    def error_removed(self, spark: SparkSession) -> list[float]:
+        """For boosting: the squared training error that the splits on each feature remove."""
+        path = scratch_folder(spark, "trees")
+        self.ensemble.save(path)
+        nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+        # The first tree counts in full. A later one fits twice the residual, which makes its gains
+        # four times too large, and a step of `rate` removes rate * (2 - rate) of what it explains.
+        rate = 2 * self.ensemble.getStepSize()
+        weight = F.when(F.col("treeID") == 0, 1.0).otherwise(rate * (2 - rate) / 4)
+        removed = F.sum(weight * F.col("gain") * F.col("impurityStats")[0])
+        splits = nodes.where(F.col("leftChild") >= 0).groupBy("split.featureIndex")
+        by_feature = dict(splits.agg(removed).collect())
+        return [by_feature.get(index, 0.0) for index in range(self.encoding.width)]
+
     def _staged(self, units: DataFrame, loss: str) -> list[float]:
         return list(self.ensemble.evaluateEachIteration(self.binning.with_vector(units), loss))
 
@@ -165,34 +181,34 @@ def pool_rows(
 
 
 def fit_random_forest(
-    data: PooledRows,
-    trees: int = 300,
-    depth: int = FOREST_DEPTH,
-    seed: int = SEED,
-    pool_above: float = 100_000,
+    data: PooledRows, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH, seed: int = SEED
 ) -> TreeModel:
-    """Average trees that each grow on a bootstrap sample and may split on any feature.
-
-    Up to ``pool_above`` training rows, each row is drawn on its own. Beyond that, the rows of a
-    cell are drawn together in small pieces: every row still takes part and is drawn once per tree
-    on average, but MLlib no longer stores and visits one draw per row and tree.
-    """
-    if data.row_count <= pool_above:
-        units, keys, count = data.rows, [ROW_ID], data.row_count
-    else:
-        pieces = F.ceil(F.col("_weight") / math.ceil(data.row_count * _LARGEST_PIECE))
-        units = data.cells.withColumn("_piece", F.explode(F.sequence(F.lit(1), pieces)))
-        units = units.withColumn("_weight", F.col("_weight") / pieces)
-        keys, count = [*data.binning.cell_columns, "_piece"], data.cell_count
+    """Average trees that each grow on a bootstrap sample of the rows and may split on anything."""
     log.info("Growing %d trees with a depth limit of %d.", trees, depth)
     forest = RandomForestRegressor(
-        numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=seed, maxMemoryInMB=32
+        numTrees=trees,
+        maxDepth=depth,
+        featureSubsetStrategy="all",
+        seed=seed,
+        maxMemoryInMB=_histogram_megabytes(data.rows.sparkSession),
     )
-    return _fit(forest, data.binning, units, keys, math.ceil(count * trees / 1_200_000))
+    size = 4 * data.row_count * (trees + data.binning.encoding.width)
+    at_least = min(_FEW_PARTITIONS, math.ceil(data.row_count / 2000))
+    partitions = max(at_least, math.ceil(size / _PARTITION_BYTES))
+    return _fit(forest, data.binning, data.rows, [ROW_ID], partitions)
+
+
+def _histogram_megabytes(spark: SparkSession) -> int:
+    """A quarter of a task's heap. More lets a pass split more nodes, and changes no tree."""
+    return max(16, min(512, task_megabytes(spark) // 4))
 
 
 def fit_gradient_boosting(
-    data: PooledRows, rounds: int = 100, depth: int = 3, rate: float = 0.1, seed: int = SEED
+    data: PooledRows,
+    rounds: int = BOOSTING_ROUNDS,
+    depth: int = BOOSTING_DEPTH,
+    rate: float = BOOSTING_RATE,
+    seed: int = SEED,
 ) -> TreeModel:
     """Boost on all training rows with squared loss. The first tree gives the starting value."""
     # MLlib fits each tree to twice the residual, so its step size is half the learning rate.

@@ -15,7 +15,16 @@ from forecourt.models.scoring import holdout_predictions
 from forecourt.models.selection import BOOSTING, FOREST, Settings
 from forecourt.models.spec import FeatureSpec
 from forecourt.models.split import SEED, train_test_split
-from forecourt.models.trees import fit_gradient_boosting, fit_random_forest, pool_rows
+from forecourt.models.trees import (
+    BOOSTING_DEPTH,
+    BOOSTING_RATE,
+    BOOSTING_ROUNDS,
+    FOREST_DEPTH,
+    FOREST_TREES,
+    fit_gradient_boosting,
+    fit_random_forest,
+    pool_rows,
+)
 from forecourt.operators.evaluation import regression_metrics
 from forecourt.runtime import concurrently, materialize
 from forecourt.sources.tables import small_table
@@ -23,13 +32,13 @@ from forecourt.sources.tables import small_table
 
 @dataclass(frozen=True)
 class Grid:
-    """The settings to try. Every combination is tried for its model."""
+    """The settings to try, by default with those of training. Every combination is tried."""
 
-    forest_depths: tuple[int, ...] = (6, 9)
-    forest_trees: tuple[int, ...] = (20, 60)
-    boosting_depths: tuple[int, ...] = (2, 3)
-    boosting_rates: tuple[float, ...] = (0.1, 0.3)
-    boosting_rounds: tuple[int, ...] = (25, 50, 100)
+    forest_depths: tuple[int, ...] = (6, 8, FOREST_DEPTH)
+    forest_trees: tuple[int, ...] = (60, FOREST_TREES)
+    boosting_depths: tuple[int, ...] = (BOOSTING_DEPTH, 5)
+    boosting_rates: tuple[float, ...] = (BOOSTING_RATE, 0.3)
+    boosting_rounds: tuple[int, ...] = (25, 50, BOOSTING_ROUNDS)
 
 
 def tune_trees(
@@ -47,10 +56,14 @@ def tune_trees(
     pooled = pool_rows(split.train, spec, bins)
     validation = materialize(split.test)
 
-    def try_forest(depth: int, trees: int) -> list[tuple]:
+    def try_forest(depth: int, trees: int) -> tuple:
         model = fit_random_forest(pooled, trees, depth)
         scores = regression_metrics(holdout_predictions(model, validation)).first()
-        return [(FOREST, depth, trees, None, scores.mae, scores.rmse)]
+        return FOREST, depth, trees, None, scores.mae, scores.rmse
+
+    def try_forests() -> list[tuple]:
+        # One at a time: a forest keeps all cores busy, and a deep one takes much memory.
+        return [try_forest(*s) for s in product(grid.forest_depths, grid.forest_trees)]
 
     def try_boosting(depth: int, rate: float) -> list[tuple]:
         model = fit_gradient_boosting(pooled, max(grid.boosting_rounds), depth, rate)
@@ -63,7 +76,7 @@ def tune_trees(
     trials = concurrently(
         train.sparkSession,
         *(partial(try_boosting, *s) for s in product(grid.boosting_depths, grid.boosting_rates)),
-        *(partial(try_forest, *s) for s in product(grid.forest_depths, grid.forest_trees)),
+        try_forests,
     )
     results = small_table(
         train.sparkSession,

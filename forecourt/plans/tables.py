@@ -53,7 +53,7 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split(spark: SparkSession, data_dir: str) -> Split:
-    return train_test_split(model_rows(spark, data_dir))
+    return train_test_split(model_rows(spark, data_dir)).stored(scratch_folder(spark, "split"))
 
 
 SPLIT = f"""{FEATURES},

@@ -36,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
         context = spark.sparkContext
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not _is_local(context.master):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors share.")
             folder = tempfile.mkdtemp(prefix="forecourt-")
         if context.getCheckpointDir() is None:
@@ -55,6 +55,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def task_megabytes(spark: SparkSession) -> int:
+    """The heap of an executor, divided among the tasks that it runs at once."""
+    context = spark.sparkContext
+    if _is_local(context.master):
+        return spark._jvm.Runtime.getRuntime().maxMemory() // 2**20 // context.defaultParallelism
+    cores = int(context.getConf().get("spark.executor.cores", "8"))
+    return context._jsc.sc().executorMemory() // cores
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that small stages fill the gaps between large ones."""
     in_callers_job_group = inheritable_thread_target(spark)

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import hashlib
-import math
 from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from forecourt.models import encoding, trees
 from forecourt.models.candidates import fit_candidate
+from forecourt.models.explain import tree_importance
 from forecourt.models.linear import fit_linear
 from forecourt.models.scoring import holdout_predictions, score
 from forecourt.models.selection import BOOSTING, FOREST, compare_models, fit_models
@@ -25,6 +26,7 @@ from forecourt.sources.versions import MissingInput
 from forecourt.vehicles import PRICE_SPEC, TREE_BINS
 from tests.brute_force import LeastSquares, present
 from tests.compare import assert_rows
+from tests.conftest import settings
 
 SPEC = FeatureSpec("y", ("x",), ("kind",))
 ROWS = "row_id bigint, x double, kind string, y double"
@@ -84,11 +86,12 @@ def test_an_unseen_label_has_no_indicator_and_a_gap_takes_the_smallest_mode(tabl
 
 
 def test_a_column_with_too_many_labels_is_refused_not_cut_short(spark):
-    names = spark.range(encoding.MAX_INDICATORS + 1).select(
-        F.col("id").cast("string").alias("kind")
-    )
-    with pytest.raises(ValueError, match="labels"):
-        encoding.fit_encoding(names, FeatureSpec("y", (), ("kind",)))
+    names = spark.range(encoding.MAX_LABELS + 1).select(F.col("id").cast("string").alias("kind"))
+    spec = FeatureSpec("y", (), ("kind",))
+    with pytest.raises(ValueError, match=encoding.MAX_LABELS_SETTING):
+        encoding.fit_encoding(names, spec)
+    with settings(spark, {encoding.MAX_LABELS_SETTING: 5000}):
+        assert encoding.fit_encoding(names, spec).width == encoding.MAX_LABELS + 1
 
 
 def test_coefficients_are_the_shortest_when_inputs_are_collinear_constant_or_empty(table):
@@ -170,13 +173,33 @@ def test_a_boosted_tree_closes_a_tenth_of_the_gap(table):
     )
 
 
-@pytest.mark.parametrize("pool_above", [math.inf, 0])
-def test_a_forest_is_repeatable_and_accurate_with_either_bootstrap(
-    odd_dir, split, pooled, pool_above
-):
+def test_boosting_importances_are_the_error_that_each_feature_removes(spark, table):
+    df = table(
+        ROWS, (1, 0.0, "a", 0.0), (2, 0.0, "b", 2.0), (3, 1.0, "a", 10.0), (4, 1.0, "b", 12.0)
+    )
+    model = trees.fit_gradient_boosting(trees.pool_rows(df, SPEC), rounds=30, depth=1)
+    shares = {row.feature: row.importance for row in tree_importance(spark, model).collect()}
+    assert shares["kind_a"] + shares["kind_b"] == pytest.approx(1 / 26, rel=0.01)
+
+
+def test_what_the_features_remove_adds_up_to_the_fall_in_training_error(spark, split, pooled):
+    model = trees.fit_gradient_boosting(pooled, rounds=6, rate=0.3)
+    at_first = split.train.agg(F.var_pop("selling_price")).first()[0]
+    fall = (at_first - model.staged_training_errors(pooled)[-1]) * split.train_rows
+    assert sum(model.error_removed(spark)) == pytest.approx(fall)
+
+
+def test_a_forest_has_300_trees_that_each_draw_their_own_rows_of_a_large_table(spark):
+    noisy = spark.range(120_000).selectExpr("id AS row_id", "id % 2 AS x", "id % 2 + randn(1) AS y")
+    forest = trees.fit_random_forest(trees.pool_rows(noisy, FeatureSpec("y", ("x",), ()))).ensemble
+    leaves = [tree.predict(Vectors.dense(0.0)) for tree in forest.trees]
+    assert len(set(leaves)) == 300
+    assert np.std(leaves) == pytest.approx(60_000**-0.5, rel=0.2)
+
+
+def test_a_forest_is_repeatable_and_beats_the_mean(odd_dir, split, pooled):
     first, second = (
-        holdout_predictions(trees.fit_random_forest(pooled, 20, pool_above=pool_above), split.test)
-        for _ in range(2)
+        holdout_predictions(trees.fit_random_forest(pooled, 20), split.test) for _ in range(2)
     )
     assert_rows(first, second)
     assert regression_metrics(first).first().mae < LeastSquares(odd_dir).mae_of_mean
