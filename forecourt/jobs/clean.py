@@ -5,51 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import data_columns, per_column
 from forecourt.operators.cleaning import (
+    RECORD_NOTES,
     Fills,
-    cleaning_summary,
+    cleaned_records,
     fill_gaps,
     fill_values,
+    summarize_records,
     with_row_index,
 )
-from forecourt.operators.duplicates import count_copies, duplicate_rows
-from forecourt.operators.profiling import check_domains, missing_cells
+from forecourt.operators.duplicates import duplicate_rows
+from forecourt.operators.profiling import check_domains, null_counts
 from forecourt.operators.quality import audit_sales
-from forecourt.runtime import concurrently
+from forecourt.runtime import concurrently, materialize
 from forecourt.sources.versions import Output
 from forecourt.vehicles import EXPECTED_VALUES, PRICE
 
 
 def run(out: Output, sales: DataFrame) -> None:
     """The audit sees the filled rows with their repeats, and nothing it finds is deleted."""
-    fills = fill_values(sales)
+    fills, gaps = concurrently(
+        out.spark, lambda: fill_values(sales), lambda: materialize(null_counts(sales))
+    )
     filled = fill_gaps(sales, fills)
 
     def audit() -> None:
         out.write_reports(
-            fill_values=lambda: _fill_report(sales, fills),
+            fill_values=lambda: _fill_report(gaps, fills),
             value_audit=lambda: audit_sales(filled),
             label_audit=lambda: check_domains(filled, EXPECTED_VALUES),
         )
 
     def remove_repeats() -> None:
-        records = with_row_index(count_copies(filled))
-        cleaned = out.write_parquet("cleaned", records.drop("copies"))
+        records = with_row_index(cleaned_records(sales, fills, PRICE))
+        out.write_parquet("cleaned", records.drop(*RECORD_NOTES))
         out.write_reports(
             repeated_rows=lambda: duplicate_rows(filled, records.where(F.col("copies") > 1)),
-            summary=lambda: cleaning_summary(sales, cleaned, PRICE),
+            summary=lambda: summarize_records(records, gaps, PRICE),
         )
 
     concurrently(out.spark, remove_repeats, audit)
 
 
-def _fill_report(sales: DataFrame, fills: Fills) -> DataFrame:
-    return per_column(
-        sales,
-        data_columns(sales),
-        lambda name: {
-            "missing_cells": missing_cells([name]),
-            "fill_value": F.lit(fills[name]).cast("string"),
-        },
+def _fill_report(gaps: DataFrame, fills: Fills) -> DataFrame:
+    values = F.array(*(F.lit(fill).cast("string") for fill in fills.values()))
+    fill_value = F.map_from_arrays(F.lit(list(fills)), values)[F.col("column_name")]
+    return gaps.select(
+        "column_name", F.col("null_count").alias("missing_cells"), fill_value.alias("fill_value")
     )

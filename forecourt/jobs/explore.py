@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions import stats
-from forecourt.functions.columns import numeric_columns, rows_of, union_all
+from forecourt.functions.columns import by_category, numeric_columns, rows_of, union_all
 from forecourt.jobs.features import read_features
 from forecourt.operators import distributions, relationships
 from forecourt.operators.profiling import extreme_rows
-from forecourt.operators.segments import category_summary, group_means
+from forecourt.operators.quantiles import quantile, rank_counts, value_mean
+from forecourt.runtime import concurrently, materialize
 from forecourt.sources.versions import Output
 from forecourt.vehicles import AMOUNTS, CATEGORIES, PRICE, SCATTER_CHARTS
 
@@ -18,21 +19,54 @@ PLOTTED_POINTS = 2000
 
 
 def run(out: Output, features: Output) -> None:
+    """All that concerns only labels and prices comes from one table of their counts."""
     table = read_features(features)
-    out.write_reports(
-        market_facts=lambda: market_facts(table),
-        box_plots=lambda: distributions.box_stats(table, CATEGORIES, PRICE),
-        price_density=lambda: distributions.density_curve(table, PRICE),
-        price_histogram=lambda: distributions.histogram(table, PRICE),
-        correlations=lambda: relationships.correlation_matrix(table, numeric_columns(table)),
-        scatter_grid=lambda: relationships.scatter_grid(table, SCATTER_CHARTS, PRICE),
-        scatter_points=lambda: relationships.scatter_points(
-            table, SCATTER_CHARTS, PRICE, PLOTTED_POINTS
-        ),
-        price_by_fuel=lambda: group_means(table, "fuel_type", PRICE),
-        price_by_transmission=lambda: group_means(table, "transmission", PRICE),
-        extreme_listings=lambda: extreme_rows(table, AMOUNTS),
+
+    def price_charts() -> tuple[DataFrame, DataFrame]:
+        counts = materialize(table.groupBy(*CATEGORIES, PRICE).agg(F.count("*").alias("n")))
+        values = counts.withColumnRenamed(PRICE, "value")
+        labels = materialize(
+            by_category(values, CATEGORIES, "value", "n")
+            .groupBy("variable", "category")
+            .agg(value_mean().alias("mean_price"), F.sum("n").alias("rows"))
+        )
+        out.write_reports(
+            box_plots=lambda: distributions.box_stats(counts, CATEGORIES, PRICE, weight="n"),
+            price_density=lambda: distributions.density_curve(counts, PRICE, weight="n"),
+            price_histogram=lambda: distributions.histogram(counts, PRICE, weight="n"),
+            price_by_fuel=lambda: _means(labels, "fuel_type"),
+            price_by_transmission=lambda: _means(labels, "transmission"),
+        )
+        return rank_counts(values.groupBy("value").agg(F.sum("n").alias("n")), []), labels
+
+    def scatter_charts() -> None:
+        charts = table, SCATTER_CHARTS, PRICE
+        extents = materialize(relationships.scatter_extents(*charts))
+        out.write_reports(
+            scatter_grid=lambda: relationships.scatter_grid(*charts, extents=extents),
+            scatter_points=lambda: relationships.scatter_points(
+                *charts, PLOTTED_POINTS, extents=extents
+            ),
+        )
+
+    def other_charts() -> None:
+        out.write_reports(
+            correlations=lambda: relationships.correlation_matrix(table, numeric_columns(table)),
+            extreme_listings=lambda: extreme_rows(table, AMOUNTS),
+        )
+
+    (ranks, labels), overall, *_ = concurrently(
+        out.spark, price_charts, lambda: _overall_facts(table), scatter_charts, other_charts
     )
+    median = ranks.agg(rows_of([_fact("distribution", PRICE, "median", quantile(0.5))]))
+    label = F.col("variable"), F.col("category")
+    per_label = rows_of(_fact(*label, metric, F.col(metric)) for metric in ("mean_price", "rows"))
+    out.write_csv("market_facts", union_all([overall, median, labels.select(per_label)]))
+
+
+def _means(labels: DataFrame, column: str) -> DataFrame:
+    own = labels.where(F.col("variable") == column).select("category", "mean_price")
+    return own.toDF(column, "mean").orderBy(F.desc_nulls_last("mean"), column)
 
 
 def _fact(section: Column | str, subject: Column | str, metric: str, value: Column) -> dict:
@@ -44,22 +78,13 @@ def _fact(section: Column | str, subject: Column | str, metric: str, value: Colu
     }
 
 
-def market_facts(table: DataFrame) -> DataFrame:
-    """Size, price distribution, correlations, category means and maxima, one fact per row."""
-    overall = [
+def _overall_facts(table: DataFrame) -> DataFrame:
+    """Size, mean price, skewness, correlations and maxima, from one pass."""
+    facts = [
         _fact("size", "listings", "rows", F.count("*")),
+        _fact("distribution", PRICE, "mean", stats.mean(PRICE)),
+        _fact("distribution", PRICE, "skewness", stats.skewness(PRICE)),
         *(_fact("correlation", x, "pearson", stats.pearson(x, PRICE)) for x in SCATTER_CHARTS),
         *(_fact("extreme", name, "max", F.max(name)) for name in AMOUNTS),
     ]
-    shape = (_fact("distribution", PRICE, m, F.col(m)) for m in ("mean", "median", "skewness"))
-    per_label = (
-        _fact(F.col("variable"), F.col("category"), metric, F.col(column))
-        for metric, column in {"mean_price": f"average_{PRICE}", "rows": "row_count"}.items()
-    )
-    return union_all(
-        [
-            table.agg(rows_of(overall)),
-            distributions.distribution_shape(table, PRICE).select(rows_of(shape)),
-            category_summary(table, CATEGORIES, PRICE).select(rows_of(per_label)),
-        ]
-    )
+    return materialize(table.agg(rows_of(facts)))

@@ -15,16 +15,18 @@ from forecourt.functions.columns import (
     numeric_columns,
     stack,
 )
-from forecourt.operators.duplicates import drop_duplicates
+from forecourt.operators.duplicates import count_copies, drop_duplicates
 from forecourt.operators.ordering import renumber_rows
-from forecourt.operators.profiling import describe_labels, label_counts, missing_cells
-from forecourt.operators.quality import compare_column
+from forecourt.operators.profiling import describe_labels, label_counts, null_counts
 from forecourt.operators.quantiles import quantile, value_ranks
 from forecourt.runtime import concurrently
 from forecourt.vehicles import AS_OF_YEAR
 
 Fills = Mapping[str, float | str | None]
 
+# What ``cleaned_records`` adds to the data.
+RECORD_NOTES = ("copies", "original_target")
+
 
 def medians(df: DataFrame, columns: Sequence[str]) -> Fills:
     """The exact median of each column; None for a column without values."""
@@ -74,23 +76,35 @@ def clean(df: DataFrame) -> DataFrame:
     return drop_duplicates(fill_gaps(df, fill_values(df)))
 
 
-def cleaning_summary(raw: DataFrame, cleaned: DataFrame, target: str) -> DataFrame:
-    """One row: the table's shape before and after cleaning, and whether the target survived."""
-    columns = data_columns(raw)
-    rows, missing = raw.agg(F.count("*"), missing_cells(columns)).first()
-    original_rows = F.lit(rows).cast("bigint")
-    return compare_column(raw, cleaned, target).agg(
+def cleaned_records(raw: DataFrame, fills: Fills, target: str) -> DataFrame:
+    """The filled, distinct rows, each with its ``copies`` and its ``original_target``."""
+    marked = raw.withColumn("original_target", F.col(target))
+    return count_copies(fill_gaps(marked, fills), carry=["original_target"])
+
+
+def summarize_records(records: DataFrame, gaps: DataFrame, target: str) -> DataFrame:
+    """``cleaning_summary`` from the ``cleaned_records`` and the raw table's ``null_counts``."""
+    columns, missing = gaps.agg(F.count("*"), F.sum("null_count")).first()
+    original_rows = F.zeroifnull(F.sum("copies"))
+    changed = F.count_if(~F.col(target).eqNullSafe(F.col("original_target")))
+    return records.agg(
         original_rows.alias("original_rows"),
-        F.lit(len(columns)).alias("original_columns"),
+        F.lit(columns).alias("original_columns"),
         F.lit(missing).cast("bigint").alias("missing_cells"),
         (original_rows - F.count("*")).alias("duplicate_rows"),
         F.count("*").alias("final_rows"),
-        F.lit(len(data_columns(cleaned))).alias("final_columns"),
-        F.count("finding").alias("changed_targets"),
-        (F.count("finding") == 0).alias("target_preserved"),
+        F.lit(len(data_columns(records.drop(*RECORD_NOTES)))).alias("final_columns"),
+        changed.alias("changed_targets"),
+        (changed == 0).alias("target_preserved"),
     )
 
 
+def cleaning_summary(raw: DataFrame, target: str) -> DataFrame:
+    """One row: the table's shape before and after cleaning, and whether the target survived."""
+    records = cleaned_records(raw, fill_values(raw), target)
+    return summarize_records(records, null_counts(raw), target)
+
+
 def derive_age(
     df: DataFrame, year: str = "car_year", name: str = "car_age", as_of: int = AS_OF_YEAR
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The shape of a measure, overall or per group: moments, histogram, density curve and box plot.
 
-These read their input twice, so pass a stored or materialized table.
+These read their input twice, so pass a stored or materialized table. Where there is a ``weight``,
+a row stands for that many equal values, so one table of counts can serve several of them.
 """
 
 from __future__ import annotations
@@ -14,7 +15,14 @@ from pyspark.sql import functions as F
 from forecourt.functions import stats
 from forecourt.functions.columns import ROW_ID, by_category
 from forecourt.operators.joins import attach_group_stats
-from forecourt.operators.quantiles import QUARTILES, quantile, quartiles, value_count, value_ranks
+from forecourt.operators.quantiles import (
+    QUARTILES,
+    quantile,
+    quartiles,
+    rank_counts,
+    value_count,
+    value_ranks,
+)
 
 CATEGORY_KEYS = ("variable", "category")
 
@@ -61,17 +69,24 @@ def _with_range(df: DataFrame, column: str, by: Sequence[str], *extra: Column) -
     return attach_group_stats(values, ranges, by, "_size")
 
 
-def histogram(df: DataFrame, column: str, bins: int = 25, by: Sequence[str] = ()) -> DataFrame:
+def _weight(name: str | None) -> Column:
+    return F.col(name) if name else F.lit(1)
+
+
+def histogram(
+    df: DataFrame, column: str, bins: int = 25, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Counts in equal-width bins from each group's lowest value to its highest.
 
     Empty bins are listed too. A group whose values are all equal has only bin 0.
     """
     low, high, index = F.col("_low"), F.col("_high"), F.col("bin")
+    in_bin = (F.when(index == number, _weight(weight)).otherwise(0) for number in range(bins))
     counts = (
         _with_range(df, column, by)
         .withColumn("bin", stats.bin_index(F.col(column), low, high, bins))
         .groupBy(*by, low, high)
-        .agg(F.array(*(F.count_if(index == number) for number in range(bins))).alias("counts"))
+        .agg(F.array(*map(F.sum, in_bin)).alias("counts"))
     )
     return (
         counts.select("*", F.posexplode("counts").alias("bin", "row_count"))
@@ -93,6 +108,7 @@ def density_curve(
     by: Sequence[str] = (),
     points: int = 200,
     cells_per_bandwidth: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """A Gaussian kernel density with Scott's bandwidth, scaled to lie over ``histogram``.
 
@@ -104,13 +120,20 @@ def density_curve(
     low, high, width = F.col("_low"), F.col("_high"), F.col("_bandwidth")
     value, point = F.col(column), F.col("grid_point")
     curve = [*by, low, high, width]
-    scott = (F.stddev_samp(column) * F.pow(F.count("*"), -0.2)).alias("_bandwidth")
+    mass = _weight(weight)
+    spread = F.stddev_samp(column)
+    if weight:
+        df = _with_range(df, column, by, (F.sum(value * mass) / F.sum(mass)).alias("_mean"))
+        df = df.drop("_size", "_low", "_high")
+        spread = F.sqrt(F.try_divide(F.sum(mass * (value - F.col("_mean")) ** 2), F.sum(mass) - 1))
+    scott = (spread * F.pow(F.sum(mass), -0.2)).alias("_bandwidth")
+    centre = F.when(stats.varies(value), F.sum(value * mass) / F.sum(mass)).otherwise(F.min(value))
     cell = F.floor((value - low) / width * cells_per_bandwidth) if cells_per_bandwidth else value
     masses = (
         _with_range(df, column, by, scott)
         .where((low < high) & (width > 0))
         .groupBy(*curve, cell.alias("_cell"))
-        .agg(F.count("*").alias("_mass"), stats.mean(value).alias("_centre"))
+        .agg(F.sum(mass).alias("_mass"), centre.alias("_centre"))
     )
 
     def steps_to(bandwidths: int) -> Column:
@@ -169,9 +192,17 @@ def _boxes(ranks: DataFrame) -> DataFrame:
     return ranks.groupBy(*CATEGORY_KEYS).agg(value_count().alias("value_count"), *quartiles())
 
 
-def box_stats(df: DataFrame, categories: Sequence[str], column: str) -> DataFrame:
+def box_stats(
+    df: DataFrame, categories: Sequence[str], column: str, weight: str | None = None
+) -> DataFrame:
     """Exact quartiles per label of each category column, and whiskers within 1.5 box lengths."""
-    ranks = value_ranks(by_category(_finite(df, column), categories, column), CATEGORY_KEYS, column)
+    values = _finite(df, column).withColumn("_weight", _weight(weight))
+    counts = (
+        by_category(values, categories, column, "_weight")
+        .groupBy(*CATEGORY_KEYS, F.col(column).alias("value"))
+        .agg(F.sum("_weight").alias("n"))
+    )
+    ranks = rank_counts(counts, CATEGORY_KEYS)
     return add_whiskers(ranks.select(*CATEGORY_KEYS, "value", "n"), _boxes(ranks))
 
 

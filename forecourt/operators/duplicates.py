@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +13,16 @@ from forecourt.operators.ordering import renumber_rows
 from forecourt.runtime import materialize
 
 
-def count_copies(df: DataFrame) -> DataFrame:
+def count_copies(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per distinct record, with its ``copies`` and, if there are ids, the lowest one.
 
     Copies collapse before the shuffle, so a record that fills much of the table costs little.
+    The columns in ``carry`` are no part of a record; each keeps its value in the earliest copy.
     """
     first_id = [F.min(ROW_ID).alias(ROW_ID)] if ROW_ID in df.columns else []
-    return df.groupBy(*data_columns(df)).agg(*first_id, F.count("*").alias("copies"))
+    carried = (F.min_by(name, ROW_ID).alias(name) for name in carry)
+    record = [name for name in data_columns(df) if name not in carry]
+    return df.groupBy(record).agg(*first_id, F.count("*").alias("copies"), *carried)
 
 
 def drop_duplicates(df: DataFrame) -> DataFrame:

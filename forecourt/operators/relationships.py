@@ -9,17 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions import stats
-from forecourt.functions.columns import (
-    ROW_ID,
-    all_of,
-    draw,
-    named,
-    per_number,
-    rows_of,
-    union_all,
-    with_blank_row,
-)
+from forecourt.functions.columns import ROW_ID, draw, named, per_number, rows_of, with_blank_row
+from forecourt.operators.ordering import first_per_group
 from forecourt.operators.profiling import range_measures
+from forecourt.runtime import materialize
 
 # Scatter charts: each x column with the column that colours its points, or None.
 Charts = Mapping[str, str | None]
@@ -69,40 +62,67 @@ def _point(x: str, hue: str | None) -> dict[str, Column]:
     }
 
 
-def scatter_points(
-    df: DataFrame, charts: Charts, y: str, max_rows: int | None = None, seed: int = 42
-) -> DataFrame:
-    """The complete points of each chart, or the ``max_rows`` with the lowest ``draw`` to plot."""
-    complete = {
-        x: all_of(F.col(name).isNotNull() for name in (x, y, hue) if name)
-        for x, hue in charts.items()
-    }
-    if max_rows is not None:
-        sizes = df.agg(*(F.count_if(complete[x]).alias(x) for x in charts)).first()
+def _points(df: DataFrame, charts: Charts, y: str, *keep: str) -> DataFrame:
+    """One row per chart and row that has both coordinates and a colour."""
+    points = rows_of(_point(x, hue) for x, hue in charts.items())
+    rows = df.select(*keep, F.col(y).cast("double").alias("y"), points)
+    return rows.dropna(subset=["x", "y", "hue"])
 
-    def points(x: str, hue: str | None) -> DataFrame:
-        chart = df.where(complete[x]).select(ROW_ID, y, *named(_point(x, hue)))
-        if max_rows is None:
-            return chart
-        # Otherwise every partition would send max_rows points to one task. Draws are uniform, so
-        # the chance that fewer than max_rows lie under this ceiling is below 1e-24.
-        ceiling = min(16**32 * (4 * max_rows + 200) // max(sizes[x], 1), 16**32 - 1)
-        return chart.where(draw(seed) <= f"{ceiling:032x}").orderBy(draw(seed)).limit(max_rows)
 
-    every_chart = union_all(points(x, hue) for x, hue in charts.items())
-    return every_chart.select("x_column", ROW_ID, "x", y, "hue")
+def scatter_extents(df: DataFrame, charts: Charts, y: str) -> DataFrame:
+    """One row per chart with its number of ``points`` and the range of both axes."""
+    return (
+        _points(df, charts, y)
+        .groupBy("x_column")
+        .agg(
+            F.count("*").alias("points"),
+            *(F.min(axis).alias(f"{axis}_low") for axis in "xy"),
+            *(F.max(axis).alias(f"{axis}_high") for axis in "xy"),
+        )
+    )
 
 
-def scatter_grid(df: DataFrame, charts: Charts, y: str, bins: int = 25) -> DataFrame:
+def scatter_points(
+    df: DataFrame,
+    charts: Charts,
+    y: str,
+    max_rows: int | None = None,
+    seed: int = 42,
+    extents: DataFrame | None = None,
+) -> DataFrame:
+    """The complete points of each chart, or the ``max_rows`` with the lowest ``draw`` to plot.
+
+    Pass ``extents`` if the result of ``scatter_extents`` is already at hand.
+    """
+    points = _points(df, charts, y, ROW_ID)
+    if max_rows is not None:
+        extents = scatter_extents(df, charts, y) if extents is None else extents
+        sizes = dict(extents.select("x_column", "points").collect())
+        points = _lowest_draws(points, sizes, max_rows, draw(seed))
+    return points.select("x_column", ROW_ID, "x", F.col("y").alias(y), "hue")
+
+
+def _lowest_draws(points: DataFrame, sizes: Mapping[str, int], k: int, drawn: Column) -> DataFrame:
+    """Rank only the points under a ceiling, which is raised until every chart has enough."""
+    expected = 2 * k
+    while True:
+        ceiling = F.lit(None)
+        for chart, size in sizes.items():
+            digest = f"{min(16**32 * expected // size, 16**32 - 1):032x}"
+            ceiling = F.when(F.col("x_column") == chart, digest).otherwise(ceiling)
+        low = materialize(points.where(drawn <= ceiling))
+        found = dict(low.groupBy("x_column").count().collect())
+        if all(found.get(chart, 0) >= k or expected >= size for chart, size in sizes.items()):
+            return first_per_group(low, ["x_column"], [drawn], k, "_place")
+        expected *= 4
+
+
+def scatter_grid(
+    df: DataFrame, charts: Charts, y: str, bins: int = 25, extents: DataFrame | None = None
+) -> DataFrame:
     """Every point of each chart, counted on a grid of ``bins`` by ``bins`` cells per hue."""
-    points = df.select(
-        F.col(y).cast("double").alias("y"), rows_of(_point(x, hue) for x, hue in charts.items())
-    ).dropna()
-    # One row per chart.
-    extents = points.groupBy("x_column").agg(
-        *(F.min(axis).alias(f"{axis}_low") for axis in "xy"),
-        *(F.max(axis).alias(f"{axis}_high") for axis in "xy"),
-    )
+    points = _points(df, charts, y)
+    extents = scatter_extents(df, charts, y) if extents is None else extents
     cell = {
         f"{axis}_bin": stats.bin_index(
             F.col(axis), F.col(f"{axis}_low"), F.col(f"{axis}_high"), bins

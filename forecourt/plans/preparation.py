@@ -35,8 +35,7 @@ CLEANED_SALES_SQL = f"WITH {_CLEANED} SELECT row_id, {_ROW_INDEX}, {RECORD} FROM
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning does to the table, and whether it leaves the selling prices untouched."""
-    raw = tables.sales(spark, data_dir)
-    return cleaning.cleaning_summary(raw, cleaning.clean(raw), PRICE)
+    return cleaning.cleaning_summary(tables.sales(spark, data_dir), PRICE)
 
 
 CLEANING_SUMMARY_SQL = f"""WITH {_CLEANED},

@@ -100,7 +100,7 @@ def test_a_filled_target_is_reported_as_changed(table):
         "row_id bigint, name string, price double", (1, "a", 2.0), (2, "b", None), (3, "a", 2.0)
     )
     assert_rows(
-        cleaning.cleaning_summary(raw, cleaning.clean(raw), "price"), [(3, 2, 1, 1, 2, 2, 1, False)]
+        cleaning.cleaning_summary(raw, "price"), [(3, 2, 1, 1, 2, 2, 1, False)]
     )
 
 

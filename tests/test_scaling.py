@@ -88,6 +88,14 @@ def test_a_sample_from_a_much_larger_table_holds_the_lowest_draws(spark, size):
     assert_rows(sample.select("row_id"), zip(lowest))
 
 
+def test_a_sample_is_full_even_if_all_draws_are_high(table):
+    digests = {n: hashlib.md5(f"42:{n}".encode()).hexdigest() for n in range(3000)}
+    high = sorted((n for n in digests if digests[n] > "e"), key=digests.get)
+    points = table("row_id bigint, a int, y int", *((n, 1, 1) for n in high))
+    sample = relationships.scatter_points(points, {"a": None}, "y", 5)
+    assert_rows(sample.select("row_id"), zip(high[:5]))
+
+
 def test_only_winning_updates_are_shuffled(spark, data_dir):
     plan = plan_of(updating.target_preserved_check(spark, data_dir))
     assert re.search(r"row_number\(\), 1, Partial", plan)
