@@ -6,6 +6,8 @@ that must account for every damaged line cannot use it, so these expressions sta
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,5 +45,5 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def missing_to_null(text: Column) -> Column:
-    return F.when(~text.isin(*MISSING_MARKS), text)
+def missing_to_null(text: Column, marks: Sequence[str] = MISSING_MARKS) -> Column:
+    return F.when(~text.isin(*marks), text)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,10 @@ _DIALECT = {
 # A file whose fields may hold line breaks is read by one task, so files are kept moderate.
 _ROWS_PER_FILE = 2_000_000
 
+_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# Spark turns any text equal to nullValue into null, so that must be text nobody wrote.
+_NO_TEXT_IS_NULL = {"nullValue": uuid.uuid4().hex}
+
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of headed CSV files. A null is an empty field and empty text is ``""``."""
@@ -36,27 +41,34 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back exactly what ``write_csv`` wrote."""
-    # Spark also turns any text equal to nullValue into null, so that must be text nobody wrote.
-    options = {"lineSep": "\n", "multiLine": True, "nullValue": uuid.uuid4().hex}
+    options = {"lineSep": "\n", "multiLine": True, **_NO_TEXT_IS_NULL}
     return spark.read.options(**_DIALECT, **options).csv(path, schema, mode="FAILFAST")
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    multiline: bool = True,
+    missing: Sequence[str] = csv_fields.MISSING_MARKS,
 ) -> DataFrame:
-    """Read headed CSV files, with marks such as ``NA`` as nulls and ``2014.0`` as a whole number.
+    """Read one headed CSV file or a folder of them, with ``2014.0`` as a whole number.
 
     ``schema`` names and types the columns by position; without one, the header names them and
     the types are inferred. Unless the files have a ``row_id``, it counts the rows in file order.
     Turn ``multiline`` off if no field holds a line break, so that large files can be split.
+
+    A field with nothing in it is null, and so is one that reads like a mark in ``missing``. With no
+    marks nothing is lost: ``""`` is empty text and ``NA`` is a name.
     """
-    text = spark.read.options(**_DIALECT, multiLine=multiline).csv(path, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, **_NO_TEXT_IS_NULL, multiLine=multiline)
+    text = reader.csv(path, mode="FAILFAST")
     headings = [name for name in text.columns if name != ROW_ID]
     if schema is not None and len(schema) != len(headings):
         raise ValueError(f"{path} has {len(headings)} columns, but {len(schema)} are declared.")
     if ROW_ID not in text.columns:
         text = number_in_file_order(with_origin(text), ROW_ID)
-    cells = {name: csv_fields.missing_to_null(F.col(f"`{name}`")) for name in headings}
+    cells = {name: csv_fields.missing_to_null(F.col(f"`{name}`"), missing) for name in headings}
     fields = schema or _infer_schema(text, cells)
     typed = (_typed(cell, field) for cell, field in zip(cells.values(), fields, strict=True))
     return nan_to_null(text.select(F.col(ROW_ID).cast("bigint"), *typed))
@@ -64,9 +76,12 @@ def read_csv(
 
 def _infer_schema(text: DataFrame, cells: dict[str, Column]) -> StructType:
     def narrowest_type(cell: Column) -> Column:
+        whole = cell.try_cast("bigint")
+        # Gaps make a column of whole numbers a double, unless that would cost digits.
+        needs_bigint = (F.count(cell) == F.count("*")) | F.bool_or(~whole.between(-(2**53), 2**53))
         return (
-            F.when(F.count(cell.try_cast("double")) < F.count(cell), "string")
-            .when(F.count(cell.try_cast("bigint")) == F.count("*"), "bigint")
+            F.when(F.bool_or(~cell.rlike(_NUMBER)), "string")
+            .when((F.count(whole) == F.count(cell)) & needs_bigint, "bigint")
             .otherwise("double")
         )
 

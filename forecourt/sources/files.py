@@ -47,13 +47,21 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def describe(spark: SparkSession, path: str) -> str:
-    """A text that changes when the file or folder is replaced, grows or shrinks."""
+def describe(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and time of every data file under a path. The times of folders play no part."""
     system, location = _locate(spark, path)
-    content = system.getContentSummary(location)
-    status = system.getFileStatus(location)
-    name, changed_at = status.getPath().toString(), status.getModificationTime()
-    return f"{name}: {content.getFileCount()} files, {content.getLength()} bytes, at {changed_at}"
+    root, listing, lines = full_name(spark, path), system.listFiles(location, True), []
+    while listing.hasNext():
+        file = listing.next()
+        if not file.getPath().getName().startswith(("_", ".")):
+            name = file.getPath().toString().removeprefix(root)
+            lines.append(f"{name}: {file.getLen()} bytes at {file.getModificationTime()}")
+    return sorted(lines)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.delete(location, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

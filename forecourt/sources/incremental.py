@@ -1,12 +1,13 @@
 """Parquet tables that take a batch of changes without being rewritten.
 
 A table is a base and the batches added since, each in its own folder. Reading combines them.
-Once the batches outweigh the base they are folded into a new one, so the cost of rewriting stays
-in proportion to the data that arrives.
+When batches pile up, the small ones are merged with each other. The base is rewritten only once
+they outweigh it, so the cost of rewriting stays in proportion to the data that arrives.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,9 +17,12 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 from forecourt.operators.joins import fits_broadcast
 from forecourt.operators.ordering import first_per_group
 from forecourt.sources import files
-from forecourt.sources.versions import MissingInput, Output, VersionedFolder
+from forecourt.sources.versions import MissingInput, VersionedFolder
 
 DELETED = "_deleted"
+# How many states of a table stay readable. Unset, all do. Otherwise the writer deletes the version
+# folders that none of them needs, as far as it wrote those itself since it started.
+KEEP_VERSIONS_SETTING = "spark.forecourt.keepVersions"
 
 _ROWS = "rows"
 _SEQUENCE = "_sequence"
@@ -27,13 +31,13 @@ _SEQUENCE = "_sequence"
 class AppendTable:
     """A table to which batches only add rows."""
 
-    # Folding is considered from the first number of batches on, and forced at the second.
-    fold_after = 16
-    max_batches = 512
+    # With so many batches, they are merged with each other or folded into the base.
+    max_batches = 32
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = VersionedFolder(spark, root)
+        self._recent_parts: deque = deque(maxlen=int(spark.conf.get(KEEP_VERSIONS_SETTING, "0")))
 
     def exists(self) -> bool:
         return self.folder.latest() is not None
@@ -57,8 +61,7 @@ class AppendTable:
         )
 
     def replace(self, df: DataFrame, batch_id: int | None = None) -> None:
-        with self.folder.publish(batch_id=batch_id, schema=df.schema.jsonValue()) as output:
-            output.notes["parts"] = [self._write(output, df)]
+        self._publish({"batch_id": batch_id, "schema": df.schema.jsonValue()}, [], df)
 
     def add(self, df: DataFrame, batch_id: int | None = None) -> None:
         """Add a batch. One with the ``batch_id`` of the last is a replay and changes nothing."""
@@ -68,14 +71,19 @@ class AppendTable:
             return
         if batch_id is not None and batch_id == latest.notes["batch_id"]:
             return
-        parts = latest.notes["parts"]
-        numbered = df.withColumn(_SEQUENCE, F.lit(len(parts)).cast("bigint"))
-        with self.folder.publish(batch_id=batch_id, schema=latest.notes["schema"]) as output:
-            output.notes["parts"] = [*parts, self._write(output, numbered)]
-        base_size, *sizes = (size for _, size in output.notes["parts"])
-        outweighed = len(sizes) >= self.fold_after and sum(sizes) > base_size
-        if outweighed or len(sizes) >= self.max_batches:
+        sequence = F.lit(int(latest.version.removeprefix("v"))).cast("bigint")
+        notes = {**latest.notes, "batch_id": batch_id}
+        parts = self._publish(notes, notes["parts"], df.withColumn(_SEQUENCE, sequence))
+        base_size, *sizes = (size for _, size in parts)
+        if len(sizes) < self.max_batches:
+            return
+        if sum(sizes) > base_size:
             self.fold()
+            return
+        # An earlier batch is left alone while it outweighs all later ones together.
+        small = (n for n in range(len(sizes)) if sizes[n] <= sum(sizes[n + 1 :]))
+        kept = 1 + next(small, max(len(sizes) - 2, 0))
+        self._publish(notes, parts[:kept], self._merge(self._read_batches(notes, parts[kept:])))
 
     def fold(self) -> None:
         """Rewrite the table as one plain Parquet folder."""
@@ -86,16 +94,35 @@ class AppendTable:
         if latest is None:
             raise MissingInput(f"No table has been stored in {self.folder.root} yet.")
         schema = StructType.fromJson(latest.notes["schema"])
-        base, *batches = (f"{self.folder.root}/{part}/{_ROWS}" for part, _ in latest.notes["parts"])
-        rows = narrow(self.spark.read.schema(schema).parquet(base)).select(*schema.names)
+        (base, _), *batches = latest.notes["parts"]
+        stored = self.spark.read.schema(schema).parquet(self._path(base))
+        rows = narrow(stored).select(*schema.names)
         if not batches:
             return rows
-        marked = StructType(list(schema)).add(DELETED, BooleanType()).add(_SEQUENCE, LongType())
-        return self._combine(rows, narrow(self.spark.read.schema(marked).parquet(*batches)))
-
-    def _write(self, output: Output, df: DataFrame) -> tuple[str, int]:
-        output.write_parquet(_ROWS, df)
-        return output.version, files.size(self.spark, output.locate(_ROWS))
+        return self._combine(rows, narrow(self._read_batches(latest.notes, batches)))
+
+    def _read_batches(self, notes: Mapping, parts: Sequence) -> DataFrame:
+        schema = StructType.fromJson(notes["schema"])
+        marked = schema.add(DELETED, BooleanType()).add(_SEQUENCE, LongType())
+        return self.spark.read.schema(marked).parquet(*(self._path(part) for part, _ in parts))
+
+    def _path(self, version: str) -> str:
+        return f"{self.folder.root}/{version}/{_ROWS}"
+
+    def _publish(self, notes: Mapping, parts: Sequence, df: DataFrame) -> list:
+        """Make the table consist of ``parts``, each a version and its size, and then ``df``."""
+        with self.folder.publish(**notes) as output:
+            output.write_parquet(_ROWS, df)
+            written = output.version, files.size(self.spark, output.locate(_ROWS))
+            parts = output.notes["parts"] = [*parts, written]
+        if self._recent_parts.maxlen:
+            self._recent_parts.append(parts)
+            self.folder.discard_own(but={part for state in self._recent_parts for part, _ in state})
+        return parts
+
+    def _merge(self, batches: DataFrame) -> DataFrame:
+        """One batch that has the effect of several consecutive ones."""
+        return batches.hint("rebalance")
 
     def _combine(self, base: DataFrame, batches: DataFrame) -> DataFrame:
         return base.unionByName(batches.select(*base.columns))
@@ -111,8 +138,11 @@ class KeyedTable(AppendTable):
         super().__init__(spark, root)
         self.keys = list(keys)
 
+    def _merge(self, batches: DataFrame) -> DataFrame:
+        return first_per_group(batches, self.keys, [F.desc(_SEQUENCE)], 1, "_age").drop("_age")
+
     def _combine(self, base: DataFrame, batches: DataFrame) -> DataFrame:
-        newest = first_per_group(batches, self.keys, [F.desc(_SEQUENCE)], 1, "_age")
+        newest = self._merge(batches)
         untouched = base.join(batches, self.keys, "left_anti").select(*base.columns)
         return super()._combine(untouched, newest.where(~F.col(DELETED).eqNullSafe(True)))
 
@@ -126,7 +156,10 @@ class TallyTable(AppendTable):
         super().__init__(spark, root)
         self.merge = merge
 
-    def _combine(self, base: DataFrame, batches: DataFrame) -> DataFrame:
-        keys = [name for name in base.columns if name not in self.merge]
+    def _merge(self, batches: DataFrame) -> DataFrame:
+        keys = [name for name in batches.columns if name not in (*self.merge, DELETED, _SEQUENCE)]
         merged = (aggregate(name).alias(name) for name, aggregate in self.merge.items())
-        return super()._combine(base, batches).groupBy(*keys).agg(*merged).select(*base.columns)
+        return batches.groupBy(*keys).agg(*merged)
+
+    def _combine(self, base: DataFrame, batches: DataFrame) -> DataFrame:
+        return self._merge(super()._combine(base, batches)).select(*base.columns)

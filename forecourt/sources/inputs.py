@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType, StructType
 
-from forecourt.functions.columns import ROW_ID, nan_to_null
+from forecourt.functions.columns import ROW_ID, nan_to_null, numeric_columns
 from forecourt.sources import files
 from forecourt.sources.csv import read_csv, read_lines
 from forecourt.sources.tables import read_parquet
@@ -15,6 +17,35 @@ from forecourt.vehicles import REQUEST_SCHEMA, SALE_COLUMNS, SALE_SCHEMA
 
 _CATALOG = "table:"
 
+READINGS = ("marked", "declared", "inferred")
+
+
+@dataclass(frozen=True)
+class CsvFormat:
+    """How to read an input that comes as CSV. Its columns are always taken by position.
+
+    The ``declared`` reading applies the input's own types and changes no value. ``marked`` also
+    takes empty text and marks such as ``NA`` for gaps. ``inferred`` does so too, but finds the
+    types from the files. ``splittable`` promises that no field holds a line break, which lets
+    several tasks read one file.
+    """
+
+    reading: str = READINGS[0]
+    splittable: bool = False
+
+    def __post_init__(self) -> None:
+        if self.reading not in READINGS:
+            raise ValueError(f"The reading must be one of: {', '.join(READINGS)}.")
+
+    def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+        marks = {"missing": ()} if self.reading == "declared" else {}
+        if self.reading != "inferred":
+            return read_csv(spark, path, schema, not self.splittable, **marks)
+        rows = read_csv(spark, path, multiline=not self.splittable)
+        if len(rows.columns) != len(schema) + 1:
+            raise MissingInput(f"{path} should have {len(schema)} columns besides {ROW_ID}.")
+        return rows.toDF(ROW_ID, *schema.names)
+
 
 def is_csv(spark: SparkSession, source: str) -> bool:
     """Whether the source is a CSV file or a folder of them, compressed or not."""
@@ -29,7 +60,7 @@ def signature(spark: SparkSession, source: str) -> str:
     if source.startswith(_CATALOG):
         state = "\n".join([source, *sorted(read_stored(spark, source).inputFiles())])
     elif files.exists(spark, source):
-        state = files.describe(spark, source)
+        state = "\n".join(files.describe(spark, source))
     else:
         raise MissingInput(f"{source} does not exist.")
     return hashlib.sha256(state.encode()).hexdigest()[:16]
@@ -42,23 +73,32 @@ def read_stored(spark: SparkSession, source: str) -> DataFrame:
     return read_parquet(spark, source)
 
 
-def read_sales(spark: SparkSession, source: str) -> DataFrame:
+def read_sales(spark: SparkSession, source: str, csv: CsvFormat = CsvFormat()) -> DataFrame:
     """Raw sales. A table has a ``row_id``; CSV files have the nine data columns in order."""
     if is_csv(spark, source):
-        return read_csv(spark, source, SALE_SCHEMA)
+        return _checked(csv.read(spark, source, SALE_SCHEMA), SALE_SCHEMA, source)
     sales, wanted = read_stored(spark, source), (ROW_ID, *SALE_COLUMNS)
     if lacking := [name for name in wanted if name not in map(str.lower, sales.columns)]:
         raise MissingInput(f"{source} lacks these columns of a sale: {', '.join(lacking)}.")
     return sales.select(*wanted)
 
 
-def read_requests(spark: SparkSession, source: str) -> DataFrame:
+def read_requests(spark: SparkSession, source: str, csv: CsvFormat = CsvFormat()) -> DataFrame:
     """Price requests. CSV files have the request id and the seven inputs in order."""
     if is_csv(spark, source):
-        return read_csv(spark, source, REQUEST_SCHEMA).drop(ROW_ID)
+        return _checked(csv.read(spark, source, REQUEST_SCHEMA), REQUEST_SCHEMA, source).drop(ROW_ID)
     return read_stored(spark, source)
 
 
 def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """Unparsed CSV lines, from the files themselves or from a table of their lines."""
     return read_lines(spark, source) if is_csv(spark, source) else read_stored(spark, source)
+
+
+def _checked(rows: DataFrame, schema: StructType, source: str) -> DataFrame:
+    """Make sure that inferred types suit the jobs: numbers are numbers, and labels are text."""
+    numbers = [field.name for field in schema if isinstance(field.dataType, NumericType)]
+    if wrong := [name for name in numbers if name not in numeric_columns(rows)]:
+        raise MissingInput(f"{source} has text in these numeric columns: {', '.join(wrong)}.")
+    labels = (name for name in schema.names if name not in numbers)
+    return rows.withColumns({name: rows[name].cast("string") for name in labels})

@@ -2,14 +2,14 @@
 
 Overwriting in place deletes the old output before the new one exists. Here every write goes to a
 new numbered folder and ends with a manifest, and readers take the highest folder that has one.
-A job that stops half way leaves the last complete output in force. Nothing is ever deleted.
+A job that stops half way leaves the last complete output in force.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -95,6 +95,7 @@ class VersionedFolder:
         self.spark = spark
         self.root = root
         self._highest_seen = 0
+        self._published: list[Output] = []
 
     def latest(self) -> Output | None:
         """The newest complete output."""
@@ -112,10 +113,18 @@ class VersionedFolder:
         yield output
         content = {"notes": output.notes, "tables": output.tables}
         output.write_text(MANIFEST, json.dumps(content, sort_keys=True))
+        self._published.append(output)
+
+    def discard_own(self, but: Collection[str]) -> None:
+        """Delete the versions that this very object published, except those named."""
+        for output in self._published:
+            if output.version not in but:
+                files.remove_folder(self.spark, output.path)
+        self._published = [output for output in self._published if output.version in but]
 
     def _highest(self) -> int:
-        # A stream adds a version per batch, so the folder is listed once and only probed after.
-        if not files.exists(self.spark, self._path(self._highest_seen)):
+        # A stream adds a version per batch, so its writer lists the folder once and then probes.
+        if not self._published or not files.exists(self.spark, self._path(self._highest_seen)):
             names = (re.fullmatch(r"v(\d+)", n) for n in files.list_names(self.spark, self.root))
             self._highest_seen = max((int(name[1]) for name in names if name), default=0)
         while files.exists(self.spark, self._path(self._highest_seen + 1)):

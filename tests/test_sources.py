@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from forecourt import runtime
 from forecourt.sources import csv, inputs
-from forecourt.sources.incremental import DELETED, AppendTable, KeyedTable, TallyTable
+from forecourt.sources.incremental import (
+    DELETED,
+    KEEP_VERSIONS_SETTING,
+    AppendTable,
+    KeyedTable,
+    TallyTable,
+)
 from forecourt.sources.versions import MissingInput, VersionedFolder
 from tests.compare import assert_rows
 from tests.conftest import settings
@@ -124,12 +130,57 @@ def test_a_replayed_batch_counts_once_even_after_folding(spark, table, tmp_path)
 
 def test_batches_are_folded_only_once_they_outweigh_the_base(spark, tmp_path):
     stored = AppendTable(spark, str(tmp_path))
-    stored.fold_after = 2
+    stored.max_batches = 2
     parts = []
     for rows in (20_000, 1, 1, 30_000):
         stored.add(spark.range(rows, numPartitions=1))
         parts.append(len(stored.folder.latest().notes["parts"]))
-    assert parts == [1, 2, 3, 1] and stored.read().count() == 50_002
+    assert parts == [1, 2, 2, 1] and stored.read().count() == 50_002
+
+
+def test_tiny_batches_merge_with_each_other_and_leave_the_base_alone(spark, table, tmp_path):
+    base = spark.range(20_000, numPartitions=1).selectExpr("id AS k", "id AS n")
+    keyed = KeyedTable(spark, f"{tmp_path}/keyed", ["k"])
+    tally = TallyTable(spark, f"{tmp_path}/tally", {"n": F.sum})
+    for stored in (keyed, tally):
+        stored.max_batches = 3
+        stored.replace(base)
+        for key, n in [(1, 10), (2, 0), (1, 20), (3, 0), (3, 30), (0, 5), (1, 40)]:
+            stored.add(table(f"k bigint, n bigint, {DELETED} boolean", (key, n, n == 0)))
+        parts = stored.folder.latest().notes["parts"]
+        assert parts[0][0] == "v000001" and len(parts) <= 3
+    assert_rows(keyed.read().where("k < 5"), [(0, 5), (1, 40), (3, 30), (4, 4)])
+    assert_rows(tally.read().where("k < 5"), [(0, 5), (1, 71), (2, 2), (3, 33), (4, 4)])
+
+
+def test_retention_removes_only_unlisted_versions_that_the_writer_made(spark, table, tmp_path):
+    earlier, reader = AppendTable(spark, str(tmp_path)), AppendTable(spark, str(tmp_path))
+    for n in (-1, 0):
+        earlier.replace(table("n bigint", n))
+    assert_rows(reader.read(), [(0,)])
+    with settings(spark, {KEEP_VERSIONS_SETTING: 1}):
+        stored = AppendTable(spark, str(tmp_path))
+    stored.max_batches = 2
+    for n in range(1, 6):
+        stored.add(table("n bigint", n))
+    listed = {part for part, _ in stored.folder.latest().notes["parts"]}
+    assert {folder.name for folder in tmp_path.iterdir()} == listed | {"v000001", "v000002"}
+    assert_rows(reader.read(), zip(range(6)))
+
+
+def test_one_large_file_without_line_breaks_in_fields_is_read_by_several_tasks(spark, tmp_path):
+    lines = (f"{n},vela,2020,1.5,2.5,{n},CNG,Dealer,Manual,0\n" for n in range(3000))
+    (tmp_path / "sales.csv").write_text(f"row_id,{HEADER}\n{''.join(lines)}")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 30_000}):
+        sales = inputs.read_sales(spark, str(tmp_path), inputs.CsvFormat(splittable=True))
+        assert sales.rdd.getNumPartitions() > 3
+        assert_rows(sales.select("row_id", "driven_kms"), ((n, n) for n in range(3000)))
+
+
+def test_inference_keeps_every_digit_and_takes_only_plain_numbers_for_numbers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"big,trim,spaced\n{2**60 + 1},320d, 1\nNA,118d,2\n")
+    expected = [(0, 2**60 + 1, "320d", " 1"), (1, None, "118d", "2")]
+    assert_rows(csv.read_csv(spark, str(tmp_path)), expected)
 
 
 def test_reading_a_table_that_was_never_stored_says_so(spark, tmp_path):
