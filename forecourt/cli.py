@@ -39,8 +39,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)
     sources = {name: getattr(args, name, None) for name in RAW_INPUTS}
+    csv = inputs.CsvFormat(args.csv_reading, args.csv_splittable)
     try:
-        args.handler(Workspace(spark or build_session(), args.workspace, **sources), args)
+        args.handler(Workspace(spark or build_session(), args.workspace, csv, **sources), args)
     except MissingInput as missing:
         print(missing, file=sys.stderr)
         return 2
@@ -53,14 +54,27 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, purpose: str, handler, needs: Sequence[str]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
-        added.set_defaults(handler=handler)
+        added.set_defaults(handler=handler, csv_reading=inputs.READINGS[0], csv_splittable=False)
         added.add_argument("--workspace", required=True, help="the folder for all stored outputs")
         added.add_argument("--show", type=int, default=20, help="rows to print of each table")
         for raw in (need for need in needs if need in RAW_INPUTS):
             added.add_argument(f"--{raw}", help=f"the raw {raw}: Parquet, CSV or table:<name>")
+        if {"sales", "requests"} & set(needs):
+            added.add_argument(
+                "--csv-reading",
+                choices=inputs.READINGS,
+                help="marked: NA and empty text are gaps; declared: no value changes; "
+                "inferred: as marked, with types found from the files",
+            )
+            added.add_argument(
+                "--csv-splittable",
+                action="store_true",
+                help="no field holds a line break, so several tasks may read one file",
+            )
         if name in ("run", "train"):
             added.add_argument("--models", nargs="+", choices=MODELS, default=list(MODELS))
             added.add_argument("--tuned", action="store_true", help="use the settings of 'tune'")
+            added.add_argument("--forest-depth", type=int, choices=range(1, 31), metavar="1..30")
         return added
 
     run = command(
@@ -75,6 +89,9 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--updates", required=True, help="the feed: Parquet or table:<name>")
     update.add_argument("--batches", type=_positive, default=1, help="merge in this many steps")
 
+    settle = command("settle", "Choose the sales to use after the raw changed.", _settle, ["sales"])
+    settle.add_argument("--keep", required=True, choices=["merged", "raw"])
+
     stream = command("stream", "Keep a table current while files arrive.", _stream, ["sales"])
     stream.add_argument("table", choices=STREAMS)
     stream.add_argument("--source", required=True, help="the folder in which Parquet files arrive")
@@ -93,8 +110,13 @@ def _run(workspace: Workspace, args: argparse.Namespace) -> None:
     options = {}
     if "models" in args:
         settings = workspace.output("tune").notes["settings"] if args.tuned else None
+        if args.forest_depth:
+            settings = dict(settings or {})
+            settings[FOREST] = {**settings.get(FOREST, {}), "depth": args.forest_depth}
         options["train"] = {"models": [MODELS[name] for name in args.models], "settings": settings}
-    if args.stage:
+    if args.stage == "retrain":
+        _print_output(workspace.retrain(), args.show)
+    elif args.stage:
         _print_output(workspace.run(args.stage, **options.get(args.stage, {})), args.show)
     else:
         workspace.run_all(args.force, options)
@@ -107,6 +129,11 @@ def _update(workspace: Workspace, args: argparse.Namespace) -> None:
     _print_table("Changes to the feature table", changed.groupBy("change_type").count(), args.show)
 
 
+def _settle(workspace: Workspace, args: argparse.Namespace) -> None:
+    workspace.settle_sales(keep_merged=args.keep == "merged")
+    print(f"The jobs now read the {args.keep} sales.")
+
+
 def _stream(workspace: Workspace, args: argparse.Namespace) -> None:
     job = STREAMS[args.table](workspace, f"{workspace.root}/streams/{args.table}")
     if args.csv and isinstance(job, DistinctSales):
@@ -123,7 +150,7 @@ def _print_output(output: Output, rows: int) -> None:
     for name in filter(output.has, REPORTS):
         print(output.read_text(name))
     for name, note in output.notes.items():
-        if name != "inputs":
+        if name not in ("inputs", "options"):
             print(f"{name}: {note}")
     print(f"Stored in {output.path}")
 

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions import stats
-from forecourt.functions.columns import stack, union_all
+from forecourt.functions.columns import data_columns, stack, union_all
 from forecourt.jobs import reports
-from forecourt.jobs.features import read_features
-from forecourt.jobs.train import COMPARISON, PREDICTIONS, saved_model
+from forecourt.jobs.features import read_features, table_name
+from forecourt.jobs.train import COMPARISON, MODEL, PREDICTIONS, saved_model
 from forecourt.models.explain import feature_importance, top_features
 from forecourt.models.store import Model
 from forecourt.operators import evaluation
@@ -20,13 +20,10 @@ from forecourt.runtime import concurrently
 from forecourt.sources.versions import Output
 
 IMPORTANCE, CATEGORY_PRICES = "feature_importance", "category_prices"
-REPORTS = {
-    "business_insights.txt": reports.insight_report,
-    "model_report.txt": reports.model_report,
-}
+INSIGHT_REPORT, MODEL_REPORT = REPORTS = "business_insights.txt", "model_report.txt"
 
-# The reports name this many labels per column, largest first. The category table has them all.
-_LABELS_IN_REPORTS = 10
+# The reports name so many labels per column, largest first, and sum up the others in one line.
+LABELS_IN_REPORTS = 50
 
 
 def run(out: Output, features: Output, train: Output) -> None:
@@ -54,15 +51,34 @@ def run(out: Output, features: Output, train: Output) -> None:
     )
     findings, _ = concurrently(
         out.spark,
-        lambda: _findings(out, train, model),
+        lambda: _findings(out, features, train, model),
         lambda: out.write_csv("facts", insight_facts(out, comparison, spec.target)),
     )
-    for name, write in REPORTS.items():
-        out.write_text(name, write(findings))
+    out.write_text(INSIGHT_REPORT, reports.insight_report(findings))
+    others = [o for o in outputs_produced(features, train, out) if o.name != "model_report"]
+    out.write_text(MODEL_REPORT, reports.model_report(findings, others))
     for name in (*out.tables, *REPORTS):
         out.locate(name)
 
 
+def outputs_produced(features: Output, train: Output, analysis: Output) -> list[reports.Produced]:
+    """What the three jobs hand over, and whether each item is in storage now."""
+    items = {
+        "feature_table": (features, table_name(features)),
+        "model_comparison": (train, COMPARISON),
+        "saved_model": (train, MODEL),
+        "test_predictions": (train, PREDICTIONS),
+        "feature_importance": (analysis, IMPORTANCE),
+        "category_prices": (analysis, CATEGORY_PRICES),
+        "insight_report": (analysis, INSIGHT_REPORT),
+        "model_report": (analysis, MODEL_REPORT),
+    }
+    return [
+        reports.Produced(name, f"{output.path}/{item}", output.has(item))
+        for name, (output, item) in items.items()
+    ]
+
+
 def insight_facts(analysis: Output, comparison: DataFrame, target: str) -> DataFrame:
     """The numbers behind the reports as ``section``, ``subject`` and ``fact_value``."""
 
@@ -84,10 +100,13 @@ def insight_facts(analysis: Output, comparison: DataFrame, target: str) -> DataF
     )
 
 
-def _findings(analysis: Output, train: Output, model: Model) -> reports.Findings:
-    largest_first = [F.desc("row_count"), "category"]
-    labels = first_per_group(
-        analysis.read(CATEGORY_PRICES), ["variable"], largest_first, _LABELS_IN_REPORTS, "size_rank"
+def _findings(analysis: Output, features: Output, train: Output, model: Model) -> reports.Findings:
+    categories, by_size = analysis.read(CATEGORY_PRICES), [F.desc("row_count"), "category"]
+    labels = first_per_group(categories, ["variable"], by_size, LABELS_IN_REPORTS, "size_rank")
+    label_totals = categories.groupBy("variable").agg(
+        F.count("*").alias("labels"),
+        F.sum("row_count").alias("sales"),
+        F.count_if(F.col("row_count") < reports.FEW_SALES).alias("thin_labels"),
     )
     fetches = {
         "market": analysis.read("market").first,
@@ -97,7 +116,9 @@ def _findings(analysis: Output, train: Output, model: Model) -> reports.Findings
         "top_features": top_features(analysis.read(IMPORTANCE)).collect,
         "correlations": analysis.read("correlations").collect,
         "categories": labels.collect,
+        "label_totals": label_totals.orderBy("variable").collect,
         "largest_errors": analysis.read("largest_errors").collect,
     }
     fetched = dict(zip(fetches, concurrently(analysis.spark, *fetches.values()), strict=True))
-    return reports.Findings(spec=model.encoding.spec, training=train.notes, **fetched)
+    columns = data_columns(read_features(features))
+    return reports.Findings(model.encoding.spec, columns, features.notes, train.notes, **fetched)

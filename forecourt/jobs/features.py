@@ -17,17 +17,18 @@ _COLUMNAR_COPY = "feature_table_parquet"
 
 def run(out: Output, sales: DataFrame, export: bool = True) -> None:
     """Without ``export``, only what later jobs read is stored, which spares a sort of the table."""
-    if export:
-        store(out, feature_rows(sales))
-    else:
-        out.write_parquet(_COLUMNAR_COPY, feature_rows(sales))
+    store(out, sales, feature_rows(sales), export)
 
 
-def store(out: Output, rows: DataFrame) -> None:
+def store(out: Output, sales: DataFrame, rows: DataFrame, export: bool = True) -> None:
     """Number and store feature rows: as CSV to hand over, and as Parquet for repeated scans.
 
     ``feature_scales`` gives each numeric input's range, negative values and price correlation.
     """
+    out.notes["source_rows"] = sales.count()
+    if not export:
+        out.write_parquet(_COLUMNAR_COPY, rows)
+        return
     table = with_row_index(rows)
     concurrently(
         out.spark,
@@ -41,3 +42,8 @@ def store(out: Output, rows: DataFrame) -> None:
 def read_features(features: Output) -> DataFrame:
     """The stored feature table, in the form that lets a job read only the columns it needs."""
     return features.read(_COLUMNAR_COPY)
+
+
+def table_name(features: Output) -> str:
+    """The name under which a run handed over the feature table."""
+    return FEATURE_TABLE if FEATURE_TABLE in features.tables else _COLUMNAR_COPY

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Row
 
 from forecourt.models.spec import FeatureSpec
+from forecourt.vehicles import LEFT_OUT
 
 # A mean over fewer sales than this is called unreliable.
 FEW_SALES = 30
@@ -16,11 +17,19 @@ FEW_SALES = 30
 STRENGTHS = ((0.7, "strong"), (0.3, "moderate"), (0.1, "weak"))
 
 
+class Produced(NamedTuple):
+    name: str
+    location: str
+    found: bool
+
+
 @dataclass(frozen=True)
 class Findings:
     """The few rows from the analysis tables that the reports quote."""
 
     spec: FeatureSpec
+    columns: list[str]
+    preparation: Mapping[str, Any]
     training: Mapping[str, Any]
     market: Row
     choice: Row
@@ -29,6 +38,7 @@ class Findings:
     top_features: list[Row]
     correlations: list[Row]
     categories: list[Row]
+    label_totals: list[Row]
     largest_errors: list[Row]
 
 
@@ -45,7 +55,7 @@ def insight_report(found: Findings) -> str:
             ],
             "What moves the price most": map(_feature, found.top_features[:5]),
             "Numeric inputs and the price": map(_correlation, found.correlations),
-            "Prices by category": (_category(row, found.spec) for row in _by_size(found)),
+            "Prices by category": _categories(found),
             "Accuracy": [
                 f"Over {accuracy.pair_count:,} held-out sales the model is off by "
                 f"{_lakh(accuracy.mae)} on average and by {_lakh(accuracy.max_abs_error)} at worst."
@@ -56,19 +66,24 @@ def insight_report(found: Findings) -> str:
     )
 
 
-def model_report(found: Findings) -> str:
+def model_report(found: Findings, outputs: Iterable[Produced]) -> str:
     """How the model was made and how well it does."""
     spec, sizes, depths = found.spec, found.comparison[0], found.training["depth_limits"]
+    source, source_rows = found.preparation["source"], found.preparation["source_rows"]
+    left_out = [name for name in found.columns if name not in (*spec.inputs, spec.target)]
     return _document(
         "Used-vehicle prices: model report",
         {
             "Data": [
-                f"{found.market.row_count:,} distinct sales.",
+                f"Source: {source_rows:,} raw sales in {source}.",
+                f"{found.market.row_count:,} distinct sales with {len(found.columns)} columns.",
                 f"Target: {spec.target}, with mean {_lakh(found.market.mean)} "
                 f"and skewness {_number(found.market.skewness, '.2f')}.",
                 f"Numeric inputs: {', '.join(spec.numeric)}.",
                 f"Categorical inputs, one indicator per label: {', '.join(spec.categorical)}.",
+                *(f"{c} is left out: {LEFT_OUT.get(c, 'it was not chosen')}." for c in left_out),
             ],
+            "Labels": _categories(found),
             "Split": [
                 f"{sizes.train_rows:,} training and {sizes.test_rows:,} test sales, "
                 f"drawn with seed {found.training['seed']}.",
@@ -82,6 +97,7 @@ def model_report(found: Findings) -> str:
             "Most important features": map(_feature, found.top_features),
             "Correlations with the target": map(_correlation, found.correlations),
             "Largest errors": map(_error, sorted(found.largest_errors, key=lambda r: r.error_rank)),
+            "Outputs produced": [*map(_output, outputs), "model_report: this file."],
             "Limits": _limits(found),
         },
     )
@@ -122,8 +138,22 @@ def _correlation(row: Row) -> str:
     return f"{row.column_name}: {_number(row.pearson, '+.2f')}, {reading}."
 
 
-def _by_size(found: Findings) -> list[Row]:
-    return sorted(found.categories, key=lambda row: (row.variable, row.size_rank))
+def _listed(found: Findings, variable: str) -> list[Row]:
+    own = (row for row in found.categories if row.variable == variable)
+    return sorted(own, key=lambda row: row.size_rank)
+
+
+def _categories(found: Findings) -> Iterable[str]:
+    for total in found.label_totals:
+        listed = _listed(found, total.variable)
+        yield from (_category(row, found.spec) for row in listed)
+        if others := total.labels - len(listed):
+            sales = total.sales - sum(row.row_count for row in listed)
+            yield f"{total.variable}: {others:,} rarer labels with {sales:,} sales between them."
+
+
+def _output(item: Produced) -> str:
+    return f"{item.name}: {'' if item.found else 'MISSING from '}{item.location}."
 
 
 def _category(row: Row, spec: FeatureSpec) -> str:
@@ -148,9 +178,16 @@ def _advice(found: Findings) -> Iterable[str]:
 
 
 def _limits(found: Findings) -> Iterable[str]:
-    thin = [f"{r.variable} {r.category!r}" for r in _by_size(found) if r.row_count < FEW_SALES]
-    if thin:
-        yield f"Under {FEW_SALES} sales stand behind {', '.join(thin)}."
+    for total in found.label_totals:
+        if total.thin_labels:
+            listed = _listed(found, total.variable)
+            thin = [repr(row.category) for row in listed if row.row_count < FEW_SALES]
+            if unnamed := total.thin_labels - len(thin):
+                thin.append(f"{unnamed:,} that only the category table names")
+            yield (
+                f"Under {FEW_SALES} sales stand behind {total.thin_labels:,} of the "
+                f"{total.labels:,} labels of {total.variable}: {', '.join(thin)}."
+            )
     yield f"The model sees only its {len(found.spec.inputs)} inputs, not condition or location."
     yield "The scores come from one split and would differ somewhat with another."
     yield f"These are associations among {found.market.row_count:,} sales, not causes."

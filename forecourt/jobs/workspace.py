@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import inspect
+import json
 import logging
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from types import ModuleType
 from typing import Any, NamedTuple
 
@@ -19,11 +22,14 @@ from forecourt.jobs import (
     features,
     ingest,
     inspection,
+    inventory,
+    retrain,
     spot_check,
     train,
     tune,
     update,
 )
+from forecourt.models.selection import LINEAR
 from forecourt.runtime import materialize
 from forecourt.sources import inputs
 from forecourt.sources.incremental import KeyedTable
@@ -43,7 +49,7 @@ class Stage(NamedTuple):
 RAW_INPUTS = {
     "sales": inputs.read_sales,
     "requests": inputs.read_requests,
-    "deliveries": inputs.read_deliveries,
+    "deliveries": lambda spark, source, csv: inputs.read_deliveries(spark, source),
 }
 MAIN_STAGES = {
     "inspect": Stage(inspection, ("sales",)),
@@ -59,6 +65,8 @@ STAGES = {
     **MAIN_STAGES,
     "tune": Stage(tune, ("features",)),
     "spot-check": Stage(spot_check, ("features", "train")),
+    "inventory": Stage(inventory, ("features", "train", "analyze")),
+    "retrain": Stage(retrain, ("features", "train")),
 }
 # The tables that a full run hands over, and the stage that stores each.
 ARTIFACTS = {
@@ -76,12 +84,20 @@ class Workspace:
     """A folder with one subfolder per stage, and the raw inputs, which are only ever read.
 
     ``sources`` says where ``sales``, ``requests`` and ``deliveries`` are, as far as they are
-    needed. Without ``sales``, the records accepted by the stage ``ingest`` are used.
+    needed, and ``csv`` how to read those that are CSV. Without ``sales``, the records accepted by
+    the stage ``ingest`` are used.
     """
 
-    def __init__(self, spark: SparkSession, root: str, **sources: str | None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        csv: inputs.CsvFormat = inputs.CsvFormat(),
+        **sources: str | None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.csv = csv
         self.sources = {name: source for name, source in sources.items() if source}
 
     def output(self, stage: str) -> Output:
@@ -94,7 +110,7 @@ class Workspace:
     def run(self, stage: str, **options: Any) -> Output:
         """Run one stage. Its output replaces the earlier one once it is complete."""
         job, needs = STAGES[stage]
-        with self._folder(stage).publish(inputs=self._signatures(stage)) as out:
+        with self._publish(stage, options) as out:
             log.info("Running '%s' into %s.", stage, out.path)
             job.run(out, **{name: self.read(name) for name in needs}, **options)
         return out
@@ -102,26 +118,38 @@ class Workspace:
     def run_all(self, force: bool = False, options: Mapping[str, Mapping] | None = None) -> None:
         """Run the seven main stages in order, keeping those that are up to date unless forced."""
         for stage in MAIN_STAGES:
-            if force or not self.is_up_to_date(stage):
-                self.run(stage, **(options or {}).get(stage, {}))
+            own = (options or {}).get(stage, {})
+            if force or not self.is_up_to_date(stage, **own):
+                self.run(stage, **own)
             else:
                 log.info("Keeping the finished stage '%s'.", stage)
 
-    def is_up_to_date(self, stage: str) -> bool:
-        """Whether a stage has finished on the inputs as they are now and still has its tables."""
+    def is_up_to_date(self, stage: str, **options: Any) -> bool:
+        """Whether a stage has finished with these options on today's inputs, and has its tables."""
         latest = self._folder(stage).latest()
         return (
             latest is not None
             and latest.notes["inputs"] == self._signatures(stage)
+            and latest.notes.get("options") == _all_options(stage, options)
             and all(map(latest.has, latest.tables))
         )
 
+    def retrain(self) -> Output:
+        """Run the stage ``retrain``, and make its model the output of ``train`` if it won."""
+        contest = self.run("retrain")
+        if contest.notes["promoted"]:
+            with self._publish("train", {"models": [LINEAR]}) as out:
+                retrain.promote(out, contest)
+        return contest
+
     def apply_updates(self, updates: DataFrame, batches: int = 1) -> DataFrame:
         """Merge a feed into the stored sales and republish the feature table; return its changes.
 
         From then on the stages read the merged sales, and ``run_all`` redoes those that did not.
         Each step is safe to repeat, so after a stop the same feed can be applied again.
         """
+        if not self._has_merged_sales():
+            self.settle_sales(keep_merged=False)
         raw, stored, feature_rows = self._raw("sales"), self._kept("sales"), self._kept("features")
         update.start_features(feature_rows, raw)
         update.start_sales(stored, raw, updates)
@@ -130,10 +158,20 @@ class Workspace:
         updated = materialize(stored.read().where(F.col("origin") != "kept").select(*raw.columns))
         changed = update.refresh_features(feature_rows, self.read("sales"), updated)
         if not self.is_up_to_date("features"):
-            with self._folder("features").publish(inputs=self._signatures("features")) as out:
-                features.store(out, feature_rows.read())
+            with self._publish("features", {}) as out:
+                features.store(out, self.read("sales"), feature_rows.read())
         return changed
 
+    def settle_sales(self, keep_merged: bool) -> None:
+        """After the raw sales have changed: go on with the merged ones, or start from the raw.
+
+        Starting again leaves the earlier merged tables where they are, unused.
+        """
+        origin = self._origin()
+        generation = (origin.notes["generation"] if origin else 0) + (not keep_merged)
+        with self._folder("update/origin").publish(generation=generation) as out:
+            out.notes["signature"] = self._raw_signature("sales")
+
     def artifact_counts(self) -> DataFrame:
         """The rows of each table that a full run hands over, counted as read back."""
         return union_all(
@@ -147,19 +185,21 @@ class Workspace:
         """A raw input as a DataFrame, the sales with their merged updates, or a stage's output."""
         if name in STAGES:
             return self.output(name)
-        if name == "sales" and self._kept(name).exists():
+        if name == "sales" and self._has_merged_sales():
             return self._kept(name).read().select(ROW_ID, *SALE_COLUMNS)
         return self._raw(name)
 
     def _raw(self, name: str) -> DataFrame:
         if name in self.sources:
-            return RAW_INPUTS[name](self.spark, self.sources[name])
+            return RAW_INPUTS[name](self.spark, self.sources[name], self.csv)
         records = ingest.accepted(self._load_in_place_of(name))
         return records.select(F.col("line_id").alias(ROW_ID), *SALE_COLUMNS)
 
     def _raw_signature(self, name: str) -> str:
         if name in self.sources:
-            return inputs.signature(self.spark, self.sources[name])
+            source = self.sources[name]
+            reading = f" read as {self.csv.reading}" if inputs.is_csv(self.spark, source) else ""
+            return inputs.signature(self.spark, source) + reading
         return f"ingest-{self._load_in_place_of(name).version}"
 
     def _load_in_place_of(self, name: str) -> Output:
@@ -172,15 +212,45 @@ class Workspace:
         def signature(name: str) -> str:
             if name in STAGES:
                 return self.output(name).version
-            merged = self._kept(name).folder.latest() if name == "sales" else None
-            return self._raw_signature(name) + (f" merged to {merged.version}" if merged else "")
+            if name == "sales" and self._has_merged_sales():
+                return self._kept(name).folder.latest().path.removeprefix(self.root)
+            return self._raw_signature(name)
 
         return {name: signature(name) for name in STAGES[stage].needs}
 
     def _folder(self, stage: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/{stage}")
 
+    def _publish(self, stage: str, options: Mapping[str, Any]) -> AbstractContextManager[Output]:
+        notes = {"inputs": self._signatures(stage), "options": _all_options(stage, options)}
+        if "sales" in STAGES[stage].needs:
+            raw = self.sources.get("sales") or self._load_in_place_of("sales").path
+            notes["source"] = self._kept("sales").folder.root if self._has_merged_sales() else raw
+        return self._folder(stage).publish(**notes)
+
+    def _origin(self) -> Output | None:
+        """Which raw sales the tables kept by ``apply_updates`` started from."""
+        return self._folder("update/origin").latest()
+
+    def _has_merged_sales(self) -> bool:
+        """Whether updates have been merged. If the raw sales changed since, someone must choose."""
+        origin = self._origin()
+        if origin is None or not self._kept("sales").exists():
+            return False
+        if origin.notes["signature"] != self._raw_signature("sales"):
+            raise MissingInput(
+                "The raw sales have changed since updates were merged into them. Run 'settle "
+                "--keep merged' to go on with the merged sales, or '--keep raw' to start again."
+            )
+        return True
+
     def _kept(self, name: str) -> KeyedTable:
-        """A table kept by ``apply_updates``. Other raw sales start other tables."""
-        root = f"{self.root}/update/{self._raw_signature('sales')}/{name}"
+        root = f"{self.root}/update/{self._origin().notes['generation']}/{name}"
         return KeyedTable(self.spark, root, [ROW_ID])
+
+
+def _all_options(stage: str, options: Mapping[str, Any]) -> str:
+    """A stage's options with the defaults filled in, as text that a manifest can hold."""
+    arguments = inspect.signature(STAGES[stage].job.run).bind_partial(**options)
+    arguments.apply_defaults()
+    return json.dumps(arguments.arguments, sort_keys=True, default=repr)

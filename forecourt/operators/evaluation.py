@@ -21,6 +21,8 @@ ABSOLUTE_ERROR = "absolute_error"
 
 # Scores are compared at this many decimals, so that the order of summation cannot decide a tie.
 _SCORE_DECIMALS = 9
+# For the same reason, a price this near to an end of its band is inside.
+_BAND_SLACK = 1e-9
 
 
 def residuals(scored: DataFrame) -> DataFrame:
@@ -224,3 +226,38 @@ def with_price_bands(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .withColumns({"status": status, **price_band(prediction, mae)})
         .drop("_size", "_mae")
     )
+
+
+def band_coverage(
+    scored: DataFrame, by: Sequence[str] = (), percents: Sequence[int] = (80, 95)
+) -> DataFrame:
+    """How often the ``price_band`` of each group holds the actual price.
+
+    Each ``margin_`` is the smallest absolute error that so many percent of the pairs stay within.
+    """
+    errors = pairs(scored)
+    typical = errors.groupBy(*by).agg(
+        F.count("*").alias("pair_count"), F.avg(ABSOLUTE_ERROR).alias("mae")
+    )
+    low, high = price_band(F.col(PREDICTED), F.col("mae")).values()
+    below, above = F.col(ACTUAL) < low - _BAND_SLACK, F.col(ACTUAL) > high + _BAND_SLACK
+    places = {"below": below, "inside": ~below & ~above, "above": above, "unbanded": low.isNull()}
+    ranks = value_ranks(
+        attach_group_stats(errors, typical, by, "pair_count"),
+        by,
+        ABSOLUTE_ERROR,
+        F.max("mae").alias("mae"),
+        *(F.count_if(condition).alias(place) for place, condition in places.items()),
+    )
+
+    def margin(percent: int) -> Column:
+        reached = F.col("before") * 100 < F.col("total") * percent
+        return F.max(F.when(reached, F.col("value"))).alias(f"margin_{percent}")
+
+    return ranks.groupBy(*by).agg(
+        F.sum("n").alias("pair_count"),
+        F.max("mae").alias("mae"),
+        *(F.sum(place).alias(f"{place}_count") for place in places),
+        F.try_divide(F.sum("inside"), F.sum("n") - F.sum("unbanded")).alias("coverage"),
+        *map(margin, percents),
+    )

@@ -180,3 +180,26 @@ SELECT prediction_id, predicted_price, e AS prediction_error,
        CASE WHEN status = 'ok' THEN greatest(predicted_price - mae, 0) END AS band_low,
        CASE WHEN status = 'ok' THEN predicted_price + mae END AS band_high
 FROM (SELECT *, avg(abs(e)) OVER (PARTITION BY run_id, model_name) AS mae FROM predictions)"""
+
+
+def price_band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a band of one MAE holds the actual price, and the margins for 80% and 95%."""
+    return evaluation.band_coverage(tables.predictions(spark, data_dir), RUN_AND_MODEL)
+
+
+BAND_COVERAGE_SQL = f"""WITH {METRICS},
+placed AS (
+  SELECT *, CASE WHEN predicted_price < 0 OR mae <= 0 THEN 'unbanded'
+                 WHEN actual_price < greatest(predicted_price - mae, 0) - 1e-9 THEN 'below'
+                 WHEN actual_price > predicted_price + mae + 1e-9 THEN 'above'
+                 ELSE 'inside' END AS place
+  FROM pairs JOIN metrics USING (run_id, model_name))
+SELECT run_id, model_name, pair_count, mae,
+       count(*) FILTER (place = 'below') AS below_count,
+       count(*) FILTER (place = 'inside') AS inside_count,
+       count(*) FILTER (place = 'above') AS above_count,
+       count(*) FILTER (place = 'unbanded') AS unbanded_count,
+       inside_count / nullif(pair_count - unbanded_count, 0) AS coverage,
+       list_sort(list(abs(e)))[(80 * pair_count + 99) // 100] AS margin_80,
+       list_sort(list(abs(e)))[(95 * pair_count + 99) // 100] AS margin_95
+FROM placed GROUP BY run_id, model_name, pair_count, mae"""

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from forecourt.functions.columns import ROW_ID, numeric_columns, union_all
 from forecourt.jobs import ingest
 from forecourt.operators import deliveries
 from forecourt.plans import tables
+from forecourt.runtime import scratch_folder
+from forecourt.sources.csv import write_csv
+from forecourt.sources.inputs import CsvFormat
 from forecourt.vehicles import SALE_SCHEMA
 
 _FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
@@ -104,3 +109,30 @@ def export_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXPORTED_SALES_SQL = f"WITH {tables.SALES} SELECT * FROM sales"
+
+
+def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sales as read from headed CSV files, with declared and with inferred types."""
+    folder = scratch_folder(spark, "sales-csv")
+    write_csv(tables.sales(spark, data_dir).select(ROW_ID, *SALE_SCHEMA.names), folder)
+
+    def read(reading: str) -> DataFrame:
+        rows = CsvFormat(reading).read(spark, folder, SALE_SCHEMA)
+        return rows.select(
+            F.lit(reading).alias("reading"),
+            ROW_ID,
+            *(F.col(field.name).cast(field.dataType) for field in SALE_SCHEMA),
+            F.lit(",".join(numeric_columns(rows))).alias("numeric_columns"),
+        )
+
+    return union_all(map(read, ("declared", "inferred")))
+
+
+_WITHOUT_MARKS = ", ".join(
+    f"if({name} IN ('', 'NA', 'N/A', 'NaN', 'NULL', 'null'), NULL, {name}) AS {name}"
+    for name in ("car_name", "fuel_type", "selling_type", "transmission")
+)
+CSV_READINGS_SQL = f"""WITH {tables.SALES}
+SELECT *, 'car_year,selling_price,present_price,driven_kms,owners' AS numeric_columns
+FROM (SELECT 'declared' AS reading, * FROM sales
+      UNION ALL SELECT 'inferred', * REPLACE ({_WITHOUT_MARKS}) FROM sales)"""

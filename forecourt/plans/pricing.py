@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from forecourt.jobs import estimate
 from forecourt.models import encoding, scoring
 from forecourt.models.selection import LINEAR
-from forecourt.operators import requests, segments
+from forecourt.operators import drift, requests, segments
 from forecourt.operators.evaluation import PREDICTED, regression_metrics
 from forecourt.operators.requests import REQUEST_ID
 from forecourt.plans import tables
 from forecourt.plans.tables import FEATURES, REQUESTS, SPLIT, numbers_sql
 from forecourt.plans.training import KNOWN_LABELS, fill_of_sql, labels_of_sql
+from forecourt.runtime import materialize
 from forecourt.vehicles import (
     CATEGORIES,
     FORM_LABELS,
@@ -176,3 +177,37 @@ def screen_mispriced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     model = tables.linear_model(split)
     accuracy = regression_metrics(scoring.holdout_predictions(model, split.test)).first()
     return scoring.mispriced(model, split.rows, accuracy.mae)
+
+
+def monitor_request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, how far each input of the requests has drifted from the training sales."""
+    day = F.col("requested_at").cast("date")
+    week = F.date_sub(day, F.weekday(day)).alias("week_start")
+    weekly = tables.requests(spark, data_dir).select(REQUEST_ID, week, *PRICE_SPEC.inputs)
+    train = tables.split(spark, data_dir).train
+    return drift.input_drift(materialize(weekly.distinct()), train, PRICE_SPEC, "week_start")
+
+
+def _drift_sql(name: str) -> str:
+    running = f"OVER (PARTITION BY week_start ORDER BY {name})"
+    numeric = name in NUMERIC_INPUTS
+    return f"""
+SELECT week_start, '{name}' AS input_name, any_value(r)::BIGINT AS request_values,
+       any_value(t)::BIGINT AS training_values,
+       {"max(abs(gap))" if numeric else "sum(abs(gap)) / 2"} AS drift
+FROM (SELECT *, {f"sum(step) {running}" if numeric else "step"} AS gap
+      FROM (SELECT *, sum(asked) OVER w AS r, sum(known) OVER w AS t,
+                   asked / nullif(r, 0) - known / nullif(t, 0) AS step
+            FROM (SELECT week_start, {name}, count({name}) FILTER (row_id IS NULL) AS asked,
+                         count({name}) FILTER (row_id IS NOT NULL) AS known
+                  FROM both_sides GROUP BY ALL)
+            WINDOW w AS (PARTITION BY week_start)))
+GROUP BY week_start"""
+
+
+REQUEST_DRIFT_SQL = f"""WITH {SPLIT}, {REQUESTS},
+weekly AS (SELECT *, date_trunc('week', requested_at)::DATE AS week_start FROM requests),
+both_sides AS (
+  FROM weekly UNION ALL BY NAME
+  SELECT *, unnest((SELECT list(DISTINCT week_start) FROM weekly)) AS week_start FROM train)
+{" UNION ALL ".join(map(_drift_sql, PRICE_SPEC.inputs))}"""

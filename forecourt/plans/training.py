@@ -209,6 +209,22 @@ def insight_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, lines, "report string, line_number int, line_text string")
 
 
+def model_report_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After training and analysis: the source, the columns' roles, all labels and the outputs."""
+    workspace = tables.workspace_with_features(spark, data_dir)
+    workspace.run("train", models=[LINEAR])
+    workspace.run("analyze")
+    return workspace.run("inventory").read("inventory")
+
+
+def retrain_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a linear model, merge the feed of sales, retrain, and serve whichever does better."""
+    workspace = tables.workspace_with_features(spark, data_dir)
+    workspace.run("train", models=[LINEAR])
+    workspace.apply_updates(tables.updates(spark, data_dir))
+    return workspace.retrain().read("comparison")
+
+
 def spot_check_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and reload the linear model, and check that it prices a dearer vehicle higher."""
     split = tables.split(spark, data_dir)

@@ -62,6 +62,11 @@ PRICE = "selling_price"
 NUMERIC_INPUTS = ("present_price", "driven_kms", "owners", "car_age")
 CATEGORIES = ("fuel_type", "selling_type", "transmission")
 PRICE_SPEC = FeatureSpec(PRICE, NUMERIC_INPUTS, CATEGORIES)
+# Why the other columns of the feature table are no inputs.
+LEFT_OUT = {
+    "car_name": "it takes too many values, most of them with too few sales to learn from",
+    "car_year": "car_age says the same",
+}
 
 # Amounts that cannot be negative and whose highest values deserve a look.
 AMOUNTS = (PRICE, "present_price", "driven_kms")

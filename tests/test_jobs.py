@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import hashlib
+import os
+import re
 import shutil
+from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt import cli
 from forecourt.jobs import analyze, estimate, features, ingest, train, update
 from forecourt.jobs.workspace import MAIN_STAGES, Workspace
+from forecourt.models.scoring import score
 from forecourt.models.selection import BOOSTING, FOREST, LINEAR
 from forecourt.models.tuning import Grid
 from forecourt.operators import changes
 from forecourt.operators.cleaning import feature_rows, with_row_index
 from forecourt.plans import exploration, inspection, tables, updating
+from forecourt.sources.csv import write_csv
 from forecourt.sources.incremental import KeyedTable
 from forecourt.sources.versions import MissingInput
 from tests import brute_force
@@ -31,6 +37,11 @@ def checksums(folder: str) -> dict[str, str]:
     }
 
 
+def run_command(workspace: Workspace, *args: str) -> int:
+    sources = (f"--{name}={at}" for name, at in workspace.sources.items() if name != "deliveries")
+    return cli.main([*args, *sources, "--workspace", workspace.root, "--show=0"], workspace.spark)
+
+
 def versions(workspace: Workspace) -> dict[str, str]:
     return {stage: workspace.output(stage).version for stage in MAIN_STAGES}
 
@@ -94,10 +105,11 @@ def test_the_comparison_marks_the_highest_r2_and_its_linear_row_is_exact(finishe
 def test_a_rerun_replaces_outputs_and_outdates_only_what_read_them(copy_of):
     workspace = copy_of()
     before = versions(workspace)
-    workspace.run_all()
+    workspace.run_all(options={"train": {"settings": SMALL_TREES}})
     assert versions(workspace) == before
-    trained = workspace.run("train", models=[FOREST], settings=SMALL_TREES)
-    workspace.run_all()
+    forest_only = {"models": [FOREST], "settings": SMALL_TREES}
+    trained = workspace.run("train", **forest_only)
+    workspace.run_all(options={"train": forest_only})
     redone = {stage for stage, version in versions(workspace).items() if version != before[stage]}
     assert redone == {"train", "analyze", "estimate"}
     assert trained.read(train.COMPARISON).count() == 1
@@ -105,6 +117,20 @@ def test_a_rerun_replaces_outputs_and_outdates_only_what_read_them(copy_of):
         workspace.output("analyze").read(analyze.IMPORTANCE), trained.read("feature_importance")
     )
     assert {row.changed_rows for row in workspace.run("spot-check").read("cases").collect()} == {0}
+    estimates = workspace.output("estimate").read(estimate.ESTIMATES)
+    rows, mae = score(train.saved_model(trained), estimates).collect(), train.typical_error(trained)
+    assert rows and all(row.estimate == row.predicted_price for row in rows)
+    assert all(row.band_high == row.estimate + mae for row in rows if row.status == "ok")
+
+
+def test_a_stage_that_ran_with_other_options_is_redone(copy_of):
+    workspace = copy_of()
+    workspace.run("train", models=[LINEAR], settings=SMALL_TREES)
+    workspace.run_all(options={"train": {"settings": SMALL_TREES}})
+    assert workspace.output("train").read(train.COMPARISON).count() == 3
+    workspace.run("features", export=False)
+    assert workspace.is_up_to_date("features", export=False)
+    assert not workspace.is_up_to_date("features")
 
 
 def test_inspection_reports(finished, odd_dir):
@@ -152,6 +178,37 @@ def test_the_reports_quote_computed_values(finished):
     assert f"{best.train_rows:,} training and {best.test_rows:,} test sales" in text
 
 
+@pytest.mark.parametrize("named", [analyze.LABELS_IN_REPORTS, 4])
+def test_the_reports_account_for_every_label(copy_of, odd_dir, monkeypatch, named):
+    monkeypatch.setattr(analyze, "LABELS_IN_REPORTS", named)
+    sizes = Counter(brute_force.present(brute_force.distinct_sales(odd_dir), "fuel_type"))
+    thin = sum(size < 30 for size in sizes.values())
+    for text in map(copy_of().run("analyze").read_text, analyze.REPORTS):
+        plain = text.replace(",", "")
+        listed = [(1, n) for n in re.findall(r"- fuel_type .*: mean .* over (\d+) sales", plain)]
+        summed_up = re.findall(r"- fuel_type: (\d+) rarer labels with (\d+) sales", plain)
+        totals = [sum(map(int, column)) for column in zip(*listed, *summed_up)]
+        assert totals == [len(sizes), sizes.total()] and len(listed) == min(named, len(sizes))
+        assert f"behind {thin} of the {len(sizes)} labels of fuel_type" in text
+
+
+def test_the_inventory_and_the_model_report_name_source_columns_and_outputs(copy_of, odd_dir):
+    workspace, sales = copy_of("business_insights.txt"), brute_force.distinct_sales(odd_dir)
+    out = workspace.run("inventory")
+    counts = {row[:2]: row.item_count for row in out.read("inventory").collect()}
+    assert out.notes["missing_outputs"] == ["insight_report"]
+    assert sum(n for (section, _), n in counts.items() if section == "output") == 7
+    assert counts["source", "listings"] == len(brute_force.load(odd_dir, "listings"))
+    assert (counts["dataset", "rows"], counts["dataset", "columns"]) == (len(sales), 10)
+    assert counts["excluded", "car_name"] == len(set(brute_force.present(sales, "car_name")))
+    for name in brute_force.LABELS:
+        labels = {label: n for (section, label), n in counts.items() if section == name}
+        assert labels == Counter(brute_force.present(sales, name))
+    report = workspace.output("analyze").read_text(analyze.MODEL_REPORT)
+    assert workspace.sources["sales"] in report and "car_year is left out: car_age" in report
+    assert "saved_model: " in report and "MISSING" not in report
+
+
 @pytest.mark.parametrize(
     "stage, missing, remedy",
     [
@@ -184,14 +241,16 @@ def test_tuning_uses_training_rows_only_and_training_can_take_its_winners(spark,
     for name in (FOREST, BOOSTING):
         own = [trial for trial in trials if trial.model_name == name]
         assert [t for t in own if t.is_best] == [min(own, key=lambda t: t.validation_rmse)]
-    assert cli.main(["train", "--tuned", "--workspace", workspace.root, "--show", "0"], spark) == 0
+    assert run_command(workspace, "run", "--tuned") == 0
     depths = {name: settings["depth"] for name, settings in tuned.notes["settings"].items()}
     assert workspace.output("train").notes["depth_limits"] == depths
+    assert run_command(workspace, "run", "--stage", "train", "--tuned", "--forest-depth", "2") == 0
+    assert workspace.output("train").notes["depth_limits"] == depths | {FOREST: 2}
 
 
 def test_commands_take_delivered_csv_files_through_to_the_feature_table(spark, tmp_path, capsys):
     # Made-up deliveries, one of them with a line that was cut off.
-    sale = "vela gt,2014,3.35,5.59,27000,Petrol,Dealer,Manual,0"
+    sale = "vela gt,2019,7.12,11.48,41350,Diesel,Individual,Automatic,2"
     (tmp_path / "in").mkdir()
     (tmp_path / "in/monday.csv").write_text(f"{HEADER}\n{sale}\nvela gt,20\n")
     (tmp_path / "in/tuesday.csv").write_text(
@@ -210,7 +269,7 @@ def test_commands_take_delivered_csv_files_through_to_the_feature_table(spark, t
     (rejected,) = ingest.quarantined(workspace.output("ingest")).collect()
     assert (rejected.line_text, rejected.reason) == ("vela gt,20", "bad_shape")
     assert rejected.file_path.endswith("monday.csv")
-    expected = [(0, "vela gt", 12), (1, "0075", None)]
+    expected = [(0, "vela gt", 7), (1, "0075", None)]
     stored = workspace.output("features").read(features.FEATURE_TABLE)
     assert_rows(stored.select("row_index", "car_name", "car_age"), expected)
 
@@ -239,3 +298,55 @@ def test_updates_leave_the_feature_table_equal_to_a_rebuild(spark, odd_dir, copy
     assert_rows(stored, with_row_index(feature_rows(current)))
     assert workspace.is_up_to_date("features") and not workspace.is_up_to_date("train")
     assert_rows(workspace.run("features").read(features.FEATURE_TABLE), stored)
+
+
+def test_a_changed_raw_file_never_silently_drops_merged_updates(spark, odd_dir, tmp_path):
+    raw = shutil.copy(f"{odd_dir}/listings.parquet", tmp_path)
+    workspace = Workspace(spark, f"{tmp_path}/work", sales=raw)
+    raw_rows = workspace.read("sales").count()
+    workspace.apply_updates(tables.updates(spark, odd_dir))
+    merged_rows = workspace.read("sales").count()
+    os.utime(raw, (1, 1))
+    with pytest.raises(MissingInput, match="settle"):
+        workspace.run("features")
+    assert run_command(workspace, "settle", "--keep", "merged") == 0
+    assert workspace.read("sales").count() == merged_rows > raw_rows
+    assert workspace.is_up_to_date("features")
+    assert run_command(workspace, "settle", "--keep", "raw") == 0
+    assert workspace.read("sales").count() == raw_rows and not workspace.is_up_to_date("features")
+
+
+def test_csv_read_as_declared_gives_the_same_feature_table(spark, finished, odd_dir, tmp_path):
+    write_csv(tables.sales(spark, odd_dir), f"{tmp_path}/sales")
+    workspace = Workspace(spark, f"{tmp_path}/work", sales=f"{tmp_path}/sales")
+    assert run_command(workspace, "features", "--csv-reading", "declared") == 0
+    assert_rows(*(w.output("features").read(features.FEATURE_TABLE) for w in (workspace, finished)))
+    assert run_command(workspace, "features", "--csv-reading", "inferred") == 0
+    assert features.read_features(workspace.output("features")).where("car_name = 'NA'").isEmpty()
+
+
+def test_a_retrained_model_takes_over_whole_and_only_if_it_is_better(spark, data_dir, monkeypatch):
+    workspace = tables.workspace_with_features(spark, data_dir)
+    first = workspace.run("train", models=[LINEAR])
+    assert not workspace.retrain().notes["promoted"]
+    assert workspace.output("train").path == first.path
+
+    # A made-up feed in which prices have doubled and every sale also comes again under a new id.
+    dearer = tables.sales(spark, data_dir).withColumns(
+        {"selling_price": F.col("selling_price") * 2, "sent_at": F.localtimestamp()}
+    )
+    again = dearer.withColumns({"row_id": -1 - F.col("row_id"), "car_name": F.lit("another")})
+    workspace.apply_updates(dearer.union(again).withColumn("update_id", F.col("row_id")))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(train, "save_model", lambda *_: 1 / 0)
+        workspace.retrain()
+    assert workspace.output("train").path == first.path
+
+    current, retrained = sorted(workspace.retrain().read("comparison").collect())
+    serving = workspace.output("train")
+    learned = {row.row_id for row in train.saved_split(first).train.collect()}
+    unseen = [r for r in serving.read(train.PREDICTIONS).collect() if r.row_id not in learned]
+    assert retrained.is_serving and not current.is_serving and retrained.rmse < current.rmse
+    assert current.train_rows == len(learned) and current.test_rows == len(unseen)
+    assert retrained.mae == pytest.approx(sum(abs(a - p) for _, a, p in unseen) / len(unseen))
+    assert train.typical_error(serving) > 1.5 * train.typical_error(first)

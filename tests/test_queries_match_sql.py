@@ -28,6 +28,7 @@ CASES = [
     (loading.listing_file_load_report, loading.LOAD_REPORT_SQL),
     (loading.infer_csv_column_types, loading.COLUMN_TYPES_SQL),
     (loading.export_sales, loading.EXPORTED_SALES_SQL),
+    (loading.read_csv_files, loading.CSV_READINGS_SQL),
     (inspection.inspect_listings, inspection.SALES_PROFILE_SQL),
     (inspection.profile_order_lines, inspection.ORDER_LINES_PROFILE_SQL),
     (inspection.table_profile, inspection.TABLE_PROFILE_SQL),
@@ -81,12 +82,14 @@ CASES = [
     (accuracy.errors_by_price_decile, accuracy.DECILE_ERRORS_SQL),
     (accuracy.actual_vs_predicted_grid, accuracy.ACTUAL_VS_PREDICTED_SQL),
     (accuracy.prediction_price_bands, accuracy.PRICE_BANDS_SQL),
+    (accuracy.price_band_coverage, accuracy.BAND_COVERAGE_SQL),
     (pricing.validate_requests, pricing.VALIDATED_REQUESTS_SQL),
     (pricing.request_domain_violations, pricing.DOMAIN_VIOLATIONS_SQL),
     (pricing.flag_extrapolation, pricing.EXTRAPOLATION_SQL),
     (pricing.request_display_labels, pricing.DISPLAY_LABELS_SQL),
     (pricing.encode_requests, pricing.ENCODED_REQUESTS_SQL),
     (pricing.request_support_by_segment, pricing.SEGMENT_SUPPORT_SQL),
+    (pricing.monitor_request_drift, pricing.REQUEST_DRIFT_SQL),
     (updating.target_preserved_check, updating.CHANGED_PRICES_SQL),
     (updating.upsert_listing_updates, updating.MERGED_SALES_SQL),
     (updating.refresh_feature_table, updating.FEATURE_CHANGES_SQL),
