@@ -82,8 +82,8 @@ def test_a_suffix_automaton_gives_the_first_end_of_every_window(text, query, len
     automaton = SuffixAutomaton()
     automaton.extend(text)
     windows = (query[max(end - length, 0) : end] for end in range(1, len(query) + 1))
-    expected = [text.find(w) + length - 1 if len(w) == length and w in text else -1 for w in windows]
-    assert automaton.first_ends(query, length) == expected
+    ends = [text.find(w) + length - 1 if len(w) == length and w in text else -1 for w in windows]
+    assert automaton.first_ends(query, length) == ends
 
 
 @pytest.mark.parametrize("size", [3, 30, 3000])

@@ -31,8 +31,8 @@ class PlainModel:
         if not history:
             return (self.counts[token,] + 0.5) / (self.total + 0.5 * (len(self.vocabulary) + 1))
         seen, lower = self.counts[history], self.chance(history[1:], token)
-        reserve = 8 * seen**0.75
-        return (self.counts[*history, token] + reserve * lower) / (seen + reserve) if seen else lower
+        count, reserve = self.counts[*history, token], 8 * seen**0.75
+        return (count + reserve * lower) / (seen + reserve) if seen else lower
 
     def scores(self, text):
         tokens = self.tokens(text)

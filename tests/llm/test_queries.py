@@ -68,7 +68,8 @@ def test_held_out_languages_are_recognised(rows_of, documents):
 
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(rows_of, folder):
-    labels = {r["doc_id"]: r["toxic"] for r in pq.read_table(f"{folder}/labels.parquet").to_pylist()}
+    labels = pq.read_table(f"{folder}/labels.parquet").to_pydict()
+    labels = dict(zip(labels["doc_id"], labels["toxic"]))
     unseen = (row for row in rows_of(queries.toxicity_scores) if row.held_out)
     outcomes = Counter((labels.get(row.doc_id), row.predicted) for row in unseen)
     assert outcomes[1, 1] > 2 * outcomes[1, 0] and outcomes[0, 0] > 30 * outcomes[0, 1]

@@ -15,7 +15,8 @@ from tests.llm.corpus import DOCS, ODD_TEXTS
 
 # Made-up scraps that sit on the edges of normalizers and pre-tokenizers.
 SCRAPS = (
-    *"the The ing word's 'll ' 12 . , ... ΟΔΟΣ İ ß é e 日本 🙂 \u0301 \u2581 \0 \x1c \x85".split(" "),
+    *"the The ing word's 'll ' 12 . , ... ΟΔΟΣ İ ß é e 日本 🙂".split(" "),
+    *"\u0301 \u2581 \0 \x1c \x85".split(" "),
     *("<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "</s>", "\u00a0", "\u2003", "\u3000"),
     *("\n", "\t", "\r\n", "\v", "\f", "  ", *" " * 12),
 )
