@@ -86,7 +86,8 @@ def read_sales(spark: SparkSession, source: str, csv: CsvFormat = CsvFormat()) -
 def read_requests(spark: SparkSession, source: str, csv: CsvFormat = CsvFormat()) -> DataFrame:
     """Price requests. CSV files have the request id and the seven inputs in order."""
     if is_csv(spark, source):
-        return _checked(csv.read(spark, source, REQUEST_SCHEMA), REQUEST_SCHEMA, source).drop(ROW_ID)
+        requests = csv.read(spark, source, REQUEST_SCHEMA).drop(ROW_ID)
+        return _checked(requests, REQUEST_SCHEMA, source)
     return read_stored(spark, source)
 
 
