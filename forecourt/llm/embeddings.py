@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.columns import union_all
 from forecourt.llm.arrays import overlap_counts, owners_of, ranges
 from forecourt.llm.components import connected_components, contract, split_into_cells
 from forecourt.llm.frames import among, one_row_per_id, store
@@ -28,6 +29,7 @@ from forecourt.operators.joins import attach_group_stats
 _MATRIX_CELLS = 2**22
 
 _VECTOR = ["vector_low", "vector_high"]
+_TILE = ["group", "low", "high"]
 _FOUND = "node long, links long, component long"
 
 
@@ -39,6 +41,7 @@ class PivotIndex:
     of distinct vectors, ``max_pivots`` at most. A vector is described by its ``described`` nearest
     pivots and posted under the first ``posted``; more of those find more links at more cost.
     Candidates share ``min_shared`` pivots. A tile compares two cells of about ``cell_vectors``.
+    The lists are searched in ``waves``, and only one wave's postings are on disk at a time.
     """
 
     described: int = 16
@@ -47,6 +50,7 @@ class PivotIndex:
     pivots_per_root: float = 8
     max_pivots: int = 16_384
     cell_vectors: int = 512
+    waves: int = 3
     seed: int = 42
 
 
@@ -70,17 +74,17 @@ def find_similar_vectors(
     rows = _vectors(embeddings)
     hashes = {name: F.xxhash64(F.lit(name), "embedding") for name in _VECTOR}
     usable = rows.where(_usable()).withColumns(hashes)
-    nodes = store(
-        usable.groupBy(_VECTOR).agg(
-            F.min("vec_id").alias("node"),
-            F.count("*").alias("copies"),
-            F.first("embedding").alias("embedding"),
-        )
+    distinct = usable.groupBy(_VECTOR).agg(
+        F.min("vec_id").alias("node"),
+        F.count("*").alias("copies"),
+        F.first("embedding").alias("embedding"),
     )
-    found = store(_search(nodes, threshold, index))
+    pivots = _choose_pivots(rows, store(distinct.select("node")), threshold, index)
+    nodes = store(_describe(distinct, pivots, index.described))
+    found = _search(nodes, threshold, index)
     components = connected_components(found.select("node", "component").dropna())
     grouped = (
-        nodes.drop("embedding")
+        nodes.drop("embedding", "nearest")
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .where((F.col("copies") > 1) | F.col("links").isNotNull())
         .join(components, "node", "left")
@@ -132,21 +136,33 @@ def _usable() -> Column:
     return known & finite & F.exists("embedding", lambda x: x != 0)
 
 
-def _search(nodes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
-    """Per tile, each linked ``node`` with its ``links`` and a smaller node of its ``component``."""
-    wanted = min(index.max_pivots, math.ceil(index.pivots_per_root * math.sqrt(nodes.count())))
-    sample = nodes.orderBy(F.xxhash64(F.lit(index.seed), "node")).limit(wanted).select("embedding")
-    pivots = _spread_out(_unit_rows(sample.toArrow()["embedding"]), threshold)
+def _choose_pivots(
+    rows: DataFrame, node_ids: DataFrame, threshold: float, index: PivotIndex
+) -> np.ndarray:
+    """Unit vectors from a seeded sample of ``node_ids``, which are the ids of distinct vectors."""
+    wanted = min(index.max_pivots, math.ceil(index.pivots_per_root * math.sqrt(node_ids.count())))
+    chosen = node_ids.orderBy(F.xxhash64(F.lit(index.seed), "node")).limit(wanted)
+    draw = F.xxhash64(F.lit(index.seed), "vec_id")
+    sample = among(rows, "vec_id", chosen).withColumn("draw", draw).toArrow().sort_by("draw")
+    return _spread_out(_unit_rows(sample["embedding"]), threshold)
+
+
+def _describe(nodes: DataFrame, pivots: np.ndarray, count: int) -> DataFrame:
+    """Add ``nearest``, the numbers of each vector's ``count`` nearest pivots."""
     shared = nodes.sparkSession.sparkContext.broadcast(pivots)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            yield *batch.columns, _nearest(batch["embedding"], shared.value, index.described)
+            yield *batch.columns, _nearest(batch["embedding"], shared.value, count)
 
-    kind = nodes.schema["embedding"].dataType.simpleString()
-    schema = f"node long, copies long, embedding {kind}, nearest array<int>"
-    described = store(map_partitions(nodes.select("node", "copies", "embedding"), describe, schema))
-    postings = described.withColumn("pivot", F.explode(F.slice("nearest", 1, index.posted)))
+    kept = ", ".join(f"{name} {kind}" for name, kind in nodes.dtypes)
+    return map_partitions(nodes, describe, f"{kept}, nearest array<int>")
+
+
+def _search(nodes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+    """Per tile, each linked ``node`` with its ``links`` and a smaller node of its ``component``."""
+    posted = F.explode(F.slice("nearest", 1, index.posted))
+    postings = nodes.drop(*_VECTOR).withColumn("pivot", posted)
     per_length = F.shiftleft(F.size("embedding").cast("bigint"), 32) + F.col("pivot")
     cells = split_into_cells(postings.withColumn("group", per_length), F.lit(1), index.cell_vectors)
     others = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("cells") - 1))
@@ -156,7 +172,8 @@ def _search(nodes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
         .drop("cells", "other")
     )
     link = partial(_link_tile, threshold=threshold, index=index)
-    return map_groups(tiles, ["group", "low", "high"], link, _FOUND)
+    waves = (tiles.where(F.col("pivot") % index.waves == wave) for wave in range(index.waves))
+    return union_all(store(map_groups(wave, _TILE, link, _FOUND)) for wave in waves)
 
 
 def _spread_out(sample: np.ndarray, threshold: float) -> np.ndarray:
