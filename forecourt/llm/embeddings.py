@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from forecourt.operators.joins import attach_group_stats
 
 # The most similarities that a task holds at once.
 _MATRIX_CELLS = 2**22
+# A list is unusually long from this multiple of the mean length.
+_LONG_LIST = 2
 
 _VECTOR = ["vector_low", "vector_high"]
 _TILE = ["group", "low", "high"]
@@ -40,8 +43,12 @@ class PivotIndex:
     Its pivots come from a seeded sample of ``pivots_per_root`` times the square root of the number
     of distinct vectors, ``max_pivots`` at most. A vector is described by its ``described`` nearest
     pivots and posted under the first ``posted``; more of those find more links at more cost.
-    Candidates share ``min_shared`` pivots. A tile compares two cells of about ``cell_vectors``.
-    The lists are searched in ``waves``, and only one wave's postings are on disk at a time.
+    Candidates share ``min_shared`` pivots.
+
+    The other settings shape the plan and change no result. A tile compares two cells of a list,
+    ``block_vectors`` from each at a time. A cell holds at least ``cell_vectors`` and grows with the
+    usual list up to ``cell_bytes``. The lists are searched in ``waves``, and only one wave's
+    postings are on disk at a time.
     """
 
     described: int = 16
@@ -49,10 +56,22 @@ class PivotIndex:
     min_shared: int = 3
     pivots_per_root: float = 8
     max_pivots: int = 16_384
+    block_vectors: int = 512
     cell_vectors: int = 512
+    cell_bytes: int = 32 * 2**20
     waves: int = 3
     seed: int = 42
 
+    def cell_size(self, vectors: int, pivots: int, width: int) -> int:
+        """The vectors in a cell, such that only unusually long lists are cut.
+
+        A list of n cells is shuffled n times, so cells of a fixed size would make the shuffle grow
+        faster than the table.
+        """
+        usual_list = self.posted * vectors // max(pivots, 1)
+        fitting = self.cell_bytes // (8 * width + 4 * self.described)
+        return max(self.cell_vectors, min(_LONG_LIST * usual_list, fitting))
+
 
 def find_similar_vectors(
     embeddings: DataFrame, threshold: float = 0.9, index: PivotIndex = PivotIndex()
@@ -79,9 +98,11 @@ def find_similar_vectors(
         F.count("*").alias("copies"),
         F.first("embedding").alias("embedding"),
     )
-    pivots = _choose_pivots(rows, store(distinct.select("node")), threshold, index)
+    node_ids = store(distinct.select("node"))
+    count = node_ids.count()
+    pivots = _spread_out(_sample(rows, node_ids, count, index), threshold)
     nodes = store(_describe(distinct, pivots, index.described))
-    found = _search(nodes, threshold, index)
+    found = _search(nodes, threshold, index, index.cell_size(count, *pivots.shape))
     components = connected_components(found.select("node", "component").dropna())
     grouped = (
         nodes.drop("embedding", "nearest")
@@ -136,15 +157,13 @@ def _usable() -> Column:
     return known & finite & F.exists("embedding", lambda x: x != 0)
 
 
-def _choose_pivots(
-    rows: DataFrame, node_ids: DataFrame, threshold: float, index: PivotIndex
-) -> np.ndarray:
-    """Unit vectors from a seeded sample of ``node_ids``, which are the ids of distinct vectors."""
-    wanted = min(index.max_pivots, math.ceil(index.pivots_per_root * math.sqrt(node_ids.count())))
+def _sample(rows: DataFrame, node_ids: DataFrame, count: int, index: PivotIndex) -> np.ndarray:
+    """The unit vectors of a seeded draw from the ``count`` distinct ones in ``node_ids``."""
+    wanted = min(index.max_pivots, math.ceil(index.pivots_per_root * math.sqrt(count)))
     chosen = node_ids.orderBy(F.xxhash64(F.lit(index.seed), "node")).limit(wanted)
     draw = F.xxhash64(F.lit(index.seed), "vec_id")
     sample = among(rows, "vec_id", chosen).withColumn("draw", draw).toArrow().sort_by("draw")
-    return _spread_out(_unit_rows(sample["embedding"]), threshold)
+    return _unit_rows(sample["embedding"])
 
 
 def _describe(nodes: DataFrame, pivots: np.ndarray, count: int) -> DataFrame:
@@ -159,12 +178,12 @@ def _describe(nodes: DataFrame, pivots: np.ndarray, count: int) -> DataFrame:
     return map_partitions(nodes, describe, f"{kept}, nearest array<int>")
 
 
-def _search(nodes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+def _search(nodes: DataFrame, threshold: float, index: PivotIndex, cell_size: int) -> DataFrame:
     """Per tile, each linked ``node`` with its ``links`` and a smaller node of its ``component``."""
     posted = F.explode(F.slice("nearest", 1, index.posted))
     postings = nodes.drop(*_VECTOR).withColumn("pivot", posted)
     per_length = F.shiftleft(F.size("embedding").cast("bigint"), 32) + F.col("pivot")
-    cells = split_into_cells(postings.withColumn("group", per_length), F.lit(1), index.cell_vectors)
+    cells = split_into_cells(postings.withColumn("group", per_length), F.lit(1), cell_size)
     others = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("cells") - 1))
     tiles = (
         cells.withColumn("other", others)
@@ -202,32 +221,61 @@ def _nearest(embeddings: pa.Array, pivots: np.ndarray, count: int) -> pa.Array:
 
 
 def _link_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> Columns:
+    tile = tile.sort_by("node")
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    links, smallest = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for left, right, linked in _linked_blocks(tile, threshold, index):
+        links[left] += linked @ copies[right]
+        links[right] += copies[left] @ linked
+        smallest = _join_components(smallest, left, right, linked)
+    components = pa.array(nodes[smallest], mask=nodes[smallest] == nodes)
+    return nodes[links > 0], links[links > 0], components.filter(links > 0)
+
+
+def _linked_blocks(
+    tile: pa.Table, threshold: float, index: PivotIndex
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of blocks of a tile's row numbers, each with the matrix of the links between them."""
     pivot, low, high = (tile[name][0].as_py() for name in ("pivot", "low", "high"))
-    nodes, copies, cells = (tile[name].to_numpy() for name in ("node", "copies", "cell"))
+    vectors, cells = _matrix(tile["embedding"]), tile["cell"].to_numpy()
     nearest = list_values(tile["nearest"])[0].reshape(len(tile), -1)
-    sides = np.flatnonzero(cells == low), np.flatnonzero(cells == high)
+    all_pivots, needed = np.ones(nearest.shape, bool), min(index.min_shared, nearest.shape[1])
+    # A pair that meets in several lists belongs to the one with the lowest number.
+    earlier_lists = (nearest < pivot) & (np.arange(nearest.shape[1]) < index.posted)
 
-    def shared(counted: np.ndarray) -> np.ndarray:
+    def blocks(cell: int) -> list[np.ndarray]:
+        rows, step = np.flatnonzero(cells == cell), index.block_vectors
+        return [rows[start : start + step] for start in range(0, len(rows), step)]
+
+    def shared(counted: np.ndarray, *sides: np.ndarray) -> np.ndarray:
         left, right = ((nearest[s][counted[s]], counted[s].sum(axis=1)) for s in sides)
         return overlap_counts(*left, *right)
 
-    candidates = shared(np.ones(nearest.shape, bool)) >= min(index.min_shared, nearest.shape[1])
-    # A pair that meets in several lists belongs to the one with the lowest number.
-    candidates &= shared((nearest < pivot) & (np.arange(nearest.shape[1]) < index.posted)) == 0
-    if low == high:
-        candidates = np.triu(candidates, 1)
-    vectors = _matrix(tile["embedding"])
-    rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
-    left, right = sides[0][rows], sides[1][columns]
-    confirmed = _cosines(vectors[left], vectors[right]) >= threshold
-    linked = np.nonzero(confirmed & candidates[np.ix_(rows, columns)])
-    left, right = left[linked[0]], right[linked[1]]
-
-    links = np.zeros(len(tile), np.int64)
-    np.add.at(links, left, copies[right])
-    np.add.at(links, right, copies[left])
-    smallest = dict(zip(*(ids.tolist() for ids in contract(nodes[left], nodes[right]))))
-    return nodes[links > 0], links[links > 0], [smallest.get(n) for n in nodes[links > 0].tolist()]
+    within = combinations_with_replacement(blocks(low), 2)
+    for left, right in within if low == high else product(blocks(low), blocks(high)):
+        candidates = shared(earlier_lists, left, right) == 0
+        if low == high:
+            candidates &= left[:, None] < right
+        if candidates.any():
+            candidates &= shared(all_pivots, left, right) >= needed
+        rows, columns = candidates.any(axis=1), candidates.any(axis=0)
+        confirmed = _cosines(vectors[left[rows]], vectors[right[columns]]) >= threshold
+        yield left[rows], right[columns], confirmed & candidates[rows][:, columns]
+
+
+def _join_components(
+    smallest: np.ndarray, left: np.ndarray, right: np.ndarray, linked: np.ndarray
+) -> np.ndarray:
+    """Update each row's smallest reachable row. A round follows one link per row and column."""
+    while (apart := linked & (smallest[left][:, None] != smallest[right])).any():
+        rows, columns = apart.any(axis=1), apart.any(axis=0)
+        starts = np.concatenate([left[rows], right[columns]])
+        ends = np.concatenate([right[apart.argmax(1)[rows]], left[apart.argmax(0)[columns]]])
+        moved, targets = contract(smallest[starts], smallest[ends])
+        renamed = np.arange(len(smallest))
+        renamed[moved] = targets
+        smallest = renamed[smallest]
+    return smallest
 
 
 def _count_true_links(

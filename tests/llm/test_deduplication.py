@@ -122,7 +122,11 @@ def test_pairs_just_over_the_threshold_are_found_and_none_under_it(table):
     assert link_recall(rows, found, block_vectors=100) == pytest.approx(np.mean(asked))
 
 
-def test_links_in_a_large_group_are_counted_once_across_tiles(table, as_if_large):
+@pytest.mark.parametrize(
+    "index",
+    [PivotIndex(cell_vectors=25, cell_bytes=0), PivotIndex(cell_vectors=40, block_vectors=7)],
+)
+def test_links_in_a_large_group_are_counted_once_across_tiles(table, as_if_large, index):
     rng = np.random.default_rng(2)
     others = unit_vectors(rng, 150)
     group = [turned(rng, others[0], 0.995) for _ in range(70)]
@@ -134,6 +138,22 @@ def test_links_in_a_large_group_are_counted_once_across_tiles(table, as_if_large
     links = [(a, b) for a, b in np.argwhere(units @ units.T >= 0.9).tolist() if a != b]
     degrees, groups = Counter(a for a, _ in links), smallest_linked(range(len(vectors)), links)
     rows = table(VECTORS, *enumerate(vectors), (None, vectors[0]), (3, vectors[3]))
-    found = find_similar_vectors(rows, index=PivotIndex(cell_vectors=25))
+    found = find_similar_vectors(rows, index=index)
     expected = [(n, degrees[n], low, n == low) for n, low in groups.items()]
     assert_rows(found, [*expected, (None, 0, None, True)])
+
+
+def test_a_chain_of_vectors_is_one_component_whatever_the_blocks(table):
+    angles = np.random.default_rng(3).permutation(60) * 0.05
+    rows = table(VECTORS, *((n, [math.cos(a), math.sin(a)]) for n, a in enumerate(angles)))
+    index = PivotIndex(max_pivots=1, block_vectors=9, waves=1)
+    degrees = (np.abs(angles[:, None] - angles) < 0.07).sum(axis=1) - 1
+    expected = [(n, int(degree), 0, n == 0) for n, degree in enumerate(degrees)]
+    assert_rows(find_similar_vectors(rows, math.cos(0.07), index), expected)
+
+
+def test_cells_grow_with_the_usual_list_up_to_their_size_limit():
+    index = PivotIndex()
+    assert index.cell_size(10_000, 800, 64) == index.cell_vectors
+    assert index.cell_size(50_000_000, 16_384, 64) > index.posted * 50_000_000 / 16_384
+    assert index.cell_size(10**10, 16_384, 1024) * 1024 * 8 <= index.cell_bytes
