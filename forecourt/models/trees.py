@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping
+import random
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 from pyspark.ml.feature import Bucketizer
@@ -31,7 +33,7 @@ from forecourt.models.encoding import Encoding, fit_encoding, input_ranks
 from forecourt.models.spec import FeatureSpec
 from forecourt.models.split import SEED
 from forecourt.operators.evaluation import PREDICTED
-from forecourt.runtime import materialize, scratch_folder, task_megabytes
+from forecourt.runtime import concurrently, materialize, scratch_folder, task_megabytes
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +45,8 @@ _COLUMNS = {"featuresCol": "_features", "labelCol": "_label", "weightCol": "_wei
 # MLlib keeps four bytes per row for every tree and feature. Partitions hold so many bytes of that,
 # and a table that fills fewer is still dealt over a few.
 _PARTITION_BYTES, _FEW_PARTITIONS = 128 * 2**20, 8
+# A tree has at most one leaf per cell. Deep trees are grown in parts of about so many leaves.
+_LEAVES_PER_PART = 40_000
 
 
 @dataclass(frozen=True)
@@ -110,15 +114,19 @@ class TreeModel:
         """The squared ``staged_errors`` on all training rows, worked out from their cells."""
         return [error + data.variance_in_cells for error in self._staged(data.cells, "squared")]
 
-    def error_removed(self, spark: SparkSession) -> list[float]:
-        """For boosting: the squared training error that the splits on each feature remove."""
+    def nodes(self, spark: SparkSession) -> DataFrame:
+        """A stored table of every ``tree``'s nodes as MLlib saves them, numbered in pre-order."""
         path = scratch_folder(spark, "trees")
         self.ensemble.save(path)
-        nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+        return spark.read.parquet(f"{path}/data").selectExpr("treeID AS tree", "nodeData.*")
+
+    def error_removed(self, spark: SparkSession) -> list[float]:
+        """For boosting: the squared training error that the splits on each feature remove."""
+        nodes = self.nodes(spark)
         # The first tree counts in full. A later one fits twice the residual, which makes its gains
         # four times too large, and a step of `rate` removes rate * (2 - rate) of what it explains.
         rate = 2 * self.ensemble.getStepSize()
-        weight = F.when(F.col("treeID") == 0, 1.0).otherwise(rate * (2 - rate) / 4)
+        weight = F.when(F.col("tree") == 0, 1.0).otherwise(rate * (2 - rate) / 4)
         removed = F.sum(weight * F.col("gain") * F.col("impurityStats")[0])
         splits = nodes.where(F.col("leftChild") >= 0).groupBy("split.featureIndex")
         by_feature = dict(splits.agg(removed).collect())
@@ -185,17 +193,44 @@ def fit_random_forest(
 ) -> TreeModel:
     """Average trees that each grow on a bootstrap sample of the rows and may split on anything."""
     log.info("Growing %d trees with a depth limit of %d.", trees, depth)
-    forest = RandomForestRegressor(
+    at_least = min(_FEW_PARTITIONS, math.ceil(data.row_count / 2000))
+    partitions = max(at_least, _forest_partitions(data, trees))
+    vectors = _arrange(data.binning, data.rows, [ROW_ID], partitions)
+    return _fit(_forest(vectors.sparkSession, trees, depth, seed), data.binning, vectors)
+
+
+def fit_forest_in_parts[T](
+    data: PooledRows, trees: int, depth: int, put_away: Callable[[TreeModel], T], seed: int = SEED
+) -> list[T]:
+    """Grow a forest that is too large for one process, a few trees at a time.
+
+    The trees are grown as in ``fit_random_forest``. Each part is handed to ``put_away`` and then
+    released; what that returns is the result.
+    """
+    spark, step = data.rows.sparkSession, max(1, min(trees, _LEAVES_PER_PART // data.cell_count))
+    vectors = _arrange(data.binning, data.rows, [ROW_ID], _forest_partitions(data, step))
+
+    def grow(size: int, part_seed: int) -> T:
+        # With each row's node cached, a pass need not send the trees so far to the tasks.
+        forest = _forest(spark, size, depth, part_seed).setCacheNodeIds(True)
+        return put_away(_fit(forest, data.binning, vectors))
+
+    sizes, seeds = (min(step, trees - done) for done in range(0, trees, step)), random.Random(seed)
+    return concurrently(spark, *(partial(grow, size, seeds.getrandbits(48)) for size in sizes))
+
+
+def _forest(spark: SparkSession, trees: int, depth: int, seed: int) -> RandomForestRegressor:
+    return RandomForestRegressor(
         numTrees=trees,
         maxDepth=depth,
         featureSubsetStrategy="all",
         seed=seed,
-        maxMemoryInMB=_histogram_megabytes(data.rows.sparkSession),
+        maxMemoryInMB=_histogram_megabytes(spark),
     )
-    size = 4 * data.row_count * (trees + data.binning.encoding.width)
-    at_least = min(_FEW_PARTITIONS, math.ceil(data.row_count / 2000))
-    partitions = max(at_least, math.ceil(size / _PARTITION_BYTES))
-    return _fit(forest, data.binning, data.rows, [ROW_ID], partitions)
+
+
+def _forest_partitions(data: PooledRows, trees: int) -> int:
+    return math.ceil(4 * data.row_count * (trees + data.binning.encoding.width) / _PARTITION_BYTES)
 
 
 def _histogram_megabytes(spark: SparkSession) -> int:
@@ -214,18 +249,19 @@ def fit_gradient_boosting(
     # MLlib fits each tree to twice the residual, so its step size is half the learning rate.
     boosting = GBTRegressor(maxIter=rounds, maxDepth=depth, stepSize=rate / 2, seed=seed)
     partitions = math.ceil(data.cell_count / 20_000)
-    return _fit(boosting, data.binning, data.cells, data.binning.cell_columns, partitions)
+    vectors = _arrange(data.binning, data.cells, data.binning.cell_columns, partitions)
+    return _fit(boosting, data.binning, vectors)
 
 
-def _fit(
-    estimator: RandomForestRegressor | GBTRegressor,
-    binning: Binning,
-    units: DataFrame,
-    keys: list[str],
-    partitions: int,
-) -> TreeModel:
+def _arrange(binning: Binning, units: DataFrame, keys: list[str], partitions: int) -> DataFrame:
     # MLlib's random draws follow partition and position, so both are made to depend on the data.
     arranged = units.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    return materialize(binning.with_vector(arranged))
+
+
+def _fit(
+    estimator: RandomForestRegressor | GBTRegressor, binning: Binning, vectors: DataFrame
+) -> TreeModel:
     bins = max((len(cuts) + 1 for cuts in binning.thresholds.values()), default=2)
     estimator.setParams(maxBins=bins, **_COLUMNS)
-    return TreeModel(binning, estimator.fit(materialize(binning.with_vector(arranged))))
+    return TreeModel(binning, estimator.fit(vectors))

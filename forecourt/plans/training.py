@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.columns import ROW_ID, union_all
 from forecourt.jobs import analyze, spot_check, train, tune
-from forecourt.models import encoding, explain, selection
+from forecourt.models import encoding, explain, forest_depth, selection
 from forecourt.models.scoring import holdout_predictions
 from forecourt.models.selection import BOOSTING, FOREST, LINEAR
 from forecourt.models.spec import select_features
@@ -155,6 +155,11 @@ def random_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_predictions(forest, split.test).withMetadata("predicted_price", depth)
 
 
+def forest_error_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and test error of 300 deep trees cut at each level: what a depth limit costs."""
+    return forest_depth.depth_curve(tables.split(spark, data_dir), PRICE_SPEC, TREE_BINS)
+
+
 def gradient_boosting_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price of every held-out sale by 100 boosted trees of depth 3, at learning rate 0.1."""
     split = tables.split(spark, data_dir)
