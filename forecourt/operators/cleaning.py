@@ -30,7 +30,7 @@ RECORD_NOTES = ("copies", "original_target")
 
 def medians(df: DataFrame, columns: Sequence[str]) -> Fills:
     """The exact median of each column; None for a column without values."""
-    ranks = value_ranks(stack(df, columns, "double"), ["column_name"], "value")
+    ranks = value_ranks(stack(df, columns, "double"), ["column_name"], "value", levels=[0.5])
     found = dict(ranks.groupBy("column_name").agg(quantile(0.5)).collect())
     return {name: found.get(name) for name in columns}
 

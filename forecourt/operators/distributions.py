@@ -47,7 +47,8 @@ def distribution_shape(
         stats.skewness(column).alias("skewness"),
         stats.sigma_threshold(column, sigmas).alias("threshold"),
     )
-    ranks = attach_group_stats(value_ranks(values, by, column), moments, by, "value_count")
+    ranks = value_ranks(values, by, column, levels=[0.5])
+    ranks = attach_group_stats(ranks, moments, by, "value_count")
     return ranks.groupBy(*by).agg(
         F.zeroifnull(F.max("value_count")).alias("value_count"),
         F.max("mean").alias("mean"),
@@ -202,14 +203,14 @@ def box_stats(
         .groupBy(*CATEGORY_KEYS, F.col(column).alias("value"))
         .agg(F.sum("_weight").alias("n"))
     )
-    ranks = rank_counts(counts, CATEGORY_KEYS)
+    ranks = rank_counts(counts, CATEGORY_KEYS, QUARTILES.values())
     return add_whiskers(ranks.select(*CATEGORY_KEYS, "value", "n"), _boxes(ranks))
 
 
 def box_outliers(df: DataFrame, categories: Sequence[str], column: str) -> DataFrame:
     """The rows beyond the whiskers of ``box_stats``, once for each category column."""
     values = by_category(_finite(df, column), categories, ROW_ID, column)
-    boxes = _boxes(value_ranks(values, CATEGORY_KEYS, column))
+    boxes = _boxes(value_ranks(values, CATEGORY_KEYS, column, levels=QUARTILES.values()))
     too_low, too_high = _beyond_fences(F.col(column))
     side = F.when(too_low, "low").otherwise("high")
     return (

@@ -7,12 +7,12 @@ Slice borders come from sampling, so the slices are checkpointed before anything
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import ROW_ID, ROW_INDEX
+from forecourt.functions.columns import ROW_ID, ROW_INDEX, any_of
 from forecourt.operators.joins import join_null_safe
 from forecourt.runtime import materialize
 
@@ -46,41 +46,71 @@ def renumber_rows(
     return ordered.withColumn(name, F.col(name) + shift).drop(_SLICE)
 
 
-def running_totals(df: DataFrame, by: Sequence[str], order_by: Order, weight: Column) -> DataFrame:
-    """Add ``before``, the weight of a group's earlier rows, and ``total``, that of all its rows."""
+def running_totals(
+    df: DataFrame,
+    by: Sequence[str],
+    order_by: Order,
+    weight: Column,
+    levels: Collection[float] | None = None,
+) -> DataFrame:
+    """Add ``before``, the weight of a group's earlier rows, and ``total``, that of all its rows.
+
+    Name ``levels`` if only the positions level × (total − 1) will be looked up. The slices of a
+    large group that hold none of them are then neither sorted nor shuffled again, and all rows of
+    such a slice get the ``before`` of its first.
+    """
     sliced = materialize(
         df.repartitionByRange(*by, *order_by).withColumn(_SLICE, F.spark_partition_id())
     )
-    slices = sliced.rdd.getNumPartitions()
-    within = Window.partitionBy(_SLICE, *by).orderBy(*order_by)
-    # Each slice gets a task of its own. Hashing would let several land in the same one.
-    local = sliced.repartitionById(max(slices, 1), _SLICE).select(
-        "*",
-        F.zeroifnull(F.sum(weight).over(_earlier(within))).alias("before"),
-        F.sum(weight).over(_whole(within)).alias("total"),
-    )
+    slices, part = sliced.rdd.getNumPartitions(), [_SLICE, *by]
+    within = Window.partitionBy(*part).orderBy(*order_by)
+
+    def accumulate(rows: DataFrame) -> DataFrame:
+        # Each slice gets a task of its own. Hashing would let several land in the same one.
+        return rows.repartitionById(max(slices, 1), _SLICE).select(
+            "*",
+            F.zeroifnull(F.sum(weight).over(_earlier(within))).alias("before"),
+            F.sum(weight).over(_whole(within)).alias("total"),
+        )
+
     if slices <= 1:
-        return local.drop(_SLICE)
+        return accumulate(sliced).drop(_SLICE)
+
+    carried, local = _carried_weights(sliced, by, weight), accumulate(sliced)
+    if levels is not None:
+        carried = materialize(carried)
+        idle = F.broadcast(carried.where(~any_of(map(_holds_level, levels))).select(*part))
+        needed, passed_over = (join_null_safe(sliced, idle, part, how) for how in ("anti", "semi"))
+        local = accumulate(needed).unionByName(passed_over, allowMissingColumns=True)
+    return join_null_safe(local, F.broadcast(carried), part, "left").select(
+        *df.columns,
+        (F.zeroifnull("_carried") + F.zeroifnull("before")).alias("before"),
+        F.coalesce("_total", "total").alias("total"),
+    )
 
+
+def _carried_weights(sliced: DataFrame, by: Sequence[str], weight: Column) -> DataFrame:
+    """For the groups that span slices: the weight before each slice, in it, and in all.
+
+    Only the first and the last group of a slice can go on in another: two rows per slice.
+    """
     across = Window.partitionBy(*by).orderBy(_SLICE)
-    # Only the first and the last group of a slice can go on in another: two rows per slice.
-    carried = (
+    return (
         sliced.groupBy(_SLICE, *by)
-        .agg(F.sum(weight).alias("_weight"))
+        .agg(F.sum(weight).alias("_held"))
         .select(
-            _SLICE,
-            *by,
-            F.sum("_weight").over(_earlier(across)).alias("_carried"),
-            F.sum("_weight").over(_whole(across)).alias("_total"),
+            "*",
+            F.zeroifnull(F.sum("_held").over(_earlier(across))).alias("_carried"),
+            F.sum("_held").over(_whole(across)).alias("_total"),
             F.count("*").over(_whole(across)).alias("_slices"),
         )
         .where(F.col("_slices") > 1)
     )
-    return join_null_safe(local, F.broadcast(carried), [_SLICE, *by], "left").select(
-        *df.columns,
-        (F.zeroifnull("_carried") + F.col("before")).alias("before"),
-        F.coalesce("_total", "total").alias("total"),
-    )
+
+
+def _holds_level(level: float) -> Column:
+    position, start = (F.col("_total") - 1) * level, F.col("_carried")
+    return (start <= F.ceil(position)) & (F.floor(position) < start + F.col("_held"))
 
 
 def rank_within(df: DataFrame, by: Sequence[str], order_by: Order, name: str) -> DataFrame:

@@ -86,7 +86,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
         .drop("exact")
     )
     ordered = (
-        rank_counts(counts, ["column_name"])
+        rank_counts(counts, ["column_name"], QUARTILES.values())
         .groupBy("column_name")
         .agg(F.count("value").alias("distinct_count"), *quartiles())
     )

@@ -9,7 +9,7 @@ ordinary aggregate with a buffer of a few numbers::
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,22 +20,30 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 def value_ranks(
-    df: DataFrame, by: Sequence[str], value: Column | str, *measures: Column
+    df: DataFrame,
+    by: Sequence[str],
+    value: Column | str,
+    *measures: Column,
+    levels: Collection[float] | None = None,
 ) -> DataFrame:
     """One row per group and distinct ``value``, with its count ``n`` and any further ``measures``.
 
-    ``before`` counts the group's lower values and ``total`` all its non-null values.
+    ``before`` counts the group's lower values and ``total`` all its non-null values. If only the
+    quantiles at some ``levels`` are wanted, naming them spares most of a large group its sorting;
+    ``before`` then serves these quantiles and nothing else.
     """
     value = F.col(value) if isinstance(value, str) else value
     counts = df.groupBy(*by, value.cast("double").alias("value")).agg(
         F.count("*").alias("n"), *measures
     )
-    return rank_counts(counts, by)
+    return rank_counts(counts, by, levels)
 
 
-def rank_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def rank_counts(
+    counts: DataFrame, by: Sequence[str], levels: Collection[float] | None = None
+) -> DataFrame:
     """As ``value_ranks``, for a table that already holds ``value`` and its count ``n``."""
-    return running_totals(counts, by, ["value"], _non_null_count())
+    return running_totals(counts, by, ["value"], _non_null_count(), levels)
 
 
 def quantile(p: float) -> Column:

@@ -66,7 +66,7 @@ def segment_table(df: DataFrame, categories: Sequence[str], target: str) -> Data
 
 def label_price_summary(df: DataFrame, by: str, price: str) -> DataFrame:
     """Count, mean, exact median and range of the price per label, for any number of labels."""
-    ranks = value_ranks(df.where(F.col(by).isNotNull()), [by], price)
+    ranks = value_ranks(df.where(F.col(by).isNotNull()), [by], price, levels=[0.5])
     return ranks.groupBy(by).agg(
         F.sum("n").alias("row_count"),
         value_count().alias("price_count"),
@@ -83,7 +83,8 @@ def depreciation(features: DataFrame, by: str = "fuel_type") -> DataFrame:
     plausible = features.where(
         F.col(by).isNotNull() & (F.col("car_age") >= 0) & (price >= 0) & (showroom > 0)
     )
-    ranks = value_ranks(plausible, [by, "car_age"], price / showroom, F.sum(price).alias("revenue"))
+    revenue = F.sum(price).alias("revenue")
+    ranks = value_ranks(plausible, [by, "car_age"], price / showroom, revenue, levels=[0.5])
     return ranks.groupBy(by, "car_age").agg(
         F.sum("n").alias("row_count"),
         (F.sum("revenue") / F.sum("n")).alias("mean_price"),

@@ -79,6 +79,24 @@ def test_quantiles_equal_numpy_for_groups_that_span_slices(table, as_if_large, s
     assert_rows(ranks.groupBy("key").agg(*map(quantile, levels)), expected)
 
 
+def test_named_quantiles_are_exact_although_most_slices_are_not_sorted(spark, table, as_if_large):
+    groups = {"hot": [n * n / 7 for n in range(600)], None: [1.0, 4.0], "ties": [2.0] * 50 + [3.0]}
+    rows = [(key, value) for key, values in groups.items() for value in (*values, None)]
+    levels = [0, 0.5, 1]
+    with settings(spark, {"spark.sql.shuffle.partitions": 30}):
+        ranks = value_ranks(table("key string, x double", *rows), ["key"], "x", levels=levels)
+    expected = [(key, *np.quantile(values, levels).tolist()) for key, values in groups.items()]
+    assert_rows(ranks.groupBy("key").agg(*map(quantile, levels)), expected)
+    assert ranks.where("key = 'hot'").select("before").distinct().count() < 200
+    assert ranks.agg(F.sum("n")).first()[0] == len(rows)
+
+
+def test_a_named_quantile_may_lie_between_two_slices(spark, table, as_if_large):
+    with settings(spark, {"spark.sql.shuffle.partitions": 4}):
+        ranks = value_ranks(table("x int", *(n * n for n in range(12))), [], "x", levels=[0.5])
+    assert ranks.agg(quantile(0.5)).first()[0] == 30.5
+
+
 @pytest.mark.parametrize("size", [1, 300])
 def test_a_sample_from_a_much_larger_table_holds_the_lowest_draws(spark, size):
     points = spark.range(50_000).selectExpr("id AS row_id", "id AS a", "nullif(id % 3, 0) AS y")
