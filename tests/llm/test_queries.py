@@ -38,14 +38,33 @@ def documents(folder) -> dict:
 
 
 @pytest.fixture(scope="module")
-def rows_of(spark, folder):
+def runs(spark, folder) -> dict:
+    """For each query, the future of its DataFrame and its rows."""
+
+    def run(query):
+        result = query(spark, folder)
+        return result, result.collect()
+
     others = corpus_pipeline.run, queries.source_mix, queries.token_counts
+    everything = *others, *FOLDS, *STATED_IN_SQL, queries.near_duplicate_vectors
     with ThreadPoolExecutor(4) as pool:
-        running = {
-            query: pool.submit(lambda query=query: query(spark, folder).collect())
-            for query in (*others, *FOLDS, *STATED_IN_SQL, queries.near_duplicate_vectors)
-        }
-    return lambda query: running[query].result()
+        return {query: pool.submit(run, query) for query in everything}
+
+
+@pytest.fixture(scope="module")
+def rows_of(runs):
+    return lambda query: runs[query].result()[1]
+
+
+def test_results_survive_the_loss_of_all_that_an_executor_holds(spark, runs):
+    # A local session has one executor, and this is what Spark forgets when one is lost.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs():
+        environment.blockManager().removeRdd(cached)
+    for run in runs.values():
+        result, rows = run.result()
+        assert_rows(result.collect(), rows)
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL)
