@@ -37,7 +37,7 @@ def run(out: Output, features: Output) -> None:
             price_by_fuel=lambda: _means(labels, "fuel_type"),
             price_by_transmission=lambda: _means(labels, "transmission"),
         )
-        return rank_counts(values.groupBy("value").agg(F.sum("n").alias("n")), []), labels
+        return rank_counts(values.groupBy("value").agg(F.sum("n").alias("n")), [], [0.5]), labels
 
     def scatter_charts() -> None:
         charts = table, SCATTER_CHARTS, PRICE

@@ -79,17 +79,19 @@ def training_maxima(train: DataFrame, spec: FeatureSpec) -> dict[str, float | No
     return dict(maxima.collect())
 
 
-def input_ranks(train: DataFrame, spec: FeatureSpec) -> DataFrame:
+def input_ranks(
+    train: DataFrame, spec: FeatureSpec, levels: list[float] | None = None
+) -> DataFrame:
     """The ``value_ranks`` of each numeric input, by ``column_name``."""
     values = stack(train, spec.numeric, "double").where(F.col("value").isNotNull())
-    return value_ranks(values, ["column_name"], "value")
+    return value_ranks(values, ["column_name"], "value", levels=levels)
 
 
 def fit_encoding(train: DataFrame, spec: FeatureSpec, ranks: DataFrame | None = None) -> Encoding:
     """Learn the preprocessing from training rows. Pass their ``input_ranks`` if at hand."""
 
     def medians_and_maxima() -> list:
-        ranked = input_ranks(train, spec) if ranks is None else ranks
+        ranked = input_ranks(train, spec, [0.5]) if ranks is None else ranks
         return ranked.groupBy("column_name").agg(quantile(0.5), F.max("value")).collect()
 
     limit = int(train.sparkSession.conf.get(MAX_LABELS_SETTING, str(MAX_LABELS)))
