@@ -3,45 +3,97 @@
 A block of texts sorts its distinct fingerprints and sends each shard the ones in that shard's
 range, packed into one row. A fingerprint leaves a block once however often it occurs there, so a
 frequent word or passage makes no shard larger than the others.
+
+Blocks and shards both grow in number with the corpus, so a row from each to each would cost its
+square. Beyond ``FAN_OUT`` shards the fingerprints therefore travel in hops: a relay merges what
+some blocks have in a wide range, and deals that out over narrower ones.
 """
 
 from __future__ import annotations
 
 import struct
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.llm.arrays import runs
 from forecourt.llm.tasks import Columns, map_partitions
 
+# The most rows into which a block is cut. Fewer cost less to pack, but each further hop shuffles
+# the fingerprints once more. Two hops of this many reach the shards of about 200 TB of text.
+FAN_OUT = 4096
+# Spark keeps account of every pair of tasks in a shuffle, so further shards share these.
+MAX_TASKS = 2**16
+
 _HEADER = struct.Struct("<IB")
 
 
+@dataclass(frozen=True)
+class Hop:
+    """A step that cuts the keys into ``ranges``, each with a shard in every one of ``lanes``."""
+
+    ranges: int
+    lanes: int
+
+    @property
+    def shards(self) -> int:
+        return self.ranges * self.lanes
+
+    def deal(self, keys: np.ndarray, sender: int, bits: int = 64) -> Iterator[tuple[int, slice]]:
+        """Each shard that gets any of the sorted ``keys`` of so many bits, and where those lie.
+
+        ``sender`` picks the lane. It is a hash of the block, or else the number of the shard that
+        passes the keys on.
+        """
+        range_of = (keys >> (bits - 32)) * self.ranges >> 32
+        starts, lengths = runs(range_of)
+        shards = range_of[starts] * self.lanes + sender % self.lanes
+        return zip(shards.tolist(), map(slice, starts.tolist(), (starts + lengths).tolist()))
+
+
 def shard_count(spark: SparkSession, total: int, per_shard: int) -> int:
     """Enough shards to keep each within ``per_shard`` and every core busy."""
     return max(spark.sparkContext.defaultParallelism, -(-total // per_shard))
 
 
-def shard_slices(keys: np.ndarray, shards: int, bits: int = 64) -> Iterator[tuple[int, slice]]:
-    """Each shard that has any of the sorted ``keys`` of so many bits, and where those lie."""
-    shard_of = (keys >> (bits - 32)) * shards >> 32
-    cuts = [0, *(np.flatnonzero(shard_of[1:] != shard_of[:-1]) + 1).tolist(), len(keys)]
-    return ((int(shard_of[a]), slice(a, b)) for a, b in zip(cuts, cuts[1:]) if a < b)
+def plan_hops(shards: int, fan_out: int = FAN_OUT) -> list[Hop]:
+    """The fewest hops of at most ``fan_out`` ways after which equal keys are in the same shard.
+
+    All have the same number of shards, at least the one given.
+    """
+    if fan_out < 2:
+        raise ValueError("fan_out must be at least 2.")
+    steps = next(steps for steps in count(1) if fan_out**steps >= shards)
+    ways = next(ways for ways in count(1) if ways**steps >= shards)
+    return [Hop(ways**step, ways ** (steps - step)) for step in range(1, steps + 1)]
+
+
+def send_to_shards(rows: DataFrame, shards: int, *order: str) -> DataFrame:
+    """Bring the rows of each ``shard`` together in one task, in the ``order`` given if any."""
+    sent = rows.repartitionById(min(shards, MAX_TASKS), "shard")
+    return sent.sortWithinPartitions("shard", *order) if order or shards > MAX_TASKS else sent
 
 
 def map_shards(
     rows: DataFrame, shards: int, compute: Callable[[pa.Table], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Give all rows of each ``shard`` to ``compute``, in a task of their own."""
+    """Give all rows of each ``shard`` to ``compute``, one shard at a time."""
+
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        pieces = (b.slice(*run) for b in batches for run in zip(*runs(b["shard"].to_numpy())))
+        for _, received in groupby(pieces, shard_of):
+            yield from compute(pa.Table.from_batches(list(received)))
+
+    return map_partitions(send_to_shards(rows, shards), evaluate, schema)
 
-    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterable[Columns]:
-        received = list(batches)
-        return compute(pa.Table.from_batches(received)) if received else ()
 
-    return map_partitions(rows.repartitionById(shards, "shard"), evaluate, schema)
+def shard_of(received: pa.Table | pa.RecordBatch) -> int:
+    return received["shard"][0].as_py()
 
 
 def gaps(keys: np.ndarray) -> np.ndarray:

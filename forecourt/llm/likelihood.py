@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import GOLDEN, HashTable, mix, number_distinct, offsets_of, ranges
 from forecourt.llm.backoff import ROOT, BackoffAutomaton, arc_keys
-from forecourt.llm.exchange import gaps, map_shards, pack, shard_count, shard_slices, unpack
+from forecourt.llm.exchange import FAN_OUT, Hop, gaps, pack, plan_hops, shard_count, unpack
 from forecourt.llm.frames import store
 from forecourt.llm.tasks import (
     Columns,
@@ -36,6 +36,7 @@ from forecourt.llm.tasks import (
     map_partitions,
     map_text_blocks,
 )
+from forecourt.llm.totals import REQUESTS, add_up, ask
 from forecourt.llm.words import LOWER_CASE, split_words
 
 # What is added to the count of every token, and of one more that stands for all unseen ones.
@@ -44,8 +45,6 @@ GROWTH_POWER = 0.75
 
 _BEGIN, _END = mix(np.array([1, 2]))
 _BLOCKS = "doc_ids array<long>, content binary, tokens long, train_tokens long"
-_REQUESTS = "shard int, block long, n int, content binary"
-_REPLIES = f"{_REQUESTS}, known_tokens long"
 _SCORES = (
     "doc_id long, is_training boolean, n_tokens long, n_known long, base_score double, score double"
 )
@@ -58,6 +57,7 @@ def score_likelihood(
     smoothing: float = 8.0,
     block_bytes: int = 5 * 2**20,
     shard_tokens: int = 2_000_000,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Learn from the rows for which ``is_training`` is true, and score every row.
 
@@ -70,26 +70,30 @@ def score_likelihood(
     - ``score``, the log10 probability of the text, and ``base_score``, the same without context.
 
     Words are told apart by 64-bit hashes. Longer n-grams get as many bits as make it less likely
-    than one in a million that a count belongs to another, up to 64.
+    than one in a million that a count belongs to another, up to 64. The last three settings shape
+    the plan and change no result; for ``fan_out`` see ``exchange``.
     """
     if order < 1 or smoothing <= 0:
         raise ValueError("order and smoothing must be positive.")
     flag = F.coalesce(is_training, F.lit(False)).alias("is_training")
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", flag)
     blocks = map_text_blocks(rows, _encode_block, _BLOCKS, block_bytes)
-    blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()))
+    # The hash of one number is one to one, and spreads the blocks evenly over the lanes of a hop.
+    blocks = store(blocks.withColumn("block", F.xxhash64(F.monotonically_increasing_id())))
     totals = (F.zeroifnull(F.sum(name)) for name in ("tokens", "train_tokens"))
     tokens, train_tokens = blocks.agg(*totals).first()
 
-    shards = shard_count(docs.sparkSession, tokens, shard_tokens)
+    hops = plan_hops(shard_count(docs.sparkSession, tokens, shard_tokens), fan_out)
     bits = (64, *[min(64, max(48, tokens.bit_length() + 20))] * (order - 1))
-    ask = partial(_request_counts, bits=bits, shards=shards)
-    requests = map_partitions(blocks.select("block", "content"), ask, _REQUESTS)
-    replies = store(map_shards(requests, shards, _sum_counts, _REPLIES))
-    vocabulary = replies.agg(F.zeroifnull(F.sum("known_tokens"))).first()[0]
+    request = partial(_request_counts, bits=bits, hop=hops[0])
+    requests = map_partitions(blocks.select("block", "content"), request, REQUESTS)
+    replies, counted = add_up(requests, hops, dict(enumerate(bits, start=1)))
+    # The begin symbol is counted with the tokens but is none.
+    vocabulary = max(counted.get(1, 0) - 1, 0)
 
     texts = blocks.select("block", F.lit(0).alias("n"), "content", "doc_ids")
-    answered = texts.unionByName(replies.drop("known_tokens"), allowMissingColumns=True)
+    replies = replies.withColumnsRenamed({"sender": "block", "kind": "n"})
+    answered = texts.unionByName(replies, allowMissingColumns=True)
     mass = train_tokens + UNSEEN_COUNT * (vocabulary + 1)
     score = partial(_score_block, bits=bits, mass=mass, smoothing=smoothing)
     scores = map_groups(answered, ["block"], score, _SCORES)
@@ -150,7 +154,7 @@ def _encode_block(rows: pa.Table) -> Iterator[Columns]:
 
 
 def _request_counts(
-    batches: Iterator[pa.RecordBatch], bits: Sequence[int], shards: int
+    batches: Iterator[pa.RecordBatch], bits: Sequence[int], hop: Hop
 ) -> Iterator[Columns]:
     for batch in batches:
         for number, content in zip(batch["block"].to_pylist(), batch["content"]):
@@ -158,28 +162,10 @@ def _request_counts(
             learning = np.repeat(block.is_training, block.lengths)
             for n, ngrams in enumerate(block.ngrams(bits), start=1):
                 counts = np.bincount(ngrams.ending_at[learning] + 1, None, len(ngrams.keys) + 1)[1:]
-                for shard, part in shard_slices(ngrams.keys, shards, bits[n - 1]):
-                    requests.append((shard, number, n, pack(gaps(ngrams.keys[part]), counts[part])))
+                requests += ask(ngrams.keys, counts, number, n, bits[n - 1], hop)
             yield list(zip(*requests))
 
 
-def _sum_counts(requests: pa.Table) -> Iterator[Columns]:
-    """Answer each request with the counts of its n-grams in the whole corpus, in the same order."""
-    lengths = requests["n"].to_numpy()
-    for n in np.unique(lengths):
-        asked = requests.filter(lengths == n)
-        keys, counts = zip(*(unpack(content.as_py()) for content in asked["content"]))
-        cuts = offsets_of([len(part) for part in keys])[1:-1]
-        keys, numbers = number_distinct(np.concatenate([np.cumsum(part) for part in keys]))
-        totals = np.zeros(len(keys), np.uint64)
-        np.add.at(totals, numbers, np.concatenate(counts))
-        known_tokens = np.zeros(len(asked), np.int64)
-        if n == 1:
-            known_tokens[0] = np.count_nonzero(totals[keys != _BEGIN])
-        addresses = (asked[name].combine_chunks() for name in ("shard", "block", "n"))
-        yield *addresses, [pack(part) for part in np.split(totals[numbers], cuts)], known_tokens
-
-
 def _score_block(rows: pa.Table, bits: Sequence[int], mass: float, smoothing: float) -> Columns:
     rows = rows.sort_by([("n", "ascending"), ("shard", "ascending")])
     block, parts = _Block(rows["content"][0].as_py()), [[np.empty(0)] for _ in bits]

@@ -23,7 +23,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import Fingerprints, merge_spans, mix, owners_of, ranges, runs
-from forecourt.llm.exchange import gaps, map_shards, pack, shard_count, shard_slices, unpack
+from forecourt.llm.exchange import (
+    FAN_OUT,
+    Hop,
+    gaps,
+    map_shards,
+    pack,
+    plan_hops,
+    send_to_shards,
+    shard_count,
+    shard_of,
+    unpack,
+)
 from forecourt.llm.frames import attach, one_row_per_id, store, text_bytes, unused_name, with_fields
 from forecourt.llm.suffix_automaton import NO_MATCH, SuffixAutomaton
 from forecourt.llm.tasks import (
@@ -58,6 +69,7 @@ def remove_repeats(
     min_words: int = 20,
     shard_words: int = 200_000,
     block_bytes: int = 6 * 2**20,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Cut from each ``text`` every run of ``min_words`` or more words that also starts earlier.
 
@@ -68,13 +80,15 @@ def remove_repeats(
 
     A row without an id has no place in the order: it is left as it is and cuts nothing from others.
     Rows that share an id are one document, that with the greatest text. An automaton holds about
-    ``shard_words`` words, and the broadcast one at most that many.
+    ``shard_words`` words, and the broadcast one at most that many. That setting, ``block_bytes``
+    and ``fan_out`` (see ``exchange``) shape the plan and change no result.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1.")
     docs = one_row_per_id(docs, "doc_id", "text")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
-    wanted, shards = _route(_find_leads(texts, min_words, block_bytes), min_words, shard_words)
+    leads = _find_leads(texts, min_words, block_bytes, fan_out)
+    wanted, shards = _route(leads, min_words, shard_words)
     marked = attach(texts, F.col("doc_id"), wanted, "wanted", "inner")
     marked = marked.select("doc_id", "text", "wanted.excerpts")
     excerpts = store(map_text_blocks(marked, _take_excerpts, _EXCERPTS, BLOCK_BYTES))
@@ -90,6 +104,14 @@ def remove_repeats(
     ).drop(name)
 
 
+class _Windows(NamedTuple):
+    """Runs of words: the fingerprint of each, its document and its first word there."""
+
+    keys: np.ndarray
+    doc_ids: np.ndarray
+    starts: np.ndarray
+
+
 class _Excerpt(NamedTuple):
     """A reference passage or a suspected stretch: the words of a document from word ``start``."""
 
@@ -125,15 +147,17 @@ class _Reference:
             yield from ((suspect.doc_id, *span) for span in zip(starts.tolist(), ends.tolist()))
 
 
-def _find_leads(texts: DataFrame, min_words: int, block_bytes: int) -> DataFrame:
+def _find_leads(texts: DataFrame, min_words: int, block_bytes: int, fan_out: int) -> DataFrame:
     """Per pair of pages, the first and last window that seem to repeat, and those they repeat."""
-    shards = shard_count(texts.sparkSession, text_bytes(texts), _FINGERPRINT_SHARD_BYTES)
-    send = partial(_fingerprint_block, min_words=min_words, shards=shards)
-    fingerprints = map_text_blocks(texts, send, _FINGERPRINTS, block_bytes)
-    traced = map_shards(
-        fingerprints, shards, partial(_trace_shard, shards=shards), "shard int, leads binary"
-    )
-    leads = map_shards(traced, shards, lambda rows: [_sum_up(*_unpack_leads(rows))], _LEADS)
+    needed = shard_count(texts.sparkSession, text_bytes(texts), _FINGERPRINT_SHARD_BYTES)
+    hops = plan_hops(needed, fan_out)
+    shards, send = hops[0].shards, partial(_fingerprint_block, min_words=min_words, hop=hops[0])
+    rows = map_text_blocks(texts, send, _FINGERPRINTS, block_bytes)
+    for hop in hops[1:]:
+        rows = map_shards(rows, shards, partial(_relay_windows, hop=hop), _FINGERPRINTS)
+    for hop in hops:
+        rows = map_shards(rows, shards, partial(_relay_leads, hop=hop), _FINGERPRINTS)
+    leads = map_shards(rows, shards, lambda received: [_sum_up(*_unpack_leads(received))], _LEADS)
     return store(leads.withColumns({"page": _page("first"), "origin_page": _page("origin_first")}))
 
 
@@ -141,37 +165,51 @@ def _page(window: str) -> Column:
     return F.floor(F.col(window) / PAGE_WINDOWS)
 
 
-def _fingerprint_block(block: pa.Table, min_words: int, shards: int) -> Iterator[Columns]:
-    """Send the earliest of the block's equal windows to a shard; the others are leads already."""
+def _fingerprint_block(block: pa.Table, min_words: int, hop: Hop) -> Iterator[Columns]:
     words = split_words(as_bytes(block["text"]), AS_WRITTEN)
     counts = np.maximum(words.counts - min_words + 1, 0)
     rows, starts = owners_of(counts), ranges(0, counts)
     keys = Fingerprints(words.hashes()).of(words.offsets[rows] + starts, min_words)
-    doc_ids = block["doc_id"].to_numpy()[rows]
-    earliest, leads = _trace(keys, doc_ids, starts)
-    keys, doc_ids, starts = keys[earliest], doc_ids[earliest], starts[earliest]
+    windows = _Windows(keys, block["doc_id"].to_numpy()[rows], starts)
+    yield _send_earliest(windows, (), hop, sender=int(keys.sum()))
+
+
+def _relay_windows(received: pa.Table, hop: Hop) -> Iterator[Columns]:
+    windows = _unpack_windows(received)
+    yield _send_earliest(windows, _unpack_leads(received), hop, shard_of(received))
+
+
+def _send_earliest(windows: _Windows, known: Iterable, hop: Hop, sender: int) -> Columns:
+    """Send on the earliest of equal windows. The others become leads, and join those ``known``."""
+    earliest, leads = _trace(*windows)
+    keys, doc_ids, starts = (column[earliest] for column in windows)
     sent = [
         (shard, pack(gaps(keys[part]), doc_ids[part], starts[part]), None)
-        for shard, part in shard_slices(keys, shards)
+        for shard, part in hop.deal(keys, sender)
     ]
-    sent.append((int(keys.sum()) % shards, None, pack(*leads)))
-    yield list(zip(*sent))
+    sent.append((sender % hop.shards, None, pack(*_sum_up(leads, *known))))
+    return list(zip(*sent))
 
 
-def _trace_shard(received: pa.Table, shards: int) -> Iterator[Columns]:
+def _relay_leads(received: pa.Table, hop: Hop) -> Iterator[Columns]:
     """Every shard sees a few windows of each repeated page, so leads go on to meet by document."""
-    found = list(_unpack_leads(received))
-    if parts := [unpack(windows.as_py()) for windows in received["windows"].drop_null()]:
-        keys = np.concatenate([np.cumsum(part.pop(0)) for part in parts])
-        doc_ids = np.concatenate([part.pop(0) for part in parts]).view(np.int64)
-        starts = np.concatenate([part.pop(0) for part in parts]).astype(np.int32)
-        found.append(_trace(keys, doc_ids, starts)[1])
-    leads = _sum_up(*found)
+    leads = _sum_up(_trace(*_unpack_windows(received))[1], *_unpack_leads(received))
     leads = leads[:, np.argsort(mix(leads[0]))]
-    if sent := [(to, pack(*leads[:, part])) for to, part in shard_slices(mix(leads[0]), shards)]:
+    dealt = hop.deal(mix(leads[0]), shard_of(received))
+    if sent := [(shard, None, pack(*leads[:, part])) for shard, part in dealt]:
         yield list(zip(*sent))
 
 
+def _unpack_windows(received: pa.Table) -> _Windows:
+    parts = [unpack(windows.as_py()) for windows in received["windows"].drop_null()]
+    parts = parts or [[np.empty(0, np.uint64)] * len(_Windows._fields)]
+    return _Windows(
+        np.concatenate([np.cumsum(part.pop(0)) for part in parts]),
+        np.concatenate([part.pop(0) for part in parts]).view(np.int64),
+        np.concatenate([part.pop(0) for part in parts]).astype(np.int32),
+    )
+
+
 def _unpack_leads(received: pa.Table) -> Iterator[np.ndarray]:
     return (np.stack(unpack(p.as_py())).view(np.int64) for p in received["leads"].drop_null())
 
@@ -264,8 +302,7 @@ def _match(excerpts: DataFrame, shards: int, min_words: int) -> DataFrame:
                 yield from _in_blocks(reference.repeats(group, min_words))
             reference = None if suspected else _Reference(group)
 
-    sent = excerpts.where(~is_popular).repartitionById(shards, "shard")
-    sent = sent.sortWithinPartitions("shard", "is_suspect", "doc_id", "start")
+    sent = send_to_shards(excerpts.where(~is_popular), shards, "is_suspect", "doc_id", "start")
     in_place = map_partitions(excerpts.where(is_popular & is_suspect), match_popular, _REPEATS)
     return in_place.union(map_partitions(sent, match_sent, _REPEATS))
 

@@ -60,6 +60,7 @@ def test_groups_are_those_of_all_pairs(spark, table, percent, cell, session):
         (20, {}, {}),
         (20, {"shard_words": 300, "block_bytes": 3000}, AS_IF_LARGE),
         (3, {"shard_words": 2000, "block_bytes": 9000}, {}),
+        (7, {"shard_words": 2000, "block_bytes": 1000, "fan_out": 2}, {}),
     ],
 )
 def test_exactly_the_words_of_repeated_windows_go(spark, table, size, options, session):

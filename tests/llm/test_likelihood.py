@@ -46,15 +46,24 @@ class PlainModel:
         )
 
 
-@pytest.mark.parametrize("order, block_bytes", [(1, 3000), (2, 2**20), (3, 1500), (5, 3000)])
-def test_scores_equal_the_formula_however_the_corpus_is_cut(table, order, block_bytes):
+@pytest.mark.parametrize(
+    "order, plan",
+    [
+        (1, {"block_bytes": 3000}),
+        (2, {}),
+        (3, {"block_bytes": 1500}),
+        (3, {"block_bytes": 1500, "shard_tokens": 1000, "fan_out": 2}),
+        (5, {"block_bytes": 3000, "shard_tokens": 700, "fan_out": 4}),
+    ],
+)
+def test_scores_equal_the_formula_however_the_corpus_is_cut(table, order, plan):
     rng = random.Random(order)
     texts = [prose(rng, rng.choice([1, 3, 50, 400]), "aAbc", 3) for _ in range(60)]
     docs = list(enumerate([*ODD_TEXTS, *texts, *texts[:7], *ODD_TEXTS[:3]]))
     docs.append(docs[20])
     model = PlainModel([text for n, text in docs if n % 4], order)
     is_training = F.col("doc_id") % 4 != 0
-    found = score_likelihood(table(DOCS, *docs), is_training, order, block_bytes=block_bytes)
+    found = score_likelihood(table(DOCS, *docs), is_training, order, **plan)
     assert_rows(found, [(n, n % 4 != 0, *model.scores(text)) for n, text in docs])
     for history in (("begin",), (b"a", b"a"), (b"unseen", b"b")):
         history = history[: order - 1]
