@@ -5,51 +5,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.census import Fills, take_census
 from forecourt.operators.cleaning import (
     RECORD_NOTES,
-    Fills,
+    altered_records,
     cleaned_records,
+    counted_fill_values,
     fill_gaps,
-    fill_values,
     summarize_records,
     with_row_index,
 )
 from forecourt.operators.duplicates import duplicate_rows
-from forecourt.operators.profiling import check_domains, null_counts
-from forecourt.operators.quality import audit_sales
+from forecourt.operators.profiling import check_counted_domains
+from forecourt.operators.quality import audit_sales, counted_outlier_checks
 from forecourt.runtime import concurrently, materialize
 from forecourt.sources.versions import Output
-from forecourt.vehicles import EXPECTED_VALUES, PRICE
+from forecourt.vehicles import AMOUNTS, EXPECTED_VALUES, PRICE
 
 
 def run(out: Output, sales: DataFrame) -> None:
-    """The audit sees the filled rows with their repeats, and nothing it finds is deleted."""
-    fills, gaps = concurrently(
-        out.spark, lambda: fill_values(sales), lambda: materialize(null_counts(sales))
-    )
-    filled = fill_gaps(sales, fills)
+    """The audit sees the filled rows with their repeats, and nothing it finds is deleted.
+
+    The sales are scanned four times: to count their cells, to audit their values, to remove the
+    repeats and to list those.
+    """
+    census = take_census(sales)
+    fills, shape = concurrently(out.spark, lambda: counted_fill_values(census), census.shape)
+    filled, filled_census = fill_gaps(sales, fills), census.filled(fills)
 
     def audit() -> None:
         out.write_reports(
-            fill_values=lambda: _fill_report(gaps, fills),
-            value_audit=lambda: audit_sales(filled),
-            label_audit=lambda: check_domains(filled, EXPECTED_VALUES),
+            fill_values=lambda: _fill_report(shape, fills),
+            value_audit=lambda: audit_sales(filled, counted_outlier_checks(filled_census, AMOUNTS)),
+            label_audit=lambda: check_counted_domains(filled_census, EXPECTED_VALUES),
         )
 
     def remove_repeats() -> None:
         records = with_row_index(cleaned_records(sales, fills, PRICE))
         out.write_parquet("cleaned", records.drop(*RECORD_NOTES))
+        altered = materialize(altered_records(records, PRICE))
         out.write_reports(
-            repeated_rows=lambda: duplicate_rows(filled, records.where(F.col("copies") > 1)),
-            summary=lambda: summarize_records(records, gaps, PRICE),
+            repeated_rows=lambda: duplicate_rows(filled, altered.where(F.col("copies") > 1)),
+            summary=lambda: summarize_records(altered, shape, PRICE),
         )
 
     concurrently(out.spark, remove_repeats, audit)
 
 
-def _fill_report(gaps: DataFrame, fills: Fills) -> DataFrame:
+def _fill_report(shape: DataFrame, fills: Fills) -> DataFrame:
     values = F.array(*(F.lit(fill).cast("string") for fill in fills.values()))
     fill_value = F.map_from_arrays(F.lit(list(fills)), values)[F.col("column_name")]
-    return gaps.select(
+    return shape.select(
         "column_name", F.col("null_count").alias("missing_cells"), fill_value.alias("fill_value")
     )

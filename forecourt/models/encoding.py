@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from forecourt.functions.columns import named, per_column, stack
 from forecourt.models.spec import FeatureSpec
 from forecourt.models.split import SPLIT_NAME, TEST, TRAIN, Split
-from forecourt.operators.cleaning import Fills, fill_values
+from forecourt.operators.census import Fills
+from forecourt.operators.cleaning import fill_values
 from forecourt.operators.profiling import label_counts
 from forecourt.operators.quantiles import quantile, value_ranks
 from forecourt.runtime import concurrently

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import (
@@ -13,45 +13,49 @@ from forecourt.functions.columns import (
     data_columns,
     label_columns,
     numeric_columns,
-    stack,
 )
+from forecourt.operators.census import Census, Fills, take_census
 from forecourt.operators.duplicates import count_copies, drop_duplicates
 from forecourt.operators.ordering import renumber_rows
-from forecourt.operators.profiling import describe_labels, label_counts, null_counts
-from forecourt.operators.quantiles import quantile, value_ranks
+from forecourt.operators.profiling import describe_labels, label_counts
+from forecourt.operators.quantiles import quantile, rank_counts
 from forecourt.runtime import concurrently
 from forecourt.vehicles import AS_OF_YEAR
 
-Fills = Mapping[str, float | str | None]
-
 # What ``cleaned_records`` adds to the data.
 RECORD_NOTES = ("copies", "original_target")
 
 
-def medians(df: DataFrame, columns: Sequence[str]) -> Fills:
-    """The exact median of each column; None for a column without values."""
-    ranks = value_ranks(stack(df, columns, "double"), ["column_name"], "value", levels=[0.5])
-    found = dict(ranks.groupBy("column_name").agg(quantile(0.5)).collect())
-    return {name: found.get(name) for name in columns}
+def fill_values(df: DataFrame) -> Fills:
+    """The exact median of every numeric data column and the mode of every other.
 
+    A mode is text, the smallest on a tie. A column without values gets None.
+    """
+    return counted_fill_values(take_census(df))
 
-def modes(df: DataFrame, columns: Sequence[str]) -> Fills:
-    """Each column's most frequent value as text, the smallest on a tie; None without values."""
-    described = describe_labels(label_counts(df, columns))
-    found = dict(described.select("column_name", "top_value").collect())
-    return {name: found.get(name) for name in columns}
 
-
-def fill_values(df: DataFrame) -> Fills:
-    """The median of every numeric data column and the mode of every other."""
+def counted_fill_values(census: Census) -> Fills:
+    """``fill_values`` without a scan of the table."""
+    others = [name for name in census.types if name not in census.numeric]
     numbers, labels = concurrently(
-        df.sparkSession,
-        lambda: medians(df, numeric_columns(df)),
-        lambda: modes(df, label_columns(df)),
+        census.cells.sparkSession,
+        lambda: _medians(census.numbers(), census.numeric),
+        lambda: _modes(census.labels(), others),
     )
     return {**numbers, **labels}
 
 
+def _medians(counts: DataFrame, columns: Sequence[str]) -> Fills:
+    ranks = rank_counts(counts, ["column_name"], levels=[0.5])
+    found = dict(ranks.groupBy("column_name").agg(quantile(0.5)).collect())
+    return {name: found.get(name) for name in columns}
+
+
+def _modes(counts: DataFrame, columns: Sequence[str]) -> Fills:
+    found = dict(describe_labels(counts).select("column_name", "top_value").collect())
+    return {name: found.get(name) for name in columns}
+
+
 def fill_gaps(df: DataFrame, fills: Fills) -> DataFrame:
     """Put the fill values in place of nulls. Numbers become doubles: a median may be 1.5."""
     types = {**dict(df.dtypes), **dict.fromkeys(numeric_columns(df), "double")}
@@ -64,11 +68,14 @@ def fill_gaps(df: DataFrame, fills: Fills) -> DataFrame:
 
 
 def impute_median(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    return fill_gaps(df, medians(df, numeric_columns(df) if columns is None else columns))
+    columns = numeric_columns(df) if columns is None else columns
+    numbers = df.select(*(F.col(name).cast("double") for name in columns))
+    return fill_gaps(df, _medians(take_census(numbers).numbers(), columns))
 
 
 def impute_mode(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    return fill_gaps(df, modes(df, label_columns(df) if columns is None else columns))
+    columns = label_columns(df) if columns is None else columns
+    return fill_gaps(df, _modes(label_counts(df, columns), columns))
 
 
 def clean(df: DataFrame) -> DataFrame:
@@ -82,18 +89,28 @@ def cleaned_records(raw: DataFrame, fills: Fills, target: str) -> DataFrame:
     return count_copies(fill_gaps(marked, fills), carry=["original_target"])
 
 
-def summarize_records(records: DataFrame, gaps: DataFrame, target: str) -> DataFrame:
-    """``cleaning_summary`` from the ``cleaned_records`` and the raw table's ``null_counts``."""
-    columns, missing = gaps.agg(F.count("*"), F.sum("null_count")).first()
-    original_rows = F.zeroifnull(F.sum("copies"))
-    changed = F.count_if(~F.col(target).eqNullSafe(F.col("original_target")))
-    return records.agg(
+def altered_records(records: DataFrame, target: str) -> DataFrame:
+    """The ``cleaned_records`` that stand for several rows or whose target was filled."""
+    return records.where((F.col("copies") > 1) | _target_changed(target))
+
+
+def _target_changed(target: str) -> Column:
+    return ~F.col(target).eqNullSafe(F.col("original_target"))
+
+
+def summarize_records(altered: DataFrame, shape: DataFrame, target: str) -> DataFrame:
+    """``cleaning_summary`` from the ``altered_records`` and the raw table's ``Census.shape``."""
+    rows, columns, missing = shape.agg(F.max("row_count"), F.count("*"), F.sum("null_count")).head()
+    original_rows = F.lit(rows).cast("bigint")
+    removed = F.zeroifnull(F.sum(F.col("copies") - 1))
+    changed = F.count_if(_target_changed(target))
+    return altered.agg(
         original_rows.alias("original_rows"),
         F.lit(columns).alias("original_columns"),
         F.lit(missing).cast("bigint").alias("missing_cells"),
-        (original_rows - F.count("*")).alias("duplicate_rows"),
-        F.count("*").alias("final_rows"),
-        F.lit(len(data_columns(records.drop(*RECORD_NOTES)))).alias("final_columns"),
+        removed.alias("duplicate_rows"),
+        (original_rows - removed).alias("final_rows"),
+        F.lit(len(data_columns(altered.drop(*RECORD_NOTES)))).alias("final_columns"),
         changed.alias("changed_targets"),
         (changed == 0).alias("target_preserved"),
     )
@@ -101,8 +118,9 @@ def summarize_records(records: DataFrame, gaps: DataFrame, target: str) -> DataF
 
 def cleaning_summary(raw: DataFrame, target: str) -> DataFrame:
     """One row: the table's shape before and after cleaning, and whether the target survived."""
-    records = cleaned_records(raw, fill_values(raw), target)
-    return summarize_records(records, null_counts(raw), target)
+    census = take_census(raw)
+    records = cleaned_records(raw, counted_fill_values(census), target)
+    return summarize_records(altered_records(records, target), census.shape(), target)
 
 
 def derive_age(

@@ -19,10 +19,12 @@ from forecourt.functions.columns import (
     per_number,
     stack,
 )
+from forecourt.operators.census import Census, take_census
 from forecourt.operators.duplicates import duplicate_count, repeated_records
 from forecourt.operators.ordering import rank_within
 from forecourt.operators.quantiles import QUARTILES, quartiles, rank_counts
 from forecourt.runtime import concurrently, materialize
+from forecourt.sources.tables import small_table
 
 
 def table_profile(df: DataFrame) -> DataFrame:
@@ -77,22 +79,20 @@ def range_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``range_summary`` with the exact quartiles and number of distinct values."""
     columns = numeric_columns(df) if columns is None else columns
-    # The hash keeps apart 64-bit numbers that are too close for a double to tell.
-    cells = df.select(*(F.struct(name, F.xxhash64(name)).alias(name) for name in columns))
-    counts = (
-        stack(cells, columns, "struct<value: double, exact: bigint>", value="cell")
-        .groupBy("column_name", "cell.value", "cell.exact")
-        .agg(F.count("*").alias("n"))
-        .drop("exact")
-    )
+    return _describe_numbers(take_census(df.select(*columns)))
+
+
+def _describe_numbers(census: Census) -> DataFrame:
     ordered = (
-        rank_counts(counts, ["column_name"], QUARTILES.values())
+        rank_counts(census.numbers(), ["column_name"], QUARTILES.values())
         .groupBy("column_name")
         .agg(F.count("value").alias("distinct_count"), *quartiles())
     )
-    # Both sides have one row per column.
-    described = range_summary(df, columns).join(F.broadcast(ordered), "column_name", "left")
-    return described.fillna({"distinct_count": 0}).select(
+    names = small_table(ordered.sparkSession, zip(census.numeric), "column_name string")
+    # All sides have one row per column.
+    described = names.join(F.broadcast(census.ranges()), "column_name", "left")
+    described = described.join(F.broadcast(ordered), "column_name", "left")
+    return described.fillna(0, ["value_count", "distinct_count", "negative_count"]).select(
         "column_name",
         "value_count",
         "distinct_count",
@@ -151,19 +151,40 @@ def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("column_name", "label")
         .agg(F.min(ROW_ID).alias("first_row_id"))
     )
-    number = F.when(F.col("column_name").isin(numeric_columns(df)), F.col("label"))
+    return _rank_values(values, numeric_columns(df))
+
+
+def _rank_values(values: DataFrame, numeric: Sequence[str]) -> DataFrame:
+    number = F.when(F.col("column_name").isin(list(numeric)), F.col("label"))
     ascending = [number.try_cast("double"), number.try_cast("bigint"), "label"]
     seen = rank_within(values, ["column_name"], ["first_row_id"], "seen_rank")
     return rank_within(seen, ["column_name"], ascending, "sorted_rank")
 
 
 def check_domains(df: DataFrame, expected: Mapping[str, Sequence]) -> DataFrame:
-    """``distinct_values`` of the given columns, marking the values that they should take."""
-    is_expected = any_of(
-        (F.col("column_name") == name) & F.col("label").isin([str(value) for value in values])
-        for name, values in expected.items()
-    )
-    return distinct_values(df, list(expected)).withColumn("expected", is_expected)
+    """``distinct_values`` of the given columns, marking the values that they should take.
+
+    Numbers are compared by size, so 1.0 in a column of doubles is the expected 1.
+    """
+    return _mark_expected(distinct_values(df, list(expected)), expected, numeric_columns(df))
+
+
+def check_counted_domains(census: Census, expected: Mapping[str, Sequence]) -> DataFrame:
+    """``check_domains`` without a scan of the table. Numbers are written as doubles."""
+    values = _rank_values(census.first_rows(list(expected)), census.numeric)
+    return _mark_expected(values, expected, census.numeric)
+
+
+def _mark_expected(
+    values: DataFrame, expected: Mapping[str, Sequence], numeric: Sequence[str]
+) -> DataFrame:
+    def is_listed(name: str) -> Column:
+        if name in numeric:
+            return F.col("label").try_cast("double").isin(list(map(float, expected[name])))
+        return F.col("label").isin(list(map(str, expected[name])))
+
+    is_expected = any_of((F.col("column_name") == name) & is_listed(name) for name in expected)
+    return values.withColumn("expected", is_expected)
 
 
 def extreme_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -191,20 +212,18 @@ class Profile(NamedTuple):
 
 
 def full_profile(df: DataFrame) -> Profile:
-    """Describe every column according to its type, and count the repeated rows."""
-    numbers, labels, repeats = concurrently(
-        df.sparkSession,
-        lambda: describe_numeric(df).drop("value_count"),
-        lambda: materialize(label_counts(df)),
-        lambda: materialize(repeated_records(df)),
+    """Describe every column according to its type, and count the repeated rows: two scans."""
+    census, repeats = concurrently(
+        df.sparkSession, lambda: take_census(df), lambda: materialize(repeated_records(df))
     )
+    numbers, labels = _describe_numbers(census).drop("value_count"), census.labels()
     described = numbers.unionByName(describe_labels(labels), allowMissingColumns=True)
     top_value = F.when(
         F.col("data_type").startswith("timestamp"), F.substring_index("top_value", ".", 1)
     ).otherwise(F.col("top_value"))
     surplus = duplicate_count(df, repeats).select("surplus_rows").scalar()
     # Both sides of the join have one row per column.
-    shape = table_profile(df).drop("column_count")
+    shape = census.shape()
     columns = (
         shape.select(*shape.columns[:-1], surplus.alias("surplus_rows"), "null_count")
         .join(F.broadcast(described), "column_name", "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import stats
 from forecourt.functions.columns import ROW_ID, any_of, named, rows_of
+from forecourt.operators.census import Census
 from forecourt.operators.joins import attach_group_stats
 from forecourt.operators.profiling import most_frequent
 from forecourt.runtime import materialize
@@ -41,10 +42,20 @@ def cross_column_check(name: str, column: str, ceiling: str) -> Check:
 def outlier_checks(df: DataFrame, columns: Sequence[str], sigmas: float = 3.0) -> list[Check]:
     """Checks for values far above each column's mean in ``df``. Low values never fail."""
     thresholds = df.agg(*(stats.sigma_threshold(name, sigmas) for name in columns)).first()
-    return [
-        Check("outlier", name, F.col(name) > F.lit(threshold).cast("double"), threshold)
-        for name, threshold in zip(columns, thresholds, strict=True)
-    ]
+    return list(map(_outlier_check, columns, thresholds))
+
+
+def counted_outlier_checks(
+    census: Census, columns: Sequence[str], sigmas: float = 3.0
+) -> list[Check]:
+    """``outlier_checks`` without a scan of the table."""
+    ranges = census.ranges().where(F.col("column_name").isin(*columns))
+    thresholds = dict(ranges.select("column_name", F.col("mean") + sigmas * F.col("std")).collect())
+    return [_outlier_check(name, thresholds.get(name)) for name in columns]
+
+
+def _outlier_check(column: str, threshold: float | None) -> Check:
+    return Check("outlier", column, F.col(column) > F.lit(threshold).cast("double"), threshold)
 
 
 def count_failures(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -74,13 +85,16 @@ def above_showroom_check() -> Check:
     return cross_column_check("above_showroom", PRICE, "present_price")
 
 
-def audit_sales(sales: DataFrame) -> DataFrame:
-    """Count negative amounts, future years, sales above the showroom price and high outliers."""
+def audit_sales(sales: DataFrame, outliers: Sequence[Check] | None = None) -> DataFrame:
+    """Count negative amounts, future years, sales above the showroom price and high outliers.
+
+    Pass the checks for ``outliers`` if they are already at hand.
+    """
     checks = [
         *negative_checks(AMOUNTS),
         future_year_check("car_year"),
         above_showroom_check(),
-        *outlier_checks(sales, AMOUNTS),
+        *(outlier_checks(sales, AMOUNTS) if outliers is None else outliers),
     ]
     return count_failures(sales, checks)
 
