@@ -11,14 +11,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import mix
 from forecourt.llm.frames import store, unused_name, with_fields
 from forecourt.llm.tasks import Columns, map_groups
 from forecourt.operators.joins import attach_group_stats, join_null_safe
-from forecourt.operators.ordering import running_totals
+from forecourt.operators.ordering import rank_within, running_totals
 
 # The part of a budget that is left to the knapsack, besides what rounding leaves over.
 KNAPSACK_TOKENS = 2**15
@@ -40,8 +40,8 @@ def mix_sources(
     times. It depends on ids, sizes and the seed, not on how the table is stored.
 
     Null is a source like any other; a source without a positive weight is left out. A row whose
-    size is null or not positive gets no copy. Rows equal in id, source and size are drawn together,
-    so such repeats can carry a source past its target.
+    size is null or not positive gets no copy. Every row is a document of its own, also if its id is
+    null or repeats, so a target is met as closely with such rows as without.
     """
     keys = [
         F.col("source").cast("string").alias("source"),
@@ -60,18 +60,38 @@ def mix_sources(
 
     quotas = plan.where(F.col("extra") > 0).select(*_CLASS, "documents", "extra")
     drawn = attach_group_stats(draws, quotas, _CLASS, "documents")
-    cutoffs = (
+    cutoffs = store(
         running_totals(drawn, _CLASS, ["draw"], F.col("n"))
         .where(F.col("before") < F.col("extra"))
         .groupBy(_CLASS)
-        .agg(F.max("draw").alias("cutoff"))
+        .agg(
+            F.max("draw").alias("cutoff"),
+            F.max(F.col("before") + F.col("n") - F.col("extra")).alias("surplus"),
+        )
     )
     decisions = join_null_safe(plan, cutoffs, _CLASS, "left")
 
     rows = docs.select(*keys, F.struct("*").alias("row"))
     decided = attach_group_stats(rows, decisions, _CLASS, "documents", dealt_by=["draw"])
-    copies = F.col("passes") + F.when(F.col("draw") <= F.col("cutoff"), 1).otherwise(0)
-    name = unused_name()
+    is_drawn, is_overdrawn = F.col("draw") <= F.col("cutoff"), F.col("surplus") > 0
+    if cutoffs.where(is_overdrawn).isEmpty():
+        return _with_copies(decided, is_drawn)
+    is_tied = F.col("draw").eqNullSafe(F.col("cutoff")) & is_overdrawn
+    tied = _with_copies(_break_ties(decided.where(is_tied)), F.col("place") > F.col("surplus"))
+    return _with_copies(decided.where(~is_tied), is_drawn).union(tied)
+
+
+def _break_ties(tied: DataFrame) -> DataFrame:
+    """Give the rows that share a draw a ``place`` each. Only equal rows are in no fixed order."""
+    order = {
+        "content": F.xxhash64("draw", F.to_json("row")),
+        "serial": F.monotonically_increasing_id(),
+    }
+    return rank_within(store(tied.withColumns(order)), _CLASS, list(order), "place")
+
+
+def _with_copies(decided: DataFrame, is_drawn: Column) -> DataFrame:
+    name, copies = unused_name(), F.col("passes") + F.when(is_drawn, 1).otherwise(0)
     result = F.struct("source_size", "target", copies.alias("copies")).alias(name)
     return with_fields(decided.select("row.*", result), F.col(name)).drop(name)
 

@@ -60,3 +60,14 @@ def test_sources_meet_targets_that_stop_at_their_repeats(spark, table):
     with settings(spark, AS_IF_LARGE):
         assert_rows(mix_sources(docs.repartition(3), weights), rows)
     assert set(mix_sources(docs, weights, seed=1).collect()) != set(rows)
+
+
+def test_targets_are_met_even_if_a_source_is_one_repeated_row(spark, table):
+    repeated, unnamed = [(1, "a", 10, "same")] * 300, [(None, "b", 10, f"{n}") for n in range(300)]
+    docs = table(f"{SIZED}, text string", *repeated, *unnamed)
+    weights = table("source string, weight double", ("a", 1.0), ("b", 2.0))
+    rows = mix_sources(docs, weights).collect()
+    copies = Counter((row.source, row.copies) for row in rows)
+    assert copies == {("a", 0): 100, ("a", 1): 200, ("b", 1): 200, ("b", 2): 100}
+    with settings(spark, AS_IF_LARGE):
+        assert_rows(mix_sources(docs.repartition(3), weights), rows)
