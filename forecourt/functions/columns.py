@@ -58,9 +58,13 @@ def draw(seed: int, id_column: str = ROW_ID) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_column).cast("string")))
 
 
+def array_of(records: Iterable[Mapping[str, Column]]) -> Column:
+    return F.array(*(F.struct(*named(record)) for record in records))
+
+
 def rows_of(records: Iterable[Mapping[str, Column]]) -> Column:
     """A generator column that emits one row per record."""
-    return F.inline(F.array(*(F.struct(*named(record)) for record in records)))
+    return F.inline(array_of(records))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions import stats
-from forecourt.functions.columns import by_category, numeric_columns, rows_of, union_all
+from forecourt.functions.columns import array_of, by_category, numeric_columns, rows_of, union_all
 from forecourt.jobs.features import read_features
 from forecourt.operators import distributions, relationships
-from forecourt.operators.profiling import extreme_rows
+from forecourt.operators.profiling import extreme_ids, extreme_rows
 from forecourt.operators.quantiles import quantile, rank_counts, value_mean
 from forecourt.runtime import concurrently, materialize
 from forecourt.sources.versions import Output
@@ -19,7 +19,10 @@ PLOTTED_POINTS = 2000
 
 
 def run(out: Output, features: Output) -> None:
-    """All that concerns only labels and prices comes from one table of their counts."""
+    """All that concerns only labels and prices comes from one table of their counts.
+
+    The facts, the ranges of the scatter charts and the extreme rows share one more aggregate.
+    """
     table = read_features(features)
 
     def price_charts() -> tuple[DataFrame, DataFrame]:
@@ -39,29 +42,27 @@ def run(out: Output, features: Output) -> None:
         )
         return rank_counts(values.groupBy("value").agg(F.sum("n").alias("n")), [], [0.5]), labels
 
-    def scatter_charts() -> None:
-        charts = table, SCATTER_CHARTS, PRICE
-        extents = materialize(relationships.scatter_extents(*charts))
+    def overview() -> DataFrame:
+        overall, charts = _overall(table), (table, SCATTER_CHARTS, PRICE)
+        extents = overall.select(F.inline("extents"))
         out.write_reports(
             scatter_grid=lambda: relationships.scatter_grid(*charts, extents=extents),
             scatter_points=lambda: relationships.scatter_points(
                 *charts, PLOTTED_POINTS, extents=extents
             ),
+            extreme_listings=lambda: extreme_rows(table, AMOUNTS, overall.first().extreme_ids),
         )
+        return overall.select(F.inline("facts"))
 
-    def other_charts() -> None:
-        out.write_reports(
-            correlations=lambda: relationships.correlation_matrix(table, numeric_columns(table)),
-            extreme_listings=lambda: extreme_rows(table, AMOUNTS),
-        )
+    def correlations() -> None:
+        matrix = relationships.correlation_matrix(table, numeric_columns(table))
+        out.write_csv("correlations", matrix)
 
-    (ranks, labels), overall, *_ = concurrently(
-        out.spark, price_charts, lambda: _overall_facts(table), scatter_charts, other_charts
-    )
+    (ranks, labels), facts, _ = concurrently(out.spark, price_charts, overview, correlations)
     median = ranks.agg(rows_of([_fact("distribution", PRICE, "median", quantile(0.5))]))
     label = F.col("variable"), F.col("category")
     per_label = rows_of(_fact(*label, metric, F.col(metric)) for metric in ("mean_price", "rows"))
-    out.write_csv("market_facts", union_all([overall, median, labels.select(per_label)]))
+    out.write_csv("market_facts", union_all([facts, median, labels.select(per_label)]))
 
 
 def _means(labels: DataFrame, column: str) -> DataFrame:
@@ -78,8 +79,8 @@ def _fact(section: Column | str, subject: Column | str, metric: str, value: Colu
     }
 
 
-def _overall_facts(table: DataFrame) -> DataFrame:
-    """Size, mean price, skewness, correlations and maxima, from one pass."""
+def _overall(table: DataFrame) -> DataFrame:
+    """One stored row with the table's ``facts``, scatter ``extents`` and ``extreme_ids``."""
     facts = [
         _fact("size", "listings", "rows", F.count("*")),
         _fact("distribution", PRICE, "mean", stats.mean(PRICE)),
@@ -87,4 +88,10 @@ def _overall_facts(table: DataFrame) -> DataFrame:
         *(_fact("correlation", x, "pearson", stats.pearson(x, PRICE)) for x in SCATTER_CHARTS),
         *(_fact("extreme", name, "max", F.max(name)) for name in AMOUNTS),
     ]
-    return materialize(table.agg(rows_of(facts)))
+    return materialize(
+        table.agg(
+            array_of(facts).alias("facts"),
+            relationships.chart_extents(SCATTER_CHARTS, PRICE).alias("extents"),
+            extreme_ids(AMOUNTS).alias("extreme_ids"),
+        )
+    )

@@ -187,17 +187,25 @@ def _mark_expected(
     return values.withColumn("expected", is_expected)
 
 
-def extreme_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The row holding the maximum of each column; the earliest wins a tie.
-
-    The winners are found from these columns alone, and only then fetched by their ids.
-    """
+def extreme_ids(columns: Sequence[str]) -> Column:
+    """Aggregate: the id of the row with the maximum of each column; the earliest wins a tie."""
 
     def winner(name: str) -> Column:
         merit = F.when(F.col(name).isNotNull(), F.struct(name, F.bitwise_not(ROW_ID)))
         return F.max_by(ROW_ID, merit)
 
-    ids = df.agg(*map(winner, columns)).first()
+    return F.array(*map(winner, columns))
+
+
+def extreme_rows(
+    df: DataFrame, columns: Sequence[str], ids: Sequence[int | None] | None = None
+) -> DataFrame:
+    """The row holding the maximum of each column.
+
+    The winners are found from these columns alone, and only then fetched by their ids. Pass
+    ``ids`` if the result of ``extreme_ids`` is already at hand.
+    """
+    ids = df.agg(extreme_ids(columns)).first()[0] if ids is None else ids
     won = F.array(*(F.when(F.col(ROW_ID) == row_id, name) for name, row_id in zip(columns, ids)))
     titles = F.explode(F.array_compact(won)).alias("column_name")
     return df.where(F.col(ROW_ID).isin(*ids)).select(titles, ROW_ID, *data_columns(df))

@@ -9,7 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions import stats
-from forecourt.functions.columns import ROW_ID, draw, named, per_number, rows_of, with_blank_row
+from forecourt.functions.columns import (
+    ROW_ID,
+    all_of,
+    array_of,
+    draw,
+    named,
+    per_number,
+    rows_of,
+    with_blank_row,
+)
 from forecourt.operators.ordering import first_per_group
 from forecourt.operators.profiling import range_measures
 from forecourt.runtime import materialize
@@ -69,17 +78,26 @@ def _points(df: DataFrame, charts: Charts, y: str, *keep: str) -> DataFrame:
     return rows.dropna(subset=["x", "y", "hue"])
 
 
+def chart_extents(charts: Charts, y: str) -> Column:
+    """Aggregate: for each chart that has ``points``, their number and the range of both axes."""
+
+    def extent(x: str, hue: str | None) -> dict[str, Column]:
+        point = {**_point(x, hue), "y": F.col(y).cast("double")}
+        is_complete = all_of(field.isNotNull() for field in point.values())
+        ends = {
+            f"{axis}_{end}": extreme(F.when(is_complete, point[axis]))
+            for end, extreme in (("low", F.min), ("high", F.max))
+            for axis in "xy"
+        }
+        return {"x_column": point["x_column"], "points": F.count_if(is_complete), **ends}
+
+    extents = array_of(extent(x, hue) for x, hue in charts.items())
+    return F.filter(extents, lambda chart: chart["points"] > 0)
+
+
 def scatter_extents(df: DataFrame, charts: Charts, y: str) -> DataFrame:
-    """One row per chart with its number of ``points`` and the range of both axes."""
-    return (
-        _points(df, charts, y)
-        .groupBy("x_column")
-        .agg(
-            F.count("*").alias("points"),
-            *(F.min(axis).alias(f"{axis}_low") for axis in "xy"),
-            *(F.max(axis).alias(f"{axis}_high") for axis in "xy"),
-        )
-    )
+    """The ``chart_extents`` as rows."""
+    return df.agg(chart_extents(charts, y).alias("extents")).select(F.inline("extents"))
 
 
 def scatter_points(
