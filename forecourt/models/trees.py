@@ -1,10 +1,10 @@
-"""Random forests and gradient boosting, fitted by MLlib on binned inputs.
+"""Random forests and gradient boosting on binned inputs, as MLlib models.
 
 A tree can only cut an input at its candidate thresholds. Rows that fall between the same
 thresholds and have the same labels take the same path through every tree, so for squared error
 they can be replaced by their count and mean target without changing any split or leaf. Boosting
 makes its hundreds of passes over such cells, whose number is set by the thresholds rather than by
-the data. A forest draws single rows for each tree, so it reads the rows themselves.
+the data. A forest draws single rows for each tree, and then pools each tree's sample likewise.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 import math
 import random
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -25,14 +25,16 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import ROW_ID
+from forecourt.models.bagging import BaggedTrees
 from forecourt.models.encoding import Encoding, fit_encoding, input_ranks
 from forecourt.models.spec import FeatureSpec
 from forecourt.models.split import SEED
 from forecourt.operators.evaluation import PREDICTED
+from forecourt.operators.joins import attach_group_stats
 from forecourt.runtime import concurrently, materialize, scratch_folder, task_megabytes
 
 log = logging.getLogger(__name__)
@@ -45,6 +47,8 @@ _COLUMNS = {"featuresCol": "_features", "labelCol": "_label", "weightCol": "_wei
 # MLlib keeps four bytes per row for every tree and feature. Partitions hold so many bytes of that,
 # and a table that fills fewer is still dealt over a few.
 _PARTITION_BYTES, _FEW_PARTITIONS = 128 * 2**20, 8
+# A task grows a tree from up to so many codes, one per cell and input.
+_CODES_PER_TREE = 16_000_000
 # A tree has at most one leaf per cell. Deep trees are grown in parts of about so many leaves.
 _LEAVES_PER_PART = 40_000
 
@@ -72,6 +76,14 @@ class Binning:
         )
         return bucketizer.transform(df.withColumns({**numbers, **labels})).drop(*numbers)
 
+    def codes(self) -> list[Column]:
+        """The ``cell_columns`` as whole numbers. An unknown label comes after the known ones."""
+        known = (len(self.encoding.labels.get(name, ())) for name in self.encoding.spec.inputs)
+        return [
+            F.coalesce(F.col(column).cast("int"), F.lit(count)).alias(column)
+            for column, count in zip(self.cell_columns, known)
+        ]
+
     def weighted_rows(self, df: DataFrame) -> DataFrame:
         """Each row's id, cell and target, with a weight of 1."""
         label = F.col(self.encoding.spec.target).cast("double").alias("_label")
@@ -101,8 +113,24 @@ class TreeModel:
         return self.binning.encoding
 
     def transform(self, df: DataFrame, output: str = PREDICTED) -> DataFrame:
-        """Add the unclipped prediction for raw inputs."""
-        vectors = self.binning.with_vector(self.binning.with_cell(df))
+        """Add the unclipped prediction for raw inputs.
+
+        A walk down a whole forest is dear, so a batch is read twice: each cell in it is predicted
+        once, and the rows then look theirs up.
+        """
+        rows, keys = self.binning.with_cell(df), self.binning.cell_columns
+        if df.isStreaming or not isinstance(self.ensemble, RandomForestRegressionModel):
+            return self._predict(rows, output)
+        cells = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
+        # Neighbouring cells take much the same paths, which then stay in the processor's cache.
+        cells = cells.repartitionByRange(df.sparkSession.sparkContext.defaultParallelism, *keys)
+        cells = cells.sortWithinPartitions(*keys).withColumn("_cell", F.struct(*keys))
+        known = self._predict(cells, "_value").select("_cell.*", "_rows", "_value")
+        scored = attach_group_stats(rows, known, keys, "_rows", "left")
+        return scored.withColumn(output, F.col("_value")).drop(*keys, "_rows", "_value")
+
+    def _predict(self, cells: DataFrame, output: str) -> DataFrame:
+        vectors = self.binning.with_vector(cells)
         scored = self.ensemble.transform(vectors, {self.ensemble.predictionCol: output})
         return scored.drop("_features")
 
@@ -192,11 +220,29 @@ def fit_random_forest(
     data: PooledRows, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH, seed: int = SEED
 ) -> TreeModel:
     """Average trees that each grow on a bootstrap sample of the rows and may split on anything."""
-    log.info("Growing %d trees with a depth limit of %d.", trees, depth)
+    return next(fit_random_forests(data, [(trees, depth)], seed))
+
+
+def fit_random_forests(
+    data: PooledRows, sizes: Sequence[tuple[int, int]], seed: int = SEED
+) -> Iterator[TreeModel]:
+    """One forest per ``(trees, depth)``, in turn. A smaller forest is the largest one cut off.
+
+    If the cells are too many for a task, MLlib grows each forest in many passes over the rows.
+    """
+    if not sizes:
+        return
+    most, deepest = map(max, zip(*sizes))
+    log.info("Growing %d trees with a depth limit of %d.", most, deepest)
+    if data.cell_count * len(data.binning.cell_columns) <= _CODES_PER_TREE:
+        for ensemble in _bag(data, range(most), deepest, seed).ensembles(sizes):
+            yield TreeModel(data.binning, ensemble)
+        return
     at_least = min(_FEW_PARTITIONS, math.ceil(data.row_count / 2000))
-    partitions = max(at_least, _forest_partitions(data, trees))
-    vectors = _arrange(data.binning, data.rows, [ROW_ID], partitions)
-    return _fit(_forest(vectors.sparkSession, trees, depth, seed), data.binning, vectors)
+    for trees, depth in sizes:
+        partitions = max(at_least, _forest_partitions(data, trees))
+        vectors = _arrange(data.binning, data.rows, [ROW_ID], partitions)
+        yield _fit(_forest(vectors.sparkSession, trees, depth, seed), data.binning, vectors)
 
 
 def fit_forest_in_parts[T](
@@ -219,6 +265,12 @@ def fit_forest_in_parts[T](
     return concurrently(spark, *(partial(grow, size, seeds.getrandbits(48)) for size in sizes))
 
 
+def _bag(data: PooledRows, numbers: range, depth: int, seed: int) -> BaggedTrees:
+    if not numbers or depth < 0:
+        raise ValueError("A forest needs at least one tree, and a depth limit of 0 or more.")
+    return BaggedTrees(data.binning, data.rows, data.row_count, numbers, depth, seed)
+
+
 def _forest(spark: SparkSession, trees: int, depth: int, seed: int) -> RandomForestRegressor:
     return RandomForestRegressor(
         numTrees=trees,

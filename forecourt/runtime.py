@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 import uuid
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
+# How many whole records a task should have to group or sort.
+ROWS_PER_TASK = 500_000
 
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _setup_lock = threading.RLock()
@@ -55,6 +58,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks keep to ``ROWS_PER_TASK``: one, or else whole waves over the cores."""
+    if rows <= ROWS_PER_TASK:
+        return 1
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil(rows / ROWS_PER_TASK / cores)
+
+
 def task_megabytes(spark: SparkSession) -> int:
     """The heap of an executor, divided among the tasks that it runs at once."""
     context = spark.sparkContext
