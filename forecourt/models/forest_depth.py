@@ -1,35 +1,32 @@
 """What a depth limit costs: the errors of one deep forest, cut off at each of its levels.
 
-Such a forest has millions of nodes, so it is never held as one model. MLlib grows it in parts, and
-each part leaves two tables: its nodes, and the leaf that every cell of rows reaches in each tree.
-A cut tree predicts the value of that leaf's ancestor at the cut.
+Such a forest has millions of nodes, so it is never held as one model. The task that grows a tree
+sends every cell of rows down it, adds up the values met at each level, and lets the tree go.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import union_all
+from forecourt.models.bagging import BaggedTrees, Batches, NumberedTrees
 from forecourt.models.spec import FeatureSpec
 from forecourt.models.split import SEED, Split
-from forecourt.models.trees import (
-    FOREST_TREES,
-    PooledRows,
-    TreeModel,
-    fit_forest_in_parts,
-    pool_rows,
-)
+from forecourt.models.trees import FOREST_TREES, PooledRows, fit_forest_in_parts, pool_rows
 from forecourt.operators.joins import attach_group_stats
 from forecourt.runtime import materialize
 
-# The deepest tree that MLlib can grow.
+# The greatest depth limit that an MLlib model takes.
 FULL_DEPTH = 30
 
+_CELLS_PER_BATCH = 10_000
+
 
 def depth_curve(
     split: Split,
@@ -45,21 +42,19 @@ def depth_curve(
     cover all training and all test rows.
     """
     data = pool_rows(split.train, spec, bins)
-    binning, targets = data.binning, _targets(data, split.test)
-    cells = targets.groupBy("cell", *binning.cell_columns).agg(F.count("*").alias("targets"))
-    put_away = partial(_nodes_and_leaves, cells=materialize(binning.with_vector(cells)))
+    targets = _targets(data, split.test)
+    cells = targets.groupBy("cell", *data.binning.cell_columns).agg(F.count("*").alias("targets"))
+    cells = materialize(cells)
+    put_away = partial(_nodes_and_leaves, cells=cells)
     parts = fit_forest_in_parts(data, trees, max_depth, put_away, seed)
-    nodes, reached = (_number_trees(frames, trees) for frames in zip(*parts))
-    nodes = materialize(with_depths(nodes))
-
-    means = F.array(*(F.avg(F.col("values")[level]) for level in range(max_depth)))
-    predictions = (
-        reached.join(leaf_paths(nodes, max_depth), ["tree", "leaf"])
-        .groupBy("cell", "targets")
-        .agg(means.alias("predictions"))
-    )
+    values, leaves = map(union_all, zip(*parts))
+
+    totals = F.array(*(F.sum(F.col("sums")[level]) for level in range(max_depth)))
+    means = F.transform("totals", lambda total: total / trees).alias("predictions")
+    summed = values.groupBy("cell").agg(totals.alias("totals"))
+    predictions = summed.join(cells, "cell").select("cell", "targets", means)
     scored = attach_group_stats(targets, predictions, ["cell"], "targets")
-    leaf_counts = F.lit(_leaf_counts(nodes, trees, max_depth)).cast("array<bigint>")
+    leaf_counts = F.lit(leaves.agg(totals).first()[0]).cast("array<bigint>")
     return _errors_by_depth(scored, data.variance_in_cells).select(
         "depth",
         F.lit(split.train_rows).cast("bigint").alias("train_rows"),
@@ -71,64 +66,39 @@ def depth_curve(
     )
 
 
-def with_depths(nodes: DataFrame) -> DataFrame:
-    """Add ``depth`` to nodes (``tree``, ``id``, ``is_leaf``) that are numbered in pre-order.
-
-    A node's ancestors are the earlier nodes whose subtrees have not ended. A subtree ends at the
-    first leaf that has as many right branches waiting as its root had.
-    """
-    earlier = Window.partitionBy("tree").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    from_here_on = Window.partitionBy("tree", "waiting").orderBy(F.desc("id"))
-    is_leaf = F.col("is_leaf")
-    return (
-        nodes.withColumn("waiting", F.col("id") - 2 * F.count_if(is_leaf).over(earlier))
-        .withColumn("end", F.min(F.when(is_leaf, F.col("id"))).over(from_here_on))
-        .withColumn("ending", F.count("*").over(Window.partitionBy("tree", "end")))
-        .withColumn("ended", F.sum(F.when(is_leaf, F.col("ending"))).over(earlier))
-        .select(*nodes.columns, (F.col("id") - F.zeroifnull("ended")).alias("depth"))
-    )
-
-
-def leaf_paths(nodes: DataFrame, max_depth: int) -> DataFrame:
-    """Per ``tree`` and ``leaf``, counted from the left: its ``values`` under cuts from depth 1."""
-    so_far = Window.partitionBy("tree").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
-    # In pre-order, the last node so far that is no deeper than the cut is the leaf or its ancestor.
-    values = (
-        F.last(F.when(F.col("depth") <= cut, F.col("prediction")), ignorenulls=True).over(so_far)
-        for cut in range(1, max_depth + 1)
-    )
-    paths = {"leaf": F.count_if("is_leaf").over(so_far) - 1, "values": F.array(*values)}
-    return nodes.withColumns(paths).where("is_leaf").select("tree", *paths)
-
-
 def _targets(data: PooledRows, test: DataFrame) -> DataFrame:
     """Per ``cell``, the mean of its training targets and each of its test targets, with weights."""
     keys = data.binning.cell_columns
     held_out = data.binning.weighted_rows(test).groupBy(*keys, "_label")
     held_out = held_out.agg(F.sum("_weight").alias("_weight"), F.lit(True).alias("is_test"))
     both = data.cells.drop("_variance").withColumn("is_test", F.lit(False)).unionByName(held_out)
-    return materialize(both.withColumn("cell", F.array(*keys).cast("array<int>")))
+    return materialize(both.withColumn("cell", F.array(*data.binning.codes())))
 
 
-def _nodes_and_leaves(part: TreeModel, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    is_leaf = (F.col("leftChild") < 0).alias("is_leaf")
-    nodes = part.nodes(cells.sparkSession).select("tree", "id", "prediction", is_leaf)
-    routed = part.ensemble.transform(cells, {part.ensemble.leafCol: "leaves"})
-    leaves = vector_to_array(F.col("leaves")).cast("array<int>").alias("leaves")
-    reached = materialize(routed.select("cell", "targets", leaves))
-    return nodes, reached.select("cell", "targets", F.posexplode("leaves").alias("tree", "leaf"))
+def _nodes_and_leaves(part: BaggedTrees, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Partial ``sums`` by cut: of the values of the nodes each ``cell`` reaches, and of leaves."""
+    add_up = partial(_add_up_levels, part.depth)
+    sums = materialize(part.apply(add_up, "cell array<int>, sums array<double>", cells))
+    return sums.where(F.size("cell") > 0), sums.where(F.size("cell") == 0)
 
 
-def _number_trees(parts: Iterable[DataFrame], trees: int) -> DataFrame:
-    """One table, in which the trees of different parts have different numbers."""
-    return union_all(df.withColumn("tree", df.tree + n * trees) for n, df in enumerate(parts))
+def _add_up_levels(max_depth: int, trees: NumberedTrees, cells: np.ndarray) -> Batches:
+    """One row per cell with its values, and one with an empty cell that counts the leaves."""
+    values, leaves = np.zeros((max_depth, len(cells))), np.zeros((1, max_depth))
+    for _, tree in trees:
+        for level, predicted in zip(values, tree.predictions(cells, max_depth)):
+            level += predicted
+        # A tree starts as one leaf, and every split above the cut adds another.
+        leaves += 1 + np.cumsum(np.bincount(tree.depth[tree.left >= 0], minlength=max_depth))
+    yield pa.record_batch({"cell": _lists(cells[:1, :0]), "sums": _lists(leaves)})
+    for start in range(0, len(cells), _CELLS_PER_BATCH):
+        some = slice(start, start + _CELLS_PER_BATCH)
+        yield pa.record_batch({"cell": _lists(cells[some]), "sums": _lists(values.T[some])})
 
 
-def _leaf_counts(nodes: DataFrame, trees: int, max_depth: int) -> list[int]:
-    """A tree starts as one leaf, and every split above the cut adds another."""
-    splits = nodes.where(~F.col("is_leaf")).groupBy("depth").count().collect()
-    cuts = range(1, max_depth + 1)
-    return [trees + sum(count for depth, count in splits if depth < cut) for cut in cuts]
+def _lists(matrix: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
 def _errors_by_depth(scored: DataFrame, variance_in_cells: float) -> DataFrame:

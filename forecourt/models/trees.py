@@ -11,10 +11,8 @@ from __future__ import annotations
 
 import logging
 import math
-import random
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 from pyspark.ml.feature import Bucketizer
@@ -35,7 +33,7 @@ from forecourt.models.spec import FeatureSpec
 from forecourt.models.split import SEED
 from forecourt.operators.evaluation import PREDICTED
 from forecourt.operators.joins import attach_group_stats
-from forecourt.runtime import concurrently, materialize, scratch_folder, task_megabytes
+from forecourt.runtime import materialize, scratch_folder, task_megabytes
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +48,7 @@ _PARTITION_BYTES, _FEW_PARTITIONS = 128 * 2**20, 8
 # A task grows a tree from up to so many codes, one per cell and input.
 _CODES_PER_TREE = 16_000_000
 # A tree has at most one leaf per cell. Deep trees are grown in parts of about so many leaves.
-_LEAVES_PER_PART = 40_000
+_LEAVES_PER_PART = 100_000_000
 
 
 @dataclass(frozen=True)
@@ -246,23 +244,16 @@ def fit_random_forests(
 
 
 def fit_forest_in_parts[T](
-    data: PooledRows, trees: int, depth: int, put_away: Callable[[TreeModel], T], seed: int = SEED
+    data: PooledRows, trees: int, depth: int, put_away: Callable[[BaggedTrees], T], seed: int = SEED
 ) -> list[T]:
-    """Grow a forest that is too large for one process, a few trees at a time.
+    """Grow a forest that is too large for one process, in parts that bound each shuffle.
 
-    The trees are grown as in ``fit_random_forest``. Each part is handed to ``put_away`` and then
-    released; what that returns is the result.
+    The trees are those of ``fit_random_forest``, but never leave the executors. Each part is
+    handed to ``put_away``; what that returns is the result.
     """
-    spark, step = data.rows.sparkSession, max(1, min(trees, _LEAVES_PER_PART // data.cell_count))
-    vectors = _arrange(data.binning, data.rows, [ROW_ID], _forest_partitions(data, step))
-
-    def grow(size: int, part_seed: int) -> T:
-        # With each row's node cached, a pass need not send the trees so far to the tasks.
-        forest = _forest(spark, size, depth, part_seed).setCacheNodeIds(True)
-        return put_away(_fit(forest, data.binning, vectors))
-
-    sizes, seeds = (min(step, trees - done) for done in range(0, trees, step)), random.Random(seed)
-    return concurrently(spark, *(partial(grow, size, seeds.getrandbits(48)) for size in sizes))
+    step = max(1, _LEAVES_PER_PART // data.cell_count)
+    parts = (range(trees)[done : done + step] for done in range(0, trees, step))
+    return [put_away(_bag(data, numbers, depth, seed)) for numbers in parts]
 
 
 def _bag(data: PooledRows, numbers: range, depth: int, seed: int) -> BaggedTrees:

@@ -76,3 +76,13 @@ def test_trees_without_a_split_are_one_leaf_at_every_depth(table):
     split = train_test_split(table(ROWS, *((n, None, None, 2.0) for n in range(50))))
     curve = forest_depth.depth_curve(split, SPEC, trees=3, max_depth=2)
     assert_rows(curve, [(depth, 40, 10, 3, 0.0, 0.0, 0.0) for depth in (1, 2)])
+
+
+def test_deep_trees_never_reach_the_process_that_asked_for_them(table, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("A deep forest must not be held as a model.")
+
+    monkeypatch.setattr(trees.RandomForestRegressionModel, "__init__", refuse)
+    split = train_test_split(table(ROWS, *((n, n % 4.0, "a", n % 4.0) for n in range(400))))
+    deepest = forest_depth.depth_curve(split, SPEC).where("depth = 30")
+    assert_rows(deepest, [(30, 320, 80, 4 * 300, 0.0, 0.0, 0.0)])
