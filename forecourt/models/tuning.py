@@ -21,8 +21,9 @@ from forecourt.models.trees import (
     BOOSTING_ROUNDS,
     FOREST_DEPTH,
     FOREST_TREES,
+    TreeModel,
     fit_gradient_boosting,
-    fit_random_forest,
+    fit_random_forests,
     pool_rows,
 )
 from forecourt.operators.evaluation import regression_metrics
@@ -51,19 +52,20 @@ def tune_trees(
     """Score every setting on a fifth of the training rows and mark each model's best by RMSE.
 
     One boosting fit serves all numbers of rounds, since a shorter model is a longer one cut off.
+    Likewise the trees of all forests are grown once.
     """
     split = train_test_split(train, seed=seed)
     pooled = pool_rows(split.train, spec, bins)
     validation = materialize(split.test)
 
-    def try_forest(depth: int, trees: int) -> tuple:
-        model = fit_random_forest(pooled, trees, depth)
+    def try_forest(model: TreeModel, trees: int, depth: int) -> tuple:
         scores = regression_metrics(holdout_predictions(model, validation)).first()
         return FOREST, depth, trees, None, scores.mae, scores.rmse
 
     def try_forests() -> list[tuple]:
         # One at a time: a forest keeps all cores busy, and a deep one takes much memory.
-        return [try_forest(*s) for s in product(grid.forest_depths, grid.forest_trees)]
+        sizes = [(trees, depth) for depth, trees in product(grid.forest_depths, grid.forest_trees)]
+        return [try_forest(m, *size) for m, size in zip(fit_random_forests(pooled, sizes), sizes)]
 
     def try_boosting(depth: int, rate: float) -> list[tuple]:
         model = fit_gradient_boosting(pooled, max(grid.boosting_rounds), depth, rate)

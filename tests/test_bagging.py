@@ -78,3 +78,10 @@ def test_rows_look_up_the_prediction_that_the_forest_gives_their_cell(table, row
     scored = score(forest, asked)
     assert_rows(scored, walked.drop("_features"), tolerance=0)
     assert "BroadcastHashJoin" in plan_of(scored)
+
+
+def test_a_forest_cut_from_a_larger_one_equals_one_grown_at_its_size(rows):
+    data = trees.pool_rows(rows, SPEC)
+    cut = next(trees.fit_random_forests(data, [(2, 3), (5, 6)]))
+    assert (cut.ensemble.getNumTrees, cut.ensemble.getMaxDepth()) == (2, 3)
+    assert_rows(score(cut, rows), score(trees.fit_random_forest(data, 2, 3), rows))
