@@ -7,22 +7,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import ROW_ID, data_columns
+from forecourt.functions.columns import ROW_ID, data_columns, fingerprint, union_all
 from forecourt.operators.joins import attach_group_stats, join_null_safe
 from forecourt.operators.ordering import renumber_rows
-from forecourt.runtime import materialize
+from forecourt.runtime import ROWS_PER_TASK, materialize, tasks_for
+
+# The probe for frequent records draws so many rows per task's share, and wants a tenth of them.
+_PROBED_ROWS, _FREQUENT = 200, 20
 
 
 def count_copies(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per distinct record, with its ``copies`` and, if there are ids, the lowest one.
 
-    Copies collapse before the shuffle, so a record that fills much of the table costs little.
+    Frequent records collapse before the shuffle, so one that fills much of the table costs little.
     The columns in ``carry`` are no part of a record; each keeps its value in the earliest copy.
     """
     first_id = [F.min(ROW_ID).alias(ROW_ID)] if ROW_ID in df.columns else []
-    carried = (F.min_by(name, ROW_ID).alias(name) for name in carry)
+    carried = [F.min_by(name, ROW_ID).alias(name) for name in carry]
     record = [name for name in data_columns(df) if name not in carry]
-    return df.groupBy(record).agg(*first_id, F.count("*").alias("copies"), *carried)
+    return union_all(
+        part.groupBy(record).agg(*first_id, F.count("*").alias("copies"), *carried)
+        for part in _ready_to_group(df, record)
+    )
+
+
+def _ready_to_group(df: DataFrame, record: list[str]) -> list[DataFrame]:
+    """All rows, in tables that share no record and give each task few distinct ones.
+
+    A task that groups rows as it reads them holds every record of its split, only to find that
+    most have no copy there. So a large table is first dealt out by record, except for the records
+    that would swamp a task. A probe finds those; it decides a row's route, and never the result.
+    """
+    tasks = 1 if df.isStreaming else tasks_for(df.sparkSession, df.count())
+    if tasks == 1:
+        return [df]
+    probe = df.sample(min(1.0, _PROBED_ROWS / ROWS_PER_TASK), seed=0)
+    seen = probe.groupBy(fingerprint(record)).count().where(F.col("count") >= _FREQUENT)
+    frequent = [key for key, _ in seen.collect()]
+    if not frequent:
+        return [df.repartition(tasks, *record)]
+    is_frequent = fingerprint(record).isin(frequent)
+    return [df.where(~is_frequent).repartition(tasks, *record), df.where(is_frequent)]
 
 
 def drop_duplicates(df: DataFrame) -> DataFrame:
