@@ -28,3 +28,10 @@ def test_records_are_dealt_out_before_they_are_grouped(sales, small_tasks):
     pairs = [(n / 2, n, 2, n / 2) for n in range(1000, 3000, 2)]
     assert_rows(records, [(0.0, 0, 1000, None), *pairs])
     assert "REPARTITION_BY_NUM" in plan_of(records)
+
+
+def test_a_frequent_record_is_kept_out_of_the_deal(sales, small_tasks):
+    dealt, frequent = duplicates._ready_to_group(sales, ["price"])
+    assert frequent.count() == 1000
+    assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 200
+    assert_rows(duplicates.duplicate_count(sales), [(1001, 1999)])
