@@ -27,7 +27,7 @@ def run(out: Output, sales: DataFrame) -> None:
     """The audit sees the filled rows with their repeats, and nothing it finds is deleted.
 
     The sales are scanned four times: to count their cells, to audit their values, to remove the
-    repeats and to list those.
+    repeats and to list those. A large table is also probed for its most frequent records.
     """
     census = take_census(sales)
     fills, shape = concurrently(out.spark, lambda: counted_fill_values(census), census.shape)
@@ -41,7 +41,7 @@ def run(out: Output, sales: DataFrame) -> None:
         )
 
     def remove_repeats() -> None:
-        records = with_row_index(cleaned_records(sales, fills, PRICE))
+        records = with_row_index(cleaned_records(sales, fills, PRICE), shape.first().row_count)
         out.write_parquet("cleaned", records.drop(*RECORD_NOTES))
         altered = materialize(altered_records(records, PRICE))
         out.write_reports(

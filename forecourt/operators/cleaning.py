@@ -135,6 +135,9 @@ def feature_rows(sales: DataFrame) -> DataFrame:
     return derive_age(drop_duplicates(sales))
 
 
-def with_row_index(df: DataFrame) -> DataFrame:
-    """Add ``row_index``, which counts from 0 without gaps in ``row_id`` order."""
-    return renumber_rows(df).select(ROW_ID, ROW_INDEX, *data_columns(df))
+def with_row_index(df: DataFrame, rows: int = 0) -> DataFrame:
+    """Add ``row_index``, which counts from 0 without gaps in ``row_id`` order.
+
+    ``rows`` sizes the sort, as in ``renumber_rows``.
+    """
+    return renumber_rows(df, rows=rows).select(ROW_ID, ROW_INDEX, *data_columns(df))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.columns import ROW_ID, ROW_INDEX, any_of
 from forecourt.operators.joins import join_null_safe
-from forecourt.runtime import materialize
+from forecourt.runtime import materialize, tasks_for
 
 Order = Sequence[Column | str]
 
@@ -28,11 +28,20 @@ def head(df: DataFrame, n: int = 5) -> DataFrame:
 
 
 def renumber_rows(
-    df: DataFrame, order_by: Order = (ROW_ID,), name: str = ROW_INDEX, start: int = 0
+    df: DataFrame,
+    order_by: Order = (ROW_ID,),
+    name: str = ROW_INDEX,
+    start: int = 0,
+    rows: int = 0,
 ) -> DataFrame:
-    """Number all rows without gaps, with one shuffle. ``order_by`` must leave no ties."""
+    """Number all rows without gaps, with one shuffle. ``order_by`` must leave no ties.
+
+    Say about how many ``rows`` there are to bound each task's sort, whatever the session's
+    number of partitions.
+    """
+    tasks = tasks_for(df.sparkSession, rows)
     ordered = materialize(
-        df.repartitionByRange(*order_by)
+        df.repartitionByRange(*([tasks] if tasks > 1 else []), *order_by)
         .sortWithinPartitions(*order_by)
         .withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )

@@ -35,3 +35,9 @@ def test_a_frequent_record_is_kept_out_of_the_deal(sales, small_tasks):
     assert frequent.count() == 1000
     assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 200
     assert_rows(duplicates.duplicate_count(sales), [(1001, 1999)])
+
+
+def test_the_rows_to_number_set_the_number_of_sorting_tasks(sales, small_tasks):
+    numbered = cleaning.with_row_index(sales, 3000)
+    assert numbered.where("row_id = row_index").count() == 3000
+    assert numbered.rdd.getNumPartitions() >= 15
