@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.columns import ROW_ID, data_columns, fingerprint
 from forecourt.operators.cleaning import feature_rows
-from forecourt.operators.joins import fits_broadcast
+from forecourt.operators.joins import narrow_to, without_keys
 from forecourt.operators.ordering import first_per_group
 from forecourt.runtime import materialize
 
@@ -27,7 +27,7 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 
 def current_sales(sales: DataFrame, latest: DataFrame) -> DataFrame:
     """``sales`` with the rows of ``latest_updates`` in place of the ones they correct."""
-    return sales.join(latest, ROW_ID, "left_anti").unionByName(latest.select(*sales.columns))
+    return without_keys(sales, latest.select(ROW_ID)).unionByName(latest.select(*sales.columns))
 
 
 def arrival_batches(updates: DataFrame, count: int) -> list[DataFrame]:
@@ -80,24 +80,22 @@ def feature_changes(features: DataFrame, sales: DataFrame, updated: DataFrame) -
 
     ``updated`` holds the current rows of the records that may have changed since ``features`` was
     right. Only sets of equal records that one of them left or joined can have a new first member,
-    so only those are rebuilt, unless there are too many to broadcast.
+    so the others are dropped as they are read. Any that slip through do so whole, on both sides.
     """
     record = fingerprint(data_columns(sales))
-    former = features.join(updated, ROW_ID, "left_semi")
-    touched = materialize(
-        former.select(record.alias("_record")).union(updated.select(record)).distinct()
+    former = narrow_to(features, updated.select(ROW_ID))
+    touched = materialize(former.select(record.alias("_record")).union(updated.select(record)))
+    features, sales = (
+        narrow_to(df.withColumn("_record", record), touched).drop("_record")
+        for df in (features, sales)
     )
-    if fits_broadcast(touched):
-        features, sales = (
-            df.join(F.broadcast(touched), record == F.col("_record"), "left_semi")
-            for df in (features, sales)
-        )
+    rebuilt = feature_rows(materialize(sales))
     values = F.struct(*data_columns(features))
     old, new = F.col("old"), F.col("new")
     change_type = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     return (
         features.select(ROW_ID, values.alias("old"))
-        .join(feature_rows(sales).select(ROW_ID, values.alias("new")), ROW_ID, "full")
+        .join(rebuilt.select(ROW_ID, values.alias("new")), ROW_ID, "full")
         .where(~old.eqNullSafe(new))
         .select(ROW_ID, change_type.alias("change_type"), F.coalesce(new, old).alias("values"))
         .select(ROW_ID, "change_type", "values.*")

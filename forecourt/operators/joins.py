@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from forecourt.functions.columns import all_of, fingerprint
+from forecourt.functions.columns import all_of, any_of, fingerprint
 from forecourt.runtime import materialize
 
 # Session settings and their defaults.
@@ -20,6 +22,9 @@ _SPLIT_GROUPS = 100_000
 
 _NESTED_TYPES = ("array", "map", "struct")
 
+# A key sets one bit in each word of its block. Blocks this full let few other keys pass.
+_WORDS, _KEYS_PER_BLOCK = [f"_word{number}" for number in range(4)], 16
+
 
 def _setting(df: DataFrame, key: str) -> int:
     return int(df.sparkSession.conf.get(key, str(_DEFAULTS[key])))
@@ -44,6 +49,71 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+@dataclass(frozen=True)
+class KeyFilter:
+    """A Bloom filter of some keys, as a table that fits a broadcast however many they are.
+
+    It spares a join the shuffle of rows that have no partner. Once it has reached the broadcast
+    limit, more keys let more of those through, so an exact join must always follow.
+    """
+
+    keys: StructType
+    size: int
+    blocks: DataFrame
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> KeyFilter:
+        """The filter of a table's rows, in which nulls match. This reads it, so store it first."""
+        limit = _setting(keys, BROADCAST_BYTES_SETTING) // (8 * (len(_WORDS) + 2))
+        size = max(1, min(limit, keys.count() // _KEYS_PER_BLOCK))
+        words = (F.bit_or(bit).alias(word) for word, bit in _bits().items())
+        hashed = _with_block(keys, keys.schema, size)
+        return cls(keys.schema, size, materialize(hashed.groupBy("_block").agg(*words)))
+
+    def possible(self, rows: DataFrame) -> DataFrame:
+        """All rows that have one of the keys, and a few others."""
+        return self._select(rows, True)
+
+    def ruled_out(self, rows: DataFrame) -> DataFrame:
+        """The rows that ``possible`` leaves out."""
+        return self._select(rows, False)
+
+    def _select(self, rows: DataFrame, passing: bool) -> DataFrame:
+        hashed = _with_block(rows, self.keys, self.size)
+        passes = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits().items())
+        marked = hashed.join(F.broadcast(self.blocks), "_block", "left")
+        return marked.where(any_of([passes]) == passing).select(*rows.columns)
+
+
+def _with_block(df: DataFrame, keys: StructType, size: int) -> DataFrame:
+    # Equal numbers of different types hash differently.
+    hashed = df.withColumn("_hash", F.xxhash64(*(F.col(k.name).try_cast(k.dataType) for k in keys)))
+    return hashed.withColumn("_block", F.pmod(F.shiftright("_hash", 6 * len(_WORDS)), size))
+
+
+def _bits() -> dict[str, Column]:
+    return {
+        word: F.expr(f"shiftleft(1L, int(shiftright(_hash, {6 * number}) & 63))")
+        for number, word in enumerate(_WORDS)
+    }
+
+
+def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows that match one of the stored ``keys``, found without a shuffle."""
+    if fits_broadcast(keys):
+        return join_null_safe(rows, F.broadcast(keys), keys.columns, "left_semi")
+    return KeyFilter.of(keys).possible(rows)
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """An anti join with stored ``keys`` that shuffles only the rows that may match one."""
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti")
+    known = KeyFilter.of(keys)
+    cleared = known.possible(rows).join(keys, keys.columns, "left_anti")
+    return cleared.unionByName(known.ruled_out(rows))
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join some rows, which may often repeat a key, to a large table in which it is unique."""
     rows = materialize(rows)
