@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import ROW_ID, data_columns, fingerprint, union_all
-from forecourt.operators.joins import attach_group_stats, join_null_safe
+from forecourt.operators.joins import KeyFilter, attach_group_stats, join_null_safe
 from forecourt.operators.ordering import renumber_rows
 from forecourt.runtime import ROWS_PER_TASK, materialize, tasks_for
 
@@ -78,9 +78,11 @@ def duplicate_rows(df: DataFrame, repeats: DataFrame | None = None) -> DataFrame
     columns = data_columns(df)
     repeats = repeated_records(df) if repeats is None else repeats
     groups = repeats.select(*columns, "copies", F.col(ROW_ID).alias("first_row_id"))
+    groups = materialize(groups)
+    candidates = KeyFilter.of(groups.select(*columns)).possible(df)
     # Sorting samples its input first; storing the few members spares a second pass over them all.
-    members = materialize(attach_group_stats(df, groups, columns, "copies"))
-    numbered = renumber_rows(members, _sorted_by(columns), "sort_position", start=1)
+    members = materialize(attach_group_stats(candidates, groups, columns, "copies"))
+    numbered = renumber_rows(members, _sorted_by(columns), "sort_position", 1, members.count())
     return numbered.select(ROW_ID, "sort_position", "first_row_id", "copies", *columns)
 
 

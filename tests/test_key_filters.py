@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from forecourt.operators import changes, cleaning, joins
+from forecourt.operators import changes, cleaning, duplicates, joins
 from tests.compare import assert_rows
 from tests.conftest import settings
 
@@ -38,3 +38,17 @@ def test_a_large_refresh_rebuilds_only_the_records_that_it_touches(spark, monkey
     expected = [(n, "insert" if n % 2 else "update") for n in range(200)]
     assert_rows(changed.select("row_id", "change_type"), expected)
     assert sum(rebuilt) < 400
+
+
+def test_rows_without_a_copy_do_not_reach_the_join_with_the_groups(spark, monkeypatch):
+    joined = []
+
+    def count_and_join(rows, *rest):
+        joined.append(rows.count())
+        return joins.attach_group_stats(rows, *rest)
+
+    monkeypatch.setattr(duplicates, "attach_group_stats", count_and_join)
+    sales = spark.range(4000).selectExpr("id AS row_id", "nullif(id % 3900, 0) AS price")
+    members = duplicates.duplicate_rows(sales).select("row_id", "first_row_id")
+    assert_rows(members, [(n + shift, n) for n in range(100) for shift in (0, 3900)])
+    assert sum(joined) < 300
