@@ -29,7 +29,7 @@ def store(out: Output, sales: DataFrame, rows: DataFrame, export: bool = True) -
     if not export:
         out.write_parquet(_COLUMNAR_COPY, rows)
         return
-    table = with_row_index(rows)
+    table = with_row_index(rows, out.notes["source_rows"])
     concurrently(
         out.spark,
         lambda: out.write_csv(FEATURE_TABLE, table),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from forecourt.operators.joins import fits_broadcast
+from forecourt.operators.joins import KeyFilter, fits_broadcast, without_keys
 from forecourt.operators.ordering import first_per_group
 from forecourt.sources import files
 from forecourt.sources.versions import MissingInput, VersionedFolder
@@ -50,12 +50,14 @@ class AppendTable:
         """At least the rows that share their key with one of ``stored_rows``, to join them to.
 
         Keys mostly rise with time, so their range lets Parquet skip files. If they measure small,
-        all other rows are dropped as they are read, and the table is not shuffled.
+        all other rows are dropped as they are read, and the table is not shuffled. Otherwise
+        nearly all are.
         """
         wanted = stored_rows.select(key)
         in_range = F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first())
         if not fits_broadcast(wanted):
-            return self._read(lambda part: part.where(in_range))
+            known = KeyFilter.of(wanted)
+            return self._read(lambda part: known.possible(part.where(in_range)))
         return self._read(
             lambda part: part.where(in_range).join(F.broadcast(wanted), key, "left_semi")
         )
@@ -143,7 +145,7 @@ class KeyedTable(AppendTable):
 
     def _combine(self, base: DataFrame, batches: DataFrame) -> DataFrame:
         newest = self._merge(batches)
-        untouched = base.join(batches, self.keys, "left_anti").select(*base.columns)
+        untouched = without_keys(base, batches.select(*self.keys)).select(*base.columns)
         return super()._combine(untouched, newest.where(~F.col(DELETED).eqNullSafe(True)))
 
 

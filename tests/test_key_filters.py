@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from forecourt.operators import changes, cleaning, duplicates, joins
-from tests.compare import assert_rows
+from forecourt.sources.incremental import KeyedTable
+from tests.compare import assert_rows, plan_of
 from tests.conftest import settings
 
 
@@ -52,3 +53,13 @@ def test_rows_without_a_copy_do_not_reach_the_join_with_the_groups(spark, monkey
     members = duplicates.duplicate_rows(sales).select("row_id", "first_row_id")
     assert_rows(members, [(n + shift, n) for n in range(100) for shift in (0, 3900)])
     assert sum(joined) < 300
+
+
+def test_a_large_batch_leaves_most_of_the_stored_table_unshuffled(spark, tmp_path):
+    stored, ids = KeyedTable(spark, str(tmp_path), ["id"]), spark.range(0, 4000, 20)
+    stored.replace(spark.range(4000).selectExpr("id", "false AS replaced"))
+    stored.add(ids.selectExpr("id", "true AS replaced"))
+    current = stored.read()
+    assert_rows(current, [(n, n % 20 == 0) for n in range(4000)])
+    assert "BroadcastHashJoin" in plan_of(current)
+    assert 200 <= stored.read_around(ids, "id").count() < 300
