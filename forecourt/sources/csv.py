@@ -29,6 +29,11 @@ _DIALECT = {
 _ROWS_PER_FILE = 2_000_000
 
 _NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_INTEGER = r"\A[+-]?[0-9]+\z"
+# Kinds of cell. The greatest in a column gives its type: gaps make whole numbers doubles, unless
+# that would cost digits.
+_WHOLE, _GAP, _HUGE, _REAL, _TEXT = range(5)
+_TYPES = {_WHOLE: "bigint", _GAP: "double", _HUGE: "bigint", _REAL: "double", _TEXT: "string"}
 # Spark turns any text equal to nullValue into null, so that must be text nobody wrote.
 _NO_TEXT_IS_NULL = {"nullValue": uuid.uuid4().hex}
 
@@ -75,23 +80,35 @@ def read_csv(
 
 
 def _infer_schema(text: DataFrame, cells: dict[str, Column]) -> StructType:
-    def narrowest_type(cell: Column) -> Column:
-        whole = cell.try_cast("bigint")
-        # Gaps make a column of whole numbers a double, unless that would cost digits.
-        needs_bigint = (F.count(cell) == F.count("*")) | F.bool_or(~whole.between(-(2**53), 2**53))
-        return (
-            F.when(F.bool_or(~cell.rlike(_NUMBER)), "string")
-            .when((F.count(whole) == F.count(cell)) & needs_bigint, "bigint")
-            .otherwise("double")
-        )
-
-    types = text.agg(*map(narrowest_type, cells.values())).first()
-    return StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in zip(cells, types)))
+    # One cell of text settles a column, so those that show it at once are spared the full pass.
+    first_rows = text.select(*map(_kind, cells.values())).head(100)
+    kinds = {name: _TEXT for name, seen in zip(cells, zip(*first_rows)) if _TEXT in seen}
+    if unsettled := [name for name in cells if name not in kinds]:
+        widest = text.agg(*(F.max(_kind(cells[name])) for name in unsettled)).first()
+        kinds.update(zip(unsettled, widest))
+    fields = (f"`{name}` {_TYPES[kinds[name] or _WHOLE]}" for name in cells)
+    return StructType.fromDDL(", ".join(fields))
+
+
+def _kind(cell: Column) -> Column:
+    # Only digits are cast: a cast that fails throws inside Spark, at many times a cell's cost.
+    whole = cell.try_cast("bigint")
+    by_size = (
+        F.when((F.octet_length(cell) < 16) | whole.between(-(2**53), 2**53), _WHOLE)
+        .when(whole.isNotNull(), _HUGE)
+        .otherwise(_REAL)
+    )
+    return (
+        F.when(cell.isNull(), _GAP)
+        .when(cell.rlike(_INTEGER), by_size)
+        .when(cell.rlike(_NUMBER), _REAL)
+        .otherwise(_TEXT)
+    )
 
 
 def _typed(cell: Column, field: StructField) -> Column:
-    whole = isinstance(field.dataType, IntegralType)
-    value = (F.regexp_replace(cell, r"\.0+\z", "") if whole else cell).try_cast(field.dataType)
+    digits = F.when(cell.contains("."), F.regexp_replace(cell, r"\.0+\z", "")).otherwise(cell)
+    value = (digits if isinstance(field.dataType, IntegralType) else cell).try_cast(field.dataType)
     complaint = F.concat(F.lit(f"{field.name} must be {field.dataType.simpleString()}, not "), cell)
     return F.when(cell.isNotNull(), F.coalesce(value, F.raise_error(complaint))).alias(field.name)
 

@@ -205,3 +205,13 @@ def test_only_a_local_session_may_go_without_a_shared_folder(master):
     else:
         with pytest.raises(RuntimeError, match=runtime.SHARED_FOLDER_SETTING):
             runtime.shared_folder(session)
+
+
+def test_inference_casts_only_digits_and_still_sees_the_last_row(spark, tmp_path, monkeypatch):
+    column = type(F.col("cell"))
+    # With a strict cast, an attempt on a decimal or on text fails the test.
+    monkeypatch.setattr(column, "try_cast", column.cast)
+    lines = ["row_id,a,b,c,d,e,f", *(f"{n},x,1,1,1,1,1" for n in range(150)), "150,1,x,1.5,,1,1e3"]
+    (tmp_path / "late.csv").write_text("\n".join(lines))
+    types = [kind for _, kind in csv.read_csv(spark, str(tmp_path)).dtypes[1:]]
+    assert types == ["string", "string", "double", "double", "bigint", "double"]
