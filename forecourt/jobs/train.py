@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import nan_to_null
+from forecourt.functions.columns import nan_to_null, union_all
 from forecourt.jobs.features import read_features
 from forecourt.models.explain import tree_importance
 from forecourt.models.selection import (
@@ -36,8 +37,14 @@ def run(
     spec: FeatureSpec = PRICE_SPEC,
 ) -> None:
     """The winner is saved as it was fitted, so its stored scores describe the saved model."""
-    split = store_split(out, draw_split(features, spec))
-    store_best(out, fit_models(split.train, spec, models, TREE_BINS, settings), split)
+    split, scored = store_split(out, draw_split(features, spec)), {}
+
+    # Boosting's many small steps leave cores idle, on which the other models are scored meanwhile.
+    def predict(name: str, model: Model) -> None:
+        scored[name] = materialize(predict_all({name: model}, split.test))
+
+    fitted = fit_models(split.train, spec, models, TREE_BINS, settings, when_fitted=predict)
+    store_best(out, fitted, split, union_all(scored[name] for name in fitted))
 
 
 def draw_split(features: Output, spec: FeatureSpec) -> Split:
@@ -53,9 +60,14 @@ def saved_split(train: Output) -> Split:
     return Split.from_column(train.spark.read.parquet(train.locate(_SPLIT)))
 
 
-def store_best(out: Output, fitted: Mapping[str, Model], split: Split) -> None:
-    """Store the comparison of fitted models, and the winner with its test predictions."""
-    scored = materialize(predict_all(fitted, split.test))
+def store_best(
+    out: Output, fitted: Mapping[str, Model], split: Split, scored: DataFrame | None = None
+) -> None:
+    """Store the comparison of fitted models, and the winner with its test predictions.
+
+    Pass ``scored`` if the result of ``predict_all`` is already stored.
+    """
+    scored = materialize(predict_all(fitted, split.test)) if scored is None else scored
     comparison = out.write_csv(COMPARISON, compare_models(fitted, split, scored))
     best = comparison.where("is_best").first().model_name
     winner = fitted[best]

@@ -1,4 +1,4 @@
-"""Using a fitted model on whole tables. Scoring is a projection, or for a forest a look-up."""
+"""Using a fitted model on whole tables. Scoring is a projection, or for trees a look-up."""
 
 from __future__ import annotations
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import Any
 
@@ -36,8 +36,12 @@ def fit_models(
     names: Sequence[str] = MODEL_NAMES,
     bins: Mapping[str, int] | None = None,
     settings: Settings | None = None,
+    when_fitted: Callable[[str, Model], None] | None = None,
 ) -> dict[str, Model]:
-    """Fit the named models side by side. Preprocessing is learned once and shared."""
+    """Fit the named models side by side. Preprocessing is learned once and shared.
+
+    ``when_fitted`` gets each name and model at once, while slower models are still learning.
+    """
     if not names or set(names) - set(MODEL_NAMES):
         raise ValueError(f"Choose one or more of: {', '.join(MODEL_NAMES)}.")
     pooled = pool_rows(train, spec, bins) if set(names) & set(TREE_LEARNERS) else None
@@ -45,8 +49,12 @@ def fit_models(
 
     def fit(name: str) -> Model:
         if name == LINEAR:
-            return fit_linear(train, encoding)
-        return TREE_LEARNERS[name](pooled, **(settings or {}).get(name, {}))
+            model = fit_linear(train, encoding)
+        else:
+            model = TREE_LEARNERS[name](pooled, **(settings or {}).get(name, {}))
+        if when_fitted:
+            when_fitted(name, model)
+        return model
 
     fitted = concurrently(train.sparkSession, *(partial(fit, name) for name in names))
     return dict(zip(names, fitted, strict=True))

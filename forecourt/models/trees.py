@@ -113,11 +113,11 @@ class TreeModel:
     def transform(self, df: DataFrame, output: str = PREDICTED) -> DataFrame:
         """Add the unclipped prediction for raw inputs.
 
-        A walk down a whole forest is dear, so a batch is read twice: each cell in it is predicted
+        A walk down all the trees is dear, so a batch is read twice: each cell in it is predicted
         once, and the rows then look theirs up.
         """
         rows, keys = self.binning.with_cell(df), self.binning.cell_columns
-        if df.isStreaming or not isinstance(self.ensemble, RandomForestRegressionModel):
+        if df.isStreaming:
             return self._predict(rows, output)
         cells = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
         # Neighbouring cells take much the same paths, which then stay in the processor's cache.
