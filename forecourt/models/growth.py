@@ -5,6 +5,7 @@ A cell is a row of codes: the bin of each numeric input, then the index of each
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ import numpy as np
 
 # Relative differences below this are rounding: they neither break a tie nor justify a split.
 _NOISE = 1e-9
+# Neighbouring inputs share a pass over the cells while their codes combine in at most so many ways.
+_JOINT_CODES = 512
 
 
 @dataclass(frozen=True)
@@ -45,22 +48,25 @@ class Tree:
 def grow_tree(cells: np.ndarray, sums: np.ndarray, numeric: int, max_depth: int) -> Tree:
     """Give every node its best split on any input, until none helps or the depth is reached."""
     rows = np.flatnonzero(sums[0])
+    own, (shapes, joint) = sums.take(rows, axis=1), _joint_codes(cells.T.take(rows, axis=1))
     node, width, numbered, levels = np.zeros(len(rows), np.intp), 1, 0, []
     while width:
-        own = sums.take(rows, axis=1)
         totals = np.stack([np.bincount(node, part, width) for part in own])
         means = totals[1] / totals[0]
-        residuals = own[1] - own[0] * means[node]
         gain, column, code = (_NOISE * means) ** 2 / totals[0], *np.full((2, width), -1)
-        for index in range(cells.shape[1] if len(levels) < max_depth else 0):
-            best, at = _best_splits(node, cells[:, index][rows], own[0], residuals, index < numeric)
-            better = best > gain * (1 + _NOISE)
-            gain[better], column[better], code[better] = best[better], index, at[better]
+        if len(levels) < max_depth:
+            histograms = _histograms(node, shapes, joint, own[0], own[1] - own[0] * means[node])
+            for index, histogram in enumerate(histograms):
+                best, at = _best_splits(*histogram, index < numeric)
+                better = best > gain * (1 + _NOISE)
+                gain[better], column[better], code[better] = best[better], index, at[better]
         splits = column >= 0
         child, numbered = 2 * np.cumsum(splits) - 2, numbered + width
         left = np.where(splits, numbered + child, -1)
         levels.append((np.full(width, len(levels)), totals, gain * splits, column, code, left))
-        rows, node = rows[splits[node]], node[splits[node]]
+        if not splits.all():
+            moving = np.flatnonzero(splits[node])
+            rows, node, own, joint = (part.take(moving, -1) for part in (rows, node, own, joint))
         node = child[node] + _goes_right(cells, rows, column[node], code[node], numeric)
         width = 2 * int(splits.sum())
     return Tree(numeric, *(np.concatenate(parts, axis=-1) for parts in zip(*levels)))
@@ -69,15 +75,45 @@ def grow_tree(cells: np.ndarray, sums: np.ndarray, numeric: int, max_depth: int)
 def _goes_right(
     cells: np.ndarray, rows: np.ndarray, column: np.ndarray, code: np.ndarray, numeric: int
 ) -> np.ndarray:
-    own = cells[rows, column]
-    return np.where(column < numeric, own > code, own == code)
-
-
-def _best_splits(
-    node: np.ndarray, codes: np.ndarray, weights: np.ndarray, residuals: np.ndarray, ordered: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the most variance that a split on one input removes, and the lowest such code."""
-    size = int(codes.max()) + 1
+    own, ordered = cells[rows, column], column < numeric
+    return (ordered & (own > code)) | (~ordered & (own == code))
+
+
+def _joint_codes(inputs: np.ndarray) -> tuple[list[list[int]], np.ndarray]:
+    """Bundle the inputs. Per bundle: how many codes each input has, and one code for them all."""
+    shapes, joint = [[]], [np.zeros(inputs.shape[1], np.intp)]
+    for codes in inputs:
+        size = int(codes.max()) + 1
+        if shapes[-1] and math.prod(shapes[-1]) * size > _JOINT_CODES:
+            shapes.append([size])
+            joint.append(codes)
+        else:
+            shapes[-1].append(size)
+            joint[-1] = joint[-1] * size + codes
+    return shapes, np.stack(joint)
+
+
+def _histograms(
+    node: np.ndarray,
+    shapes: list[list[int]],
+    joint: np.ndarray,
+    weights: np.ndarray,
+    residuals: np.ndarray,
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The ``_histogram`` of each input in turn, added up from the small one of its bundle."""
+    for shape, codes in zip(shapes, joint):
+        owner, found, *sums = _histogram(node, codes, math.prod(shape), weights, residuals)
+        if len(shape) == 1:
+            yield owner, found, *sums
+            continue
+        for size, own_code in zip(shape, np.indices(shape)):
+            yield _histogram(owner, own_code.take(found), size, *sums)
+
+
+def _histogram(
+    node: np.ndarray, codes: np.ndarray, size: int, weights: np.ndarray, residuals: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Each node and code that occur together, in order, with their weight and residual."""
     keys = node * size + codes
     if keys.max() < 16 * len(keys):
         weight = np.bincount(keys, weights)
@@ -87,6 +123,13 @@ def _best_splits(
         found, place = np.unique(keys, return_inverse=True)
         weight, residual = np.bincount(place, weights), np.bincount(place, residuals)
     owner = found // size
+    return owner, found - owner * size, weight, residual
+
+
+def _best_splits(
+    owner: np.ndarray, codes: np.ndarray, weight: np.ndarray, residual: np.ndarray, ordered: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, the most variance that a split on one input removes, and the lowest such code."""
     starts = np.flatnonzero(np.diff(owner, prepend=-1))
     total, rest = (np.add.reduceat(part, starts)[owner] for part in (weight, residual))
     if ordered:
@@ -94,7 +137,7 @@ def _best_splits(
     sides = weight * (total - weight)
     gain = (residual - rest * weight / total) ** 2 / np.where(sides > 0, sides, np.inf)
     best = np.maximum.reduceat(gain, starts)
-    tied = np.where(gain < best[owner] * (1 - _NOISE), size, found - owner * size)
+    tied = np.where(gain < best[owner] * (1 - _NOISE), codes.max() + 1, codes)
     return best, np.minimum.reduceat(tied, starts)
 
 
