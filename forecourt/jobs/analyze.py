@@ -9,9 +9,9 @@ from forecourt.functions import stats
 from forecourt.functions.columns import data_columns, stack, union_all
 from forecourt.jobs import reports
 from forecourt.jobs.features import read_features, table_name
-from forecourt.jobs.train import COMPARISON, MODEL, PREDICTIONS, saved_model
+from forecourt.jobs.train import COMPARISON, MODEL, PREDICTIONS, saved_model, saved_spec
 from forecourt.models.explain import feature_importance, top_features
-from forecourt.models.store import Model
+from forecourt.models.spec import FeatureSpec
 from forecourt.operators import evaluation
 from forecourt.operators.ordering import first_per_group
 from forecourt.operators.relationships import scatter_grid, target_correlations
@@ -28,11 +28,11 @@ LABELS_IN_REPORTS = 50
 
 def run(out: Output, features: Output, train: Output) -> None:
     """Nothing is fitted here: every figure comes from the saved model and the stored tables."""
-    table, model = read_features(features), saved_model(train)
+    table, spec = read_features(features), saved_spec(train)
     comparison, predictions = train.read(COMPARISON), train.read(PREDICTIONS)
-    spec = model.encoding.spec
+    # A forest is slow to load, so the tables that do not need it are built meanwhile.
     out.write_reports(
-        feature_importance=lambda: feature_importance(model, table),
+        feature_importance=lambda: feature_importance(saved_model(train), table),
         category_prices=lambda: category_summary(table, spec.categorical, spec.target),
         correlations=lambda: target_correlations(table, spec.numeric, spec.target),
         market=lambda: table.agg(
@@ -51,7 +51,7 @@ def run(out: Output, features: Output, train: Output) -> None:
     )
     findings, _ = concurrently(
         out.spark,
-        lambda: _findings(out, features, train, model),
+        lambda: _findings(out, features, train, spec),
         lambda: out.write_csv("facts", insight_facts(out, comparison, spec.target)),
     )
     out.write_text(INSIGHT_REPORT, reports.insight_report(findings))
@@ -100,7 +100,9 @@ def insight_facts(analysis: Output, comparison: DataFrame, target: str) -> DataF
     )
 
 
-def _findings(analysis: Output, features: Output, train: Output, model: Model) -> reports.Findings:
+def _findings(
+    analysis: Output, features: Output, train: Output, spec: FeatureSpec
+) -> reports.Findings:
     categories, by_size = analysis.read(CATEGORY_PRICES), [F.desc("row_count"), "category"]
     labels = first_per_group(categories, ["variable"], by_size, LABELS_IN_REPORTS, "size_rank")
     label_totals = categories.groupBy("variable").agg(
@@ -121,4 +123,4 @@ def _findings(analysis: Output, features: Output, train: Output, model: Model) -
     }
     fetched = dict(zip(fetches, concurrently(analysis.spark, *fetches.values()), strict=True))
     columns = data_columns(read_features(features))
-    return reports.Findings(model.encoding.spec, columns, features.notes, train.notes, **fetched)
+    return reports.Findings(spec, columns, features.notes, train.notes, **fetched)

@@ -19,7 +19,7 @@ from forecourt.models.selection import (
 )
 from forecourt.models.spec import FeatureSpec, select_features
 from forecourt.models.split import SEED, Split, train_test_split
-from forecourt.models.store import Model, load_model, save_model
+from forecourt.models.store import Model, load_model, load_spec, save_model
 from forecourt.models.trees import TreeModel
 from forecourt.operators.evaluation import prediction_diagnostics
 from forecourt.runtime import concurrently, materialize
@@ -93,6 +93,10 @@ def saved_model(train: Output) -> Model:
     return load_model(train.spark, train.locate(MODEL))
 
 
+def saved_spec(train: Output) -> FeatureSpec:
+    return load_spec(train.spark, train.locate(MODEL))
+
+
 def typical_error(train: Output) -> float | None:
     """The saved model's test MAE from the stored comparison; None if there is no comparison."""
     if not train.has(COMPARISON):

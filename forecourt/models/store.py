@@ -12,7 +12,7 @@ from forecourt.models.encoding import Encoding
 from forecourt.models.linear import LinearModel
 from forecourt.models.spec import FeatureSpec
 from forecourt.models.trees import Binning, TreeModel
-from forecourt.sources.versions import MissingInput, VersionedFolder
+from forecourt.sources.versions import MissingInput, Output, VersionedFolder
 
 Model = LinearModel | TreeModel
 
@@ -33,15 +33,29 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
 
 def load_model(spark: SparkSession, path: str) -> Model:
     """The model last saved under ``path``."""
+    saved, description = _last_saved(spark, path)
+    encoding = _encoding(description)
+    if _ENSEMBLE not in description:
+        return LinearModel(encoding, description["intercept"], description["coefficients"])
+    ensemble = _ENSEMBLES[description[_ENSEMBLE]].load(saved.locate(_ENSEMBLE))
+    return TreeModel(Binning(encoding, description["thresholds"]), ensemble)
+
+
+def load_spec(spark: SparkSession, path: str) -> FeatureSpec:
+    """The target and the inputs of the model last saved under ``path``. No trees are read."""
+    _, description = _last_saved(spark, path)
+    return _encoding(description).spec
+
+
+def _last_saved(spark: SparkSession, path: str) -> tuple[Output, dict]:
     saved = VersionedFolder(spark, path).latest()
     if saved is None:
         raise MissingInput(f"There is no saved model in {path}. Run 'train' first.")
-    description = json.loads(saved.read_text(_DESCRIPTION))
-    learned = description["encoding"]
+    return saved, json.loads(saved.read_text(_DESCRIPTION))
+
+
+def _encoding(description: dict) -> Encoding:
+    learned = dict(description["encoding"])
     roles = learned.pop("spec")
     spec = FeatureSpec(roles["target"], tuple(roles["numeric"]), tuple(roles["categorical"]))
-    encoding = Encoding(spec, **learned)
-    if _ENSEMBLE not in description:
-        return LinearModel(encoding, description["intercept"], description["coefficients"])
-    ensemble = _ENSEMBLES[description[_ENSEMBLE]].load(saved.locate(_ENSEMBLE))
-    return TreeModel(Binning(encoding, description["thresholds"]), ensemble)
+    return Encoding(spec, **learned)
