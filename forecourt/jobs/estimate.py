@@ -16,8 +16,12 @@ ESTIMATES, REJECTED = "price_estimates", "rejected_requests"
 
 def run(out: Output, requests: DataFrame, train: Output) -> None:
     """Invalid requests are stored unscored, with a flag for each reason."""
-    model, mae = saved_model(train), typical_error(train)
-    checked = materialize(validate_requests(requests))
+    model, mae, checked = concurrently(
+        out.spark,
+        lambda: saved_model(train),
+        lambda: typical_error(train),
+        lambda: materialize(validate_requests(requests)),
+    )
     is_valid = F.col("is_valid")
     concurrently(
         out.spark,

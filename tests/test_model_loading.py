@@ -6,7 +6,7 @@ import threading
 
 import pytest
 
-from forecourt.jobs import analyze, train
+from forecourt.jobs import analyze, estimate, train
 from forecourt.models.selection import FOREST
 from forecourt.plans import tables
 
@@ -40,3 +40,10 @@ def test_the_market_is_analysed_while_the_model_loads(workspace, monkeypatch):
     shares = analysis.read(analyze.IMPORTANCE).selectExpr("sum(importance)").first()[0]
     assert shares == pytest.approx(1)
     assert FOREST in analysis.read_text(analyze.MODEL_REPORT)
+
+
+def test_requests_are_validated_while_the_model_loads(spark, odd_dir, workspace, monkeypatch):
+    load_only_after(monkeypatch, estimate, "validate_requests")
+    answers = estimate.answers(workspace.run("estimate"))
+    asked = tables.requests(spark, odd_dir).select("request_id").distinct()
+    assert answers.count() == asked.count()
